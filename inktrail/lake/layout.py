@@ -61,11 +61,14 @@ class Lake:
         """Fill the test folder with a repeatable sample of the full master."""
         self.full.extract_sample(self.test, fraction)
 
-    def top_contributors(self, topic: str, rows: int = 20) -> DataFrame:
-        """The weighted ranking of a topic, from the master, which is loaded on first use."""
+    def weighted_topic(self, topic: str) -> WeightedTopic:
+        """The stages of a topic's weighted ranking over the master, which is loaded on first use."""
         self.load_master()
-        ranking = WeightedTopic(self.full.pages.read(), self.full.links.read(), topic)
-        return ranking.top_contributors(rows)
+        return WeightedTopic(self.full.pages.read(), self.full.links.read(), topic)
+
+    def top_contributors(self, topic: str, rows: int = 20) -> DataFrame:
+        """The weighted ranking of a topic."""
+        return self.weighted_topic(topic).top_contributors(rows)
 
     def experts(self, topic: str) -> DataFrame:
         """The ranking that counts each page once, from the clean tables, loaded on first use."""

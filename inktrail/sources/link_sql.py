@@ -34,8 +34,8 @@ def statements(lines: DataFrame) -> DataFrame:
 
     ``values`` has one character per byte, so invalid UTF-8 harms only its own tuple.
     """
-    line = F.btrim(F.decode("line_bytes", BYTE_CHARSET), F.lit(_WHITE_SPACE))
-    rest = F.substr("line", F.lit(len(STATEMENT_START) + 1))
+    line = F.ltrim(F.decode("line_bytes", BYTE_CHARSET), F.lit(_WHITE_SPACE))
+    rest = F.rtrim(F.substr("line", F.lit(len(STATEMENT_START) + 1)), F.lit(_WHITE_SPACE))
     return (
         lines.where(F.col("file_name").endswith(LINK_EXTENSION))
         .select("file_name", line.alias("line"))
