@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inktrail.lake import loads
 from inktrail.lake.layout import Lake
-from inktrail.lake.master import SnapshotDamaged
+from inktrail.lake.master import Master, SnapshotDamaged
 from inktrail.queries.catalog import catalog
 from inktrail.session import build_session
 from inktrail.sources.data_folder import DataFolder
+from inktrail.sources.raw import RawFolder
 from inktrail.sources.table import ConcurrentWrite
 
 _QUERY_OPTIONS = {
@@ -24,8 +25,13 @@ _QUERY_OPTIONS = {
     "rows": (int, "the length of each top list"),
     "out": (str, "the folder in which the query keeps its tables"),
 }
+_FORMAT = {"choices": ["parquet", "avro"], "help": "the master's file format"}
+_STRICT = {"action": "store_true", "help": "fail instead of quarantining"}
 _USER_ERRORS = (OSError, ValueError, AnalysisException, ConcurrentWrite, SnapshotDamaged)
 
+# Adds a command, given its name, what runs it and its purpose.
+_AddCommand = Callable[[str, Callable[..., None] | None, str], ArgumentParser]
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
@@ -48,50 +54,81 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="inktrail", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def on_lake(name: str, action: Callable[[Lake, Namespace], None], purpose: str):
+    def add(name: str, run: Callable[..., None] | None, purpose: str) -> ArgumentParser:
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(run=run, format=None)
+        return command
+
+    def add_on_lake(name: str, action: Callable[..., None], purpose: str) -> ArgumentParser:
         def run(spark: SparkSession, given: Namespace) -> None:
             action(Lake(spark, given.root, given.wiki, given.date, given.format), given)
 
-        command = commands.add_parser(name, help=purpose, description=purpose)
+        command = add(name, run, purpose)
         command.add_argument("root", help="the lake's root folder")
         command.add_argument("wiki", help="the wiki's name; its dumps lie in <root>/<wiki>/raw")
         command.add_argument("date", help="the dump date, such as 20200201")
-        command.set_defaults(run=run, format=None)
         return command
 
-    load = on_lake("load", _load, "load raw dumps into the master, resuming a stopped load")
-    load.add_argument("--format", choices=["parquet", "avro"], help="the master's file format")
-    load.add_argument("--strict", action="store_true", help="fail instead of quarantining")
+    _lake_commands(add_on_lake)
+    _upkeep_commands(add_on_lake)
+    _folder_commands(add)
+    return parser
+
+
+def _lake_commands(add: _AddCommand) -> None:
+    load = add("load", _load, "load raw dumps into the master, resuming a stopped load")
+    load.add_argument("--format", **_FORMAT)
+    load.add_argument("--strict", **_STRICT)
     load.add_argument("--reload", action="store_true", help="replace what is already loaded")
 
-    rank = on_lake("rank", _rank, "rank a topic's contributors, loading the dumps if needed")
+    adopt = add("import", _import, "make existing Avro files the master")
+    adopt.add_argument("pages", help="a path pattern for the page history files")
+    adopt.add_argument("links", help="a path pattern for the link files")
+    adopt.add_argument("--format", **_FORMAT)
+
+    rank = add("rank", _rank, "rank a topic's contributors, loading the dumps if needed")
     rank.add_argument("topic", nargs="+", help="the words to look for in titles")
     rank.add_argument("--rows", type=int, default=20, help="how many contributors to show")
-    rank.add_argument("--clean", action="store_true", help="resolve links, count each page once")
     rank.add_argument("--stages", action="store_true", help="preview the weighted ranking's stages")
+    kind = rank.add_mutually_exclusive_group()
+    kind.add_argument("--clean", action="store_true", help="resolve links, count each page once")
+    kind.add_argument("--wildcards", action="store_true", help="read %% and _ as in SQL's LIKE")
 
-    merge = on_lake("merge", _merge, "apply a revision feed and a link feed to the master")
-    merge.add_argument("feeds", help="a folder with revision_feed.parquet and link_feed.parquet")
 
-    on_lake("check", lambda lake, _: _show(lake.full.check()), "write and show the integrity report")
-    on_lake("sample", lambda lake, _: lake.extract_test(), "fill master/test with a sample")
-    on_lake("lock", lambda lake, _: lake.full.lock(), "refuse writes to the master")
-    on_lake("unlock", lambda lake, _: lake.full.unlock(), "allow writes to the master again")
+def _upkeep_commands(add: _AddCommand) -> None:
+    merge = add("merge", _merge, "apply a revision feed and a link feed to the master")
+    merge.add_argument("feeds", help="a folder with revision_feed.parquet and link_feed.parquet")
+    add("check", lambda lake, _: _show(lake.full.check()), "write and show the integrity report")
+    add("sample", lambda lake, _: lake.extract_test(), "fill master/test with a sample")
+    add("lock", lambda lake, _: lake.full.lock(), "refuse writes to the master")
+    add("unlock", lambda lake, _: lake.full.unlock(), "allow writes to the master again")
     for command in (
-        on_lake("snapshot", lambda lake, given: lake.full.snapshot(given.name), "take a snapshot"),
-        on_lake("restore", lambda lake, given: lake.full.restore(given.name), "restore a snapshot"),
+        add("snapshot", lambda lake, given: lake.full.snapshot(given.name), "take a snapshot"),
+        add("restore", lambda lake, given: lake.full.restore(given.name), "restore a snapshot"),
     ):
         command.add_argument("name", help="the snapshot's name")
+    add("unused", _unused, "list the master's folders that no table or snapshot needs any more")
+
 
-    commands.add_parser("list", help="list the ready-made queries")
-    query = commands.add_parser("query", help="run a ready-made query")
+def _folder_commands(add: _AddCommand) -> None:
+    for name, load, purpose in (
+        ("load-history", loads.load_history, "replace any master's pages from a folder of dumps"),
+        ("load-links", loads.load_links, "replace any master's links from a folder of dumps"),
+    ):
+        command = add(name, _load_folder, purpose)
+        command.add_argument("raw", help="the folder of dump files")
+        command.add_argument("master", help="the folder of master tables")
+        command.add_argument("--format", **_FORMAT)
+        command.add_argument("--strict", **_STRICT)
+        command.set_defaults(load=load)
+
+    add("list", None, "list the ready-made queries")
+    query = add("query", _query, "run a ready-made query")
     query.add_argument("name", help="a name that the list command shows")
-    query.add_argument("folder", help="a folder of input tables, or a lake's master/full")
+    query.add_argument("folder", help="a folder of input tables, or of master tables")
     for name, (kind, purpose) in _QUERY_OPTIONS.items():
         query.add_argument(f"--{name}", type=kind, help=purpose)
     query.add_argument("--save", help="write the whole result to this new Parquet folder")
-    query.set_defaults(run=_query)
-    return parser
 
 
 def _load(lake: Lake, options: Namespace) -> None:
@@ -101,15 +138,27 @@ def _load(lake: Lake, options: Namespace) -> None:
     lake.load_master(options.strict)
 
 
+def _load_folder(spark: SparkSession, options: Namespace) -> None:
+    master = Master(spark, options.master, options.format)
+    options.load(RawFolder(spark, options.raw), master, options.strict)
+    master.store_schemas()
+
+
+def _import(lake: Lake, options: Namespace) -> None:
+    lake.import_master(options.pages, options.links)
+
+
 def _rank(lake: Lake, options: Namespace) -> None:
     topic = " ".join(options.topic)
+    if options.clean:
+        _show(lake.experts(topic).orderBy("rank"), options.rows)
+        return
+    stages = lake.weighted_topic(topic, options.wildcards)
     if options.stages:
-        stages = lake.weighted_topic(topic)
         for stage in (stages.seeds, stages.outbound, stages.inbound, stages.combined):
             print(stage.__name__)
             _show(stage().select("p_id", "p_title"))
-    ranking = lake.experts(topic) if options.clean else lake.top_contributors(topic, options.rows)
-    _show(ranking.orderBy("rank"), options.rows)
+    _show(stages.top_contributors(options.rows), options.rows)
 
 
 def _merge(lake: Lake, options: Namespace) -> None:
@@ -119,6 +168,11 @@ def _merge(lake: Lake, options: Namespace) -> None:
     lake.full.merge_links(link_changes)
 
 
+def _unused(lake: Lake, _options: Namespace) -> None:
+    for folder in lake.full.unused_folders():
+        print(folder)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     query = catalog().get(options.name)
     if query is None:

@@ -1,14 +1,26 @@
-"""Small nested values as constants in a plan."""
+"""Small values as constants in a plan."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def constant(value: Any, ddl: str) -> Column:
     """Lists and dicts as one literal of type ``ddl``, instead of an expression per element."""
     return F.from_json(F.lit(json.dumps(value)), ddl)
+
+
+def constant_rows(spark: SparkSession, rows: Sequence[Mapping], columns: str) -> DataFrame:
+    """A few rows as a table that needs no Python worker to be read. ``columns`` is DDL."""
+    inlined = F.inline(constant(rows, f"array<struct<{columns}>>"))
+    return spark.range(1, numPartitions=1).select(inlined)
+
+
+def sql_text(text: str) -> str:
+    """SQL for any text. It is written as hexadecimal bytes, so no character needs escaping."""
+    return f"string(X'{text.encode().hex()}')"

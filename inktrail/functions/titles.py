@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Maps each byte to the character with the same number, and back.
 BYTE_CHARSET = "ISO-8859-1"
 
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
 
 def like_pattern(keyword: Column) -> Column:
     """A LIKE pattern that finds ``keyword`` anywhere, with only ``%`` and ``_`` as wildcards."""
@@ -44,14 +46,10 @@ def repaired_title(title: Column) -> Column:
 def title_words(title: Column | str) -> Column:
     """The runs of letters and digits in a title, in lower case and without accents.
 
-    Spark has no Unicode decomposition, so this is done by Arrow kernels on whole batches.
+    Spark has no function for Unicode decomposition, but ships the ICU library, which does.
     """
-
-    @F.arrow_udf("string")
-    def unaccented_words(texts):
-        import pyarrow.compute as pc
-
-        plain = pc.replace_substring_regex(pc.utf8_normalize(texts, "NFD"), r"\p{M}+", "")
-        return pc.replace_substring_regex(plain, r"[^\p{L}\p{Nd}]+", " ")
-
-    return F.array_remove(F.split(unaccented_words(F.lower(title)), " "), "")
+    text = F.lower(title)
+    decomposed = F.reflect(F.lit(_NORMALIZER), F.lit("decompose"), text, F.lit(False))
+    unaccented = F.regexp_replace(decomposed, r"\p{M}+", "")
+    plain = F.when(F.octet_length(title) > F.length(title), unaccented).otherwise(text)
+    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{Nd}]+"), 0)

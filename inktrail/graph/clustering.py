@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.graph.structure import Edges, Graph, label_all, name_groups
-from inktrail.operators.skew import salted_join
-from inktrail.scratch import materialize, stage
+from inktrail.operators.skew import hot_keys, salted_join
+from inktrail.scratch import is_large, materialize, stage
 
 # One node in this many sits out each pass, or neighbours would swap communities forever.
 _RESTING = 4
@@ -27,7 +27,8 @@ def triangles(graph: Graph) -> DataFrame:
     ends = edges.rows.selectExpr("stack(2, src, dst) AS node")
     degrees = materialize(ends.groupBy("node").agg(F.count("*").alias("label")))
     upward = edges.label_ends(degrees).selectExpr(
-        "IF(src_label <= dst_label, src, dst) AS low", "IF(src_label <= dst_label, dst, src) AS high"
+        "IF(src_label <= dst_label, src, dst) AS low",
+        "IF(src_label <= dst_label, dst, src) AS high",
     )
     successors = materialize(upward.groupBy("low").agg(F.collect_list("high").alias("above")))
     closed = salted_join(
@@ -66,14 +67,20 @@ def _volumes(members: DataFrame) -> DataFrame:
     return members.groupBy("label").agg(F.sum("degree").alias("volume"))
 
 
+def _giants(edges: Edges, members: DataFrame) -> list[int]:
+    """The communities with so many edges that joins on their label must be salted."""
+    return hot_keys(members, ["label"], weight="degree") if is_large(edges.rows) else []
+
+
 def _move(edges: Edges, members: DataFrame, number: int) -> DataFrame:
     """Give each node the community with which it has most edges beyond those expected."""
     offered = edges.attach(members.select("node", "label"), "dst")
     ties = offered.selectExpr("src AS node", "label", "1L AS ties")
     ties = ties.unionByName(members.selectExpr("node", "label", "0L AS ties"))
     ties = ties.groupBy("node", "label").agg(F.sum("ties").alias("ties"))
-    options = salted_join(ties, _volumes(members), ["label"])
-    options = salted_join(options, members.withColumnRenamed("label", "own"), ["node"])
+    current = members.withColumnRenamed("label", "own")
+    options = salted_join(ties, _volumes(members), ["label"], hot=_giants(edges, members))
+    options = salted_join(options, current, ["node"], hot=edges.hubs("src"))
     is_own = F.col("label") == F.col("own")
     is_resting = F.pmod(F.xxhash64(F.lit(str(number)), "node"), F.lit(_RESTING)) == 0
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
@@ -84,11 +91,11 @@ def _move(edges: Edges, members: DataFrame, number: int) -> DataFrame:
 
 def _merge(edges: Edges, members: DataFrame, _number: int) -> DataFrame:
     """Let each community join the bigger one that it is most tied to, if tied enough."""
-    volumes = _volumes(members)
+    volumes, giants = _volumes(members), _giants(edges, members)
     ties = edges.label_ends(members).where("src_label <> dst_label")
     ties = ties.groupBy("src_label", "dst_label").agg(F.count("*").alias("ties"))
-    ties = salted_join(ties, volumes.toDF("dst_label", "dst_volume"), ["dst_label"])
-    ties = salted_join(ties, volumes.toDF("src_label", "src_volume"), ["src_label"])
+    ties = salted_join(ties, volumes.toDF("dst_label", "dst_volume"), ["dst_label"], hot=giants)
+    ties = salted_join(ties, volumes.toDF("src_label", "src_volume"), ["src_label"], hot=giants)
     share = F.col("ties") / F.col("src_volume") - F.col("dst_volume") / edges.count
     mergers = (
         ties.where("(src_volume, src_label) < (dst_volume, dst_label)")
@@ -96,5 +103,5 @@ def _merge(edges: Edges, members: DataFrame, _number: int) -> DataFrame:
         .groupBy(F.col("src_label").alias("label"))
         .agg(F.max(F.struct(share, "dst_label"))["dst_label"].alias("joined"))
     )
-    merged = salted_join(members, mergers, ["label"], "left")
+    merged = salted_join(members, mergers, ["label"], "left", giants)
     return merged.selectExpr("node", "degree", "coalesce(joined, label) AS label")

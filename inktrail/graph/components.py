@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.graph.structure import Edges, Graph, label_all, name_groups
-from inktrail.operators.skew import salted_join
+from inktrail.operators.skew import salted_join, with_lookups
 from inktrail.scratch import materialize, stage
 
+# A hub takes its lowest neighbour's label, and while hashes stay the same all its other neighbours
+# follow in the next pass. New hashes now and then break up paths that happen to be in order.
+_PASSES_PER_HASH = 3
+
 
 def connected_components(graph: Graph) -> DataFrame:
     """``node``, its component's ``first`` node and its ``size``, ignoring direction.
@@ -21,11 +25,12 @@ def connected_components(graph: Graph) -> DataFrame:
     edges = Edges(graph.edges)
     merges: list[DataFrame] = []
     while edges.count:
+        seed = len(merges) // _PASSES_PER_HASH
         choices = edges.rows.selectExpr(
-            f"IF(xxhash64({len(merges)}, src) < xxhash64({len(merges)}, dst), src, dst) AS label",
+            f"IF(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS label",
             "stack(2, src, dst) AS node",
         )
-        lowest = F.min_by("label", F.xxhash64(F.lit(len(merges)), "label"))
+        lowest = F.expr(f"min_by(label, xxhash64({seed}, label))")
         merges.append(materialize(choices.groupBy("node").agg(lowest.alias("label"))))
         contracted = (
             edges.label_ends(merges[-1])
@@ -41,7 +46,7 @@ def connected_components(graph: Graph) -> DataFrame:
 
 def _compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Carry the labels of an earlier contraction through all later ones."""
-    joined = salted_join(earlier, later.selectExpr("node AS label", "label AS last"), ["label"], "left")
+    joined = salted_join(earlier, later.toDF("label", "last"), ["label"], "left")
     return joined.selectExpr("node", "coalesce(last, label) AS label")
 
 
@@ -80,8 +85,8 @@ def strong_components(graph: Graph) -> DataFrame:
 
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
     """Drop the edges of nodes that lack an incoming or an outgoing one, and so lie on no cycle."""
-    entered = salted_join(edges, edges.selectExpr("dst AS src").distinct(), ["src"], "semi")
-    return salted_join(entered, edges.selectExpr("src AS dst").distinct(), ["dst"], "semi")
+    entered, left = edges.selectExpr("dst AS src"), edges.selectExpr("src AS dst")
+    return with_lookups(edges, "semi", src=entered.distinct(), dst=left.distinct())
 
 
 def _lowest_both_ways(edges: Edges) -> DataFrame:
@@ -90,7 +95,8 @@ def _lowest_both_ways(edges: Edges) -> DataFrame:
     Both directions share each pass. Besides taking changed labels from its neighbours, a node
     takes its label's label, so labels cross a long path in leaps.
     """
-    ways = Edges(edges.rows.selectExpr("stack(2, true, src, dst, false, dst, src) (down, src, dst)"))
+    both_ways = "stack(2, true, src, dst, false, dst, src) AS (down, src, dst)"
+    ways = Edges(edges.rows.selectExpr(both_ways))
     state = None
     labels = ways.rows.selectExpr("down", "stack(2, src, dst) AS node").distinct()
     labels = labels.selectExpr("down", "node", "node AS label", "true AS changed")
@@ -103,7 +109,8 @@ def _lowest_both_ways(edges: Edges) -> DataFrame:
             offers = offers.unionByName(leapt.selectExpr("down", "node", "beyond AS label"))
         own = labels.selectExpr("down", "node", "label", "label AS before")
         merged = own.unionByName(offers, allowMissingColumns=True).groupBy("down", "node")
-        merged = merged.agg(F.expr("min(label) AS label"), F.expr("min(label) < min(before) changed"))
+        changed = F.min("label") < F.min("before")
+        merged = merged.agg(F.min("label").alias("label"), changed.alias("changed"))
         outdated, state = state, stage(merged, changes=F.count_if("changed"))
         labels = state.rows
         if outdated:

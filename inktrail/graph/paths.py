@@ -2,56 +2,44 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.graph.structure import Edges, Graph
 from inktrail.operators.skew import salted_join, spread
-from inktrail.scratch import materialize, stage
+from inktrail.scratch import materialize, measured, stage
 
 # A search still going after this many hops is running down long chains, and takes longer strides.
 SINGLE_HOPS = 16
 
-_MAX_PARTS = 24
 _REACH_SKETCH_BITS = 10
 
 
 def distances(graph: Graph, seeds: DataFrame) -> DataFrame:
     """``node``, ``hops`` and the smallest nearest ``seed`` of all that ``seeds`` (``node``) reach.
 
-    A breadth-first search writes only each new level. Past ``SINGLE_HOPS`` it replaces the
-    remaining edges by walks of 2, 4, 8, ... edges, as long as these stay about as few as the
+    A breadth-first search follows the edges of each new level. Past ``SINGLE_HOPS`` it replaces
+    the remaining edges by walks of 2, 4, 8, ... edges, as long as these stay about as few as the
     edges were, and settles that many levels per pass.
     """
     steps = Edges(graph.edges)
     budget = 4 * steps.count
-    fresh = stage(seeds.selectExpr("node", "0 AS hops", "node AS seed"))
-    parts, depth, stride = [fresh.rows], 0, 1
-    recent, may_double = fresh.rows, True
-    while fresh.count:
-        settled = reduce(DataFrame.unionByName, parts)
-        if len(parts) > _MAX_PARTS:
-            settled = materialize(settled)
-            parts = [settled]
+    settled = stage(seeds.selectExpr("node", "0 AS hops", "node AS seed"))
+    settled_before, depth, stride, may_double = 0, 0, 1, True
+    while settled.count > settled_before:
         if depth == SINGLE_HOPS:
-            steps = Edges(steps.attach(settled.select("node"), "dst", how="anti"))
-        elif depth > SINGLE_HOPS:
-            may_double = may_double and _two_step_walks(steps) <= budget
+            steps = Edges(steps.attach(settled.rows.select("node"), "dst", how="anti"))
+        elif depth > SINGLE_HOPS and may_double:
+            may_double = _two_step_walks(steps) <= budget
             if may_double:
                 steps, stride = _doubled(steps), stride * 2
-            recent = settled.where(F.col("hops") > depth - stride)
-        reached = steps.attach(recent).groupBy(F.col("dst").alias("node"))
-        reached = reached.agg(F.min(F.struct("hops", "seed")).alias("best"))
-        fresh = stage(
-            reached.join(settled, "node", "anti").select(
-                "node", (F.col("best.hops") + stride).alias("hops"), "best.seed"
-            )
-        )
-        recent, depth = fresh.rows, depth + stride
-        parts.append(fresh.rows)
-    return reduce(DataFrame.unionByName, parts)
+        frontier = settled.rows.where(f"hops > {depth - stride}")
+        offers = steps.attach(measured(frontier)).selectExpr("dst", f"hops + {stride}", "seed")
+        best = settled.rows.union(offers).groupBy("node").agg(F.expr("min((hops, seed)) AS best"))
+        outdated, settled = settled, stage(best.select("node", "best.*"))
+        outdated.discard()
+        settled_before, depth = outdated.count, depth + stride
+    return settled.rows
 
 
 def _two_step_walks(steps: Edges) -> float:

@@ -30,9 +30,13 @@ class Edges:
         """
         values = values.withColumnRenamed("node", end)
         keys = tuple(name for name in self.rows.columns if name in values.columns)
+        return salted_join(self.rows if onto is None else onto, values, keys, how, self.hubs(*keys))
+
+    def hubs(self, *keys: str) -> list[int]:
+        """The ``hot_keys`` of the edges, which are looked for only once."""
         if keys not in self._hubs:
             self._hubs[keys] = hot_keys(self.rows, keys)
-        return salted_join(self.rows if onto is None else onto, values, keys, how, self._hubs[keys])
+        return self._hubs[keys]
 
     def label_ends(self, labels: DataFrame) -> DataFrame:
         """The edges whose ends both have a ``label``, as ``src_label`` and ``dst_label``."""

@@ -12,27 +12,31 @@ from inktrail.scratch import stage
 
 DAMPING = 0.85
 
-# Steps that share one job and one shuffle of the edges. Over that many, the error shrinks to
-# 0.85 ** 8 = 0.27 of its size, so what is left is well below the last change.
-_STEPS_PER_JOB = 8
+# Steps that share one job and one shuffle of the edges.
+_STEPS_PER_JOB = 6
+# The error shrinks by DAMPING in every step, so it is this share of the last job's change.
+_ERROR_PER_CHANGE = DAMPING**_STEPS_PER_JOB / (1 - DAMPING**_STEPS_PER_JOB)
 
 
-def page_rank(graph: Graph, tolerance: float = 0.003) -> DataFrame:
-    """``node`` and ``score``, iterated until no score changes by more than ``tolerance`` of itself."""
+def page_rank(graph: Graph, tolerance: float = 0.005) -> DataFrame:
+    """``node`` and ``score``; each score's estimated error is at most ``tolerance`` of itself."""
     starts = graph.nodes.withColumn("restart", F.lit(1.0))
-    return _walk(graph, starts, lambda figures: figures["worst_change"] <= tolerance)
+    return _walk(graph, starts, lambda figures: figures["worst_change"], tolerance)
 
 
-def personalised_rank(graph: Graph, seeds: DataFrame, tolerance: float = 0.001) -> DataFrame:
+def personalised_rank(graph: Graph, seeds: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Like ``page_rank`` for a walker who jumps only to ``seeds`` (distinct ``node``).
 
     ``tolerance`` bounds the sum of all errors. Without seeds every score is 0.
     """
     starts = graph.nodes.join(seeds.withColumn("restart", F.lit(1.0)), "node", "left").fillna(0.0)
-    return _walk(graph, starts, lambda figures: figures["change"] <= tolerance * figures["visits"])
+    # Normalising the visits can at most double their error.
+    return _walk(graph, starts, lambda totals: 2 * totals["change"] / totals["visits"], tolerance)
 
 
-def _walk(graph: Graph, starts: DataFrame, has_settled: Callable[[dict], bool]) -> DataFrame:
+def _walk(
+    graph: Graph, starts: DataFrame, change_in: Callable[[dict], float], tolerance: float
+) -> DataFrame:
     """Solve ``visits = restart + DAMPING * (visits passed along edges)``, then normalise.
 
     A jump from a dead end is just another restart, so dead ends only scale the solution and a step
@@ -71,7 +75,7 @@ def _walk(graph: Graph, starts: DataFrame, has_settled: Callable[[dict], bool])
         latest = stage(compared.agg(*totals, F.max("before").alias("before")), **figures)
         if outdated:
             outdated.discard()
-        if has_settled(latest.figures):
+        if _ERROR_PER_CHANGE * change_in(latest.figures) <= tolerance:
             score = F.col("visits") / latest.figures["visits"]
             return latest.rows.select("node", score.alias("score"))
         scale = fixed.figures["started"] / latest.figures["ended"]

@@ -8,23 +8,28 @@ from pyspark.sql import functions as F
 from inktrail.functions.contributors import CONTRIBUTOR
 from inktrail.functions.times import utc_year
 from inktrail.functions.titles import carries, spaced, title_words
-from inktrail.plans.feeds import merged_links, merged_pages
+from inktrail.operators.selective import selective_join
+from inktrail.plans.feeds import merged_contributor_counts, merged_heads, merged_links
 from inktrail.plans.histories import flat_revisions, page_contributor_counts
 from inktrail.plans.title_words import word_index
 from inktrail.plans.topic import topic_pages
-from inktrail.scratch import materialize, measured, scratch_scope
-from inktrail.sources.table import Table, Version
+from inktrail.scratch import materialize, scratch_scope
+from inktrail.sources.table import PARTITION, Table, Version
 
 
 class RevisionsByYear:
     """The flat revision table, filed by the UTC year of each edit."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, partition_by=utc_year("edited_at"))
+        self.table = Table(spark, path)
 
     def build(self, pages: DataFrame) -> DataFrame:
-        """Replace the table by the revisions of ``pages`` and return it."""
-        return self.table.store(flat_revisions(pages))
+        """Replace the table by the revisions of ``pages`` and return it.
+
+        Years are few, so each task writes its own files and nothing is shuffled.
+        """
+        year = F.coalesce(utc_year("edited_at").cast("string"), F.lit("undated"))
+        return self.table.store(flat_revisions(pages).withColumn(PARTITION, year))
 
     def year(self, year: int) -> DataFrame:
         """Read the files of one year only."""
@@ -76,19 +81,22 @@ class StoredRanking:
         pages that enter the topic or were edited are counted again.
         """
         with scratch_scope():
-            heads = merged_pages(pages, revision_feed).drop("p_revisions")
-            members = self.pages.store(self._members(materialize(heads), links, link_feed))
+            heads = materialize(merged_heads(pages, revision_feed))
+            members = self.pages.store(self._members(heads, links, link_feed))
             base = self.counts.writable()
-            kept = self.counts.read(version=base).join(members, "p_id", "semi")
-            kept = kept.join(revision_feed.select("p_id").distinct(), "p_id", "anti")
-            stale = materialize(members.join(kept.select("p_id").distinct(), "p_id", "anti"))
-            histories = merged_pages(
-                pages.join(stale, "p_id", "semi"), revision_feed.join(stale, "p_id", "semi")
+            counts = self.counts.read(version=base)
+            unedited = members.join(revision_feed.select("p_id").distinct(), "p_id", "anti")
+            settled = unedited.join(counts.select("p_id").distinct(), "p_id", "semi")
+            stale = materialize(members.join(settled, "p_id", "anti"))
+            recounted = merged_contributor_counts(
+                selective_join(pages, stale, ["p_id"], "semi"),
+                selective_join(revision_feed, stale, ["p_id"], "semi"),
             )
-            self.counts.replace(kept.unionByName(page_contributor_counts(histories)), base=base)
+            kept = selective_join(counts, unedited, ["p_id"], "semi")
+            self.counts.replace(kept.unionByName(recounted), base=base)
 
     def changes(self) -> DataFrame:
-        """Each contributor's revisions as of the dump (``count_before``) and now (``count_after``)."""
+        """Each contributor's revisions at the dump (``count_before``) and now (``count_after``)."""
 
         def counts(version: Version, name: str) -> DataFrame:
             return self.counts.read(version=version).withColumnRenamed("count", name)
@@ -102,12 +110,11 @@ class StoredRanking:
         return totals.fillna(0, sums)
 
     def _members(self, heads: DataFrame, links: DataFrame, link_feed: DataFrame) -> DataFrame:
-        seeds = heads.where(carries("p_title", self.topic))
-        seeds = measured(seeds.selectExpr("p_id AS pl_from", "true AS from_seed"))
+        seeds = heads.where(carries("p_title", self.topic)).selectExpr("p_id AS pl_from")
 
         def relevant(rows: DataFrame) -> DataFrame:
-            bears_on_topic = F.col("from_seed") | carries(spaced("pl_title"), self.topic)
-            return rows.join(seeds, "pl_from", "left").where(bears_on_topic).drop("from_seed")
+            leaving = selective_join(rows, seeds, ["pl_from"], "semi")
+            return leaving.unionByName(rows.where(carries(spaced("pl_title"), self.topic)))
 
         current = materialize(merged_links(relevant(links), relevant(link_feed)))
         return topic_pages(heads, current, self.topic).select("p_id")

@@ -50,6 +50,11 @@ class Lake:
             loads.load_links(self.raw, self.full, strict)
         self.full.store_schemas(f"{self.folder}/master")
 
+    def import_master(self, page_files: str, link_files: str) -> None:
+        """Fill the master from existing Avro files, given as path patterns, instead of dumps."""
+        self.full.import_avro(page_files, link_files)
+        self.full.store_schemas(f"{self.folder}/master")
+
     def load_clean(self) -> None:
         """Load the clean tables that aren't there yet."""
         if not self.clean.revisions.exists():
@@ -61,10 +66,10 @@ class Lake:
         """Fill the test folder with a repeatable sample of the full master."""
         self.full.extract_sample(self.test, fraction)
 
-    def weighted_topic(self, topic: str) -> WeightedTopic:
-        """The stages of a topic's weighted ranking over the master, which is loaded on first use."""
+    def weighted_topic(self, topic: str, wildcards: bool = False) -> WeightedTopic:
+        """The stages of a topic's weighted ranking over the master, loaded on first use."""
         self.load_master()
-        return WeightedTopic(self.full.pages.read(), self.full.links.read(), topic)
+        return WeightedTopic(self.full.pages.read(), self.full.links.read(), topic, wildcards)
 
     def top_contributors(self, topic: str, rows: int = 20) -> DataFrame:
         """The weighted ranking of a topic."""

@@ -15,8 +15,8 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.functions.literals import constant
-from inktrail.lake.master import Master
+from inktrail.functions.literals import constant_rows
+from inktrail.lake.master import FINISHED_FILES, Master
 from inktrail.scratch import scratch_scope, stage
 from inktrail.sources import link_sql
 from inktrail.sources.history_xml import HISTORY_EXTENSION, verbatim_pages
@@ -29,7 +29,6 @@ EXPORT_VERSION = "export-0.10/"
 PAGES_PER_FILE = 751
 LINKS_PER_FILE = 1_000_001
 
-_FINISHED = "finished_files"
 _log = logging.getLogger(__name__)
 
 
@@ -77,8 +76,11 @@ def resume_history(
     """Add the XML dumps that the master doesn't hold yet, stopping after ``max_files``.
 
     The names of finished files are committed together with their pages, so a run that stops at
-    any point can be started again without losing or doubling a page.
+    any point can be started again without losing or doubling a page. A master that was published
+    or imported rather than loaded is taken to be complete.
     """
+    if master.pages.exists() and master.pages.current().notes.get(FINISHED_FILES) is None:
+        return LoadReport()
     finished = set(finished_files(master))
     pending = [dump for dump in raw.dumps(HISTORY_EXTENSION) if dump.name not in finished]
     report = LoadReport()
@@ -89,15 +91,15 @@ def resume_history(
 
 def finished_files(master: Master) -> list[str]:
     """The names of the XML dumps that are completely loaded."""
-    return master.pages.current().notes.get(_FINISHED, [])
+    return master.pages.current().notes.get(FINISHED_FILES) or []
 
 
 def pages_by_file(master: Master) -> DataFrame:
     """Count the ``pages`` and ``revisions`` that a loaded master holds from each ``file_name``."""
     stored = master.pages.read().groupBy(stored_partition().alias(PARTITION))
     counts = stored.agg(F.expr("count(*) pages"), F.expr("sum(size(p_revisions.r_id)) revisions"))
-    names = F.explode(constant(finished_files(master), "array<string>"))
-    files = _by_file(master.spark.range(1).select(names.alias("file_name")))
+    names = [{"file_name": name} for name in finished_files(master)]
+    files = _by_file(constant_rows(master.spark, names, "file_name string"))
     return files.join(counts, PARTITION, "left").drop(PARTITION).fillna(0)
 
 
@@ -143,7 +145,8 @@ def _load_pages(
             _log.warning("%s is not of version %s and gives no pages", dump.name, EXPORT_VERSION)
     names = {dump.name for dump in dumps}
     replaced = {_file_label(name) for name in names} if adding else None
-    finished = names.union(base.notes.get(_FINISHED, []) if adding else [])
+    earlier = base.notes.get(FINISHED_FILES, []) if adding else []
+    notes = {FINISHED_FILES: sorted(names.union(earlier))}
     with scratch_scope():
         parsed = stage(verbatim_pages(raw.page_elements(readable)), bad=F.count("reason"))
         bad = rejected(parsed.rows, "page_xml")
@@ -151,7 +154,7 @@ def _load_pages(
             _refuse(bad)
         master.bad_pages.replace(_by_file(bad), replaced)
         good = _by_file(parsed.rows.where("reason IS NULL")).select(*PAGE_HISTORY.names, PARTITION)
-        master.pages.replace(good, replaced, {_FINISHED: sorted(finished)}, pages_per_file, base)
+        master.pages.replace(good, replaced, notes, pages_per_file, base)
     return report_of(dumps, parsed.count, parsed.figures["bad"])
 
 

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from inktrail.plans.audits import integrity_report
 from inktrail.plans.feeds import merged_links, merged_pages
-from inktrail.sources.avro import avro_schema
+from inktrail.sources.avro import avro_schema, read_avro
 from inktrail.sources.files import Files
 from inktrail.sources.schemas import PAGE_HISTORY, PAGE_LINK
 from inktrail.sources.table import Table, Version
 
+# The page table's note that lists the XML dumps it was loaded from. A published table has none.
+FINISHED_FILES = "finished_files"
+
 _SAMPLE_STEPS = 1_000_000
 
 
@@ -39,9 +42,14 @@ class Master:
         """Replace both tables. Raises ``TableLocked`` before writing if either is locked."""
         for table in self._tables:
             table.writable()
-        self.pages.replace(pages)
+        self.pages.replace(pages, notes={FINISHED_FILES: None})
         self.links.replace(links)
 
+    def import_avro(self, page_files: str, link_files: str) -> None:
+        """Publish the Avro files that match two path patterns, whichever tool wrote them."""
+        pages = read_avro(self.spark, page_files, PAGE_HISTORY)
+        self.publish(pages, read_avro(self.spark, link_files, PAGE_LINK))
+
     def store_schemas(self, folder: str | None = None) -> None:
         """Keep each table's Avro schema as ``<table>.avsc``, by default beside the tables."""
         for table in self._tables:
@@ -98,10 +106,7 @@ class Master:
 
     def restore(self, name: str) -> None:
         """Make a snapshot current again, after checking that all its rows are still as recorded."""
-        path = self._snapshot_file(name)
-        if not self._files.exists(path):
-            raise FileNotFoundError(f"{self.folder} has no snapshot {name!r}")
-        record = json.loads(self._files.read_text(path))
+        record = self._snapshot_record(name)
         versions = {table: table.version(record[table.name]["version"]) for table in self._tables}
         for table, version in versions.items():
             table.writable()
@@ -110,6 +115,30 @@ class Master:
         for table, version in versions.items():
             table.restore(version)
 
+    def snapshots(self) -> list[str]:
+        """Return the names of all snapshots."""
+        folder = f"{self.folder}/_snapshots"
+        entries = self._files.children(folder) if self._files.exists(folder) else []
+        return [entry.name.removesuffix(".json") for entry in entries]
+
+    def unused_folders(self) -> list[str]:
+        """Return the folders of replaced versions and failed writes that no snapshot holds.
+
+        The library never deletes them. Whoever owns the lake may, while no job is running on it.
+        """
+        records = [self._snapshot_record(name) for name in self.snapshots()]
+        unused = []
+        for table in self._tables:
+            kept = (table.version(record[table.name]["version"]) for record in records)
+            unused += table.unused_folders(*kept)
+        return unused
+
+    def _snapshot_record(self, name: str) -> dict[str, dict]:
+        path = self._snapshot_file(name)
+        if not self._files.exists(path):
+            raise FileNotFoundError(f"{self.folder} has no snapshot {name!r}")
+        return json.loads(self._files.read_text(path))
+
     def _snapshot_file(self, name: str) -> str:
         if not re.fullmatch(r"\w[\w.-]*", name):
             raise ValueError(f"a snapshot name takes letters, digits, dots and hyphens: {name!r}")

@@ -102,7 +102,8 @@ def segments(pages: DataFrame, count: int = 6) -> DataFrame:
         # k-means samples its first centres per partition, so the layout is tied to the data alone.
         tasks = accounts.count // _ACCOUNTS_PER_TASK + 1
         laid_out = accounts.rows.repartition(tasks, "name").sortWithinPartitions("name")
-        model = KMeans(k=count, seed=1, maxIter=30, tol=0.02).fit(laid_out.select(feature_vector(traits)))
+        points = laid_out.select(feature_vector(traits))
+        model = KMeans(k=count, seed=1, maxIter=30, tol=0.02).fit(points)
         segment = _nearest(traits, sorted(list(map(steady, c)) for c in model.clusterCenters()))
     return accounts.rows.select("name", "revisions", "pages", segment.alias("segment"))
 

@@ -36,7 +36,7 @@ _WAS_UNDONE = "(previous_sha1 = next_sha1 AND NOT sha1 <=> previous_sha1) IS TRU
 
 
 def revert_risks(pages: DataFrame, split_year: int = SPLIT_YEAR) -> Predictions:
-    """Learn from edits before ``split_year``; give each later one its ``risk`` and ``was_undone``."""
+    """Learn from edits before ``split_year``; give each later one ``was_undone`` and a ``risk``."""
     key = ("p_id", "position", "r_id")
     edits = dated_revisions(pages, *key, *_KNOWN, "next_sha1").where("position > 1")
     examples = materialize(

@@ -16,7 +16,7 @@ from inktrail.graph.structure import Edges, Graph
 from inktrail.learning.models import SPLIT_YEAR, Predictions, fit_classifier
 from inktrail.operators.ranking import number_rows, top_per_group
 from inktrail.operators.revisions import dated_revisions
-from inktrail.operators.skew import salted_join, spread, with_group_totals
+from inktrail.operators.skew import salted_join, spread, with_group_totals, with_lookups
 from inktrail.plans.links import link_graph
 from inktrail.scratch import materialize, measured, stage
 
@@ -47,7 +47,7 @@ def article_suggestions(
     that model. Quality is the number of suggestions that were edited later (``hits``), against
     suggesting the most-edited articles to everyone (``baseline_hits``).
     """
-    edits = dated_revisions(pages.where("p_namespace = 0"), "name", "p_id").where("name IS NOT NULL")
+    edits = dated_revisions(pages.where("p_namespace = 0"), "name", "p_id").dropna(subset="name")
     is_past = (utc_year(F.min("edited_at")) < split_year).alias("is_past")
     edited = stage(edits.groupBy("name", "p_id").agg(is_past), past=F.count_if("is_past"))
     past = edited.rows.where("is_past").selectExpr("name", "p_id AS node")
@@ -125,8 +125,8 @@ def _link_candidates(edges: Edges, subjects: DataFrame, rows: int) -> DataFrame:
         .where("NOT is_taken")
     )
     targets = with_group_totals(stock, ["subject"], F.sum("popularity").alias("subject_popularity"))
-    pairs = salted_join(measured(pairs), sources.withColumnRenamed("subject", "own_subject"), ["src"])
-    return salted_join(pairs, targets, ["node"]).selectExpr(
+    sources = sources.withColumnRenamed("subject", "own_subject")
+    return with_lookups(measured(pairs), src=sources, node=targets).selectExpr(
         "src", "node AS dst", *(f"{formula} AS {name}" for name, formula in _LINK_FEATURES.items())
     )
 
@@ -140,7 +140,9 @@ def _most_popular(stock: DataFrame, requests: DataFrame) -> DataFrame:
     """
     shelf = number_rows(stock, ["subject", F.desc("popularity"), "node"], "place")
     extents = shelf.groupBy("subject").agg(
-        F.min("place").alias("head"), F.max("place").alias("tail"), F.sum("popularity").alias("total")
+        F.min("place").alias("head"),
+        F.max("place").alias("tail"),
+        F.sum("popularity").alias("total"),
     )
     ranges = (
         salted_join(measured(requests), extents, ["subject"])

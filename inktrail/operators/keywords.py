@@ -1,68 +1,114 @@
-"""Match a whole list of keywords against texts in one pass, without a cross join."""
+"""Match a whole list of keywords against texts in one pass, without a cross join.
+
+A text's matches travel as bits: ``block`` numbers 64 keywords, and ``mask`` has a bit for each of
+them. A row that matches many keywords so stays one row through the joins and aggregations after
+the match, and is only repeated per topic once it has been summed up.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.functions.literals import constant
+from inktrail.functions.literals import constant_rows, sql_text
 from inktrail.functions.titles import like_pattern
+from inktrail.operators.ranking import number_rows
 from inktrail.operators.skew import salted_join
 
+MARK = ("block", "mask")
+
 # Up to this many keywords are built into the plan; a longer list is joined instead.
 MAX_INLINE_KEYWORDS = 256
 
+_BLOCK_SIZE = 64
 _GRAM_LENGTH = 4
 
+# A keyword's longest literal run (its anchor), and its LIKE pattern if it has wildcards.
+_Test = tuple[str, str | None]
+
 
 class Keywords:
-    """The rows of a topic list (``topic_id``, ``keyword``), ready to be found in texts.
+    """A topic list, ready to be found in texts.
 
-    Case is ignored and null keywords match nothing. With ``wildcards``, ``%`` in a keyword stands
-    for any run of characters and ``_`` for one character.
+    ``topics`` has a ``keyword`` and the columns that identify a topic. Case is ignored and null
+    keywords match nothing. Where ``wildcards`` holds, ``%`` in a keyword stands for any run of
+    characters and ``_`` for one character.
     """
 
-    def __init__(self, topics: DataFrame, wildcards: bool = False):
-        keyword = F.lower("keyword")
-        runs = F.split(keyword, "[%_]") if wildcards else F.array(keyword)
-        longest_run = F.array_max(F.transform(runs, lambda run: F.struct(F.length(run), run.alias("text"))))
-        self._keywords = topics.where(keyword.isNotNull()).select(
-            "topic_id",
-            keyword.alias("keyword"),
-            longest_run["text"].alias("_anchor"),
-            F.when(F.size(runs) > 1, like_pattern(keyword)).alias("_pattern"),
-        )
-        self._first = [row.asDict() for row in self._keywords.take(MAX_INLINE_KEYWORDS + 1)]
-
-    def find(self, rows: DataFrame, text: Column | str) -> DataFrame:
-        """One row per input row and topic whose keyword its ``text`` contains.
-
-        ``topic_id`` and the lower-cased ``keyword`` are added to the input's columns.
+    def __init__(self, topics: DataFrame, wildcards: Column | bool = False):
+        tests = _tests(topics, F.lit(wildcards))
+        self._topic_columns = [name for name in topics.columns if name != "keyword"]
+        self._inline: dict[_Test, int] | None = None
+        first = [row.asDict() for row in tests.take(MAX_INLINE_KEYWORDS + 1)]
+        if len(first) > MAX_INLINE_KEYWORDS:
+            self._slots = number_rows(tests, tests.columns, "_slot")
+        else:
+            self._inline = {}
+            for topic in first:
+                test = topic["_anchor"], topic["_pattern"]
+                topic["_slot"] = self._inline.setdefault(test, len(self._inline))
+            columns = f"{tests.schema.toDDL()}, _slot bigint"
+            self._slots = constant_rows(topics.sparkSession, first, columns)
+
+    def mark(self, rows: DataFrame, text: Column | str) -> DataFrame:
+        """The rows whose ``text`` contains a keyword, with ``block`` and ``mask``.
+
+        A row may come several times, but each of its matches is in exactly one of the masks.
         """
         lowered = rows.withColumn("_text", F.lower(text))
-        is_short = len(self._first) <= MAX_INLINE_KEYWORDS
-        found = self._find_inline(lowered) if is_short else self._find_by_join(lowered)
-        return found.select(*rows.columns, "topic_id", "keyword")
-
-    def _find_inline(self, rows: DataFrame) -> DataFrame:
-        keywords = constant(self._first, f"array<{self._keywords.schema.simpleString()}>")
-        found = F.filter(keywords, lambda keyword: _fits(keyword["_anchor"], keyword["_pattern"]))
-        return rows.select("*", F.inline(found))
-
-    def _find_by_join(self, rows: DataFrame) -> DataFrame:
+        marked = self._mark_by_join(lowered) if self._inline is None else self._mark_inline(lowered)
+        return marked.select(*rows.columns, *MARK)
+
+    def by_topic(self, marked: DataFrame) -> DataFrame:
+        """Repeat each row for each topic in its mark, with the topic's columns in its place."""
+        bits = marked.withColumn("_bit", F.expr(f"explode(sequence(0, {_BLOCK_SIZE - 1}))"))
+        slots = bits.where("bit_get(mask, _bit) = 1")
+        slots = slots.withColumn("_slot", F.expr(f"block * {_BLOCK_SIZE} + _bit"))
+        others = [name for name in marked.columns if name not in MARK]
+        return slots.join(self._slots, "_slot").select(*self._topic_columns, *others)
+
+    def _mark_inline(self, rows: DataFrame) -> DataFrame:
+        masks = ", ".join(map(_mask, batched(self._inline, _BLOCK_SIZE))) or "0L"
+        marked = rows.selectExpr("*", f"posexplode(array({masks})) AS (block, mask)")
+        return marked.where("mask <> 0")
+
+    def _mark_by_join(self, rows: DataFrame) -> DataFrame:
         """Meet on the first letters of each keyword's anchor, then test the whole keyword."""
-        keywords = self._keywords.withColumn("_gram", F.left("_anchor", F.lit(_GRAM_LENGTH)))
+        keywords = self._slots.withColumn("_gram", F.left("_anchor", F.lit(_GRAM_LENGTH)))
         lengths = [row[0] for row in keywords.select(F.length("_gram")).distinct().collect()]
         grams = F.array_distinct(F.concat(*map(_grams, lengths)))
         candidates = salted_join(rows.withColumn("_gram", F.explode(grams)), keywords, ["_gram"])
-        return candidates.where(_fits(F.col("_anchor"), F.col("_pattern")))
+        fits = "contains(_text, _anchor) AND (_pattern IS NULL OR _text LIKE _pattern)"
+        return candidates.where(fits).selectExpr(
+            "*", f"_slot DIV {_BLOCK_SIZE} AS block", f"1L << int(_slot % {_BLOCK_SIZE}) AS mask"
+        )
 
 
-def _grams(length: int) -> Column:
-    return F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
+def _tests(topics: DataFrame, wildcards: Column) -> DataFrame:
+    """The topics with ``_anchor`` and ``_pattern`` in the place of ``keyword``."""
+    keyword = F.lower("keyword")
+    runs = F.when(wildcards, F.split(keyword, "[%_]")).otherwise(F.array(keyword))
+    by_length = F.transform(runs, lambda run: F.struct(F.length(run), run.alias("text")))
+    tests = {
+        "_anchor": F.array_max(by_length)["text"],
+        "_pattern": F.when(F.size(runs) > 1, like_pattern(keyword)),
+    }
+    return topics.where("keyword IS NOT NULL").withColumns(tests).drop("keyword")
 
 
-def _fits(anchor: Column, pattern: Column) -> Column:
-    """The cheap search for a keyword's longest literal run spares most texts the pattern."""
-    text = F.col("_text")
-    return text.contains(anchor) & (pattern.isNull() | F.like(text, pattern))
+def _mask(tests: Sequence[_Test]) -> str:
+    """SQL for one block's mask. The cheap search for an anchor spares most texts the pattern."""
+    bits = []
+    for bit, (anchor, pattern) in enumerate(tests):
+        fits = f"contains(_text, {sql_text(anchor)})"
+        if pattern is not None:
+            fits += f" AND _text LIKE {sql_text(pattern)}"
+        bits.append(f"(bigint({fits}) << {bit})")
+    return " | ".join(bits)
+
+
+def _grams(length: int) -> Column:
+    return F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{length}}}))"), 1)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inktrail.operators.ranking import top_per_group
-from inktrail.operators.skew import salted_join, spread, with_group_totals
+from inktrail.operators.skew import salted_join, spread, with_group_totals, with_lookups
 from inktrail.scratch import materialize, measured, stage
 
 # In a group up to this size, meeting the other members is cheaper than a later lookup.
@@ -146,8 +146,8 @@ def _add_held_groups(candidates: DataFrame, held: DataFrame, big: DataFrame) ->
     Every shared group before the earlier of the two cuts was met. The others are among the held
     groups of the member with that cut, and are looked up for the other member.
     """
-    for side in "ab":
-        candidates = salted_join(candidates, _side(held, side), [f"member_{side}"], "left")
+    held_a, held_b = _side(held, "a"), _side(held, "b")
+    candidates = with_lookups(candidates, "left", member_a=held_a, member_b=held_b)
     a_cuts_first = F.expr("cut_b IS NULL OR cut_a <= cut_b")
     probes = candidates.select(
         "member_a",

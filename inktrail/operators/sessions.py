@@ -20,15 +20,10 @@ def sessions(edits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFr
     first, so the window over a contributor holds one row per slot (17,520 a year at most for half
     an hour), however many edits they made.
     """
-    visits = edits.groupBy("contributor", time_slot("edited_at", gap_seconds).alias("slot"), "p_id")
-    visits = visits.agg(
-        F.min("edited_at").alias("first"),
-        F.max("edited_at").alias("last"),
-        F.count("*").alias("revisions"),
-    )
-    slots = visits.groupBy("contributor", "slot").agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
-    )
+    edits = edits.withColumn("slot", time_slot("edited_at", gap_seconds))
+    first, last = F.min("edited_at").alias("first"), F.max("edited_at").alias("last")
+    visits = edits.groupBy("contributor", "slot", "p_id").agg(last, F.count("*").alias("revisions"))
+    slots = edits.groupBy("contributor", "slot").agg(first, last)
     timeline = Window.partitionBy("contributor").orderBy("slot")
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(timeline))
     opening = F.when(pause.isNull() | (pause > gap_seconds * 1_000_000), F.col("first"))

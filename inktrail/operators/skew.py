@@ -31,16 +31,22 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> list[int]:
     """Return the hashes of the keys with most rows beyond ``HOT_KEY_ROWS``.
 
     They are estimated from a sample, which can only affect how a join is spread, not its result.
+    With a ``weight`` column each row stands for that many, so that a small table of totals can
+    speak for a big one that would be costly to compute twice.
     """
-    if not is_large(rows):
+    if weight:
+        weighted = rows.select(*keys, F.col(weight).alias("_rows"))
+    elif is_large(rows):
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+        weighted = rows.select(*keys, F.lit(1 / fraction).alias("_rows")).sample(fraction, seed=0)
+    else:
         return []
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hot = sizes.where(F.col("count") > HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
+    sizes = weighted.groupBy(F.xxhash64(*keys)).agg(F.sum("_rows").alias("_rows"))
+    hot = sizes.where(F.col("_rows") > HOT_KEY_ROWS).orderBy(F.desc("_rows"))
     return [row[0] for row in hot.take(_MAX_HOT_KEYS)]
 
 
@@ -68,6 +74,17 @@ def salted_join(
     return many.withColumn("_salt", own_salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_lookups(many: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFrame:
+    """``salted_join`` with several tables, each on the column that it is passed as.
+
+    All hot keys are found in ``many`` itself, so no join runs just to be sampled.
+    """
+    joined = many
+    for key, few in tables.items():
+        joined = salted_join(joined, few, [key], how, hot_keys(many, [key]))
+    return joined
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, without gathering the group.
 

@@ -11,7 +11,7 @@ from inktrail.operators.overlap import overlapping_pairs
 from inktrail.operators.ranking import with_shared_rank
 from inktrail.operators.revisions import dated_revisions, revision_rows
 from inktrail.operators.sessions import SESSION_GAP_SECONDS, sessions
-from inktrail.operators.skew import salted_join
+from inktrail.operators.skew import salted_join, with_lookups
 from inktrail.scratch import materialize, measured
 
 
@@ -88,9 +88,8 @@ def coeditor_pairs(pages: DataFrame, min_shared: int = 3) -> DataFrame:
     edited = materialize(edits.toDF("member", "group").distinct())
     totals = edited.groupBy("member").count().where(F.col("count") >= min_shared)
     pairs = measured(overlapping_pairs(salted_join(edited, totals, ["member"], "semi"), min_shared))
-    for side in "ab":
-        pairs = salted_join(pairs, totals.toDF(f"member_{side}", f"of_{side}"), [f"member_{side}"])
-    return pairs.selectExpr(
+    of_a, of_b = totals.toDF("member_a", "of_a"), totals.toDF("member_b", "of_b")
+    return with_lookups(pairs, member_a=of_a, member_b=of_b).selectExpr(
         "member_a AS name_a",
         "member_b AS name_b",
         "shared AS shared_articles",

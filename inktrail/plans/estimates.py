@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from inktrail.functions.contributors import CONTRIBUTOR
 from inktrail.functions.times import month_label, month_number
+from inktrail.operators.keywords import MARK
 from inktrail.operators.revisions import dated_revisions, revision_rows
-from inktrail.plans.topic_lists import pages_by_topic
+from inktrail.plans.topic_lists import listed_keywords, marked_revisions
 
 # 2 ** 14 HyperLogLog registers: at most 8 KB per sketch, with a standard error of 0.8%.
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 2000
+# Counters per heavy target that could exist. About one light target in this many is a candidate.
+_COUNTERS_PER_HEAVY_TARGET = 32
 
 
 def _contributor_sketch() -> Column:
@@ -24,10 +27,13 @@ def _contributor_sketch() -> Column:
 
 def topic_contributor_counts(topics: DataFrame, pages: DataFrame, links: DataFrame) -> DataFrame:
     """Each topic's exact number of ``revisions`` and estimated distinct ``contributors``."""
-    revisions = revision_rows(pages_by_topic(topics, pages, links), "topic_id", *CONTRIBUTOR)
-    return revisions.groupBy("topic_id").agg(
-        F.count("*").alias("revisions"),
-        F.hll_sketch_estimate(_contributor_sketch()).alias("contributors"),
+    keywords = listed_keywords(topics)
+    marks = marked_revisions(keywords, pages, links).groupBy(*MARK)
+    sketches = marks.agg(F.count("*").alias("revisions"), _contributor_sketch().alias("sketch"))
+    by_topic = keywords.by_topic(sketches).groupBy("topic_id")
+    return by_topic.agg(
+        F.sum("revisions").alias("revisions"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("contributors"),
     )
 
 
@@ -52,7 +58,7 @@ def rolling_contributors(sketches: DataFrame) -> DataFrame:
 
 def edit_size_quantiles(pages: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of edit sizes by namespace and anonymity."""
-    edits = revision_rows(pages, "p_namespace", "ip", "size_change").where("size_change IS NOT NULL")
+    edits = revision_rows(pages, "p_namespace", "ip", "size_change").dropna(subset="size_change")
     quantiles = F.percentile_approx(F.abs("size_change"), [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
         edits.groupBy("p_namespace", F.col("ip").isNotNull().alias("is_anonymous"))
@@ -64,11 +70,13 @@ def edit_size_quantiles(pages: DataFrame) -> DataFrame:
 def heavy_link_targets(links: DataFrame, one_in: int = 2000) -> DataFrame:
     """The targets of at least one in ``one_in`` link rows, with their exact number of ``links``.
 
-    A Misra-Gries summary names at most ``2 * one_in`` candidates and misses no such target, in
-    whatever order rows come. A second scan counts just those, so no title is shuffled otherwise.
+    The first scan hashes all rows onto a fixed number of counters. A heavy target's counter is
+    heavy too, and at most ``one_in`` counters can be. The second scan counts only the titles
+    behind those, so hardly any other title is shuffled.
     """
-    targets = links.select("pl_namespace", "pl_title").withColumn("key", F.xxhash64("*"))
-    summary = targets.freqItems(["key"], support=1 / (2 * one_in))
-    candidates = F.broadcast(summary.select(F.explode("key_freqItems").alias("key")))
-    counts = targets.join(candidates, "key", "semi").groupBy("pl_namespace", "pl_title")
-    return counts.agg(F.count("*").alias("links")).where(F.col("links") * one_in >= links.count())
+    counter = F.pmod(F.xxhash64("*"), F.lit(one_in * _COUNTERS_PER_HEAVY_TARGET))
+    targets = links.select("pl_namespace", "pl_title").withColumn("counter", counter)
+    rows, is_heavy = F.count("*").alias("links"), F.col("links") * one_in >= links.count()
+    heavy_counters = targets.groupBy("counter").agg(rows).where(is_heavy)
+    candidates = targets.join(F.broadcast(heavy_counters), "counter", "semi")
+    return candidates.groupBy("pl_namespace", "pl_title").agg(rows).where(is_heavy)

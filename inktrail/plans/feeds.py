@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inktrail.functions.contributors import CONTRIBUTOR, contributor_columns, contributor_key
+from inktrail.operators.revisions import revision_rows
+from inktrail.operators.selective import selective_join
 from inktrail.scratch import measured
 from inktrail.sources.schemas import PAGE_HISTORY, PAGE_LINK, REVISION
 
@@ -29,13 +32,13 @@ def merged_pages(pages: DataFrame, feed: DataFrame) -> DataFrame:
     stored = pages.join(edited, "p_id", "semi").selectExpr(
         "p_id", "struct(p_title, p_namespace) AS head", "posexplode(p_revisions) AS (place, old)"
     )
-    is_appended = F.col("place").isNull()
+    order = F.expr("struct(place IS NULL AS is_appended, coalesce(place, r_id) AS at)")
     revisions = (
         stored.withColumn("r_id", F.col("old.r_id"))
         .join(fresh, ["p_id", "r_id"], "full")
         .select(
             "p_id",
-            F.struct(is_appended.alias("late"), F.coalesce("place", "r_id").alias("at")).alias("order"),
+            order.alias("order"),
             F.coalesce("head", "new_head").alias("head"),
             F.coalesce("new", "old").alias("revision"),
         )
@@ -49,6 +52,26 @@ def merged_pages(pages: DataFrame, feed: DataFrame) -> DataFrame:
     return merged.select(*PAGE_HISTORY.names)
 
 
+def merged_heads(pages: DataFrame, feed: DataFrame) -> DataFrame:
+    """``p_id``, ``p_title`` and ``p_namespace`` of ``merged_pages``, from revision ids alone."""
+    head = ("p_title", "p_namespace")
+    edited = selective_join(pages, feed.select("p_id").distinct(), ["p_id"], "semi")
+    appended = feed.join(revision_rows(edited, "p_id", "r_id"), ["p_id", "r_id"], "anti")
+    last = appended.groupBy("p_id").agg(F.max_by(F.struct(*head), "r_id").alias("head"))
+    renewed = measured(last.select("p_id", "head.*"))
+    return pages.select("p_id", *head).join(renewed, "p_id", "anti").unionByName(renewed)
+
+
+def merged_contributor_counts(pages: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each contributor's ``count`` per page of ``merged_pages``, without rebuilding a history."""
+    key = ["p_id", "r_id"]
+    stored = revision_rows(pages, *key, *CONTRIBUTOR).select(*key, contributor_key())
+    fresh = feed.select(*key, F.struct(*contributor_columns(F.col("r_contributor"))).alias("new"))
+    both = stored.join(fresh.distinct(), key, "full")
+    current = both.withColumn("contributor", F.coalesce("new", "contributor"))
+    return current.select("p_id", "contributor.*").groupBy("p_id", *CONTRIBUTOR).count()
+
+
 def merged_links(links: DataFrame, feed: DataFrame) -> DataFrame:
     """Apply link additions and removals; each link's latest change decides. Repeats collapse."""
     latest = F.max(F.struct("changed_at", "change_id", "change_kind", "pl_from_namespace"))

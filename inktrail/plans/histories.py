@@ -9,7 +9,6 @@ from inktrail.functions.contributors import CONTRIBUTOR, contributor_columns, ra
 from inktrail.functions.times import utc_instant, utc_year
 from inktrail.operators.ranking import top_per_group
 from inktrail.operators.revisions import dated_revisions, revision_count, revision_rows
-from inktrail.scratch import measured
 
 
 def flat_revisions(pages: DataFrame) -> DataFrame:
@@ -20,8 +19,7 @@ def flat_revisions(pages: DataFrame) -> DataFrame:
 
 def page_contributor_counts(pages: DataFrame) -> DataFrame:
     """Each contributor's ``count`` of revisions on each page."""
-    revisions = revision_rows(pages, "p_id", *CONTRIBUTOR)
-    return measured(revisions.groupBy("p_id", *CONTRIBUTOR).count())
+    return revision_rows(pages, "p_id", *CONTRIBUTOR).groupBy("p_id", *CONTRIBUTOR).count()
 
 
 def page_summaries(pages: DataFrame) -> DataFrame:
@@ -47,8 +45,8 @@ def page_summaries(pages: DataFrame) -> DataFrame:
 
 def page_top_contributors(pages: DataFrame, rows: int = 3) -> DataFrame:
     """The main authors of every page, with their ``share`` of its revisions."""
-    revisions = revision_rows(pages.withColumn("total", revision_count()), "p_id", "total", *CONTRIBUTOR)
-    counts = revisions.groupBy("p_id", "total", *CONTRIBUTOR).count()
+    key = ("p_id", "total", *CONTRIBUTOR)
+    counts = revision_rows(pages.withColumn("total", revision_count()), *key).groupBy(*key).count()
     shares = counts.withColumn("share", F.col("count") / F.col("total")).drop("total")
     return top_per_group(shares, ["p_id"], ranking_order(), rows)
 
@@ -94,9 +92,9 @@ def chain_breaks(pages: DataFrame) -> DataFrame:
         .when(F.col("is_missing"), "missing")
         .otherwise("fork")
     )
-    return breaks.join(missing, ["p_id", "sought"], "left").select(
-        "p_id", "position", "r_id", F.col("previous_r_id").alias("expected_parent"), kind.alias("kind")
-    )
+    expected = F.col("previous_r_id").alias("expected_parent")
+    looked_up = breaks.join(missing, ["p_id", "sought"], "left")
+    return looked_up.select("p_id", "position", "r_id", expected, kind.alias("kind"))
 
 
 def identity_reverts(pages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from inktrail.graph.paths import follow_chains
 from inktrail.graph.structure import Graph
 from inktrail.operators.overlap import similar_members
 from inktrail.operators.skew import hot_keys, salted_join
-from inktrail.scratch import materialize
+from inktrail.scratch import materialize, measured
 
 TARGET = ("pl_namespace", "title")
 
@@ -27,13 +27,18 @@ def link_targets(links: DataFrame) -> DataFrame:
 
 
 def _resolved(pages: DataFrame, links: DataFrame) -> DataFrame:
-    """``src`` and ``dst`` for every link row between two different existing pages."""
-    sources = pages.selectExpr("p_id AS src")
+    """Each edge between two different existing pages: ``src``, ``dst`` and its link ``rows``.
+
+    Copies of a link collapse before the joins, and a page that was loaded under two titles keeps
+    one of them, so every edge comes out once.
+    """
     named = link_targets(links)
-    hot_targets = hot_keys(named, TARGET)
-    named = salted_join(named, sources, ["src"], "semi")
-    resolved = salted_join(named, page_targets(pages), TARGET, hot=hot_targets)
-    return resolved.where("src <> dst").select("src", "dst")
+    distinct = named.groupBy("src", *TARGET).agg(F.count("*").alias("rows"))
+    targets = page_targets(pages).groupBy("dst").agg(F.min(F.struct(*TARGET)).alias("name"))
+    targets, sources = targets.select("name.*", "dst"), pages.selectExpr("p_id AS src").distinct()
+    resolved = salted_join(distinct, targets, TARGET, hot=hot_keys(named, TARGET))
+    edges = resolved.where("src <> dst").select("src", "dst", "rows")
+    return salted_join(edges, sources, ["src"], hot=hot_keys(named, ["src"]))
 
 
 def link_graph(pages: DataFrame, links: DataFrame) -> Graph:
@@ -42,7 +47,7 @@ def link_graph(pages: DataFrame, links: DataFrame) -> Graph:
     A link resolves to every page of its target namespace whose title, less the namespace prefix,
     equals the link's with spaces for underscores.
     """
-    return Graph(pages.selectExpr("p_id AS node"), _resolved(pages, links).distinct())
+    return Graph(pages.selectExpr("p_id AS node").distinct(), _resolved(pages, links).drop("rows"))
 
 
 def edge_table(pages: DataFrame, links: DataFrame) -> DataFrame:
@@ -53,7 +58,9 @@ def edge_table(pages: DataFrame, links: DataFrame) -> DataFrame:
     pairs = _resolved(pages, links).groupBy(
         F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")
     )
-    pairs = pairs.agg(F.expr("count_if(src < dst) AS up"), F.expr("count_if(src > dst) AS down"))
+    pairs = pairs.agg(
+        F.expr("sum(IF(src < dst, rows, 0)) AS up"), F.expr("sum(IF(src > dst, rows, 0)) AS down")
+    )
     return pairs.selectExpr(
         "stack(2, low, high, up, high, low, down) AS (src_id, dst_id, link_rows)",
         "up > 0 AND down > 0 AS is_mutual",
@@ -62,17 +69,19 @@ def edge_table(pages: DataFrame, links: DataFrame) -> DataFrame:
 
 def wanted_pages(pages: DataFrame, links: DataFrame) -> DataFrame:
     """Titles that existing pages link to but no page has, with how many pages and articles do."""
-    unresolved = salted_join(link_targets(links), page_targets(pages), TARGET, "anti").distinct()
-    sources = pages.selectExpr("p_id AS src", "p_namespace = 0 AS is_article")
+    # Written out, copies of a link are gone before the join; the planner would join first.
+    named = measured(link_targets(links).distinct())
+    unresolved = salted_join(named, page_targets(pages), TARGET, "anti")
+    sources = pages.selectExpr("p_id AS src", "p_namespace = 0 AS is_article").distinct()
     return (
-        salted_join(unresolved, sources, ["src"])
+        salted_join(unresolved, sources, ["src"], hot=hot_keys(named, ["src"]))
         .groupBy(*TARGET)
         .agg(F.count("*").alias("sources"), F.count_if("is_article").alias("article_sources"))
     )
 
 
 def similar_sources(links: DataFrame, threshold: float = 0.6, min_targets: int = 5) -> DataFrame:
-    """All pairs of linking pages whose sets of targets have a ``jaccard`` of ``threshold`` or more."""
+    """All pairs of pages whose sets of link targets have a ``jaccard`` of ``threshold`` or more."""
     targets = links.select("pl_from", F.concat_ws(":", "pl_namespace", "pl_title"))
     pairs = similar_members(targets.toDF("member", "group").distinct(), threshold, min_targets)
     return pairs.toDF("page_a", "page_b", "shared", "jaccard")
@@ -84,7 +93,7 @@ def with_repaired_titles(links: DataFrame) -> DataFrame:
 
 
 def title_repairs(links: DataFrame) -> DataFrame:
-    """Each ``pl_title`` that mending changes, its ``repaired_title`` and its number of ``links``."""
+    """Each ``pl_title`` that mending changes, its ``repaired_title`` and number of ``links``."""
     repaired = links.select("pl_title", repaired_title(F.col("pl_title")).alias("repaired_title"))
     changed = repaired.where("pl_title <> repaired_title")
     return changed.groupBy("pl_title", "repaired_title").agg(F.count("*").alias("links"))

@@ -12,7 +12,7 @@ from inktrail.operators import skew
 from inktrail.operators.overlap import closest_members
 from inktrail.operators.ranking import top_per_group
 from inktrail.operators.revisions import revision_rows
-from inktrail.operators.skew import salted_join
+from inktrail.operators.skew import salted_join, with_lookups
 from inktrail.scratch import measured, stage
 
 # A page is a hub if handing its contributors to all its neighbours would add this share to the
@@ -36,12 +36,8 @@ def degrees(graph: Graph) -> DataFrame:
 
 def clustering(graph: Graph) -> DataFrame:
     """Every page's neighbours, triangles, and the share of neighbour pairs that are linked."""
-    return triangles(graph).selectExpr(
-        "node AS p_id",
-        "neighbours",
-        "triangles",
-        "IF(neighbours < 2, 0D, 2 * triangles / (double(neighbours) * (neighbours - 1))) clustering",
-    )
+    share = "IF(neighbours < 2, 0D, 2 * triangles / (double(neighbours) * (neighbours - 1)))"
+    return triangles(graph).withColumnRenamed("node", "p_id").selectExpr("*", f"{share} clustering")
 
 
 def cocited_pages(graph: Graph, rows: int = 5, min_shared: int = 2) -> DataFrame:
@@ -49,9 +45,8 @@ def cocited_pages(graph: Graph, rows: int = 5, min_shared: int = 2) -> DataFrame
     edges = Edges(graph.edges)
     cited = edges.rows.selectExpr("dst AS member", "src AS group")
     related = measured(closest_members(cited, min_shared, rows))
-    for end in ("member", "partner"):
-        related = salted_join(related, edges.degrees("dst").toDF(end, f"to_{end}"), [end])
-    return related.selectExpr(
+    citations = {end: edges.degrees("dst").toDF(end, f"to_{end}") for end in ("member", "partner")}
+    return with_lookups(related, **citations).selectExpr(
         "member AS p_id",
         "rank",
         "partner AS related_id",
@@ -83,28 +78,28 @@ def neighbourhood_experts(graph: Graph, pages: DataFrame, rows: int = 3) -> Data
         handed = salted_join(neighbours, counts.rows, ["dst"], hot=[page.key for page in costly])
         return handed.groupBy(key, "contributor").agg(F.sum("count").alias("count"))
 
-    def leaders(totals: DataFrame, key: str) -> DataFrame:
-        named = totals.select(key, "contributor.*", "count")
-        return top_per_group(named, [key], ranking_order(), rows)
-
     neighbours = around.rows.withColumnRenamed("src", "p_id")
     totals = summed(neighbours.where(~F.col("dst").isin(hubs)), "p_id")
     if hubs:
         beside = neighbours.where(F.col("dst").isin(hubs)).groupBy("p_id")
         beside = stage(beside.agg(F.sort_array(F.collect_list("dst")).alias("hubs"))).rows
         combinations = beside.select("hubs").distinct().withColumn("dst", F.explode("hubs"))
-        on_hubs = stage(summed(combinations, "hubs")).rows
-        hub_leaders = leaders(on_hubs, "hubs").select("hubs", contributor_key(), "count")
-        totals = _with_hub_counts(totals, beside, on_hubs, hub_leaders)
-    return leaders(totals, "p_id")
+        totals = _with_hub_counts(totals, beside, stage(summed(combinations, "hubs")).rows, rows)
+    return _leaders(totals, "p_id", rows)
+
+
+def _leaders(totals: DataFrame, key: str, rows: int) -> DataFrame:
+    return top_per_group(totals.select(key, "contributor.*", "count"), [key], ranking_order(), rows)
 
 
 def _with_hub_counts(
-    totals: DataFrame, beside: DataFrame, on_hubs: DataFrame, hub_leaders: DataFrame
+    totals: DataFrame, beside: DataFrame, on_hubs: DataFrame, rows: int
 ) -> DataFrame:
-    """Add what each page's contributors did on the hubs ``beside`` it, and those hubs' leaders."""
+    """Each page's leaders once the hubs ``beside`` it are counted, and those hubs' own leaders."""
+    more = on_hubs.withColumnRenamed("count", "more")
     met = salted_join(measured(totals), beside, ["p_id"], "left")
-    met = salted_join(met, on_hubs.withColumnRenamed("count", "more"), ["hubs", "contributor"], "left")
+    met = salted_join(met, more, ["hubs", "contributor"], "left")
     met = met.selectExpr("p_id", "contributor", "count + coalesce(more, 0) AS count")
-    everyone = met.unionByName(salted_join(beside, hub_leaders, ["hubs"]).drop("hubs"))
-    return everyone.groupBy("p_id", "contributor").agg(F.max("count").alias("count"))
+    hub_leaders = salted_join(beside, _leaders(on_hubs, "hubs", rows), ["hubs"]).drop("hubs")
+    contenders = _leaders(met, "p_id", rows).unionByName(hub_leaders)
+    return contenders.groupBy("p_id", contributor_key()).agg(F.max("count").alias("count"))

@@ -10,7 +10,7 @@ from inktrail.functions.titles import title_words
 from inktrail.operators.ranking import top_per_group
 from inktrail.operators.skew import salted_join, with_group_totals
 from inktrail.plans.histories import page_contributor_counts
-from inktrail.scratch import materialize
+from inktrail.scratch import materialize, measured
 
 
 def word_index(pages: DataFrame) -> DataFrame:
@@ -25,6 +25,6 @@ def word_index(pages: DataFrame) -> DataFrame:
 def word_experts(pages: DataFrame, rows: int = 3, min_pages: int = 2) -> DataFrame:
     """The leading contributors on the pages of each word that ``min_pages`` titles have."""
     words = word_index(pages).where(F.col("pages") >= min_pages).select("word", "p_id")
-    credited = salted_join(page_contributor_counts(pages), words, ["p_id"])
+    credited = salted_join(measured(page_contributor_counts(pages)), words, ["p_id"])
     counts = credited.groupBy("word", *CONTRIBUTOR).agg(F.sum("count").alias("count"))
     return top_per_group(counts, ["word"], ranking_order(), rows)

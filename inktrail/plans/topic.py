@@ -18,6 +18,7 @@ from inktrail.graph.paths import distances
 from inktrail.graph.walks import personalised_rank
 from inktrail.operators.ranking import number_rows, top_per_group, with_shared_rank
 from inktrail.operators.revisions import dated_revisions, revision_count, revision_rows
+from inktrail.operators.selective import selective_join
 from inktrail.plans.links import TARGET, link_graph, link_targets, page_targets
 from inktrail.plans.weighted_topic import WeightedTopic
 from inktrail.scratch import materialize, measured, stage
@@ -35,9 +36,10 @@ def routes(pages: DataFrame, links: DataFrame, match: Matcher, *keys: str) -> Da
     much-linked title is one row.
     """
     named = link_targets(links)
-    seeds = measured(match(pages.select("p_id", "p_title"), "p_title").select(*keys, "p_id"))
-    asked_for = named.join(seeds.withColumnRenamed("p_id", "src"), "src").select(*keys, *TARGET)
-    outbound = page_targets(pages).join(measured(asked_for.distinct()), list(TARGET))
+    seeds = match(pages.select("p_id", "p_title"), "p_title").select(*keys, "p_id")
+    leaving = selective_join(named, seeds.withColumnRenamed("p_id", "src"), ["src"])
+    asked_for = leaving.select(*keys, *TARGET).distinct()
+    outbound = selective_join(page_targets(pages), asked_for, TARGET)
     return (
         seeds.withColumn("route", F.lit("seed"))
         .union(outbound.select(*keys, "dst", F.lit("outbound")))
@@ -51,19 +53,19 @@ def _routes_of(pages: DataFrame, links: DataFrame, topic: str) -> DataFrame:
 
 def reached_ids(pages: DataFrame, links: DataFrame, topic: str) -> DataFrame:
     """The distinct ``p_id`` of the topic's pages, and of link sources that are no pages."""
-    return measured(_routes_of(pages, links, topic).select("p_id").distinct())
+    return _routes_of(pages, links, topic).select("p_id").distinct()
 
 
 def topic_pages(pages: DataFrame, links: DataFrame, topic: str) -> DataFrame:
     """The rows of ``pages`` that belong to the topic, which is taken as literal text."""
-    return pages.join(reached_ids(pages, links, topic), "p_id", "semi")
+    return selective_join(pages, reached_ids(pages, links, topic), ["p_id"], "semi")
 
 
 def page_set(pages: DataFrame, links: DataFrame, topic: str) -> DataFrame:
     """The topic's pages with ``is_seed``, ``is_outbound`` and ``is_inbound``."""
     flags = [F.bool_or(F.col("route") == route).alias(f"is_{route}") for route in ROUTES]
     reached = _routes_of(pages, links, topic).groupBy("p_id").agg(*flags)
-    return pages.select("p_id", "p_title").join(measured(reached), "p_id")
+    return selective_join(pages.select("p_id", "p_title"), reached, ["p_id"])
 
 
 def full_ranking(counts: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def full_ranking(counts: DataFrame) -> DataFrame:
 
 
 def experts(pages: DataFrame, links: DataFrame, topic: str) -> DataFrame:
-    """All the topic's contributors, ranked by their ``count`` of revisions, with their ``pages``."""
+    """The topic's contributors, ranked by their ``count`` of revisions, with their ``pages``."""
     revisions = revision_rows(topic_pages(pages, links, topic), *CONTRIBUTOR, "p_id")
     return full_ranking(
         revisions.groupBy(*CONTRIBUTOR).agg(
@@ -86,7 +88,7 @@ def experts_from_revisions(
     pages: DataFrame, revisions: DataFrame, links: DataFrame, topic: str
 ) -> DataFrame:
     """Like ``experts`` for a flat revision table, counting each (``p_id``, ``r_id``) once."""
-    on_topic = revisions.join(reached_ids(pages, links, topic), "p_id", "semi")
+    on_topic = selective_join(revisions, reached_ids(pages, links, topic), ["p_id"], "semi")
     count = F.count_distinct("p_id", "r_id").alias("count")
     return full_ranking(on_topic.groupBy(*CONTRIBUTOR).agg(count))
 
@@ -112,8 +114,8 @@ def experts_by_bytes(pages: DataFrame, links: DataFrame, topic: str) -> DataFram
 
 
 def specialists(pages: DataFrame, links: DataFrame, topic: str) -> DataFrame:
-    """Each account's share of edits on the topic (``focus``), also against the wiki's (``lift``)."""
-    reached = reached_ids(pages, links, topic).withColumn("on_topic", F.lit(True))
+    """Each account's share of edits on the topic (``focus``), also over the wiki's (``lift``)."""
+    reached = measured(reached_ids(pages, links, topic)).withColumn("on_topic", F.lit(True))
     revisions = revision_rows(pages.join(reached, "p_id", "left"), "name", "on_topic")
     accounts = stage(
         revisions.groupBy("name").agg(
@@ -135,7 +137,7 @@ def ranking_shift(pages: DataFrame, links: DataFrame, topic: str) -> DataFrame:
     weighted = WeightedTopic(pages, links, topic).weights().selectExpr("p_id", "weight", "0L once")
     both = weighted.union(_routes_of(pages, links, topic).selectExpr("p_id", "0L", "1L"))
     both = both.groupBy("p_id").agg(F.max("weight").alias("weight"), F.max("once").alias("once"))
-    revisions = revision_rows(pages.join(measured(both), "p_id"), *CONTRIBUTOR, "weight", "once")
+    revisions = revision_rows(selective_join(pages, both, ["p_id"]), *CONTRIBUTOR, "weight", "once")
     counts = materialize(
         revisions.groupBy(*CONTRIBUTOR).agg(
             F.sum("weight").alias("original_count"), F.sum("once").alias("repaired_count")
@@ -147,7 +149,7 @@ def ranking_shift(pages: DataFrame, links: DataFrame, topic: str) -> DataFrame:
 
 def seed_nodes(pages: DataFrame, topic: str) -> DataFrame:
     """The topic's seeds as graph nodes."""
-    return pages.where(carries("p_title", topic)).selectExpr("p_id AS node")
+    return pages.where(carries("p_title", topic)).selectExpr("p_id AS node").distinct()
 
 
 def walk_experts(pages: DataFrame, links: DataFrame, topic: str) -> DataFrame:

@@ -6,52 +6,68 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inktrail.functions.contributors import CONTRIBUTOR, ranking_order
-from inktrail.operators.keywords import Keywords
+from inktrail.operators.keywords import MARK, Keywords
 from inktrail.operators.ranking import top_per_group
 from inktrail.operators.revisions import revision_rows
+from inktrail.operators.selective import selective_join
 from inktrail.operators.skew import spread
 from inktrail.plans.topic import routes
-from inktrail.scratch import materialize, measured
+from inktrail.scratch import materialize
 
 
-def _keywords(topics: DataFrame) -> Keywords:
-    return Keywords(topics.where(F.col("keyword") != ""))
+def listed_keywords(topics: DataFrame) -> Keywords:
+    """The topics as literal text, without those whose keyword is null or empty."""
+    return Keywords(topics.select("topic_id", "keyword").where("keyword <> ''"))
 
 
-def pages_by_topic(topics: DataFrame, pages: DataFrame, links: DataFrame) -> DataFrame:
-    """Each page once per topic (``topic_id``) that it belongs to, by title or by link."""
-    reached = routes(pages, links, _keywords(topics).find, "topic_id")
-    return pages.join(measured(reached.select("topic_id", "p_id").distinct()), "p_id")
+def marked_revisions(keywords: Keywords, pages: DataFrame, links: DataFrame | None) -> DataFrame:
+    """Each revision on a page of any topic, once: its contributor and the mark of those topics.
+
+    Without ``links``, a topic's pages are only those whose title carries it.
+    """
+    if links is None:
+        reached = keywords.mark(pages.select("p_id", "p_title"), "p_title")
+    else:
+        reached = routes(pages, links, keywords.mark, *MARK)
+    marks = reached.groupBy("p_id", "block").agg(F.bit_or("mask").alias("mask"))
+    return revision_rows(selective_join(pages, marks, ["p_id"]), *MARK, *CONTRIBUTOR)
 
 
-def seeds_by_topic(topics: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each page once per topic (``topic_id``) that its title carries."""
-    seeds = _keywords(topics).find(pages.select("p_id", "p_title"), "p_title")
-    return pages.join(measured(seeds.select("topic_id", "p_id")), "p_id")
+def contributor_counts(
+    topics: DataFrame, pages: DataFrame, links: DataFrame | None = None
+) -> DataFrame:
+    """Each contributor's ``count`` of revisions per ``topic_id``.
+
+    Revisions are counted per combination of topics first, so a long history that belongs to every
+    topic is unfolded once.
+    """
+    keywords = listed_keywords(topics)
+    counts = marked_revisions(keywords, pages, links).groupBy(*MARK, *CONTRIBUTOR).count()
+    by_topic = keywords.by_topic(counts).groupBy("topic_id", *CONTRIBUTOR)
+    return by_topic.agg(F.sum("count").alias("count"))
 
 
 def experts(topics: DataFrame, pages: DataFrame, links: DataFrame, rows: int = 20) -> DataFrame:
     """The leading contributors of every topic. Null and empty keywords are skipped."""
-    revisions = revision_rows(pages_by_topic(topics, pages, links), "topic_id", *CONTRIBUTOR)
-    counts = revisions.groupBy("topic_id", *CONTRIBUTOR).count()
+    counts = contributor_counts(topics, pages, links)
     return top_per_group(counts, ["topic_id"], ranking_order(), rows)
 
 
 def wildcard_matches(topics: DataFrame, pages: DataFrame, links: DataFrame) -> DataFrame:
     """How many page and link titles each keyword matches, literally and as a LIKE pattern.
 
-    Each distinct title is tested once. Whatever contains a keyword also fits it as a pattern.
+    No title is shuffled: they are counted per combination of matches where they are read.
     """
+    readings = topics.selectExpr("topic_id", "keyword", "explode(array(false, true)) AS is_pattern")
+    keywords = Keywords(readings, wildcards=F.col("is_pattern"))
     titles = pages.selectExpr("p_title AS title", "true AS is_page")
-    titles = titles.union(links.selectExpr("pl_title", "false")).groupBy("title")
-    titles = titles.agg(F.expr("count_if(is_page) pages"), F.expr("count_if(NOT is_page) links"))
-    found = Keywords(topics, wildcards=True).find(titles, "title")
-    is_literal = F.lower("title").contains(F.col("keyword"))
+    titles = titles.union(links.selectExpr("pl_title", "false"))
+    found = keywords.by_topic(keywords.mark(titles, "title").groupBy(*MARK, "is_page").count())
     counts = found.groupBy("topic_id").agg(
-        F.sum(F.when(is_literal, F.col("pages"))).alias("literal_pages"),
-        F.sum("pages").alias("pattern_pages"),
-        F.sum(F.when(is_literal, F.col("links"))).alias("literal_links"),
-        F.sum("links").alias("pattern_links"),
+        F.expr("sum(count) FILTER (WHERE is_page AND NOT is_pattern) AS literal_pages"),
+        F.expr("sum(count) FILTER (WHERE is_page AND is_pattern) AS pattern_pages"),
+        F.expr("sum(count) FILTER (WHERE NOT is_page AND NOT is_pattern) AS literal_links"),
+        F.expr("sum(count) FILTER (WHERE NOT is_page AND is_pattern) AS pattern_links"),
     )
     return topics.select("topic_id").join(counts, "topic_id", "left").fillna(0)
 
@@ -63,8 +79,7 @@ def concentration(topics: DataFrame, pages: DataFrame) -> DataFrame:
     made half of them, and ``gini`` their Gini coefficient. All follow from how many contributors
     made each number of revisions, so a topic's window has fewer than sqrt(2 * revisions) rows.
     """
-    revisions = revision_rows(seeds_by_topic(topics, pages), "topic_id", *CONTRIBUTOR)
-    counts = revisions.groupBy("topic_id", *CONTRIBUTOR).agg(F.count("*").alias("each"))
+    counts = contributor_counts(topics, pages).withColumnRenamed("count", "each")
     levels = counts.groupBy("topic_id", "each").agg(F.count("*").alias("people"))
     topic = Window.partitionBy("topic_id")
     so_far = topic.orderBy(F.desc("each"))
@@ -93,8 +108,9 @@ def contributor_overlap(topics: DataFrame, pages: DataFrame) -> DataFrame:
     Accounts are never paired. Those with the same set of topics, which the topic list bounds, are
     counted first, and each such set adds its count to the topic pairs that it contains.
     """
-    edits = revision_rows(seeds_by_topic(topics, pages), "topic_id", "name")
-    edits = edits.where("name IS NOT NULL").distinct()
+    keywords = listed_keywords(topics)
+    edits = marked_revisions(keywords, pages, None).where("name IS NOT NULL")
+    edits = keywords.by_topic(edits.groupBy("name", "block").agg(F.bit_or("mask").alias("mask")))
     sets = edits.groupBy("name").agg(F.sort_array(F.collect_list("topic_id")).alias("topics"))
     sets = spread(sets.groupBy("topics").agg(F.count("*").alias("accounts")), "topics")
     pairs = materialize(

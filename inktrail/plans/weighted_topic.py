@@ -15,6 +15,7 @@ from inktrail.functions.contributors import CONTRIBUTOR, ranking_order
 from inktrail.functions.titles import carries
 from inktrail.operators.ranking import top_rows
 from inktrail.operators.revisions import revision_rows
+from inktrail.operators.selective import selective_join
 from inktrail.operators.skew import salted_join
 from inktrail.scratch import measured
 
@@ -44,7 +45,8 @@ class WeightedTopic:
 
     def outbound_links(self) -> DataFrame:
         """The links that leave a seed."""
-        return link_view(self.links).join(measured(self.seeds().selectExpr("p_id AS src")), "src")
+        seeds = self.seeds().selectExpr("p_id AS src")
+        return selective_join(link_view(self.links), seeds, ["src"])
 
     def inbound_links(self) -> DataFrame:
         """The links whose target title carries the topic, whether or not that page exists."""
@@ -91,7 +93,7 @@ class WeightedTopic:
 
     def weighted_pages(self) -> DataFrame:
         """The reached pages with their histories and ``weights``: ``combined`` without copies."""
-        return self.pages.join(measured(self.weights()), ["p_id", "p_title"])
+        return selective_join(self.pages, self.weights(), ["p_id", "p_title"])
 
     def contributor_counts(self) -> DataFrame:
         """Each contributor's ``count`` of revisions in ``combined``."""

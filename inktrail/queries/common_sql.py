@@ -48,7 +48,8 @@ EDGES = f"""edges AS (
     WHERE pl_from <> target.p_id AND pl_from IN (SELECT p_id FROM page_history)
     GROUP BY ALL)"""
 
-LISTED_TOPICS = "topics AS (SELECT topic_id, lower(keyword) keyword FROM topic_list WHERE keyword > '')"
+LISTED_TOPICS = """topics AS (
+    SELECT topic_id, lower(keyword) AS keyword FROM topic_list WHERE keyword > '')"""
 
 
 def one_topic(keyword: str) -> str:
@@ -82,7 +83,8 @@ def sessions(edits: str) -> str:
         FROM (
             SELECT *, count_if(opens) OVER (PARTITION BY name, id, ip ORDER BY edited_at) AS number
             FROM (
-                SELECT *, coalesce(epoch(edited_at - lag(edited_at) OVER timeline) > 1800, true) opens
+                SELECT *,
+                    coalesce(epoch(edited_at - lag(edited_at) OVER timeline) > 1800, true) AS opens
                 FROM {edits}
                 WHERE edited_at IS NOT NULL AND coalesce(name, id::TEXT, ip) IS NOT NULL
                 WINDOW timeline AS (PARTITION BY name, id, ip ORDER BY edited_at)))
@@ -99,7 +101,8 @@ MERGED_LINKS = """merged_links AS (
         ORDER BY changed_at DESC NULLS LAST, change_id DESC, pl_from_namespace))"""
 
 MERGED_PAGES = f"""delivered AS (
-    SELECT DISTINCT p_id, p_title, p_namespace, r_id, struct_pack({", ".join(REVISION.names)}) AS new
+    SELECT DISTINCT p_id, p_title, p_namespace, r_id,
+        struct_pack({", ".join(REVISION.names)}) AS new
     FROM revision_feed),
 deliveries AS (
     SELECT p_id, list(new) AS every, list(new ORDER BY r_id) FILTER (is_new) AS appended,

@@ -10,7 +10,7 @@ from inktrail.operators.revisions import revision_lists
 from inktrail.plans.audits import link_losses
 from inktrail.plans.links import redirect_targets
 from inktrail.queries.defaults import BROAD_TOPIC, DUMP_DATE, NARROW_TOPIC, WIKI, output_folder
-from inktrail.scratch import materialize
+from inktrail.scratch import computed_once
 from inktrail.sources.data_folder import DataFolder
 from inktrail.sources.history_xml import page_elements, page_heads, verbatim_pages
 from inktrail.sources.table import Table
@@ -45,7 +45,7 @@ def link_dump_to_master(spark: SparkSession, folder: str, out: str | None = None
 def history_ingest_resume(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load the XML dumps in several runs, and count what the master holds from each file.
 
-    The first run stops after one file, the second loads the rest, and the third finds nothing to do.
+    The first run stops after one file, the second loads the rest, the third finds nothing to do.
     """
     lake = _lake(spark, folder, out, history=True)
     for max_files in (1, None, None):
@@ -53,7 +53,9 @@ def history_ingest_resume(spark: SparkSession, folder: str, out: str | None = No
     return loads.pages_by_file(lake.full)
 
 
-def history_dump_to_revisions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def history_dump_to_revisions(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
     """Load the XML dumps into the flat, typed revision table and read it back."""
     lake = _lake(spark, folder, out, history=True)
     lake.clean.load_history(lake.raw)
@@ -84,8 +86,7 @@ def dumps_to_topic_experts(
 def history_dump_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store every page that a strict load would stop on, with a reason."""
     parsed = verbatim_pages(page_elements(DataFolder(spark, folder).table("history_dump")))
-    # Filtering the written verdicts parses each page once; a pushed-down filter would repeat it.
-    verdicts = materialize(parsed.select("file_name", "page_xml", "reason"))
+    verdicts = computed_once(parsed.select("file_name", "page_xml", "reason"))
     quarantine = Table(spark, f"{output_folder(spark, out)}/quarantine")
     return quarantine.store(loads.rejected(verdicts, "page_xml"))
 

@@ -35,7 +35,8 @@ PAGES_AT_YEAR_ENDS = f"""WITH {REVISIONS}
     SELECT p_id, year::INT AS year, r_id, size,
         count(*) OVER (PARTITION BY p_id, year) AS revisions_so_far
     FROM (SELECT *, unnest(range(year(edited_at), 2021)) AS year FROM revisions)
-    QUALIFY row_number() OVER (PARTITION BY p_id, year ORDER BY edited_at DESC, position DESC) = 1"""
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY p_id, year ORDER BY edited_at DESC, position DESC)"""
 
 IDENTITY_REVERTS = f"""WITH {REVISIONS}
     SELECT p_id, position, r_id, lag(r_id) OVER same_text AS restored_r_id,
@@ -73,7 +74,8 @@ ACCOUNT_COHORT_RETENTION = f"""WITH {REVISIONS},
     sizes AS (SELECT began, count(*) AS cohort_size FROM cohorts GROUP BY began)
     SELECT strftime(began, '%Y-%m') AS cohort,
         date_diff('month', began, edited_at)::INT AS months_since,
-        count(DISTINCT name) AS active_accounts, cohort_size, active_accounts / cohort_size retention
+        count(DISTINCT name) AS active_accounts, cohort_size,
+        active_accounts / cohort_size AS retention
     FROM dated JOIN cohorts USING (name) JOIN sizes USING (began)
     GROUP BY cohort, months_since, cohort_size"""
 

@@ -34,7 +34,8 @@ RELATED_PAGES_BY_COCITATION = f"""WITH {EDGES},
     cited AS (SELECT src, dst, count(*) OVER (PARTITION BY dst) AS total FROM edges)
     SELECT a.dst AS p_id,
         row_number() OVER (PARTITION BY a.dst ORDER BY count(*) DESC, b.dst)::INT AS rank,
-        b.dst AS related_id, count(*) AS shared_sources, count(*) / sqrt(a.total * b.total) AS cosine
+        b.dst AS related_id, count(*) AS shared_sources,
+        count(*) / sqrt(a.total * b.total) AS cosine
     FROM cited a JOIN cited b ON a.src = b.src AND a.dst <> b.dst
     GROUP BY a.dst, b.dst, a.total, b.total HAVING count(*) >= 2 QUALIFY rank <= 5"""
 

@@ -48,7 +48,9 @@ def topic_experts_by_year(
     return one_topic.experts_by_year(data.pages, data.links, topic, rows)
 
 
-def topic_experts_by_bytes(spark: SparkSession, folder: str, topic: str = NARROW_TOPIC) -> DataFrame:
+def topic_experts_by_bytes(
+    spark: SparkSession, folder: str, topic: str = NARROW_TOPIC
+) -> DataFrame:
     """Weigh a topic's contributors by the text that they added and removed."""
     data = DataFolder(spark, folder)
     return one_topic.experts_by_bytes(data.pages, data.links, topic)
@@ -79,7 +81,7 @@ def all_topics_experts(spark: SparkSession, folder: str, rows: int = 20) -> Data
 
 
 def topic_wildcard_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the page and link titles that each requested topic matches, with wildcards and without."""
+    """Count the titles that each requested topic matches, with wildcards and without."""
     data = DataFolder(spark, folder)
     return topic_lists.wildcard_matches(data.topics, data.pages, data.links)
 

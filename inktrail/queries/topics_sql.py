@@ -31,7 +31,8 @@ TOPIC_EXPERTS = f"""{_NARROW}
 
 TOPIC_RANKING_SHIFT = f"""WITH {one_topic(BROAD)}, {_ON_TOPIC},
     totals AS (
-        SELECT name, id, ip, sum(weighted)::BIGINT AS original_count, sum(once)::BIGINT repaired_count
+        SELECT name, id, ip, sum(weighted)::BIGINT AS original_count,
+            sum(once)::BIGINT AS repaired_count
         FROM (
             SELECT name, id, ip, count AS weighted, 0 AS once FROM ({TOPIC_CONTRIBUTOR_COUNTS})
             UNION ALL SELECT name, id, ip, 0, 1 FROM on_topic)

@@ -42,7 +42,8 @@ def avro_master_round_trip(spark: SparkSession, folder: str, out: str | None = N
         read_avro(spark, [f"{literal_path(path)}/*.avro" for path in table.folders()], table.schema)
         for table in (master.pages, master.links)
     )
-    return _with_link_counts(pages.select("p_id", "p_title", "p_namespace", *revision_lists()), links)
+    histories = pages.select("p_id", "p_title", "p_namespace", *revision_lists())
+    return _with_link_counts(histories, links)
 
 
 def lake_test_extract(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -58,7 +59,9 @@ def master_integrity_report(spark: SparkSession, folder: str, out: str | None =
     return published_lake(spark, folder, out).full.check()
 
 
-def repair_stored_link_titles(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def repair_stored_link_titles(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
     """Write the link table with garbled titles mended, and list the titles that changed."""
     links = DataFolder(spark, folder).links
     _master(spark, out).links.replace(with_repaired_titles(links))

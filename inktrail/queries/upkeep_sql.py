@@ -11,7 +11,8 @@ MASTER_INTEGRITY_REPORT = f"""WITH {REVISIONS},
     of_pages AS (
         SELECT count(*) AS checked, count(*) FILTER (len(p_revisions) = 0) AS empty_history,
             count(*) FILTER (holders > 1) AS repeated_title
-        FROM (SELECT *, count(*) OVER (PARTITION BY p_namespace, p_title) holders FROM page_history)),
+        FROM (
+            SELECT *, count(*) OVER (PARTITION BY p_namespace, p_title) holders FROM page_history)),
     of_revisions AS (
         SELECT count(*) AS checked, count(*) - count(edited_at) AS invalid_timestamp,
             count(*) FILTER (name IS NULL AND id IS NULL AND ip IS NULL) AS hidden_contributor,

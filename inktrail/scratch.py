@@ -86,6 +86,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stage(rows).rows
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Keep later filters on costly columns from being pushed down, which would repeat the cost.
+
+    Nothing is written: each row passes through a generator, which a filter can't cross.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def is_large(rows: DataFrame) -> bool:
     """Say whether the inputs behind ``rows`` exceed ``LARGE_INPUT_BYTES``. Runs no job."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

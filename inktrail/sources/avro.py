@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from inktrail.sources.files import Files
 from inktrail.sources.schemas import SchemaMismatch
 
 # The class ships with Spark SQL; only the short name "avro" needs an extra package.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# Files up to this size are read whole to check their header.
+SMALL_FILE_BYTES = 8 << 20
+
 _PRIMITIVES = {"long", "string", "boolean", "double"}
 _SYNC_MARKER_BYTES = 16
 _SCHEMA_KEY = b"avro.schema"
@@ -49,25 +55,31 @@ def read_avro(spark: SparkSession, patterns: str | list[str], schema: StructType
     may differ, so files from other writers load too.
     """
     declared = _shape(avro_schema(schema, "declared"))
-    for header, path in _distinct_headers(spark, patterns).toLocalIterator():
+    for header, path in _headers(spark, patterns):
         if _shape(_schema_in(header)) != declared:
             raise SchemaMismatch(f"{path} doesn't have the declared schema")
     return spark.read.format(AVRO_FORMAT).schema(schema).load(patterns)
 
 
-def _distinct_headers(spark: SparkSession, patterns: str | list[str]) -> DataFrame:
-    """One row per different file header, with a file that has it. Executors open the files.
+def _headers(spark: SparkSession, patterns: str | list[str]) -> Iterator[tuple[bytes, str]]:
+    """Yield every different file header at least once, with a file that has it.
 
-    A header ends at the first sync marker, and the same marker ends the file.
+    Small files can be very many, so executors open them and group them by header. A header ends at
+    the first sync marker, and the same marker ends the file. Spark can't read only the start of a
+    file, so the first block of each big one is fetched from here.
     """
     files = spark.read.format("binaryFile").load(patterns)
+    is_small = F.col("length") <= SMALL_FILE_BYTES
     marker = f"CAST(substring(content, -{_SYNC_MARKER_BYTES}) AS string)"
     header = F.expr(f"CAST(substring_index(CAST(content AS string), {marker}, 1) AS binary)")
-    return files.groupBy(header.alias("header")).agg(F.min("path"))
+    yield from files.where(is_small).groupBy(header).agg(F.min("path")).toLocalIterator()
+    big = [row.path for row in files.where(~is_small).select("path").collect()]
+    with ThreadPoolExecutor() as pool:
+        yield from zip(pool.map(Files(spark).first_block, big), big)
 
 
 def _schema_in(header: bytes) -> Any:
-    """Return the schema in a file header, or None. It follows its key and a variable-size length."""
+    """Return the schema in a file header, or None. It follows its key and a varint length."""
     value = bytes(header).partition(_SCHEMA_KEY)[2].lstrip(bytes(range(0x80, 0x100)))[1:]
     try:
         return json.JSONDecoder().raw_decode(value.decode(errors="replace").lstrip())[0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -62,6 +63,11 @@ class Files:
         finally:
             stream.close()
 
+    def first_block(self, path: str) -> bytes:
+        """Return the first 64 KiB of a file."""
+        with closing(self.blocks(path)) as blocks:
+            return next(blocks, b"")
+
     def read_text(self, path: str) -> str:
         """Return the content of a small UTF-8 file."""
         return b"".join(self.blocks(path)).decode()

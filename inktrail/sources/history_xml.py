@@ -37,7 +37,7 @@ _XML_OPTIONS = {
 
 
 def page_element(text: Column) -> Column:
-    """The text from the opening page tag through the closing one, or to the end if it is cut off."""
+    """The text from the opening page tag through the closing one, or to the end if cut off."""
     return F.regexp_extract(text, f"(?s){PAGE_START}(?:.*{PAGE_END}|.*)", 0)
 
 

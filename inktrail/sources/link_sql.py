@@ -25,8 +25,9 @@ _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(256))))
 # Possessive quantifiers keep matching linear and off the stack on lines of a megabyte.
 _QUOTED_TEXT = r"(?:[^'\\]++|\\.)*+"
 _ANY_TUPLE = rf"(?s)\((?:[^'()]++|'{_QUOTED_TEXT}'?)*+\)?"
-_CLEAN_SHAPE = rf"(?s)^\([^,']*+,[^,']*+,'{_QUOTED_TEXT}',[^,')]*+\)\z"
-_VERBATIM_SHAPE = r"(?s)^[^,]*+,[^,]*+,'.*',[^,]*+\z"
+_CLEAN_SHAPE = rf"(?s)^\({{number}},{{number}},'{_QUOTED_TEXT}',{{number}}\)\z"
+_VERBATIM_SHAPE = r"(?s)^{number},{number},'.*',{number}\z"
+_INTEGER, _ANY_FIELD = r"[+-]?[0-9]++", r"[^,]*"
 
 
 def statements(lines: DataFrame) -> DataFrame:
@@ -50,18 +51,16 @@ def verbatim_tuples(lines: DataFrame) -> DataFrame:
     inner = F.substr("values", F.lit(2), last_semicolon - 3)
     pieces = F.when(F.col("values").contains(";"), F.split(inner, r"\),\("))
     tuples = statements(lines).select("file_name", F.explode(pieces).alias("tuple"))
-    fields = F.when(F.col("tuple").rlike(_VERBATIM_SHAPE), F.col("tuple"))
-    return _with_reason(_split_fields(tuples.withColumn("fields", fields)))
+    return _with_reason(_split_fields(tuples, _VERBATIM_SHAPE, F.col("tuple")), _VERBATIM_SHAPE)
 
 
 def clean_tuples(lines: DataFrame) -> DataFrame:
     """One row per tuple: the link columns, ``file_name``, and ``reason`` and ``tuple`` if bad."""
     found = F.regexp_extract_all("values", F.lit(_ANY_TUPLE), 0)
     tuples = statements(lines).select("file_name", F.explode(found).alias("tuple"))
-    fields = F.when(F.col("tuple").rlike(_CLEAN_SHAPE), F.btrim("tuple", F.lit("()")))
+    links = _split_fields(tuples, _CLEAN_SHAPE, F.expr("substr(tuple, 2, length(tuple) - 2)"))
     title = F.regexp_replace(utf8_from_bytes(F.col("pl_title")), r"(?s)\\(.)", "$1")
-    links = _split_fields(tuples.withColumn("fields", fields))
-    return _with_reason(links.withColumn("pl_title", spaced(title)))
+    return _with_reason(links.withColumn("pl_title", spaced(title)), _CLEAN_SHAPE)
 
 
 def accepted_links(tuples: DataFrame) -> DataFrame:
@@ -69,30 +68,27 @@ def accepted_links(tuples: DataFrame) -> DataFrame:
     return tuples.where(F.col("reason").isNull()).select(*PAGE_LINK.names)
 
 
-def _split_fields(tuples: DataFrame) -> DataFrame:
+def _has_shape(shape: str, number: str) -> Column:
+    return F.col("tuple").rlike(shape.format(number=number))
+
+
+def _split_fields(tuples: DataFrame, shape: str, fields: Column) -> DataFrame:
     """Take ``number,number,'title',number`` apart from both ends, since titles hold commas."""
-    parts = F.col("parts")
-    last = F.substring_index(parts[2], ",", -1)
-    return tuples.withColumn("parts", F.split("fields", ",", 3)).select(
+    parts = F.split(F.when(_has_shape(shape, _INTEGER), fields), ",", 3)
+    last = "substring_index(parts[2], ',', -1)"
+    return tuples.withColumn("parts", parts).selectExpr(
         "file_name",
         "tuple",
-        _integer(parts[0]).alias("pl_from"),
-        _integer(parts[1]).alias("pl_namespace"),
-        F.substr(parts[2], F.lit(2), F.length(parts[2]) - F.length(last) - 3).alias("pl_title"),
-        _integer(last).alias("pl_from_namespace"),
+        "try_cast(parts[0] AS bigint) AS pl_from",
+        "try_cast(parts[1] AS bigint) AS pl_namespace",
+        f"substr(parts[2], 2, length(parts[2]) - length({last}) - 3) AS pl_title",
+        f"try_cast({last} AS bigint) AS pl_from_namespace",
     )
 
 
-def _integer(text: Column) -> Column:
-    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
-
-
-def _with_reason(links: DataFrame) -> DataFrame:
+def _with_reason(links: DataFrame, shape: str) -> DataFrame:
     lacks_number = F.expr("pl_from IS NULL OR pl_namespace IS NULL OR pl_from_namespace IS NULL")
-    reason = (
-        F.when(F.col("pl_title").isNotNull(), F.when(lacks_number, NOT_AN_INTEGER))
-        .when(lacks_number, NOT_A_TUPLE)
-        .otherwise(NOT_UTF8)
-    )
+    misshapen = F.when(_has_shape(shape, _ANY_FIELD), NOT_AN_INTEGER).otherwise(NOT_A_TUPLE)
+    reason = F.when(lacks_number, misshapen).when(F.isnull("pl_title"), NOT_UTF8)
     links = links.withColumn("reason", reason)
-    return links.withColumn("tuple", F.when(F.col("reason").isNotNull(), F.col("tuple")))
+    return links.withColumn("tuple", F.expr("IF(reason IS NULL, NULL, tuple)"))

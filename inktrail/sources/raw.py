@@ -1,6 +1,6 @@
 """The raw folder: dump files as they were delivered.
 
-A dump is one file, or a folder of that name whose part files in name order make up its content.
+A dump is one file, or a folder of that name whose numbered part files make up its content.
 Both are read in parallel splits, and the second form can be written in parallel too.
 """
 
@@ -56,7 +56,9 @@ class RawFolder:
         """Return the XML namespace of a dump's root element, which names its export version."""
         parts = [dump.path]
         if dump.in_parts:
-            parts = [f"{dump.path}/{part.name}" for part in self._files.children(dump.path)]
+            # Part numbers outgrow their five digits in a big write, so shorter names come first.
+            names = sorted((part.name for part in self._files.children(dump.path)), key=len)
+            parts = [f"{dump.path}/{name}" for name in names]
         parser = XMLPullParser(["start"])
         with suppress(ParseError):
             for part in parts:

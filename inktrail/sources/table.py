@@ -39,7 +39,7 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state of a table: the data folders of each partition, and the writer's notes."""
+    """One committed state of a table: each partition's data folders, and the writer's notes."""
 
     number: int = 0
     schema: dict[str, Any] | None = None
@@ -48,6 +48,11 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
     locked: bool = False
 
+    def writes(self) -> set[str]:
+        """Return the folders, one per write, in which this version's files lie."""
+        folders = (folder for partition in self.folders.values() for folder in partition)
+        return {folder.partition(f"/{PARTITION}=")[0] for folder in folders}
+
 
 def stored_partition() -> Column:
     """The partition that a row of ``Table.read`` came from."""
@@ -111,6 +116,12 @@ class Table:
             for folder in folders
         ]
 
+    def unused_folders(self, *kept: Version) -> list[str]:
+        """Return the data folders that neither the current version nor any of ``kept`` needs."""
+        used = self.current().writes().union(*(version.writes() for version in kept))
+        written = (f"data/{entry.name}" for entry in self._files.children(f"{self.path}/data"))
+        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+
     def read(
         self, partitions: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
@@ -199,11 +210,14 @@ class Table:
     def _partition(self) -> Column:
         return F.coalesce(self._partition_by.cast("string"), F.lit("none"))
 
+    def _new_folder(self) -> str:
+        return f"data/{uuid.uuid4().hex}"
+
     def _write(
         self, rows: DataFrame, schema: StructType, file_format: str, rows_per_file: int
     ) -> dict[str, str]:
         """Write rows that no reader sees yet, and return the new folder of each partition."""
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = self._new_folder()
         filed_by = [PARTITION] if PARTITION in rows.columns else []
         writer = rows.select(*schema.names, *filed_by).write.partitionBy(*filed_by)
         writer = writer.format("parquet").option("maxRecordsPerFile", rows_per_file)

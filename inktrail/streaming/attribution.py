@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inktrail.functions.contributors import CONTRIBUTOR
-from inktrail.functions.times import time_slot, utc_date
+from inktrail.functions.times import shifted, time_slot
 from inktrail.operators.as_of import latest_within
 from inktrail.plans.feeds import CHANGE_KINDS
 from inktrail.scratch import materialize
-from inktrail.sources.table import Table
-from inktrail.streaming.edits import CONTRIBUTOR_SCHEMA, dated_edits, days_spanned, edit_log, shifted
-from inktrail.streaming.job import StreamJob, insert_new, upsert
+from inktrail.streaming.edits import CONTRIBUTOR_SCHEMA, dated_edits, days_spanned, edit_log
+from inktrail.streaming.job import StreamJob
+from inktrail.streaming.sinks import DailyTable
 
 # The longest time from an edit to a link change that it caused.
 CAUSE_SECONDS = 300
@@ -24,7 +24,7 @@ class LinkAttribution(StreamJob):
     """Each link change with the latest edit of its page in the preceding minutes, if any.
 
     A stream-to-stream outer join would need watermarks and could never revise its output. Here a
-    change is stored at once with the best cause known, and matched again when a nearby edit arrives.
+    change is stored at once with the best cause known, and matched again when a nearby edit comes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cause_seconds: int = CAUSE_SECONDS):
@@ -33,7 +33,7 @@ class LinkAttribution(StreamJob):
             change_id bigint, change_kind string, pl_from bigint, pl_title string,
             changed_at timestamp_ltz, r_id bigint, {CONTRIBUTOR_SCHEMA}
         """
-        self.table = Table(spark, f"{self.folder}/attributions", schema, utc_date("changed_at"))
+        self.table = DailyTable(spark, f"{self.folder}/attributions", schema, "changed_at")
         self._log = edit_log(spark, self.folder)
         self._seconds = cause_seconds
 
@@ -43,7 +43,7 @@ class LinkAttribution(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         edits = batch.where("r_id IS NOT NULL").drop(*_CHANGE)
-        insert_new(self._log, edits, "r_id")
+        self._log.insert_new(edits, "r_id")
         new = batch.where("change_id IS NOT NULL").select(*_CHANGE)
         changes = materialize(new.unionByName(self._stored_changes_after(edits)).distinct())
         days = days_spanned(changes, shifted("changed_at", -self._seconds), "changed_at")
@@ -53,15 +53,15 @@ class LinkAttribution(StreamJob):
             F.struct("r_id", *CONTRIBUTOR).alias("cause"),
         )
         matched = latest_within(changes, causes, "pl_from", "changed_at", "cause", self._seconds)
-        upsert(self.table, materialize(matched.select(*_CHANGE, "cause.*")), ["change_id"])
+        self.table.upsert(materialize(matched.select(*_CHANGE, "cause.*")), ["change_id"])
 
     def read(self) -> DataFrame:
         return self.table.read().drop("changed_at")
 
     def _stored_changes_after(self, edits: DataFrame) -> DataFrame:
         """The stored changes in the time slot of a new edit of their page, or in the next one."""
-        stored = self.table.read(days_spanned(edits, "edited_at", shifted("edited_at", self._seconds)))
+        days = days_spanned(edits, "edited_at", shifted("edited_at", self._seconds))
         slot = time_slot("edited_at", self._seconds)
         slots = edits.select("p_id", F.explode(F.array(slot, slot + 1))).toDF("pl_from", "slot")
-        stored = stored.withColumn("slot", time_slot("changed_at", self._seconds))
+        stored = self.table.read(days).withColumn("slot", time_slot("changed_at", self._seconds))
         return stored.join(slots.distinct(), ["pl_from", "slot"], "semi").select(*_CHANGE)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inktrail.functions.contributors import contributor_columns
 from inktrail.functions.times import utc_date, utc_instant
-from inktrail.sources.table import Table
+from inktrail.streaming.sinks import DailyTable
 
 CONTRIBUTOR_SCHEMA = "name string, id bigint, ip string"
 
@@ -19,15 +19,10 @@ def dated_edits(feed: DataFrame) -> DataFrame:
     return edits.where("edited_at IS NOT NULL")
 
 
-def edit_log(spark: SparkSession, folder: str) -> Table:
-    """Every edit seen so far, once, filed by day so that a batch reads only the days it concerns."""
+def edit_log(spark: SparkSession, folder: str) -> DailyTable:
+    """Every edit seen so far, once, by the day on which it was made."""
     schema = f"r_id bigint, p_id bigint, edited_at timestamp_ltz, {CONTRIBUTOR_SCHEMA}"
-    return Table(spark, f"{folder}/edits", schema, utc_date("edited_at"))
-
-
-def shifted(instant: Column | str, seconds: int) -> Column:
-    """An instant moved by a number of seconds."""
-    return F.timestamp_micros(F.unix_micros(instant) + seconds * 1_000_000)
+    return DailyTable(spark, f"{folder}/edits", schema, "edited_at")
 
 
 def days_spanned(rows: DataFrame, start: Column | str, end: Column | str) -> set[str]:

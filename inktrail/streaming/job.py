@@ -7,27 +7,19 @@ count however late it comes.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from inktrail.scratch import scratch_scope, stage
-from inktrail.sources.table import Table
-
-# Keyed tables are cut into this many buckets by default; a batch rewrites those that it touches.
-# The number must stay the same for the life of a table.
-BUCKETS = 8
-
-_MAX_FOLDERS_PER_PARTITION = 32
+from inktrail.streaming.sinks import DailyTable, KeyedTable
 
 
 class StreamJob(ABC):
     """A stream into tables under ``folder``. A job on the same folder resumes where it stopped."""
 
     output_mode = "append"
-    table: Table
+    table: DailyTable | KeyedTable
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -63,35 +55,3 @@ class StreamJob(ABC):
             staged = stage(batch, self.spark)
             if staged.count:
                 self.apply(staged.rows, batch_id)
-
-
-def bucket(buckets: int, *keys: str) -> Column:
-    """The partition of a keyed table that a key belongs to."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
-
-
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Insert or replace rows by key, with nulls equal, rewriting only the partitions concerned."""
-    key = F.struct(*keys).alias("_key")
-
-    def merged(stored: DataFrame) -> DataFrame:
-        kept = stored.select("*", key).join(rows.select(key), "_key", "anti")
-        return kept.drop("_key").unionByName(rows)
-
-    table.rewrite(merged, table.partitions_of(rows))
-
-
-def insert_new(table: Table, rows: DataFrame, key: str) -> None:
-    """Append the rows whose key isn't stored. Copies share a partition, so only that is searched."""
-    base = table.writable()
-    known = table.read(table.partitions_of(rows), base)
-    table.append(rows.distinct().join(known, key, "anti"), base=base)
-    compact(table)
-
-
-def compact(table: Table) -> None:
-    """Merge the small files of partitions that have been appended to many times."""
-    folders = table.current().folders
-    crowded = {name for name in folders if len(folders[name]) > _MAX_FOLDERS_PER_PARTITION}
-    if crowded:
-        table.rewrite(lambda stored: stored, crowded)

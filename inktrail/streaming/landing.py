@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inktrail.functions.contributors import contributor_columns
-from inktrail.functions.times import utc_date, utc_instant
+from inktrail.functions.times import shifted, utc_instant
 from inktrail.operators.revisions import known_size
 from inktrail.plans.feeds import LINK_KEY
+from inktrail.scratch import computed_once
 from inktrail.sources.link_sql import accepted_links, clean_tuples
 from inktrail.sources.schemas import PAGE_LINK, REVISION_FEED
-from inktrail.sources.table import Table
-from inktrail.streaming.edits import CONTRIBUTOR_SCHEMA, shifted
-from inktrail.streaming.job import BUCKETS, StreamJob, bucket, compact, insert_new
+from inktrail.streaming.edits import CONTRIBUTOR_SCHEMA
+from inktrail.streaming.job import StreamJob
+from inktrail.streaming.sinks import DailyTable, KeyedTable
 
 # A revision published more than this long after it was made is flagged as late.
 LATE_AFTER_SECONDS = 3600
@@ -33,9 +34,9 @@ class RevisionLanding(StreamJob):
             r_id bigint, p_id bigint, p_title string, edited_at timestamp_ltz,
             {CONTRIBUTOR_SCHEMA}, size bigint, is_late boolean
         """
-        self.table = Table(spark, f"{self.folder}/revisions", schema, utc_date("edited_at"))
-        self.quarantine = Table(
-            spark, f"{self.folder}/quarantine", REVISION_FEED, utc_date("published_at")
+        self.table = DailyTable(spark, f"{self.folder}/revisions", schema, "edited_at")
+        self.quarantine = DailyTable(
+            spark, f"{self.folder}/quarantine", REVISION_FEED.toDDL(), "published_at"
         )
 
     def transform(self, revisions: DataFrame) -> DataFrame:
@@ -51,8 +52,8 @@ class RevisionLanding(StreamJob):
             known_size(F.col("r_text.r_text_bytes")).alias("size"),
             (F.col("published_at") > shifted("edited_at", LATE_AFTER_SECONDS)).alias("is_late"),
         )
-        insert_new(self.quarantine, batch.where("edited_at IS NULL").drop("edited_at"), "r_id")
-        insert_new(self.table, valid, "r_id")
+        self.quarantine.insert_new(batch.where("edited_at IS NULL").drop("edited_at"), "r_id")
+        self.table.insert_new(valid, "r_id")
 
     def day(self, day: str) -> DataFrame:
         """Read the files of one UTC day, written like ``2020-02-01``."""
@@ -66,23 +67,16 @@ class LinkDumpLoad(StreamJob):
     table commits the batch number with its rows and ignores a batch that it already has.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "pl_namespace bigint, pl_title string, sources bigint"
-        self.table = Table(spark, f"{self.folder}/sources", schema, bucket(buckets, *_TARGET))
-        self.links = Table(spark, f"{self.folder}/links", PAGE_LINK, utc_date(F.current_timestamp()))
+        schema, arrival = "pl_namespace bigint, pl_title string, sources bigint", F.now()
+        self.table = KeyedTable(spark, f"{self.folder}/sources", schema, _TARGET, merge=F.sum)
+        self.links = DailyTable(spark, f"{self.folder}/links", PAGE_LINK.toDDL(), arrival)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return accepted_links(clean_tuples(lines)).dropDuplicates(list(LINK_KEY))
+        return accepted_links(computed_once(clean_tuples(lines))).dropDuplicates(list(LINK_KEY))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def added(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(batch.selectExpr(*_TARGET, "1L AS sources"))
-            return both.groupBy(*_TARGET).agg(F.sum("sources").alias("sources"))
-
-        notes = {"batch_id": batch_id}
-        if self.links.current().notes != notes:
-            self.links.append(batch, notes=notes)
-            compact(self.links)
-        if self.table.current().notes != notes:
-            self.table.rewrite(added, self.table.partitions_of(batch), notes=notes)
+        self.links.append_batch(batch, batch_id)
+        self.links.compact()
+        self.table.upsert(batch.groupBy(*_TARGET).agg(F.count("*").alias("sources")), batch_id)

@@ -1,6 +1,6 @@
 """Running totals, kept in Spark's state and upserted into a table after each batch.
 
-Totals are combined within each task first, so a page or bot with most of the edits is no bottleneck.
+Totals are combined within each task first, so a page or bot with most edits is no bottleneck.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from inktrail.operators.revisions import known_size
 from inktrail.plans.topic import topic_pages
 from inktrail.sources.table import Table
 from inktrail.streaming.edits import CONTRIBUTOR_SCHEMA
-from inktrail.streaming.job import BUCKETS, StreamJob, bucket, upsert
+from inktrail.streaming.job import StreamJob
+from inktrail.streaming.sinks import KeyedTable
 
 
 class PageLatest(StreamJob):
@@ -22,13 +23,13 @@ class PageLatest(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = """
             p_id bigint, r_id bigint, p_title string, p_namespace bigint, size bigint,
             revisions bigint, was_renamed boolean
         """
-        self.table = Table(spark, f"{self.folder}/pages", schema, bucket(buckets, "p_id"))
+        self.table = KeyedTable(spark, f"{self.folder}/pages", schema, ["p_id"])
 
     def transform(self, revisions: DataFrame) -> DataFrame:
         size = known_size(F.col("r_text.r_text_bytes")).alias("size")
@@ -41,7 +42,7 @@ class PageLatest(StreamJob):
         ).select("p_id", "latest.*", "revisions", "was_renamed")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.table, batch, ["p_id"])
+        self.table.upsert(batch, batch_id)
 
 
 class TopicLeaderboard(StreamJob):
@@ -54,18 +55,12 @@ class TopicLeaderboard(StreamJob):
     output_mode = "update"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        pages: DataFrame,
-        links: DataFrame,
-        topic: str,
-        buckets: int = BUCKETS,
+        self, spark: SparkSession, folder: str, pages: DataFrame, links: DataFrame, topic: str
     ):
         super().__init__(spark, folder)
         self.topic = topic
         schema = f"{CONTRIBUTOR_SCHEMA}, count bigint"
-        self.table = Table(spark, f"{self.folder}/counts", schema, bucket(buckets, *CONTRIBUTOR))
+        self.table = KeyedTable(spark, f"{self.folder}/counts", schema, CONTRIBUTOR)
         self._pages = Table(spark, f"{self.folder}/topic_pages")
         if not self._pages.exists():
             members = topic_pages(pages, links, topic).select("p_id").distinct()
@@ -85,4 +80,4 @@ class TopicLeaderboard(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.table, batch, CONTRIBUTOR)
+        self.table.upsert(batch, batch_id)

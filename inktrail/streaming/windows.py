@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inktrail.functions.contributors import contributor_key, is_hidden
-from inktrail.functions.times import time_slot, utc_date
+from inktrail.functions.times import shifted, time_slot, utc_date
 from inktrail.operators.sessions import SESSION_GAP_SECONDS, sessions
 from inktrail.operators.skew import salted_join
 from inktrail.scratch import materialize
-from inktrail.sources.table import Table
-from inktrail.streaming.edits import CONTRIBUTOR_SCHEMA, dated_edits, days_spanned, edit_log, shifted
-from inktrail.streaming.job import StreamJob, insert_new, upsert
+from inktrail.streaming.edits import CONTRIBUTOR_SCHEMA, dated_edits, days_spanned, edit_log
+from inktrail.streaming.job import StreamJob
+from inktrail.streaming.sinks import DailyTable
 
 _WINDOW_SECONDS = 3600
 _SLIDE_SECONDS = 900
@@ -30,7 +30,7 @@ class EditBursts(StreamJob):
     ):
         super().__init__(spark, folder)
         schema = "p_id bigint, window_start timestamp_ltz, revisions bigint, contributors bigint"
-        self.table = Table(spark, f"{self.folder}/bursts", schema, utc_date("window_start"))
+        self.table = DailyTable(spark, f"{self.folder}/bursts", schema, "window_start")
         self._log = edit_log(spark, self.folder)
         self._is_burst = (F.col("revisions") >= min_revisions) & (
             F.col("contributors") >= min_contributors
@@ -40,7 +40,7 @@ class EditBursts(StreamJob):
         return dated_edits(revisions)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        insert_new(self._log, batch, "r_id")
+        self._log.insert_new(batch, "r_id")
         key = ["p_id", "window_start"]
         reach = (shifted("edited_at", -_WINDOW_SECONDS), shifted("edited_at", _WINDOW_SECONDS))
         nearby = _by_window(self._log.read(days_spanned(batch, *reach)))
@@ -49,7 +49,7 @@ class EditBursts(StreamJob):
             F.sum("count").alias("revisions"), F.count_distinct("contributor").alias("contributors")
         )
         # Counts only grow, so a stored burst never has to be withdrawn.
-        upsert(self.table, materialize(windows.where(self._is_burst)), key)
+        self.table.upsert(materialize(windows.where(self._is_burst)), key)
 
 
 def _by_window(edits: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ class ContributorSessions(StreamJob):
             {CONTRIBUTOR_SCHEMA}, started_at timestamp_ltz, ended_at timestamp_ltz,
             revisions bigint, pages bigint
         """
-        self.table = Table(spark, f"{self.folder}/sessions", schema, utc_date("ended_at"))
+        self.table = DailyTable(spark, f"{self.folder}/sessions", schema, "ended_at")
         self._log = edit_log(spark, self.folder)
         self._gap = gap_seconds
 
@@ -77,7 +77,7 @@ class ContributorSessions(StreamJob):
         return dated_edits(revisions).where(~is_hidden())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        insert_new(self._log, batch, "r_id")
+        self._log.insert_new(batch, "r_id")
         spans = materialize(self._spans(batch))
         days = days_spanned(spans, "first", "last")
 
@@ -85,8 +85,9 @@ class ContributorSessions(StreamJob):
             return salted_join(rows.select("*", contributor_key()), spans, ["contributor"], how)
 
         def renewed(stored: DataFrame) -> DataFrame:
-            kept = with_spans(stored, "left").where("(started_at BETWEEN first AND last) IS NOT TRUE")
-            edits = with_spans(self._log.read(days), "inner").where("edited_at BETWEEN first AND last")
+            kept, edits = with_spans(stored, "left"), with_spans(self._log.read(days), "inner")
+            kept = kept.where("(started_at BETWEEN first AND last) IS NOT TRUE")
+            edits = edits.where("edited_at BETWEEN first AND last")
             found = sessions(edits, self._gap).select("*", "contributor.*")
             return kept.select(*stored.columns).unionByName(found.select(*stored.columns))
 

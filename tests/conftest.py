@@ -6,9 +6,10 @@ import pytest
 
 from inktrail import scratch
 from inktrail.graph import paths
-from inktrail.operators import keywords, overlap, skew
+from inktrail.operators import keywords, overlap, selective, skew
 from inktrail.plans import network
 from inktrail.session import build_session
+from inktrail.sources import avro
 from tests.support import odd_wiki
 from tests.support.rows import write_folder
 
@@ -66,6 +67,8 @@ def as_if_huge(monkeypatch, settings):
     """Lower every size threshold, so that small tables take the paths meant for huge ones."""
     monkeypatch.setattr(scratch, "LARGE_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 6)
+    monkeypatch.setattr(selective, "SMALL_CHOICE_ROWS", 3)
+    monkeypatch.setattr(avro, "SMALL_FILE_BYTES", 0)
     monkeypatch.setattr(keywords, "MAX_INLINE_KEYWORDS", 2)
     monkeypatch.setattr(overlap, "SMALL_GROUP", 2)
     monkeypatch.setattr(overlap, "TILE_MEMBERS", 3)

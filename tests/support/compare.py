@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import duckdb
@@ -51,6 +52,20 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def check_each(check: Callable[..., None], cases: Mapping[str, tuple]) -> None:
+    """Call ``check`` with each case's arguments, and report every failure under its case's name.
+
+    Jobs on small tables spend their time being planned, so several cases run side by side.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(check, *arguments) for name, arguments in cases.items()}
+    errors = {name: error for name, outcome in outcomes.items() if (error := outcome.exception())}
+    for name, error in errors.items():
+        error.add_note(f"in the case {name}")
+    if errors:
+        raise ExceptionGroup(", ".join(errors), list(errors.values()))
+
+
 def ranked(counts: dict[tuple, int]) -> list[tuple]:
     """Rank, name, id, ip and count of each contributor, best first and with nulls last."""
 

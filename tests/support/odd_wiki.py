@@ -125,7 +125,8 @@ def _garbled(title: str) -> str:
 
 def _moment(random: Random) -> int:
     """A time around one of two midnights, often exactly on a boundary."""
-    return random.choice([0, 86_400]) + 300 * random.randrange(-25, 25) + random.choice([0, 0, 1, -1])
+    on_boundary = random.choice([0, 86_400]) + 300 * random.randrange(-25, 25)
+    return on_boundary + random.choice([0, 0, 1, -1])
 
 
 def _redelivered(random: Random, feed: list[dict]) -> list[dict]:
@@ -190,7 +191,8 @@ def _revision_xml(random: Random, r_id: int) -> str:
 def _page_xml(random: Random, p_id: int) -> str:
     namespace = random.choice([0, 0, 1])
     titles = [*TITLES, *(f"Alias {n}" for n in range(30))]
-    redirect = random.choice([""] * 2 + [f"<redirect title={quoteattr(random.choice(titles))} />"] * 3)
+    target = quoteattr(random.choice(titles))
+    redirect = random.choice([""] * 2 + [f"<redirect title={target} />"] * 3)
     xml = (
         f"<title>{escape(PREFIXES[namespace] + random.choice(titles))}</title>\n"
         f"<ns>{namespace}</ns><id>{p_id}</id>{redirect if p_id % 17 else '<redirect />'}\n"
@@ -216,7 +218,8 @@ def _history_dump(random: Random) -> list[dict]:
         for text in (export_opening(version), *content, "</export>\n")
     ]
     numbered = [
-        {"piece_id": n, "file_name": name, "xml_text": text} for n, (name, text) in enumerate(pieces)
+        {"piece_id": n, "file_name": name, "xml_text": text}
+        for n, (name, text) in enumerate(pieces)
     ]
     return random.sample(numbered, len(numbered))
 
@@ -244,5 +247,6 @@ def _link_dump(random: Random) -> list[dict]:
     lines = [(random.choice(names), _statement(random)) for _ in range(160)]
     lines += [*lines[:10], ("comments.sql", b"-- nothing here")]
     return [
-        {"line_id": n, "file_name": name, "line_bytes": line} for n, (name, line) in enumerate(lines)
+        {"line_id": n, "file_name": name, "line_bytes": line}
+        for n, (name, line) in enumerate(lines)
     ]

@@ -73,7 +73,8 @@ class PlainGraph:
                 moves[:, place[node]] = jump
             for target in targets:
                 moves[place[target], place[node]] = 1 / len(targets)
-        return dict(zip(self.nodes, np.linalg.solve(np.eye(len(place)) - 0.85 * moves, 0.15 * jump)))
+        shares = np.linalg.solve(np.eye(len(place)) - 0.85 * moves, 0.15 * jump)
+        return dict(zip(self.nodes, shares))
 
     def modularity(self, community: dict[int, int]) -> float:
         volumes, inner = Counter(), 0

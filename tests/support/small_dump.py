@@ -1,4 +1,4 @@
-"""A hand-sized pair of dump files, made up for the tests, whose rankings can be worked out by eye."""
+"""A small pair of dump files, made up for the tests, whose rankings can be worked out by eye."""
 
 from __future__ import annotations
 
@@ -22,7 +22,8 @@ def page_xml(p_id: int, title: str, *contributors: str, namespace: int = 0) -> s
         f'{contributor}<text bytes="5" id="6" /></revision>\n'
         for n, contributor in enumerate(contributors)
     )
-    return f"<page>\n<title>{title}</title><ns>{namespace}</ns><id>{p_id}</id>\n{revisions}</page>\n"
+    head = f"<title>{title}</title><ns>{namespace}</ns><id>{p_id}</id>"
+    return f"<page>\n{head}\n{revisions}</page>\n"
 
 
 FIRST_PAGES = [

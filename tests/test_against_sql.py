@@ -3,19 +3,19 @@
 from importlib import import_module
 from importlib.util import find_spec
 
-import pytest
-
 from inktrail.queries.catalog import catalog
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, check_each
 
 
-def _cases():
+def _statements():
     for name, query in catalog().items():
         module = f"{query.__module__}_sql"
         if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
-            yield pytest.param(query, sql, id=name)
+            yield name, (query, sql)
+
 
+def test_queries_match_their_sql(spark, folder):
+    def check(query, sql):
+        assert_matches_sql(query(spark, folder), folder, sql)
 
-@pytest.mark.parametrize(("query", "sql"), list(_cases()))
-def test_query_matches_its_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), folder, sql)
+    check_each(check, dict(_statements()))

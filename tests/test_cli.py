@@ -3,6 +3,7 @@
 import pytest
 
 from inktrail.cli import main
+from inktrail.lake.master import Master
 from tests.support import rows, small_dump
 
 
@@ -36,12 +37,24 @@ def test_the_life_of_a_lake(run, tmp_path):
     assert "Cléo" in leader()
     run("restore", *lake, "loaded")
     assert "Ben" in leader()
+    assert len(run("unused", *lake).split()) == 2
+
+
+def test_avro_files_loaded_elsewhere_are_imported_and_not_loaded_again(run, spark, tmp_path):
+    raw, elsewhere = small_dump.write_raw(tmp_path), Master(spark, str(tmp_path / "elsewhere"))
+    lake = (tmp_path, "demo", "20200201")
+    for command in ("load-history", "load-links"):
+        run(command, raw, elsewhere.folder, "--format", "avro")
+    patterns = (f"{elsewhere.pages.path}/data/*/*/*.avro", f"{elsewhere.links.path}/data/*/*.avro")
+    run("import", *lake, *patterns)
+    expected = run("query", "topic_top_contributors", elsewhere.folder, "--topic", small_dump.TOPIC)
+    assert "Ben" in expected and run("rank", *lake, "cin_ma%liste", "--wildcards") == expected
 
 
 def test_queries_are_listed_run_and_saved(run, spark, odd_folder, tmp_path):
     assert "topic_top_contributors" in run("list")
-    saved = tmp_path / "saved"
-    run("query", "topic_top_contributors", odd_folder, "--topic", "hub", "--rows", 2, "--save", saved)
+    saved, options = tmp_path / "saved", ("--topic", "hub", "--rows", 2)
+    run("query", "topic_top_contributors", odd_folder, *options, "--save", saved)
     assert spark.read.parquet(str(saved)).count() == 2
 
 

@@ -11,7 +11,8 @@ from tests.support.rows import read_rows
 
 
 def _master_pages(folder):
-    return [page for _, xml in plain.page_texts(folder, "0.10") if (page := plain.verbatim_page(xml))]
+    texts = plain.page_texts(folder, "0.10")
+    return [page for _, xml in texts if (page := plain.verbatim_page(xml))]
 
 
 def _clean_pages(folder):
@@ -24,7 +25,8 @@ def _links(folder, read):
 
 def test_master_pages(spark, folder):
     expected = [
-        (*head, *(tuple(zip(*revisions)) or [()] * 10)) for *head, revisions in _master_pages(folder)
+        (*head, *(tuple(zip(*revisions)) or [()] * 10))
+        for *head, revisions in _master_pages(folder)
     ]
     assert_same_rows(dumps.history_dump_to_master(spark, folder), expected)
 

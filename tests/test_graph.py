@@ -8,9 +8,11 @@ import pytest
 
 from inktrail.graph import clustering, components, paths, walks
 from inktrail.graph.structure import Graph
+from inktrail.plans.links import link_graph
 from inktrail.queries import estimates, network, topics
 from inktrail.queries.defaults import NARROW_TOPIC
-from tests.support.compare import assert_same_rows, tuples
+from inktrail.sources.data_folder import DataFolder
+from tests.support.compare import assert_same_rows, check_each, tuples
 from tests.support.plain_graph import PlainGraph
 from tests.support.rows import frame, read_rows
 
@@ -27,7 +29,7 @@ def _shapes():
     return {
         "long chain": PlainGraph(range(400), pairwise(range(400))),
         "long ring": PlainGraph(shuffled, pairwise([*shuffled, shuffled[0]])),
-        "two-way series": PlainGraph(range(60), [*pairwise(range(60)), *pairwise(range(59, -1, -1))]),
+        "two-way series": PlainGraph(range(60), pairwise([*range(59), *range(59, -1, -1)])),
         "chain of cycles": PlainGraph(range(41), [*pairs, *pairwise(range(41))]),
         "hub into a chain": PlainGraph(
             range(300), [*((n, 0) for n in range(40, 300)), *pairwise(range(40))]
@@ -38,20 +40,26 @@ def _shapes():
     }
 
 
-@pytest.fixture(params=_shapes().items(), ids=lambda item: item[0])
-def shape(request, spark):
-    plain = request.param[1]
-    nodes = frame(spark, "node bigint", [(node,) for node in plain.nodes])
-    return plain, Graph(nodes, frame(spark, "src bigint, dst bigint", plain.edges))
+@pytest.fixture
+def shapes(spark):
+    """Each shape by name, as a plain graph and as DataFrames."""
+
+    def as_frames(plain):
+        nodes = frame(spark, "node bigint", [(node,) for node in plain.nodes])
+        return Graph(nodes, frame(spark, "src bigint, dst bigint", plain.edges))
+
+    return {name: (plain, as_frames(plain)) for name, plain in _shapes().items()}
 
 
 def test_components(spark, folder):
     assert_same_rows(network.link_components(spark, folder), PlainGraph.of(folder).components())
 
 
-def test_components_of_shapes(shape):
-    plain, graph = shape
-    assert_same_rows(components.connected_components(graph), plain.components())
+def test_components_of_shapes(shapes):
+    def check(plain, graph):
+        assert_same_rows(components.connected_components(graph), plain.components())
+
+    check_each(check, shapes)
 
 
 def test_strong_components(spark, folder):
@@ -59,9 +67,11 @@ def test_strong_components(spark, folder):
     assert_same_rows(network.link_strong_components(spark, folder), expected)
 
 
-def test_strong_components_of_shapes(shape):
-    plain, graph = shape
-    assert_same_rows(components.strong_components(graph), plain.strong_components())
+def test_strong_components_of_shapes(shapes):
+    def check(plain, graph):
+        assert_same_rows(components.strong_components(graph), plain.strong_components())
+
+    check_each(check, shapes)
 
 
 def test_distances(spark, folder):
@@ -69,10 +79,12 @@ def test_distances(spark, folder):
     assert_same_rows(topics.topic_link_distance(spark, folder), expected)
 
 
-def test_distances_in_shapes(shape):
-    plain, graph = shape
-    found = paths.distances(graph, graph.nodes.where("node IN (0, 2, 6)"))
-    assert_same_rows(found, plain.distances([0, 2, 6]))
+def test_distances_in_shapes(shapes):
+    def check(plain, graph):
+        found = paths.distances(graph, graph.nodes.where("node IN (0, 2, 6)"))
+        assert_same_rows(found, plain.distances([0, 2, 6]))
+
+    check_each(check, shapes)
 
 
 def test_page_rank_is_within_one_percent(spark, folder):
@@ -82,18 +94,29 @@ def test_page_rank_is_within_one_percent(spark, folder):
     assert sum(scores.values()) == pytest.approx(1 if scores else 0)
 
 
-def test_page_rank_of_shapes(shape):
-    plain, graph = shape
-    exact = plain.walk_shares(plain.nodes)
-    assert dict(walks.page_rank(graph).collect()) == pytest.approx(exact, rel=0.01)
+def test_page_rank_of_shapes(shapes):
+    def check(plain, graph):
+        exact = plain.walk_shares(plain.nodes)
+        assert dict(walks.page_rank(graph).collect()) == pytest.approx(exact, rel=0.01)
+
+    check_each(check, shapes)
+
+
+def test_personalised_rank_of_shapes(shapes):
+    def check(plain, graph):
+        exact = plain.walk_shares([1])
+        scores = walks.personalised_rank(graph, graph.nodes.where("node = 1")).collect()
+        assert len(scores) == len(exact)
+        assert sum(abs(score - exact[node]) for node, score in scores) <= 0.002
+
+    check_each(check, shapes)
 
 
-def test_personalised_rank_of_shapes(shape):
-    plain, graph = shape
-    exact = plain.walk_shares([1])
-    scores = walks.personalised_rank(graph, graph.nodes.where("node = 1")).collect()
-    assert len(scores) == len(exact)
-    assert sum(abs(score - exact[node]) for node, score in scores) <= 0.002
+def test_pages_loaded_twice_are_one_node(spark, odd_folder):
+    data, plain = DataFolder(spark, odd_folder), PlainGraph.of(odd_folder)
+    graph = link_graph(data.pages.unionByName(data.pages), data.links)
+    assert_same_rows(graph.nodes, [(node,) for node in plain.nodes])
+    assert_same_rows(graph.edges, plain.edges)
 
 
 def test_walk_experts(spark, folder):
@@ -116,7 +139,8 @@ def test_a_topic_without_seeds_reaches_nothing(spark, odd_folder):
 def test_long_chains_and_loops_of_pointers(spark):
     chain = [(n, n + 1, n < 499) for n in range(500)]
     loop = [(1000 + n, 1000 + (n + 1) % 70, True) for n in range(70)] + [(2000, 1003, True)]
-    ends = paths.follow_chains(frame(spark, "node long, target long, is_open boolean", chain + loop))
+    pointers = frame(spark, "node long, target long, is_open boolean", chain + loop)
+    ends = paths.follow_chains(pointers)
     assert_same_rows(ends.where("NOT is_open"), [(n, 500, False, 500 - n) for n in range(500)])
     assert ends.where("is_open").count() == len(loop)
 

@@ -54,7 +54,8 @@ def _future_edges(folder, graph):
 
 
 def test_every_account_is_scored_and_segmented(spark, folder):
-    sql = "SELECT name, count(*), count(DISTINCT p_id) FROM revisions WHERE name NOT NULL GROUP BY 1"
+    sql = """SELECT name, count(*), count(DISTINCT p_id)
+        FROM revisions WHERE name IS NOT NULL GROUP BY name"""
     expected = _ask(folder, sql)
     scores = tuples(learned.learned_bot_accounts(spark, folder))
     segments = tuples(learned.learned_account_segments(spark, folder))
@@ -178,10 +179,13 @@ def test_vectors_bring_together_pages_that_get_linked_later(data):
     vectors = {p_id: np.array(vector) for p_id, vector in learned_vectors.collect()}
     sources, targets = zip(*_future_edges(data.path, PlainGraph.of(data.path)))
     shuffled = np.random.default_rng(0).permutation(targets)
-    closeness = [[vectors[a] @ vectors[b] for a, b in zip(sources, ends)] for ends in (targets, shuffled)]
+    closeness = [
+        [vectors[a] @ vectors[b] for a, b in zip(sources, ends)] for ends in (targets, shuffled)
+    ]
     assert _roc_area(*closeness) >= 0.65
 
-    topic = dict(_ask(data.path, f", {one_topic(NARROW)}, {members()} SELECT p_id, routes FROM members"))
+    sql = f", {one_topic(NARROW)}, {members()} SELECT p_id, routes FROM members"
+    topic = dict(_ask(data.path, sql))
     centre = np.mean([vectors[p_id] for p_id, routes in topic.items() if "seed" in routes], axis=0)
     closest = sorted(vectors.keys() - topic.keys(), key=lambda p_id: -vectors[p_id] @ centre)[:10]
     nearby = subjects.nearby_pages(learned_vectors, data.pages, data.links, NARROW, rows=10)

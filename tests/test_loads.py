@@ -12,6 +12,7 @@ from inktrail.sources.raw import RawFolder
 from inktrail.sources.table import TableLocked
 from tests.support import rows, small_dump
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.odd_wiki import export_opening
 from tests.support.small_dump import page_xml, write_history
 
 
@@ -86,7 +87,8 @@ def test_other_extensions_dates_and_versions_are_left_out(lake, raw):
 def test_bad_input_fails_a_strict_load_and_is_otherwise_quarantined(lake, raw):
     # Corrupted on purpose for the test.
     bad_page = page_xml(8, "Bare & ampersand")
-    write_history(raw / "bad.xml", [bad_page, page_xml(9, "No contributor", ""), page_xml(10, "Ok")])
+    pages = [bad_page, page_xml(9, "No contributor", ""), page_xml(10, "Ok")]
+    write_history(raw / "bad.xml", pages)
     (raw / "bad.sql").write_text("INSERT INTO `pagelinks` VALUES (1,NULL,'A',0),(1,0,'B',0);\n")
     for load in (loads.load_history, loads.load_links):
         with pytest.raises(loads.BadDump, match="bad"):
@@ -168,4 +170,12 @@ def test_landed_parts_make_up_the_delivered_files(spark, odd_folder, tmp_path, a
         expected[name] = expected.get(name, b"") + line + b"\n"
     parts = {dump.name: sorted(Path(dump.path).glob("part-*")) for dump in raw.dumps("")}
     assert len(parts["a.xml"]) > 1
-    assert {name: b"".join(map(Path.read_bytes, paths)) for name, paths in parts.items()} == expected
+    landed = {name: b"".join(map(Path.read_bytes, paths)) for name, paths in parts.items()}
+    assert landed == expected
+
+
+def test_the_export_version_is_read_from_the_lowest_numbered_part(lake, raw):
+    (dump := raw / "parts.xml").mkdir()
+    (dump / "part-99999").write_text(export_opening("0.10"), "utf-8")
+    (dump / "part-100000").write_text(page_xml(8, "In a later part") + "</export>", "utf-8")
+    assert loads.load_history(lake.raw, lake.full).accepted == 8

@@ -7,8 +7,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from inktrail.operators import overlap, ranking, skew
-from tests.support.compare import assert_same_rows, tuples
+from inktrail.operators import overlap, ranking, selective, skew
+from inktrail.operators.keywords import Keywords
+from inktrail.scratch import stage
+from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
 
 
@@ -72,7 +74,35 @@ def test_giant_groups_are_never_paired_up(spark):
     memberships = spark.range(200_000).selectExpr("id AS member", groups)
     assert overlap.overlapping_pairs(memberships, min_shared=3).count() == 100_000
     closest = overlap.closest_members(memberships, min_shared=2, limit=2)
-    assert tuples(closest.where("member = 777").orderBy("rank")) == [(777, 1, 776, 3), (777, 2, 0, 2)]
+    assert_same_rows(closest.where("member = 777"), [(777, 1, 776, 3), (777, 2, 0, 2)])
+
+
+def test_keywords_beyond_one_block_are_all_found(spark, either_path):
+    words = [*map(str, range(140)), "7", "É", "'", "\\", "", None]
+    texts = ["", "0", "63 64", "127128", "139", "l'été\\"]
+    keywords = Keywords(frame(spark, "topic_id bigint, keyword string", list(enumerate(words))))
+    marked = keywords.mark(frame(spark, "text string", [(text,) for text in texts]), "text")
+    expected = [
+        (topic_id, text)
+        for topic_id, word in enumerate(words[:-1])
+        for text in texts
+        if word.lower() in text
+    ]
+    assert_same_rows(keywords.by_topic(marked), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "semi"])
+def test_a_selective_join_equals_a_plain_one(spark, as_if_huge, how):
+    big = spark.range(-900, 900).selectExpr("IF(id % 3 = 0, 0, id) AS a", "string(id % 2) AS b")
+    chosen = big.where("a % 20 = 0").distinct().union(spark.sql("SELECT NULL, '0'"))
+    joined = selective.selective_join(big, chosen, ["a", "b"], how)
+    assert_same_rows(joined, big.join(chosen, ["a", "b"], how))
+
+
+def test_the_bloom_filter_turns_nearly_all_other_rows_away(spark):
+    choice = stage(spark.range(0, 200_000, 100))
+    passed = selective._possible_matches(spark.range(200_000), choice, ["id"])
+    assert passed.where("id % 100 = 0").count() == 2000 and passed.count() < 2000 + 0.03 * 200_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

@@ -52,7 +52,7 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(topics.all_topics_experts))
 
 
-def test_histories_are_not_shuffled_for_a_small_topic_of_a_large_wiki(plan_of, monkeypatch, settings):
+def test_a_small_topic_of_a_large_wiki_shuffles_no_history(plan_of, monkeypatch, settings):
     monkeypatch.setattr(scratch, "LARGE_INPUT_BYTES", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     plan = plan_of(weighted.topic_top_contributors)

@@ -83,6 +83,15 @@ def test_a_snapshot_survives_a_faulty_load(spark, data, master):
     assert_same_rows(master.links.read(), data.links)
 
 
+def test_folders_are_unused_once_no_version_or_snapshot_needs_them(data, master):
+    master.snapshot("sound")
+    master.publish(data.pages.limit(1), data.links)
+    replaced = master.pages.folders() + master.links.folders()
+    assert master.unused_folders() == []
+    master.publish(data.pages.limit(2), data.links)
+    assert master.unused_folders() == replaced and master.snapshots() == ["sound"]
+
+
 def test_a_lock_holds_for_every_writer(spark, data, master):
     master.snapshot("sound")
     master.lock()
@@ -123,8 +132,9 @@ def test_merging_the_same_feeds_again_changes_nothing(data, master):
 def test_refreshing_a_ranking_again_changes_nothing(spark, data, odd_folder, tmp_path):
     StoredRanking(spark, str(tmp_path), NARROW_TOPIC).build(data.pages, data.links)
     ranking = StoredRanking(spark, str(tmp_path), NARROW_TOPIC)
+    feeds = data.table("revision_feed"), data.table("link_feed")
     for _ in range(2):
-        ranking.refresh(data.pages, data.links, data.table("revision_feed"), data.table("link_feed"))
+        ranking.refresh(data.pages, data.links, *feeds)
     assert_matches_sql(ranking.changes(), odd_folder, topics_sql.TOPIC_RANKING_REFRESH)
 
 
@@ -144,7 +154,11 @@ def test_avro_files_carry_the_stored_schema(spark, data, tmp_path):
 
 
 @pytest.mark.parametrize("fault", ["renamed", "nullable", "not Avro"])
-def test_one_foreign_file_among_the_avro_files_is_rejected(spark, data, tmp_path, fault):
+@pytest.mark.parametrize("small_file_bytes", [0, 1 << 20], ids=["big files", "small files"])
+def test_one_foreign_file_among_the_avro_files_is_rejected(
+    spark, data, tmp_path, monkeypatch, fault, small_file_bytes
+):
+    monkeypatch.setattr("inktrail.sources.avro.SMALL_FILE_BYTES", small_file_bytes)
     as_avro(data.links.repartition(3).write, PAGE_LINK, "AnyName").save(str(tmp_path / "a"))
     assert_same_rows(read_avro(spark, f"{tmp_path}/*/*.avro", PAGE_LINK), data.links)
     if fault == "not Avro":

@@ -10,7 +10,7 @@ from inktrail.queries import streams, streams_sql
 from inktrail.sources.data_folder import DataFolder
 from inktrail.sources.raw import RawFolder
 from inktrail.sources.table import Table
-from inktrail.streaming import job
+from inktrail.streaming import job, sinks
 from inktrail.streaming.attribution import LinkAttribution
 from inktrail.streaming.landing import LinkDumpLoad, RevisionLanding
 from inktrail.streaming.totals import TopicLeaderboard
@@ -62,9 +62,10 @@ def run_with_crashes(spark, odd_folder, inbox, out, monkeypatch):
             finish(*arguments)
             raise RuntimeError("made-up crash")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(owner, method, finish_and_crash)
-            query(spark, inbox.path, out=out)
+            with pytest.raises(StreamingQueryException, match="made-up"):
+                query(spark, inbox.path, out=out)
 
     def run(query):
         for table in ("page_history", "page_link"):
@@ -99,13 +100,14 @@ def test_dump_files_are_picked_up_from_the_raw_folder(spark, tmp_path, out):
     (raw := tmp_path / "raw").mkdir()
     arrivals = [("a.sql", 1, 1), ("b.sql.bak", 2, 1), ("c.sql", 1, 1), ("d.sql", 3, 2)]
     for name, source, expected in arrivals:
-        (raw / name).write_text(f"INSERT INTO `pagelinks` VALUES ({source},0,'Été_1',0);\n", "utf-8")
+        line = f"INSERT INTO `pagelinks` VALUES ({source},0,'Été_1',0);\n"
+        (raw / name).write_text(line, "utf-8")
         counts = LinkDumpLoad(spark, out).catch_up(RawFolder(spark, str(raw)).link_line_stream())
         assert tuples(counts) == [(0, "Été 1", expected)]
 
 
 def test_each_revision_ends_in_its_day_or_in_quarantine(spark, inbox, out, monkeypatch):
-    monkeypatch.setattr(job, "_MAX_FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr(sinks, "BATCHES_PER_MERGE", 2)
     invalid = rows.feed_revision(9, 1, 0, r_timestamp="2020-02-30T00:00:00Z")
     for r_id, seconds in enumerate([0, 86_399, 50, 86_400]):
         inbox.deliver("revision_feed", [rows.feed_revision(r_id, 1, seconds), invalid, invalid])

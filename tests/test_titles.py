@@ -52,7 +52,8 @@ def test_word_index(spark, folder):
 def test_word_experts(spark, folder):
     expected = []
     for word, pages in _pages_by_word(folder).items():
-        people = [tuple(r["r_contributor"].values()) for page, _ in pages for r in page["p_revisions"]]
+        revisions = [revision for page, _ in pages for revision in page["p_revisions"]]
+        people = [tuple(revision["r_contributor"].values()) for revision in revisions]
         if len(pages) > 1:
             expected += [(word, *row) for row in ranked(Counter(people))[:3]]
     assert_same_rows(topics.title_word_experts(spark, folder), expected)
@@ -71,7 +72,7 @@ def test_a_lookup_ignores_case_and_accents_and_is_pushed_to_the_files(spark, tmp
 def test_title_repair(spark, folder, tmp_path):
     links = tuples(rows.read_rows(folder, "page_link"))
     titles = Counter(title for _, _, title, _ in links)
-    changed = [(title, _repaired(title), n) for title, n in titles.items() if title != _repaired(title)]
+    changed = [(old, new, n) for old, n in titles.items() if old != (new := _repaired(old))]
     assert_same_rows(upkeep.repair_stored_link_titles(spark, folder, str(tmp_path)), changed)
     stored = Lake(spark, str(tmp_path), WIKI, DUMP_DATE).full.links.read()
     assert_same_rows(stored, [(a, b, _repaired(title), c) for a, b, title, c in links])
