@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.graph.structure import Edges, Graph, label_all, name_groups
-from inktrail.operators.skew import hot_keys, salted_join
+from inktrail.operators.skew import HotKeys, hot_keys, salted_join
 from inktrail.scratch import is_large, materialize, stage
 
 # One node in this many sits out each pass, or neighbours would swap communities forever.
@@ -67,9 +67,9 @@ def _volumes(members: DataFrame) -> DataFrame:
     return members.groupBy("label").agg(F.sum("degree").alias("volume"))
 
 
-def _giants(edges: Edges, members: DataFrame) -> list[int]:
+def _giants(edges: Edges, members: DataFrame) -> HotKeys:
     """The communities with so many edges that joins on their label must be salted."""
-    return hot_keys(members, ["label"], weight="degree") if is_large(edges.rows) else []
+    return hot_keys(members, ["label"], weight="degree") if is_large(edges.rows) else {}
 
 
 def _move(edges: Edges, members: DataFrame, number: int) -> DataFrame:

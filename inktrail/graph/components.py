@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.graph.structure import Edges, Graph, label_all, name_groups
@@ -14,6 +15,8 @@ from inktrail.scratch import materialize, stage
 # A hub takes its lowest neighbour's label, and while hashes stay the same all its other neighbours
 # follow in the next pass. New hashes now and then break up paths that happen to be in order.
 _PASSES_PER_HASH = 3
+# Labels that still change after this many passes are travelling along long paths.
+_PLAIN_PASSES = 8
 
 
 def connected_components(graph: Graph) -> DataFrame:
@@ -92,29 +95,48 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
 def _lowest_both_ways(edges: Edges) -> DataFrame:
     """``node`` and ``label``, a struct of its lowest ``ancestor`` and lowest ``descendant``.
 
-    Both directions share each pass. Besides taking changed labels from its neighbours, a node
-    takes its label's label, so labels cross a long path in leaps.
+    Labels flow ``down`` the edges and up against them in the same passes. Past ``_PLAIN_PASSES``
+    each pass adds shortcuts, so a long path takes a logarithmic number of passes.
     """
-    both_ways = "stack(2, true, src, dst, false, dst, src) AS (down, src, dst)"
-    ways = Edges(edges.rows.selectExpr(both_ways))
-    state = None
+    ways = Edges(_both_ways(edges.rows))
+    shortcuts = ways.rows.limit(0)
     labels = ways.rows.selectExpr("down", "stack(2, src, dst) AS node").distinct()
-    labels = labels.selectExpr("down", "node", "node AS label", "true AS changed")
-    while state is None or state.figures["changes"]:
-        news = labels.where("changed").drop("changed")
+    labels, state = labels.selectExpr("*", "node AS label", "bigint(NULL) AS before"), None
+    for passes in count(1):
+        news = labels.where("NOT label <=> before").drop("before")
         offers = ways.attach(news).selectExpr("down", "dst AS node", "label")
-        if state is not None:
-            leaps = news.selectExpr("down", "node AS label", "label AS beyond")
-            leapt = salted_join(labels, leaps, ["down", "label"])
-            offers = offers.unionByName(leapt.selectExpr("down", "node", "beyond AS label"))
-        own = labels.selectExpr("down", "node", "label", "label AS before")
+        if passes > _PLAIN_PASSES:
+            shortcuts = materialize(shortcuts.union(_both_ways(_shortcuts(labels))).distinct())
+            sent = salted_join(shortcuts, labels.withColumnRenamed("node", "src"), ["down", "src"])
+            offers = offers.union(sent.select("down", "dst", "label"))
+        if state:
+            # A node also takes the label of the node that it is labelled with.
+            leapt = salted_join(labels, news.toDF("down", "label", "beyond"), ["down", "label"])
+            offers = offers.union(leapt.select("down", "node", "beyond"))
+        own = labels.withColumn("before", F.col("label"))
         merged = own.unionByName(offers, allowMissingColumns=True).groupBy("down", "node")
-        changed = F.min("label") < F.min("before")
-        merged = merged.agg(F.min("label").alias("label"), changed.alias("changed"))
-        outdated, state = state, stage(merged, changes=F.count_if("changed"))
+        merged = merged.agg(F.expr("min(label) AS label"), F.expr("min(before) AS before"))
+        outdated, state = state, stage(merged, changes=F.expr("count_if(label < before)"))
         labels = state.rows
         if outdated:
             outdated.discard()
+        if not state.figures["changes"]:
+            break
     ways.discard()
-    both = "struct(min(IF(down, label, NULL)) ancestor, min(IF(down, NULL, label)) descendant)"
-    return labels.groupBy("node").agg(F.expr(both).alias("label"))
+    return labels.groupBy("node").agg(_by_direction("label"))
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (down, src, dst)")
+
+
+def _by_direction(label: str) -> Column:
+    ancestor, descendant = f"min(IF(down, {label}, NULL))", f"min(IF(down, NULL, {label}))"
+    return F.expr(f"struct({ancestor} AS ancestor, {descendant} AS descendant) AS {label}")
+
+
+def _shortcuts(labels: DataFrame) -> DataFrame:
+    """Edges for the paths that the last pass revealed: a node's ancestors reach its descendants."""
+    nodes = labels.groupBy("node").agg(_by_direction("label"), _by_direction("before"))
+    paths = "stack(2, label.ancestor, before.descendant, before.ancestor, label.descendant)"
+    return nodes.where("label <> before").selectExpr(f"{paths} AS (src, dst)").where("src <> dst")

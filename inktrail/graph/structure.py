@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.operators.skew import hot_keys, salted_join, with_group_totals
+from inktrail.operators.skew import HotKeys, hot_keys, salted_join, with_group_totals
 from inktrail.scratch import materialize, stage
 
 
@@ -16,7 +16,7 @@ class Edges:
 
     def __init__(self, rows: DataFrame):
         self._staged = stage(rows)
-        self._hubs: dict[tuple[str, ...], list[int]] = {}
+        self._hubs: dict[tuple[str, ...], HotKeys] = {}
         self.rows = self._staged.rows
         self.count = self._staged.count
 
@@ -32,7 +32,7 @@ class Edges:
         keys = tuple(name for name in self.rows.columns if name in values.columns)
         return salted_join(self.rows if onto is None else onto, values, keys, how, self.hubs(*keys))
 
-    def hubs(self, *keys: str) -> list[int]:
+    def hubs(self, *keys: str) -> HotKeys:
         """The ``hot_keys`` of the edges, which are looked for only once."""
         if keys not in self._hubs:
             self._hubs[keys] = hot_keys(self.rows, keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from inktrail.functions.contributors import CONTRIBUTOR
 from inktrail.functions.times import utc_year
 from inktrail.functions.titles import carries, spaced, title_words
-from inktrail.operators.selective import selective_join
+from inktrail.operators.selective import restricted
 from inktrail.plans.feeds import merged_contributor_counts, merged_heads, merged_links
 from inktrail.plans.histories import flat_revisions, page_contributor_counts
 from inktrail.plans.title_words import word_index
@@ -69,7 +69,7 @@ class StoredRanking:
         """Store the topic as of a dump."""
         members = self.pages.store(topic_pages(pages, links, self.topic).select("p_id"))
         base = self.counts.writable()
-        counts = page_contributor_counts(pages.join(members, "p_id", "semi"))
+        counts = page_contributor_counts(restricted(pages, members, "p_id"))
         self.counts.replace(counts, notes={"built": base.number + 1}, base=base)
 
     def refresh(
@@ -89,10 +89,9 @@ class StoredRanking:
             settled = unedited.join(counts.select("p_id").distinct(), "p_id", "semi")
             stale = materialize(members.join(settled, "p_id", "anti"))
             recounted = merged_contributor_counts(
-                selective_join(pages, stale, ["p_id"], "semi"),
-                selective_join(revision_feed, stale, ["p_id"], "semi"),
+                restricted(pages, stale, "p_id"), restricted(revision_feed, stale, "p_id")
             )
-            kept = selective_join(counts, unedited, ["p_id"], "semi")
+            kept = restricted(counts, unedited, "p_id")
             self.counts.replace(kept.unionByName(recounted), base=base)
 
     def changes(self) -> DataFrame:
@@ -113,7 +112,7 @@ class StoredRanking:
         seeds = heads.where(carries("p_title", self.topic)).selectExpr("p_id AS pl_from")
 
         def relevant(rows: DataFrame) -> DataFrame:
-            leaving = selective_join(rows, seeds, ["pl_from"], "semi")
+            leaving = restricted(rows, seeds, "pl_from")
             return leaving.unionByName(rows.where(carries(spaced("pl_title"), self.topic)))
 
         current = materialize(merged_links(relevant(links), relevant(link_feed)))

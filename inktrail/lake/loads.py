@@ -83,6 +83,8 @@ def resume_history(
         return LoadReport()
     finished = set(finished_files(master))
     pending = [dump for dump in raw.dumps(HISTORY_EXTENSION) if dump.name not in finished]
+    if not pending and not master.pages.exists():
+        return load_history(raw, master)
     report = LoadReport()
     for dumps in batched(pending[:max_files], files_per_commit):
         report += _load_pages(raw, dumps, master, strict, pages_per_file, adding=True)

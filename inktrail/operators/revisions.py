@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.functions.times import utc_instant
+from inktrail.scratch import computed_once
 from inktrail.sources.schemas import REVISION, SENTINEL
 
 
@@ -97,7 +98,7 @@ def revision_rows(pages: DataFrame, *columns: str) -> DataFrame:
 
 def dated_revisions(pages: DataFrame, *columns: str) -> DataFrame:
     """Like ``revision_rows`` plus ``edited_at``, without revisions whose time is invalid."""
-    return revision_rows(pages, *columns, "edited_at").where("edited_at IS NOT NULL")
+    return computed_once(revision_rows(pages, *columns, "edited_at")).where("edited_at IS NOT NULL")
 
 
 def _typed(column: str) -> Column | str:

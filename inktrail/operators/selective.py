@@ -19,23 +19,29 @@ _MAX_WORDS = 1 << 22
 _KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 6, 32
 
 
-def selective_join(
-    big: DataFrame, chosen: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``big`` to the ``chosen`` rows, which match only a part of it. ``how``: inner or semi.
+def selective_join(big: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join ``big`` to the ``chosen`` rows, which match only a part of it.
 
     The planner can't know how little a filter keeps and would shuffle both sides. Here the choice
     is written first. A small one is then broadcast by its real size. A larger one is joined by a
     shuffle, after a Bloom filter of bounded size has turned most of ``big`` away at the scan.
     """
     if not (is_large(big) or is_large(chosen)):
-        return big.join(chosen, list(keys), how)
+        return big.join(chosen, list(keys))
     choice = stage(chosen)
     if choice.count <= SMALL_CHOICE_ROWS:
-        return big.join(choice.rows, list(keys), how)
+        return big.join(choice.rows, list(keys))
     if choice.count <= _MAX_WORDS * _MOST_KEYS_PER_WORD:
         big = _possible_matches(big, choice, keys)
-    return salted_join(big, choice.rows, keys, how)
+    return salted_join(big, choice.rows, keys)
+
+
+def restricted(big: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The rows of ``big`` whose ``key`` occurs in ``chosen``.
+
+    A semi join would give the same rows, but Spark doesn't prune nested fields below one.
+    """
+    return selective_join(big, chosen.select(key).distinct(), [key]).select(*big.columns)
 
 
 def _possible_matches(big: DataFrame, choice: Staged, keys: Sequence[str]) -> DataFrame:
@@ -46,4 +52,4 @@ def _possible_matches(big: DataFrame, choice: Staged, keys: Sequence[str]) -> Da
     bits = F.expr(" | ".join(f"(1L << int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12)))
     bloom = choice.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return big.join(F.broadcast(bloom), may_match, "semi")
+    return big.join(F.broadcast(bloom), may_match).drop("_word", "_bits")

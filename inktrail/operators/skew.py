@@ -6,11 +6,13 @@ one side is an aggregate, as in most lookups and iterations, the hot keys are sa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inktrail.functions.literals import constant
 from inktrail.scratch import is_large
 
 # A key with more rows than this is spread over several tasks.
@@ -18,6 +20,11 @@ HOT_KEY_ROWS = 500_000
 
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+# Salts reach tasks by hash, so it takes several per task to load the tasks evenly.
+_SALTS_PER_TASK = 8
+
+# The number of salts for each hot key, by the key's xxhash64.
+HotKeys = Mapping[int, int]
 
 
 def task_count(spark: SparkSession) -> int:
@@ -31,8 +38,13 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> list[int]:
-    """Return the hashes of the keys with most rows beyond ``HOT_KEY_ROWS``.
+def salt_count(rows: float, tasks: int) -> int:
+    """The number of salts over which a key with this many rows is dealt."""
+    return _SALTS_PER_TASK * min(tasks, ceil(rows / HOT_KEY_ROWS))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
+    """Find the keys with most rows beyond ``HOT_KEY_ROWS``.
 
     They are estimated from a sample, which can only affect how a join is spread, not its result.
     With a ``weight`` column each row stands for that many, so that a small table of totals can
@@ -44,10 +56,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) ->
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
         weighted = rows.select(*keys, F.lit(1 / fraction).alias("_rows")).sample(fraction, seed=0)
     else:
-        return []
+        return {}
     sizes = weighted.groupBy(F.xxhash64(*keys)).agg(F.sum("_rows").alias("_rows"))
     hot = sizes.where(F.col("_rows") > HOT_KEY_ROWS).orderBy(F.desc("_rows"))
-    return [row[0] for row in hot.take(_MAX_HOT_KEYS)]
+    tasks = task_count(rows.sparkSession)
+    return {key: salt_count(size, tasks) for key, size in hot.take(_MAX_HOT_KEYS)}
 
 
 def salted_join(
@@ -55,22 +68,22 @@ def salted_join(
     few: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join a table with hot keys (``many``) to one with few rows per key (``few``).
 
-    Rows of a hot key are dealt over all tasks, and only their partners in ``few`` are copied.
+    Rows of a hot key are dealt over many tasks, and only their partners in ``few`` are copied.
     ``hot`` is a result of ``hot_keys``, computed here by default. ``how`` must keep or drop rows
     of ``many`` only: inner, left, semi or anti.
     """
     hot = hot_keys(many, keys) if hot is None else hot
     if not hot:
         return many.join(few, list(keys), how)
-    salts = task_count(many.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    own_salt = F.when(is_hot, F.pmod(F.hash(*many.columns), F.lit(salts))).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    copies = few.withColumn("_salt", F.explode(all_salts))
+    key, counts = F.xxhash64(*keys), constant(list(hot.values()), "array<int>")
+    by_key = F.map_from_arrays(constant(list(hot), "array<bigint>"), counts)
+    salts = F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
+    own_salt = F.when(salts > 1, F.pmod(F.hash(*many.columns), salts)).otherwise(0)
+    copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return many.withColumn("_salt", own_salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

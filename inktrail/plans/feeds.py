@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inktrail.functions.contributors import CONTRIBUTOR, contributor_columns, contributor_key
 from inktrail.operators.revisions import revision_rows
-from inktrail.operators.selective import selective_join
+from inktrail.operators.selective import restricted
 from inktrail.scratch import measured
 from inktrail.sources.schemas import PAGE_HISTORY, PAGE_LINK, REVISION
 
@@ -55,7 +55,7 @@ def merged_pages(pages: DataFrame, feed: DataFrame) -> DataFrame:
 def merged_heads(pages: DataFrame, feed: DataFrame) -> DataFrame:
     """``p_id``, ``p_title`` and ``p_namespace`` of ``merged_pages``, from revision ids alone."""
     head = ("p_title", "p_namespace")
-    edited = selective_join(pages, feed.select("p_id").distinct(), ["p_id"], "semi")
+    edited = restricted(pages, feed, "p_id")
     appended = feed.join(revision_rows(edited, "p_id", "r_id"), ["p_id", "r_id"], "anti")
     last = appended.groupBy("p_id").agg(F.max_by(F.struct(*head), "r_id").alias("head"))
     renewed = measured(last.select("p_id", "head.*"))

@@ -13,7 +13,7 @@ from inktrail.operators.overlap import closest_members
 from inktrail.operators.ranking import top_per_group
 from inktrail.operators.revisions import revision_rows
 from inktrail.operators.skew import salted_join, with_lookups
-from inktrail.scratch import measured, stage
+from inktrail.scratch import materialize, measured, stage
 
 # A page is a hub if handing its contributors to all its neighbours would add this share to the
 # size of the whole input.
@@ -69,25 +69,29 @@ def neighbourhood_experts(graph: Graph, pages: DataFrame, rows: int = 3) -> Data
 
     hub_cost = HUB_SHARE * (around.count + counts.count)
     costs = counts.rows.groupBy(F.col("dst").alias("node")).count().join(around.degrees(), "node")
-    costs = costs.selectExpr("node", "xxhash64(node) AS key", "double(count) * degree AS cost")
+    costs = costs.selectExpr("*", "xxhash64(node) AS key", "double(count) * degree AS cost")
     costs = costs.where(F.col("cost") > min(hub_cost, skew.HOT_KEY_ROWS))
     costly = costs.orderBy(F.desc("cost")).take(_MAX_SALTED_PAGES)
     hubs = [page.node for page in costly if page.cost > hub_cost][:_MAX_HUBS]
+    tasks = skew.task_count(pages.sparkSession)
+    hot = {page.key: min(page.degree, skew.salt_count(page.cost, tasks)) for page in costly}
 
-    def summed(neighbours: DataFrame, key: str) -> DataFrame:
-        handed = salted_join(neighbours, counts.rows, ["dst"], hot=[page.key for page in costly])
-        return handed.groupBy(key, "contributor").agg(F.sum("count").alias("count"))
-
-    neighbours = around.rows.withColumnRenamed("src", "p_id")
-    totals = summed(neighbours.where(~F.col("dst").isin(hubs)), "p_id")
+    neighbours, is_hub = around.rows.withColumnRenamed("src", "p_id"), F.col("dst").isin(hubs)
+    handed = salted_join(neighbours.where(~is_hub), counts.rows.where(~is_hub), ["dst"], hot=hot)
+    totals = _summed(handed, "p_id")
     if hubs:
-        beside = neighbours.where(F.col("dst").isin(hubs)).groupBy("p_id")
-        beside = stage(beside.agg(F.sort_array(F.collect_list("dst")).alias("hubs"))).rows
+        beside = neighbours.where(is_hub).groupBy("p_id")
+        beside = materialize(beside.agg(F.sort_array(F.collect_list("dst")).alias("hubs")))
         combinations = beside.select("hubs").distinct().withColumn("dst", F.explode("hubs"))
-        totals = _with_hub_counts(totals, beside, stage(summed(combinations, "hubs")).rows, rows)
+        on_hubs = _summed(salted_join(counts.rows.where(is_hub), combinations, ["dst"]), "hubs")
+        totals = _with_hub_counts(totals, beside, materialize(on_hubs), rows)
     return _leaders(totals, "p_id", rows)
 
 
+def _summed(handed: DataFrame, key: str) -> DataFrame:
+    return handed.groupBy(key, "contributor").agg(F.sum("count").alias("count"))
+
+
 def _leaders(totals: DataFrame, key: str, rows: int) -> DataFrame:
     return top_per_group(totals.select(key, "contributor.*", "count"), [key], ranking_order(), rows)
 

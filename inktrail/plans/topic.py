@@ -18,7 +18,7 @@ from inktrail.graph.paths import distances
 from inktrail.graph.walks import personalised_rank
 from inktrail.operators.ranking import number_rows, top_per_group, with_shared_rank
 from inktrail.operators.revisions import dated_revisions, revision_count, revision_rows
-from inktrail.operators.selective import selective_join
+from inktrail.operators.selective import restricted, selective_join
 from inktrail.plans.links import TARGET, link_graph, link_targets, page_targets
 from inktrail.plans.weighted_topic import WeightedTopic
 from inktrail.scratch import materialize, measured, stage
@@ -58,7 +58,7 @@ def reached_ids(pages: DataFrame, links: DataFrame, topic: str) -> DataFrame:
 
 def topic_pages(pages: DataFrame, links: DataFrame, topic: str) -> DataFrame:
     """The rows of ``pages`` that belong to the topic, which is taken as literal text."""
-    return selective_join(pages, reached_ids(pages, links, topic), ["p_id"], "semi")
+    return restricted(pages, _routes_of(pages, links, topic), "p_id")
 
 
 def page_set(pages: DataFrame, links: DataFrame, topic: str) -> DataFrame:
@@ -88,7 +88,7 @@ def experts_from_revisions(
     pages: DataFrame, revisions: DataFrame, links: DataFrame, topic: str
 ) -> DataFrame:
     """Like ``experts`` for a flat revision table, counting each (``p_id``, ``r_id``) once."""
-    on_topic = selective_join(revisions, reached_ids(pages, links, topic), ["p_id"], "semi")
+    on_topic = restricted(revisions, _routes_of(pages, links, topic), "p_id")
     count = F.count_distinct("p_id", "r_id").alias("count")
     return full_ranking(on_topic.groupBy(*CONTRIBUTOR).agg(count))
 

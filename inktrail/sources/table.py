@@ -127,9 +127,9 @@ class Table:
     ) -> DataFrame:
         """Read the table, or some of its partitions. Later writes don't affect the result."""
         version = version or self.current()
-        schema = StructType.fromJson(version.schema) if version.schema else self.schema
-        if schema is None:
+        if version.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
+        schema = StructType.fromJson(version.schema)
         paths = [literal_path(folder) for folder in self.folders(partitions, version)]
         reader = self.spark.read.format(_READERS[version.file_format]).schema(schema)
         return reader.load(paths) if paths else reader.load([]).limit(0)

@@ -25,6 +25,10 @@ class _StreamTable(Table):
         super().__init__(spark, path, schema, partition_by)
         self._last_needed: dict[str, int] = {}
 
+    def version(self, number: int) -> Version:
+        """Return a committed version. Before its first batch the table is empty, not missing."""
+        return super().version(number) if number else Version(schema=self.schema.jsonValue())
+
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append a batch together with its number, unless it is the one appended last."""
         base = self.writable()

@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,6 +9,7 @@ from inktrail import scratch
 from inktrail.graph import paths
 from inktrail.operators import keywords, overlap, selective, skew
 from inktrail.plans import network
+from inktrail.queries.catalog import catalog
 from inktrail.session import build_session
 from inktrail.sources import avro
 from tests.support import odd_wiki
@@ -91,3 +93,32 @@ def folder(request):
     if request.param.endswith("as-if-huge"):
         request.getfixturevalue("as_if_huge")
     return request.getfixturevalue(f"{request.param.partition('-')[0]}_folder")
+
+
+@pytest.fixture(scope="session")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def result(request, spark, folder, outcomes):
+    """What the query in the test's ``query`` mark returns for ``folder``, as an Arrow table.
+
+    Jobs on small tables spend their time being planned, so the first test on a folder runs the
+    queries of all selected tests on that folder side by side.
+    """
+
+    def run(name, **options):
+        return catalog()[name](spark, folder, **options).toArrow()
+
+    if request.node not in outcomes:
+        with ThreadPoolExecutor(6) as pool:
+            for test in request.session.items:
+                mark = test.get_closest_marker("query")
+                if mark and _folder_of(test) == _folder_of(request.node):
+                    outcomes[test] = pool.submit(run, *mark.args, **mark.kwargs)
+    return outcomes.pop(request.node).result()
+
+
+def _folder_of(test):
+    return test.callspec.params["folder"]

@@ -46,17 +46,14 @@ def assert_same_rows(actual, expected) -> None:
     assert not unexpected and not missing, f"unexpected: {unexpected}\nmissing: {missing}"
 
 
-def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, folder: str, sql: str) -> None:
     expected = run_sql(folder, sql)
-    assert actual.columns == expected.column_names
+    assert actual.schema.names == expected.schema.names
     assert_same_rows(actual, expected)
 
 
 def check_each(check: Callable[..., None], cases: Mapping[str, tuple]) -> None:
-    """Call ``check`` with each case's arguments, and report every failure under its case's name.
-
-    Jobs on small tables spend their time being planned, so several cases run side by side.
-    """
+    """Run ``check`` on all cases side by side, and report every failure under its case's name."""
     with ThreadPoolExecutor(6) as pool:
         outcomes = {name: pool.submit(check, *arguments) for name, arguments in cases.items()}
     errors = {name: error for name, outcome in outcomes.items() if (error := outcome.exception())}

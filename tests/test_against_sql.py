@@ -3,19 +3,19 @@
 from importlib import import_module
 from importlib.util import find_spec
 
+import pytest
+
 from inktrail.queries.catalog import catalog
-from tests.support.compare import assert_matches_sql, check_each
+from tests.support.compare import assert_matches_sql
 
 
 def _statements():
     for name, query in catalog().items():
         module = f"{query.__module__}_sql"
         if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
-            yield name, (query, sql)
-
+            yield pytest.param(sql, id=name, marks=pytest.mark.query(name))
 
-def test_queries_match_their_sql(spark, folder):
-    def check(query, sql):
-        assert_matches_sql(query(spark, folder), folder, sql)
 
-    check_each(check, dict(_statements()))
+@pytest.mark.parametrize("sql", list(_statements()))
+def test_query_matches_its_sql(result, folder, sql):
+    assert_matches_sql(result, folder, sql)

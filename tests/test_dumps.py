@@ -4,7 +4,8 @@ from collections import Counter
 from contextlib import suppress
 from xml.etree import ElementTree
 
-from inktrail.queries import dumps, streams
+import pytest
+
 from tests.support import plain_dumps as plain
 from tests.support.compare import assert_same_rows, ranked, tuples
 from tests.support.rows import read_rows
@@ -23,56 +24,64 @@ def _links(folder, read):
     return [link for _, line in plain.sql_lines(folder) for link in read(line)]
 
 
-def test_master_pages(spark, folder):
+@pytest.mark.query("history_dump_to_master")
+def test_master_pages(result, folder):
     expected = [
         (*head, *(tuple(zip(*revisions)) or [()] * 10))
         for *head, revisions in _master_pages(folder)
     ]
-    assert_same_rows(dumps.history_dump_to_master(spark, folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_master_links(spark, folder):
-    assert_same_rows(dumps.link_dump_to_master(spark, folder), _links(folder, plain.verbatim_links))
+@pytest.mark.query("link_dump_to_master")
+def test_master_links(result, folder):
+    assert_same_rows(result, _links(folder, plain.verbatim_links))
 
 
-def test_flat_revisions(spark, folder):
+@pytest.mark.query("history_dump_to_revisions")
+def test_flat_revisions(result, folder):
     expected = {
         (p_id, title, namespace, *revision)
         for title, namespace, p_id, revisions in _clean_pages(folder)
         for revision in revisions
     }
-    assert_same_rows(dumps.history_dump_to_revisions(spark, folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_clean_links(spark, folder):
+@pytest.mark.query("link_dump_to_clean_links")
+def test_clean_links(result, folder):
     expected = set(_links(folder, plain.clean_links))
-    assert_same_rows(dumps.link_dump_to_clean_links(spark, folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_streamed_link_counts(spark, folder):
+@pytest.mark.query("stream_link_dump_load")
+def test_streamed_link_counts(result, folder):
     links = {link[:3] for link in _links(folder, plain.clean_links)}
     expected = [(*target, n) for target, n in Counter(link[1:] for link in links).items()]
-    assert_same_rows(streams.stream_link_dump_load(spark, folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_interrupted_load(spark, folder):
+@pytest.mark.query("history_ingest_resume")
+def test_interrupted_load(result, folder):
     names = {piece["file_name"] for piece in read_rows(folder, "history_dump")}
     lengths = {name: [] for name in names if name.endswith(".xml")}
     for name, xml in plain.page_texts(folder, "0.10"):
         if page := plain.verbatim_page(xml):
             lengths[name].append(len(page[-1]))
     expected = [(name, len(found), sum(found)) for name, found in lengths.items()]
-    assert_same_rows(dumps.history_ingest_resume(spark, folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_quarantine(spark, folder):
-    found = tuples(dumps.history_dump_quarantine(spark, folder))
+@pytest.mark.query("history_dump_quarantine")
+def test_quarantine(result, folder):
+    found = tuples(result)
     expected = [page for page in plain.page_texts(folder) if not plain.verbatim_page(page[1])]
     assert_same_rows([row[:2] for row in found], expected)
     assert all(reason for _, _, reason in found)
 
 
-def test_loss_audit(spark, folder):
+@pytest.mark.query("link_dump_loss_audit")
+def test_loss_audit(result, folder):
     files = {}
     for name, line in plain.sql_lines(folder):
         files.setdefault(name, []).append(line)
@@ -84,22 +93,27 @@ def test_loss_audit(spark, folder):
         clean = sum(len(list(plain.clean_links(line))) for line in lines)
         counts = (len(lines), len(statements), cut_off, verbatim, clean, clean - verbatim)
         expected.append((name, *counts))
-    assert_same_rows(dumps.link_dump_loss_audit(spark, folder), expected)
+    assert_same_rows(result, expected)
+
+
+def _ranking_of(topic):
+    return pytest.param(topic, marks=pytest.mark.query("dumps_to_top_contributors", topic=topic))
 
 
-def test_weighted_ranking_from_dumps(spark, folder):
+@pytest.mark.parametrize("topic", [_ranking_of("cinéma"), _ranking_of("u")])
+def test_weighted_ranking_from_dumps(result, folder, topic):
     pages, links = _master_pages(folder), _links(folder, plain.verbatim_links)
-    for topic in ("cinéma", "u"):
-        bag = [page for page in pages if topic in page[0].lower()]
-        wanted = [title for seed in bag for source, _, title, _ in links if source == seed[2]]
-        sources = [source for source, _, title, _ in links if topic in title.lower()]
-        by_title, by_id = Counter(wanted), Counter(sources)
-        bag += [page for page in pages for _ in range(by_title[page[0]] + by_id[page[2]])]
-        counts = Counter(revision[3] for page in bag for revision in page[3])
-        assert_same_rows(dumps.dumps_to_top_contributors(spark, folder, topic), ranked(counts)[:20])
+    bag = [page for page in pages if topic in page[0].lower()]
+    wanted = [title for seed in bag for source, _, title, _ in links if source == seed[2]]
+    sources = [source for source, _, title, _ in links if topic in title.lower()]
+    by_title, by_id = Counter(wanted), Counter(sources)
+    bag += [page for page in pages for _ in range(by_title[page[0]] + by_id[page[2]])]
+    counts = Counter(revision[3] for page in bag for revision in page[3])
+    assert_same_rows(result, ranked(counts)[:20])
 
 
-def test_experts_from_dumps(spark, folder):
+@pytest.mark.query("dumps_to_topic_experts")
+def test_experts_from_dumps(result, folder):
     topic = "cinéma surréaliste"
     pages, links = _clean_pages(folder), _links(folder, plain.clean_links)
     members = {p_id for title, _, p_id, _ in pages if topic in title.lower()}
@@ -112,10 +126,11 @@ def test_experts_from_dumps(spark, folder):
     }
     edits = {(page[2], r[0], r[3:6]) for page in pages if page[2] in members for r in page[3]}
     expected = ranked(Counter(who for _, _, who in edits))
-    assert_same_rows(dumps.dumps_to_topic_experts(spark, folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_redirects(spark, folder):
+@pytest.mark.query("redirect_final_targets")
+def test_redirects(result, folder):
     pages = {}
     for _, xml in plain.page_texts(folder):
         with suppress(*plain.BAD_PAGE):
@@ -137,4 +152,4 @@ def test_redirects(spark, folder):
             expected.append((start, "broken" if path[-1] is None else "loop", None, None))
         else:
             expected.append((start, "resolved", path[-1], len(path) - 1))
-    assert_same_rows(dumps.redirect_final_targets(spark, folder), expected)
+    assert_same_rows(result, expected)

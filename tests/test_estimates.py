@@ -1,6 +1,7 @@
 """Estimates stay within their bounds of the exact figures."""
 
-from inktrail.queries import estimates
+import pytest
+
 from inktrail.queries.common_sql import LISTED_TOPICS, REVISIONS, members
 from tests.support.compare import run_sql, tuples
 
@@ -9,16 +10,18 @@ def _is_close(estimate, exact, share):
     return estimate > 0 and abs(estimate - exact) <= max(2, share * exact)
 
 
-def test_topic_contributor_counts(spark, folder):
+@pytest.mark.query("approx_topic_contributor_counts")
+def test_topic_contributor_counts(result, folder):
     sql = f"""WITH {LISTED_TOPICS}, {REVISIONS}, {members()}
         SELECT topic_id, count(*), count(DISTINCT r_contributor)
         FROM members JOIN revisions USING (p_id) GROUP BY ALL ORDER BY ALL"""
-    found = sorted(tuples(estimates.approx_topic_contributor_counts(spark, folder)))
+    found = sorted(tuples(result))
     for estimate, exact in zip(found, tuples(run_sql(folder, sql)), strict=True):
         assert estimate[:2] == exact[:2] and _is_close(estimate[2], exact[2], 0.05)
 
 
-def test_rolling_contributors(spark, folder):
+@pytest.mark.query("approx_rolling_contributors")
+def test_rolling_contributors(result, folder):
     sql = f"""WITH {REVISIONS},
         months AS (
             SELECT DISTINCT p_namespace, date_trunc('month', edited_at) AS began FROM revisions)
@@ -26,17 +29,18 @@ def test_rolling_contributors(spark, folder):
             count(DISTINCT r_contributor) FILTER (edited_at >= began), count(DISTINCT r_contributor)
         FROM months JOIN revisions USING (p_namespace)
         WHERE date_diff('month', edited_at, began) BETWEEN 0 AND 11 GROUP BY ALL ORDER BY ALL"""
-    found = sorted(tuples(estimates.approx_rolling_contributors(spark, folder)))
+    found = sorted(tuples(result))
     for estimate, exact in zip(found, tuples(run_sql(folder, sql)), strict=True):
         assert estimate[:2] == exact[:2]
         assert _is_close(estimate[2], exact[2], 0.06) and _is_close(estimate[3], exact[3], 0.06)
 
 
-def test_edit_size_quantiles(spark, folder):
+@pytest.mark.query("approx_edit_size_quantiles")
+def test_edit_size_quantiles(result, folder):
     sql = f"""WITH {REVISIONS}
         SELECT p_namespace, ip IS NOT NULL, count(*), list(abs(size_change))
         FROM revisions WHERE size_change IS NOT NULL GROUP BY ALL ORDER BY ALL"""
-    found = sorted(tuples(estimates.approx_edit_size_quantiles(spark, folder)))
+    found = sorted(tuples(result))
     for estimate, (*group, sizes) in zip(found, tuples(run_sql(folder, sql)), strict=True):
         assert list(estimate[:3]) == group and sorted(estimate[3:]) == list(estimate[3:])
         for value, share in zip(estimate[3:], (0.5, 0.9, 0.99), strict=True):

@@ -9,7 +9,7 @@ import pytest
 from inktrail.graph import clustering, components, paths, walks
 from inktrail.graph.structure import Graph
 from inktrail.plans.links import link_graph
-from inktrail.queries import estimates, network, topics
+from inktrail.queries import network, topics
 from inktrail.queries.defaults import NARROW_TOPIC
 from inktrail.sources.data_folder import DataFolder
 from tests.support.compare import assert_same_rows, check_each, tuples
@@ -29,7 +29,7 @@ def _shapes():
     return {
         "long chain": PlainGraph(range(400), pairwise(range(400))),
         "long ring": PlainGraph(shuffled, pairwise([*shuffled, shuffled[0]])),
-        "two-way series": PlainGraph(range(60), pairwise([*range(59), *range(59, -1, -1)])),
+        "two-way series": PlainGraph(range(600), pairwise([*range(599), *range(599, -1, -1)])),
         "chain of cycles": PlainGraph(range(41), [*pairs, *pairwise(range(41))]),
         "hub into a chain": PlainGraph(
             range(300), [*((n, 0) for n in range(40, 300)), *pairwise(range(40))]
@@ -51,8 +51,9 @@ def shapes(spark):
     return {name: (plain, as_frames(plain)) for name, plain in _shapes().items()}
 
 
-def test_components(spark, folder):
-    assert_same_rows(network.link_components(spark, folder), PlainGraph.of(folder).components())
+@pytest.mark.query("link_components")
+def test_components(result, folder):
+    assert_same_rows(result, PlainGraph.of(folder).components())
 
 
 def test_components_of_shapes(shapes):
@@ -62,9 +63,10 @@ def test_components_of_shapes(shapes):
     check_each(check, shapes)
 
 
-def test_strong_components(spark, folder):
+@pytest.mark.query("link_strong_components")
+def test_strong_components(result, folder):
     expected = PlainGraph.of(folder).strong_components()
-    assert_same_rows(network.link_strong_components(spark, folder), expected)
+    assert_same_rows(result, expected)
 
 
 def test_strong_components_of_shapes(shapes):
@@ -74,9 +76,10 @@ def test_strong_components_of_shapes(shapes):
     check_each(check, shapes)
 
 
-def test_distances(spark, folder):
+@pytest.mark.query("topic_link_distance")
+def test_distances(result, folder):
     expected = PlainGraph.of(folder).distances(_seeds(folder))
-    assert_same_rows(topics.topic_link_distance(spark, folder), expected)
+    assert_same_rows(result, expected)
 
 
 def test_distances_in_shapes(shapes):
@@ -87,9 +90,10 @@ def test_distances_in_shapes(shapes):
     check_each(check, shapes)
 
 
-def test_page_rank_is_within_one_percent(spark, folder):
+@pytest.mark.query("page_rank")
+def test_page_rank_is_within_one_percent(result, folder):
     plain = PlainGraph.of(folder)
-    scores = dict(network.page_rank(spark, folder).collect())
+    scores = dict(zip(*result.to_pydict().values()))
     assert scores == pytest.approx(plain.walk_shares(plain.nodes), rel=0.01)
     assert sum(scores.values()) == pytest.approx(1 if scores else 0)
 
@@ -119,13 +123,14 @@ def test_pages_loaded_twice_are_one_node(spark, odd_folder):
     assert_same_rows(graph.edges, plain.edges)
 
 
-def test_walk_experts(spark, folder):
+@pytest.mark.query("topic_walk_experts")
+def test_walk_experts(result, folder):
     shares, exact = PlainGraph.of(folder).walk_shares(_seeds(folder)), Counter()
     for page in read_rows(folder, "page_history"):
         for revision in page["p_revisions"]:
             who = tuple(revision["r_contributor"].values())
             exact[who] += shares[page["p_id"]] / len(page["p_revisions"])
-    found = {row[:3]: row.score for row in topics.topic_walk_experts(spark, folder).collect()}
+    found = {row[:3]: row[3] for row in tuples(result)}
     assert found.keys() == exact.keys()
     assert sum(abs(found[who] - exact[who]) for who in exact) <= 0.002
 
@@ -145,9 +150,10 @@ def test_long_chains_and_loops_of_pointers(spark):
     assert ends.where("is_open").count() == len(loop)
 
 
-def test_communities_partition_the_components(spark, folder):
+@pytest.mark.query("link_communities")
+def test_communities_partition_the_components(result, folder):
     plain = PlainGraph.of(folder)
-    found = tuples(network.link_communities(spark, folder))
+    found = tuples(result)
     component = {node: first for node, first, _ in plain.components()}
     sizes = Counter(community for _, community, _ in found)
     assert sorted(node for node, _, _ in found) == plain.nodes
@@ -171,9 +177,10 @@ def test_cliques_joined_by_single_edges_are_the_communities(spark):
     assert_same_rows(found, [(n, n // 8 * 8, 8) for n in range(48)])
 
 
-def test_reach_estimates(spark, folder):
+@pytest.mark.query("approx_link_reach")
+def test_reach_estimates(result, folder):
     plain = PlainGraph.of(folder)
-    found = dict(estimates.approx_link_reach(spark, folder).collect())
+    found = dict(tuples(result))
     balls = {node: {node} for node in plain.nodes}
     for _ in range(3):
         balls = {n: {n}.union(*(balls[other] for other in plain.after[n])) for n in balls}

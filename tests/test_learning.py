@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from inktrail.learning import accounts, reverts, subjects, suggestions
-from inktrail.queries import learned
 from inktrail.queries.common_sql import EDGES, NARROW, REVISIONS, members, one_topic
 from inktrail.sources.data_folder import DataFolder
 from tests.support.compare import assert_same_rows, run_sql, tuples
@@ -53,15 +52,22 @@ def _future_edges(folder, graph):
     return [(src, dst) for src, dst in edges if graph.after[src] and dst not in graph.after[src]]
 
 
-def test_every_account_is_scored_and_segmented(spark, folder):
+def _account_counts(folder):
     sql = """SELECT name, count(*), count(DISTINCT p_id)
         FROM revisions WHERE name IS NOT NULL GROUP BY name"""
-    expected = _ask(folder, sql)
-    scores = tuples(learned.learned_bot_accounts(spark, folder))
-    segments = tuples(learned.learned_account_segments(spark, folder))
-    assert_same_rows([row[:2] for row in scores], [row[:2] for row in expected])
-    assert_same_rows([row[:3] for row in segments], expected)
-    assert all(0 <= row[-1] <= 1 for row in scores) and all(row[-1] in range(6) for row in segments)
+    return _ask(folder, sql)
+
+
+@pytest.mark.query("learned_bot_accounts")
+def test_every_account_is_scored(result, folder):
+    assert_same_rows(result.drop_columns("bot_score"), [row[:2] for row in _account_counts(folder)])
+    assert all(0 <= score <= 1 for score in result["bot_score"].to_pylist())
+
+
+@pytest.mark.query("learned_account_segments")
+def test_every_account_is_in_a_segment(result, folder):
+    assert_same_rows(result.drop_columns("segment"), _account_counts(folder))
+    assert all(segment in range(6) for segment in result["segment"].to_pylist())
 
 
 def test_bots_are_recognised_without_the_held_out_verdicts(data):
@@ -102,12 +108,13 @@ def test_segments_are_compact_and_repeatable(data):
     assert_same_rows(accounts.segments(data.pages.repartition(3)), found)
 
 
-def test_every_later_edit_has_a_risk_and_its_truth(spark, folder):
+@pytest.mark.query("learned_revert_risk")
+def test_every_later_edit_has_a_risk_and_its_truth(result, folder):
     sql = """SELECT p_id, position, r_id, coalesce(lag(r_sha1) OVER w = lead(r_sha1) OVER w
             AND r_sha1 IS DISTINCT FROM lag(r_sha1) OVER w, false)
         FROM revisions WINDOW w AS (PARTITION BY p_id ORDER BY position)
         QUALIFY position > 1 AND year(edited_at) >= 2019"""
-    found = tuples(learned.learned_revert_risk(spark, folder))
+    found = tuples(result)
     assert_same_rows([row[:4] for row in found], _ask(folder, sql))
     assert all(0 <= row[4] <= 1 for row in found)
 
@@ -124,10 +131,11 @@ def test_revert_risk_ranks_undone_edits_first_without_seeing_later_ones(data):
     assert again < {(row.p_id, row.position, row.risk) for row in found}
 
 
-def test_every_account_gets_its_full_share_of_new_articles(spark, folder):
+@pytest.mark.query("learned_article_suggestions")
+def test_every_account_gets_its_full_share_of_new_articles(result, folder):
     past, _ = _articles_by_period(folder)
     candidates = set().union(*past.values())
-    found = _lists(learned.learned_article_suggestions(spark, folder))
+    found = _lists(result)
     assert found.keys() <= past.keys()
     for name, edited in past.items():
         assert set(found[name]) <= candidates - edited
@@ -151,9 +159,10 @@ def test_article_suggestions_beat_popularity_without_seeing_later_edits(data):
     assert_same_rows(again.rows, model.rows)
 
 
-def test_suggested_links_are_new_and_lead_to_other_pages(spark, folder):
+@pytest.mark.query("learned_link_suggestions")
+def test_suggested_links_are_new_and_lead_to_other_pages(result, folder):
     graph = PlainGraph.of(folder)
-    for src, targets in _lists(learned.learned_link_suggestions(spark, folder)).items():
+    for src, targets in _lists(result).items():
         assert graph.after[src] and len(targets) <= 10
         assert all(dst in graph.after and dst not in graph.after[src] | {src} for dst in targets)
 
@@ -168,10 +177,11 @@ def test_link_suggestions_foresee_the_feed_without_reading_it(data):
     assert_same_rows(again.rows, model.rows)
 
 
-def test_every_page_gets_a_unit_vector(spark, folder):
-    vectors = learned.learned_page_vectors(spark, folder).collect()
-    assert sorted(row.p_id for row in vectors) == PlainGraph.of(folder).nodes
-    assert all(np.linalg.norm(row.vector) == pytest.approx(1, abs=1e-4) for row in vectors)
+@pytest.mark.query("learned_page_vectors")
+def test_every_page_gets_a_unit_vector(result, folder):
+    found = tuples(result)
+    assert sorted(p_id for p_id, _ in found) == PlainGraph.of(folder).nodes
+    assert all(np.linalg.norm(vector) == pytest.approx(1, abs=1e-4) for _, vector in found)
 
 
 def test_vectors_bring_together_pages_that_get_linked_later(data):
@@ -192,12 +202,13 @@ def test_vectors_bring_together_pages_that_get_linked_later(data):
     assert_same_rows(nearby.select("rank", "p_id"), enumerate(closest, start=1))
 
 
-def test_discovered_keywords_can_be_used_as_topics(spark, folder):
+@pytest.mark.query("learned_topic_discovery")
+def test_discovered_keywords_can_be_used_as_topics(result, folder):
     titles = [page["p_title"].lower() for page in read_rows(folder, "page_history")]
-    found = learned.learned_topic_discovery(spark, folder).collect()
+    found = tuples(result)
     _lists([row[:3] for row in found])
-    for row in found:
-        assert 2 <= row.keyword_pages <= min(row.topic_pages, sum(row.keyword in t for t in titles))
+    for _, _, keyword, keyword_pages, topic_pages, _ in found:
+        assert 2 <= keyword_pages <= min(topic_pages, sum(keyword in title for title in titles))
 
 
 def test_discovery_finds_the_topics_that_users_ask_for(data):

@@ -91,12 +91,12 @@ def test_keywords_beyond_one_block_are_all_found(spark, either_path):
     assert_same_rows(keywords.by_topic(marked), expected)
 
 
-@pytest.mark.parametrize("how", ["inner", "semi"])
-def test_a_selective_join_equals_a_plain_one(spark, as_if_huge, how):
+def test_selective_joins_equal_plain_ones(spark, as_if_huge):
     big = spark.range(-900, 900).selectExpr("IF(id % 3 = 0, 0, id) AS a", "string(id % 2) AS b")
     chosen = big.where("a % 20 = 0").distinct().union(spark.sql("SELECT NULL, '0'"))
-    joined = selective.selective_join(big, chosen, ["a", "b"], how)
-    assert_same_rows(joined, big.join(chosen, ["a", "b"], how))
+    keys = ["a", "b"]
+    assert_same_rows(selective.selective_join(big, chosen, keys), big.join(chosen, keys))
+    assert_same_rows(selective.restricted(big, chosen, "a"), big.join(chosen, "a", "semi"))
 
 
 def test_the_bloom_filter_turns_nearly_all_other_rows_away(spark):

@@ -18,6 +18,11 @@ def plan_of(spark, sample_folder, capsys):
     return explain
 
 
+def _revision_fields_read(plan):
+    schemas = "".join(re.findall(r"ReadSchema: .*", plan))
+    return set(re.findall(r"(\w+):", schemas)) & set(REVISION.names)
+
+
 @pytest.mark.parametrize(
     ("query", "fields"),
     [
@@ -36,8 +41,7 @@ def plan_of(spark, sample_folder, capsys):
 )
 def test_only_the_needed_revision_fields_are_read(plan_of, query, fields):
     plan = plan_of(query)
-    read = "".join(re.findall(r"ReadSchema: .*", plan))
-    assert {name for name in REVISION.names if f"{name}:" in read} == fields
+    assert _revision_fields_read(plan) == fields
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
@@ -58,3 +62,9 @@ def test_a_small_topic_of_a_large_wiki_shuffles_no_history(plan_of, monkeypatch,
     plan = plan_of(weighted.topic_top_contributors)
     assert "BroadcastHashJoin" in plan
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["name"]
+
+
+def test_a_topic_too_big_to_broadcast_is_filtered_and_pruned(plan_of, as_if_huge):
+    plan = plan_of(topics.topic_experts_by_bytes)
+    assert "bit_or" in plan and "SortMergeJoin" in plan
+    assert _revision_fields_read(plan) == {"r_contributor", "r_text"}

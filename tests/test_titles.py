@@ -10,7 +10,7 @@ import pytest
 from inktrail.lake.derived import WordIndex
 from inktrail.lake.layout import Lake
 from inktrail.plans.weighted_topic import WeightedTopic
-from inktrail.queries import topics, upkeep, weighted
+from inktrail.queries import upkeep, weighted
 from inktrail.queries.defaults import DUMP_DATE, WIKI
 from inktrail.sources.data_folder import DataFolder
 from tests.support import rows
@@ -40,23 +40,25 @@ def _repaired(title):
     return re.sub(r"""\\(['"\\])""", r"\1", title)
 
 
-def test_word_index(spark, folder):
+@pytest.mark.query("title_word_index")
+def test_word_index(result, folder):
     expected = [
         (word, page["p_id"], occurrences, len(pages))
         for word, pages in _pages_by_word(folder).items()
         for page, occurrences in pages
     ]
-    assert_same_rows(topics.title_word_index(spark, folder), expected)
+    assert_same_rows(result, expected)
 
 
-def test_word_experts(spark, folder):
+@pytest.mark.query("title_word_experts")
+def test_word_experts(result, folder):
     expected = []
     for word, pages in _pages_by_word(folder).items():
         revisions = [revision for page, _ in pages for revision in page["p_revisions"]]
         people = [tuple(revision["r_contributor"].values()) for revision in revisions]
         if len(pages) > 1:
             expected += [(word, *row) for row in ranked(Counter(people))[:3]]
-    assert_same_rows(topics.title_word_experts(spark, folder), expected)
+    assert_same_rows(result, expected)
 
 
 def test_a_lookup_ignores_case_and_accents_and_is_pushed_to_the_files(spark, tmp_path, capsys):
