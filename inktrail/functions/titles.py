@@ -39,8 +39,10 @@ def utf8_from_bytes(text: Column) -> Column:
 
 def repaired_title(title: Column) -> Column:
     """Undo a verbatim load: decode UTF-8 that was read as ISO-8859-1, then drop SQL escapes."""
-    redecoded = F.when(~title.rlike(r"[^\x00-\xff]"), utf8_from_bytes(title))
-    return F.regexp_replace(F.coalesce(redecoded, title), r"""\\(['"\\])""", "$1")
+    may_be_garbled = _beyond_ascii(title) & ~title.rlike(r"[^\x00-\xff]")
+    decoded = F.coalesce(F.when(may_be_garbled, utf8_from_bytes(title)), title)
+    unescaped = F.regexp_replace(decoded, r"""\\(['"\\])""", "$1")
+    return F.when(title.contains("\\"), unescaped).otherwise(decoded)
 
 
 def title_words(title: Column | str) -> Column:
@@ -51,5 +53,9 @@ def title_words(title: Column | str) -> Column:
     text = F.lower(title)
     decomposed = F.reflect(F.lit(_NORMALIZER), F.lit("decompose"), text, F.lit(False))
     unaccented = F.regexp_replace(decomposed, r"\p{M}+", "")
-    plain = F.when(F.octet_length(title) > F.length(title), unaccented).otherwise(text)
+    plain = F.when(_beyond_ascii(title), unaccented).otherwise(text)
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{Nd}]+"), 0)
+
+
+def _beyond_ascii(text: Column | str) -> Column:
+    return F.octet_length(text) > F.length(text)

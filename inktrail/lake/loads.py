@@ -140,8 +140,8 @@ def _load_pages(
     """Commit the pages of ``dumps``, beside the stored ones if ``adding``, else in their place."""
     base = master.pages.writable()
     readable = []
-    for dump in dumps:
-        if raw.xml_namespace(dump).endswith(EXPORT_VERSION):
+    for dump, namespace in raw.xml_namespaces(dumps).items():
+        if namespace.endswith(EXPORT_VERSION):
             readable.append(dump)
         else:
             _log.warning("%s is not of version %s and gives no pages", dump.name, EXPORT_VERSION)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from inktrail.plans.audits import integrity_report
 from inktrail.plans.feeds import merged_links, merged_pages
+from inktrail.plans.sample import page_sample
 from inktrail.sources.avro import avro_schema, read_avro
 from inktrail.sources.files import Files
 from inktrail.sources.schemas import PAGE_HISTORY, PAGE_LINK
@@ -18,8 +19,6 @@ from inktrail.sources.table import Table, Version
 # The page table's note that lists the XML dumps it was loaded from. A published table has none.
 FINISHED_FILES = "finished_files"
 
-_SAMPLE_STEPS = 1_000_000
-
 
 class SnapshotDamaged(RuntimeError):
     """A snapshot's files no longer hold the rows that they held when it was taken."""
@@ -35,6 +34,7 @@ class Master:
         self.links = Table(spark, f"{self.folder}/page_link", PAGE_LINK, None, file_format)
         self.bad_pages = Table(spark, f"{self.folder}/quarantine/pages")
         self.bad_tuples = Table(spark, f"{self.folder}/quarantine/tuples")
+        self.report = Table(spark, f"{self.folder}/integrity_report")
         self._tables = (self.pages, self.links)
         self._files = Files(spark)
 
@@ -60,8 +60,7 @@ class Master:
 
     def check(self) -> DataFrame:
         """Write the integrity report beside the tables and return it."""
-        report = Table(self.spark, f"{self.folder}/integrity_report")
-        return report.store(integrity_report(self.pages.read(), self.links.read()))
+        return self.report.store(integrity_report(self.pages.read(), self.links.read()))
 
     def merge_revisions(self, feed: DataFrame) -> None:
         """Upsert a revision feed. Readers see the table as it was until the merge is complete."""
@@ -72,19 +71,8 @@ class Master:
         self.links.rewrite(lambda stored: merged_links(stored, feed))
 
     def extract_sample(self, target: Master, fraction: float = 0.1, seed: int = 0) -> None:
-        """Publish a sample of whole pages, with all their links, as ``target``.
-
-        A hash of the page id decides, so the sample is the same under any row order, and links are
-        narrowed by the same test before they meet the pages.
-        """
-
-        def sampled(rows: DataFrame, page: str) -> DataFrame:
-            draw = F.pmod(F.xxhash64(F.lit(seed), page), F.lit(_SAMPLE_STEPS))
-            return rows.where(draw < fraction * _SAMPLE_STEPS)
-
-        pages = sampled(self.pages.read(), "p_id")
-        links = sampled(self.links.read(), "pl_from")
-        target.publish(pages, links.join(pages.selectExpr("p_id AS pl_from"), "pl_from", "semi"))
+        """Publish a repeatable sample of whole pages, with all their links, as ``target``."""
+        target.publish(*page_sample(self.pages.read(), self.links.read(), fraction, seed))
 
     def lock(self) -> None:
         """Refuse all writes to both tables until ``unlock``."""

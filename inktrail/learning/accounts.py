@@ -34,7 +34,7 @@ _STYLE_FEATURES = {
     "creates": "created / revisions",
     "comments": "commented / revisions",
 }
-_ACCOUNTS_PER_TASK = 1_000_000
+_ACCOUNTS_PER_TASK, _FEWEST_TASKS = 250_000, 8
 
 
 def _profiles(pages: DataFrame) -> DataFrame:
@@ -89,6 +89,13 @@ def bot_scores(pages: DataFrame, labels: DataFrame) -> Predictions:
     )
 
 
+def bots(pages: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The ``name`` of each account labelled a bot, or unlabelled with a score above threshold."""
+    verdicts = labels.groupBy(F.col("username").alias("name")).agg(F.max("is_bot").alias("is_bot"))
+    scored = bot_scores(pages, labels).rows.join(verdicts, "name", "left")
+    return scored.where(F.coalesce("is_bot", F.col("bot_score") > threshold)).select("name")
+
+
 def segments(pages: DataFrame, count: int = 6) -> DataFrame:
     """Put every account into one of ``count`` segments, by k-means on five standardised traits."""
     moments = {name: F.array(F.avg(name), F.stddev_pop(name)) for name in _STYLE_FEATURES}
@@ -100,7 +107,7 @@ def segments(pages: DataFrame, count: int = 6) -> DataFrame:
             for name, (mean, deviation) in accounts.figures.items()
         ]
         # k-means samples its first centres per partition, so the layout is tied to the data alone.
-        tasks = accounts.count // _ACCOUNTS_PER_TASK + 1
+        tasks = max(accounts.count // _ACCOUNTS_PER_TASK, _FEWEST_TASKS)
         laid_out = accounts.rows.repartition(tasks, "name").sortWithinPartitions("name")
         points = laid_out.select(feature_vector(traits))
         model = KMeans(k=count, seed=1, maxIter=30, tol=0.02).fit(points)

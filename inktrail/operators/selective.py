@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.operators.skew import salted_join
+from inktrail.operators.skew import hot_keys, salted_join
 from inktrail.scratch import Staged, is_large, stage
 
 # A choice of more rows than this may be too big for Spark to broadcast.
-SMALL_CHOICE_ROWS = 250_000
+SMALL_CHOICE_ROWS = 500_000
 
 # The Bloom filter has at most this many 64-bit words (32 MiB), however many keys it holds.
 _MAX_WORDS = 1 << 22
@@ -31,9 +31,10 @@ def selective_join(big: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> Da
     choice = stage(chosen)
     if choice.count <= SMALL_CHOICE_ROWS:
         return big.join(choice.rows, list(keys))
+    hot = hot_keys(big, keys)
     if choice.count <= _MAX_WORDS * _MOST_KEYS_PER_WORD:
         big = _possible_matches(big, choice, keys)
-    return salted_join(big, choice.rows, keys)
+    return salted_join(big, choice.rows, keys, hot=hot)
 
 
 def restricted(big: DataFrame, chosen: DataFrame, key: str) -> DataFrame:

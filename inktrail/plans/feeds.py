@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.functions.contributors import CONTRIBUTOR, contributor_columns, contributor_key
@@ -14,42 +14,61 @@ from inktrail.sources.schemas import PAGE_HISTORY, PAGE_LINK, REVISION
 LINK_KEY = ("pl_from", "pl_namespace", "pl_title")
 CHANGE_KINDS = ("add", "remove")
 
+_PLACE = ("p_id", "r_id", "position")
+
 
 def merged_pages(pages: DataFrame, feed: DataFrame) -> DataFrame:
     """Upsert feed revisions into the nested page histories.
 
     A revision that its page already has replaces it in place. Others are appended by ``r_id``,
-    and the last of these gives the page its title and namespace. Only edited pages are taken apart
-    and put together again, each into the single row that the master's schema asks for.
+    and the last of these gives the page its title and namespace. Stored histories are never taken
+    apart: a page's changes are gathered and spliced into the one row that it has in the master.
     """
-    fresh = feed.dropDuplicates(["r_id"]).select(
-        "p_id",
-        "r_id",
-        F.struct("p_title", "p_namespace").alias("new_head"),
-        F.struct(*REVISION.names).alias("new"),
-    )
     edited = measured(feed.select("p_id").distinct())
-    stored = pages.join(edited, "p_id", "semi").selectExpr(
-        "p_id", "struct(p_title, p_namespace) AS head", "posexplode(p_revisions) AS (place, old)"
+    changes = _page_changes(revision_rows(pages.join(edited, "p_id"), *_PLACE), feed)
+    stored = F.coalesce("p_revisions", F.array())
+    corrected = F.zip_with(stored, _in_place("corrections"), lambda old, new: F.coalesce(new, old))
+    renewed = pages.join(edited, "p_id").join(changes, "p_id", "right")
+    renewed = renewed.withColumns(
+        {
+            "p_title": F.coalesce("head.p_title", "p_title"),
+            "p_namespace": F.coalesce("head.p_namespace", "p_namespace"),
+            "p_revisions": F.concat(corrected, "additions.revision"),
+        }
     )
-    order = F.expr("struct(place IS NULL AS is_appended, coalesce(place, r_id) AS at)")
-    revisions = (
-        stored.withColumn("r_id", F.col("old.r_id"))
-        .join(fresh, ["p_id", "r_id"], "full")
-        .select(
-            "p_id",
-            order.alias("order"),
-            F.coalesce("head", "new_head").alias("head"),
-            F.coalesce("new", "old").alias("revision"),
+    untouched = pages.join(edited, "p_id", "anti")
+    return renewed.select(*PAGE_HISTORY.names).unionByName(untouched)
+
+
+def _page_changes(places: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per page: its ``corrections`` by position, its ``additions`` by id, and any new ``head``."""
+    fresh = feed.dropDuplicates(["p_id", "r_id"]).withColumn("revision", F.struct(*REVISION.names))
+    is_added = F.col("position").isNull()
+
+    def ordered(wanted: Column, by: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(wanted, F.struct(by, "revision"))))
+
+    head = F.max_by(F.struct("p_title", "p_namespace"), F.when(is_added, F.col("r_id")))
+    return (
+        fresh.join(places, ["p_id", "r_id"], "left")
+        .groupBy("p_id")
+        .agg(
+            ordered(~is_added, "position").alias("corrections"),
+            ordered(is_added, "r_id").alias("additions"),
+            head.alias("head"),
         )
     )
-    history = F.sort_array(F.collect_list(F.struct("order", "revision")))["revision"]
-    rebuilt = revisions.groupBy("p_id").agg(
-        F.max_by("head", "order").alias("head"), history.alias("p_revisions")
-    )
-    untouched = pages.join(edited, "p_id", "anti")
-    merged = untouched.unionByName(rebuilt.select("p_id", "head.*", "p_revisions"))
-    return merged.select(*PAGE_HISTORY.names)
+
+
+def _in_place(corrections: str) -> Column:
+    """A list with each corrected revision at its position, and nulls in between."""
+
+    def after_gap(correction: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get(corrections, index - 1)["position"], F.lit(0))
+        gap = F.array_repeat(F.lit(None), correction["position"] - previous - 1)
+        return F.concat(gap, F.array(correction["revision"]))
+
+    return F.flatten(F.transform(corrections, after_gap))
 
 
 def merged_heads(pages: DataFrame, feed: DataFrame) -> DataFrame:
@@ -76,7 +95,12 @@ def merged_links(links: DataFrame, feed: DataFrame) -> DataFrame:
     """Apply link additions and removals; each link's latest change decides. Repeats collapse."""
     latest = F.max(F.struct("changed_at", "change_id", "change_kind", "pl_from_namespace"))
     changes = feed.where(F.col("change_kind").isin(*CHANGE_KINDS)).groupBy(*LINK_KEY)
-    decided = measured(changes.agg(latest.alias("latest")).select(*LINK_KEY, "latest.*"))
-    stored = links.groupBy(*LINK_KEY).agg(F.min("pl_from_namespace").alias("pl_from_namespace"))
-    added = decided.where("change_kind = 'add'").select(*PAGE_LINK.names)
-    return stored.join(decided, list(LINK_KEY), "anti").unionByName(added)
+    decided = changes.agg(latest.alias("latest")).selectExpr(
+        *LINK_KEY, "latest.change_kind = 'add' AS is_added", "latest.pl_from_namespace AS renewed"
+    )
+    merged = links.unionByName(decided, allowMissingColumns=True).groupBy(*LINK_KEY)
+    merged = merged.agg(
+        F.coalesce(F.max("renewed"), F.min("pl_from_namespace")).alias("pl_from_namespace"),
+        F.max("is_added").alias("is_added"),
+    )
+    return merged.where("is_added IS NOT FALSE").select(*PAGE_LINK.names)

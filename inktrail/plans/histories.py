@@ -126,6 +126,19 @@ def identity_reverts(pages: DataFrame) -> DataFrame:
     )
 
 
+def fleeting_revisions(pages: DataFrame) -> DataFrame:
+    """``p_id`` and ``position`` of each revision that is a revert, or that a revert undid.
+
+    Reverts may enclose one another. Each lists only the stretch since the revert before it, so no
+    position comes twice.
+    """
+    backwards = Window.partitionBy("p_id").orderBy(F.desc("position"))
+    earliest_undone = F.min(F.col("position") - F.col("undone")).over(backwards)
+    start = F.greatest(earliest_undone, F.lead("position").over(backwards) + 1)
+    reverts = identity_reverts(pages).withColumn("start", start.cast("int"))
+    return reverts.selectExpr("p_id", "explode(sequence(start, position)) AS position")
+
+
 def edit_wars(pages: DataFrame) -> DataFrame:
     """Pairs of accounts that have each directly undone the other on the same page."""
     columns = ("p_id", "name", "previous_name", "sha1", "previous_sha1", "second_previous_sha1")

@@ -19,6 +19,8 @@ from inktrail.graph.walks import personalised_rank
 from inktrail.operators.ranking import number_rows, top_per_group, with_shared_rank
 from inktrail.operators.revisions import dated_revisions, revision_count, revision_rows
 from inktrail.operators.selective import restricted, selective_join
+from inktrail.operators.skew import salted_join
+from inktrail.plans.histories import fleeting_revisions
 from inktrail.plans.links import TARGET, link_graph, link_targets, page_targets
 from inktrail.plans.weighted_topic import WeightedTopic
 from inktrail.scratch import materialize, measured, stage
@@ -74,14 +76,31 @@ def full_ranking(counts: DataFrame) -> DataFrame:
     return numbered.withColumn("rank", F.col("rank").cast("int"))
 
 
-def experts(pages: DataFrame, links: DataFrame, topic: str) -> DataFrame:
-    """The topic's contributors, ranked by their ``count`` of revisions, with their ``pages``."""
+def experts(
+    pages: DataFrame, links: DataFrame, topic: str, without: DataFrame | None = None
+) -> DataFrame:
+    """The topic's contributors, ranked by their ``count`` of revisions, with their ``pages``.
+
+    The accounts whose ``name`` is in ``without`` take no part.
+    """
     revisions = revision_rows(topic_pages(pages, links, topic), *CONTRIBUTOR, "p_id")
-    return full_ranking(
-        revisions.groupBy(*CONTRIBUTOR).agg(
-            F.count("*").alias("count"), F.count_distinct("p_id").alias("pages")
-        )
+    counts = revisions.groupBy(*CONTRIBUTOR).agg(
+        F.count("*").alias("count"), F.count_distinct("p_id").alias("pages")
+    )
+    if without is not None:
+        counts = salted_join(measured(counts), without, ["name"], "anti")
+    return full_ranking(counts)
+
+
+def lasting_experts(pages: DataFrame, links: DataFrame, topic: str) -> DataFrame:
+    """Rank by the ``count`` of revisions that lasted; reverts and undone edits are ``fleeting``."""
+    on_topic, place = topic_pages(pages, links, topic), ["p_id", "position"]
+    fleeting = fleeting_revisions(on_topic).withColumn("is_fleeting", F.lit(True))
+    revisions = revision_rows(on_topic, *place, *CONTRIBUTOR).join(fleeting, place, "left")
+    counts = revisions.groupBy(*CONTRIBUTOR).agg(
+        F.count_if(F.isnull("is_fleeting")).alias("count"), F.count("is_fleeting").alias("fleeting")
     )
+    return full_ranking(counts)
 
 
 def experts_from_revisions(

@@ -7,6 +7,7 @@ links and pages count again. ``plans.topic`` holds the ranking that counts each
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,27 +44,29 @@ class WeightedTopic:
         """The pages whose title carries the topic."""
         return self.pages.where(self._carries("p_title")).select(*PAGE_COLUMNS)
 
+    @cached_property
     def outbound_links(self) -> DataFrame:
-        """The links that leave a seed."""
+        """The links that leave a seed. All later stages share this one scan."""
         seeds = self.seeds().selectExpr("p_id AS src")
-        return selective_join(link_view(self.links), seeds, ["src"])
+        return measured(selective_join(link_view(self.links), seeds, ["src"]))
 
+    @cached_property
     def inbound_links(self) -> DataFrame:
         """The links whose target title carries the topic, whether or not that page exists."""
-        return link_view(self.links).where(self._carries("dest_title"))
+        return measured(link_view(self.links).where(self._carries("dest_title")))
 
     def outbound(self, detail: Column | str = "p_revisions") -> DataFrame:
         """The pages that seeds link to, once per link, with the linking ``seed_id``.
 
         ``detail`` stands in for the history, and is computed before a page is repeated.
         """
-        links = measured(self.outbound_links().toDF("seed_id", "p_title"))
+        links = self.outbound_links.toDF("seed_id", "p_title")
         pages = self.pages.select("p_id", "p_title", detail)
         return salted_join(links, pages, ["p_title"]).select(*pages.columns, "seed_id")
 
     def inbound(self, detail: Column | str = "p_revisions") -> DataFrame:
         """The pages that link to the topic, once per link, with the link's ``dest_title``."""
-        links = measured(self.inbound_links().withColumnRenamed("src", "p_id"))
+        links = self.inbound_links.withColumnRenamed("src", "p_id")
         pages = self.pages.select("p_id", "p_title", detail)
         return salted_join(links, pages, ["p_id"]).select(*pages.columns, "dest_title")
 
@@ -78,12 +81,12 @@ class WeightedTopic:
         Links are counted per title and per source before they meet the pages, so a much-linked
         title is one row, and no history is read.
         """
-        by_title = self.outbound_links().groupBy("dest_title").count().toDF("p_title", "outbound")
-        by_source = self.inbound_links().groupBy("src").count().toDF("p_id", "inbound")
+        by_title = self.outbound_links.groupBy("dest_title").count().toDF("p_title", "outbound")
+        by_source = self.inbound_links.groupBy("src").count().toDF("p_id", "inbound")
         return (
             self.pages.select("p_id", "p_title")
-            .join(measured(by_title), "p_title", "left")
-            .join(measured(by_source), "p_id", "left")
+            .join(by_title, "p_title", "left")
+            .join(by_source, "p_id", "left")
             .fillna(0, ["outbound", "inbound"])
             .withColumn("seed", self._carries("p_title").cast("bigint"))
             .withColumn("weight", F.expr("seed + outbound + inbound"))

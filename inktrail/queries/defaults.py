@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from inktrail.lake.layout import Lake
 from inktrail.scratch import scratch_folder
 
 BROAD_TOPIC = "CiNéma"
@@ -15,3 +16,8 @@ DUMP_DATE = "20200201"
 def output_folder(spark: SparkSession, out: str | None) -> str:
     """Where a query writes its tables: ``out``, or a new folder that ends with the application."""
     return out.rstrip("/") if out else scratch_folder(spark, "output")
+
+
+def output_lake(spark: SparkSession, out: str | None, file_format: str | None = None) -> Lake:
+    """The lake whose root is the ``output_folder``."""
+    return Lake(spark, output_folder(spark, out), WIKI, DUMP_DATE, file_format)

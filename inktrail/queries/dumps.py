@@ -8,11 +8,12 @@ from inktrail.lake import loads
 from inktrail.lake.layout import Lake
 from inktrail.operators.revisions import revision_lists
 from inktrail.plans.audits import link_losses
-from inktrail.plans.links import redirect_targets
-from inktrail.queries.defaults import BROAD_TOPIC, DUMP_DATE, NARROW_TOPIC, WIKI, output_folder
-from inktrail.scratch import computed_once
+from inktrail.plans.redirects import edges_through_redirects, redirect_targets
+from inktrail.queries.defaults import BROAD_TOPIC, NARROW_TOPIC, output_folder, output_lake
+from inktrail.scratch import computed_once, materialize
 from inktrail.sources.data_folder import DataFolder
 from inktrail.sources.history_xml import page_elements, page_heads, verbatim_pages
+from inktrail.sources.link_sql import accepted_links, clean_tuples
 from inktrail.sources.table import Table
 
 
@@ -20,7 +21,7 @@ def _lake(
     spark: SparkSession, folder: str, out: str | None, history: bool = False, links: bool = False
 ) -> Lake:
     """A lake whose raw folder holds the chosen dumps."""
-    data, lake = DataFolder(spark, folder), Lake(spark, output_folder(spark, out), WIKI, DUMP_DATE)
+    data, lake = DataFolder(spark, folder), output_lake(spark, out)
     if history:
         lake.raw.land_history(data.table("history_dump"))
     if links:
@@ -100,3 +101,10 @@ def redirect_final_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Follow every redirect in the XML dumps to the page where it ends."""
     pieces = DataFolder(spark, folder).table("history_dump")
     return redirect_targets(page_heads(page_elements(pieces)))
+
+
+def links_through_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the dumps' page graph with each link to an alias credited to the real page."""
+    data = DataFolder(spark, folder)
+    links = accepted_links(materialize(clean_tuples(data.table("link_dump"))))
+    return edges_through_redirects(page_heads(page_elements(data.table("history_dump"))), links)

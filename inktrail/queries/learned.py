@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inktrail.learning import accounts, reverts, subjects, suggestions
+from inktrail.plans.topic import experts
 from inktrail.queries.defaults import NARROW_TOPIC
 from inktrail.sources.data_folder import DataFolder
 
@@ -15,6 +16,13 @@ def learned_bot_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.bot_scores(data.pages, data.table("account_label")).rows
 
 
+def learned_human_experts(spark: SparkSession, folder: str, topic: str = NARROW_TOPIC) -> DataFrame:
+    """Rank a topic's contributors without the accounts that are known or judged to be bots."""
+    data = DataFolder(spark, folder)
+    bots = accounts.bots(data.pages, data.table("account_label"))
+    return experts(data.pages, data.links, topic, without=bots)
+
+
 def learned_account_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Group accounts by working style."""
     return accounts.segments(DataFolder(spark, folder).pages)

@@ -23,6 +23,12 @@ def topic_experts(spark: SparkSession, folder: str, topic: str = NARROW_TOPIC) -
     return one_topic.experts(data.pages, data.links, topic)
 
 
+def topic_lasting_experts(spark: SparkSession, folder: str, topic: str = NARROW_TOPIC) -> DataFrame:
+    """Rank a topic's contributors without the reverts, and the edits that these undid."""
+    data = DataFolder(spark, folder)
+    return one_topic.lasting_experts(data.pages, data.links, topic)
+
+
 def topic_ranking_shift(spark: SparkSession, folder: str, topic: str = BROAD_TOPIC) -> DataFrame:
     """Compare each contributor's weighted count and rank with those that count pages once."""
     data = DataFolder(spark, folder)

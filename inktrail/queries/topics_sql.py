@@ -29,6 +29,22 @@ TOPIC_EXPERTS = f"""{_NARROW}
         SELECT name, id, ip, count(*) AS count, count(DISTINCT p_id) AS pages
         FROM on_topic GROUP BY ALL)"""
 
+TOPIC_LASTING_EXPERTS = f"""{_NARROW},
+    reverts AS (
+        SELECT p_id, position AS revert,
+            lag(position) OVER (PARTITION BY p_id, r_sha1 ORDER BY position) AS restored
+        FROM on_topic WHERE r_sha1 IS NOT NULL QUALIFY restored < revert - 1),
+    judged AS (
+        SELECT *, EXISTS (
+            FROM reverts WHERE p_id = on_topic.p_id AND position BETWEEN restored + 1 AND revert
+        ) AS is_fleeting
+        FROM on_topic)
+    SELECT row_number() OVER ({BY_COUNT})::INT AS rank, *
+    FROM (
+        SELECT name, id, ip, count(*) FILTER (NOT is_fleeting) AS count,
+            count(*) FILTER (is_fleeting) AS fleeting
+        FROM judged GROUP BY ALL)"""
+
 TOPIC_RANKING_SHIFT = f"""WITH {one_topic(BROAD)}, {_ON_TOPIC},
     totals AS (
         SELECT name, id, ip, sum(weighted)::BIGINT AS original_count,

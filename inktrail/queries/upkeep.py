@@ -5,30 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inktrail.lake.layout import Lake
-from inktrail.lake.master import Master
 from inktrail.operators.revisions import revision_count, revision_lists
+from inktrail.plans.audits import integrity_report
 from inktrail.plans.links import title_repairs, with_repaired_titles
-from inktrail.queries.defaults import DUMP_DATE, WIKI, output_folder
+from inktrail.plans.sample import page_sample
+from inktrail.queries.defaults import output_lake
 from inktrail.sources.avro import read_avro
 from inktrail.sources.data_folder import DataFolder
 from inktrail.sources.files import literal_path
 
 
-def published_lake(
-    spark: SparkSession, folder: str, out: str | None = None, file_format: str | None = None
-) -> Lake:
-    """A lake whose full master holds the data folder's pages and links, their schemas checked."""
-    data = DataFolder(spark, folder)
-    lake = Lake(spark, output_folder(spark, out), WIKI, DUMP_DATE, file_format)
-    lake.full.publish(data.table("page_history", check=True), data.table("page_link", check=True))
-    return lake
-
-
-def _master(spark: SparkSession, out: str | None) -> Master:
-    return Lake(spark, output_folder(spark, out), WIKI, DUMP_DATE).full
-
-
 def _with_link_counts(pages: DataFrame, links: DataFrame) -> DataFrame:
     counts = links.groupBy(F.col("pl_from").alias("p_id")).agg(F.count("*").alias("links"))
     return pages.join(counts, "p_id", "left").fillna(0, ["links"])
@@ -36,7 +22,8 @@ def _with_link_counts(pages: DataFrame, links: DataFrame) -> DataFrame:
 
 def avro_master_round_trip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store both master tables as Avro and load them back: each page with its number of links."""
-    master = published_lake(spark, folder, out, file_format="avro").full
+    master = output_lake(spark, out, file_format="avro").full
+    master.publish(*DataFolder(spark, folder).master_tables())
     master.store_schemas()
     pages, links = (
         read_avro(spark, [f"{literal_path(path)}/*.avro" for path in table.folders()], table.schema)
@@ -48,15 +35,16 @@ def avro_master_round_trip(spark: SparkSession, folder: str, out: str | None = N
 
 def lake_test_extract(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Fill the lake's test folder with a tenth of the pages, and count what each has brought."""
-    lake = published_lake(spark, folder, out)
-    lake.extract_test()
-    pages = lake.test.pages.read().select("p_id", "p_title", revision_count().alias("revisions"))
-    return _with_link_counts(pages, lake.test.links.read())
+    test = output_lake(spark, out).test
+    test.publish(*page_sample(*DataFolder(spark, folder).master_tables()))
+    pages = test.pages.read().select("p_id", "p_title", revision_count().alias("revisions"))
+    return _with_link_counts(pages, test.links.read())
 
 
 def master_integrity_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Check the master tables and store the report beside them."""
-    return published_lake(spark, folder, out).full.check()
+    """Check the tables before they are published, and store the report in the master's folder."""
+    report = integrity_report(*DataFolder(spark, folder).master_tables())
+    return output_lake(spark, out).full.report.store(report)
 
 
 def repair_stored_link_titles(
@@ -64,13 +52,13 @@ def repair_stored_link_titles(
 ) -> DataFrame:
     """Write the link table with garbled titles mended, and list the titles that changed."""
     links = DataFolder(spark, folder).links
-    _master(spark, out).links.replace(with_repaired_titles(links))
+    output_lake(spark, out).full.links.replace(with_repaired_titles(links))
     return title_repairs(links)
 
 
 def merge_revision_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the page histories, upsert the revision feed into them and read them back."""
-    data, master = DataFolder(spark, folder), _master(spark, out)
+    data, master = DataFolder(spark, folder), output_lake(spark, out).full
     master.pages.replace(data.pages)
     master.merge_revisions(data.table("revision_feed"))
     return master.pages.read().select("p_id", "p_title", "p_namespace", *revision_lists())
@@ -78,7 +66,7 @@ def merge_revision_feed(spark: SparkSession, folder: str, out: str | None = None
 
 def merge_link_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the links, apply the link feed to them and read them back."""
-    data, master = DataFolder(spark, folder), _master(spark, out)
+    data, master = DataFolder(spark, folder), output_lake(spark, out).full
     master.links.replace(data.links)
     master.merge_links(data.table("link_feed"))
     return master.links.read()

@@ -13,17 +13,16 @@ from inktrail.queries.defaults import BROAD_TOPIC, NARROW_TOPIC
 from inktrail.sources.data_folder import DataFolder
 
 
-def open_topic(spark: SparkSession, folder: str, topic: str, check: bool = False) -> WeightedTopic:
-    """A topic's stages over the master tables in ``folder``; ``check`` verifies their schemas."""
-    data = DataFolder(spark, folder)
-    return WeightedTopic(data.table("page_history", check), data.table("page_link", check), topic)
+def open_topic(spark: SparkSession, folder: str, topic: str) -> WeightedTopic:
+    """A topic's stages over the master tables in ``folder``, whose schemas are checked."""
+    return WeightedTopic(*DataFolder(spark, folder).master_tables(), topic)
 
 
 def topic_top_contributors(
     spark: SparkSession, folder: str, topic: str = BROAD_TOPIC, rows: int = 20
 ) -> DataFrame:
     """Rank contributors by revisions on a topic's pages and on pages linked to or from them."""
-    return open_topic(spark, folder, topic, check=True).top_contributors(rows)
+    return open_topic(spark, folder, topic).top_contributors(rows)
 
 
 def topic_podium_from_views(
@@ -74,12 +73,12 @@ def topic_weighted_revisions(
 
 def topic_outbound_links(spark: SparkSession, folder: str, topic: str = BROAD_TOPIC) -> DataFrame:
     """List the links that leave a topic's pages, whether or not they lead to a page."""
-    return open_topic(spark, folder, topic).outbound_links()
+    return open_topic(spark, folder, topic).outbound_links
 
 
 def topic_inbound_links(spark: SparkSession, folder: str, topic: str = BROAD_TOPIC) -> DataFrame:
     """List the links whose target title carries a topic."""
-    return open_topic(spark, folder, topic).inbound_links()
+    return open_topic(spark, folder, topic).inbound_links
 
 
 def links_projection(spark: SparkSession, folder: str) -> DataFrame:

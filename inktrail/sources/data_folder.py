@@ -31,6 +31,10 @@ class DataFolder:
             return conform(self.spark.read.parquet(path), TABLES[name], path)
         return self.spark.read.schema(TABLES[name]).parquet(path)
 
+    def master_tables(self) -> tuple[DataFrame, DataFrame]:
+        """The pages and the links, after checking that their files have the declared schemas."""
+        return self.table("page_history", check=True), self.table("page_link", check=True)
+
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """Read ``<name>.parquet`` as a stream that picks up each new file once."""
         reader = self.spark.readStream.schema(TABLES[name])

@@ -53,12 +53,12 @@ class Files:
         )
         return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
-    def blocks(self, path: str) -> Iterator[bytes]:
+    def blocks(self, path: str, size: int = _BLOCK_BYTES) -> Iterator[bytes]:
         """Yield a file block by block, for a caller that stops once it has read a header."""
         system, location = self._locate(path)
         stream = system.open(location)
         try:
-            while block := bytes(stream.readNBytes(_BLOCK_BYTES)):
+            while block := bytes(stream.readNBytes(size)):
                 yield block
         finally:
             stream.close()

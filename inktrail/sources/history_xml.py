@@ -20,14 +20,14 @@ HISTORY_EXTENSION = ".xml"
 PAGE_START, PAGE_END = "<page>", "</page>"
 
 # Numbers are read as text, which tells an empty element from an absent or malformed one.
-_PAGE_XML = """
-    title string, ns string, id string, redirect struct<_title string>,
+_HEAD_XML = "title string, ns string, id string, redirect struct<_title string>, _ill_formed string"
+_PAGE_XML = f"""
+    {_HEAD_XML},
     revision array<struct<
         id string, parentid string, timestamp string,
         contributor struct<username string, id string, ip string>,
         minor string, comment string, model string, format string,
-        text struct<_id string, _bytes string>, sha1 string>>,
-    _ill_formed string
+        text struct<_id string, _bytes string>, sha1 string>>
 """
 _XML_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -64,17 +64,17 @@ def clean_pages(elements: DataFrame) -> DataFrame:
 
 
 def page_heads(elements: DataFrame) -> DataFrame:
-    """Read only what names a page: ``piece_id``, ``p_id``, ``p_title`` and its redirect, if any.
+    """Read only what names a page: its ``piece_id``, id, title, namespace and redirect, if any.
 
     ``p_id`` is null where the page is ill-formed or has no title or id.
     """
-    schema = "title string, id string, redirect struct<_title string>, _ill_formed string"
     page = F.col("page")
     is_named = page["_ill_formed"].isNull() & _text(page["title"]).isNotNull()
-    return elements.withColumn("page", F.from_xml("page_xml", schema, _XML_OPTIONS)).select(
+    return elements.withColumn("page", F.from_xml("page_xml", _HEAD_XML, _XML_OPTIONS)).select(
         "piece_id",
         F.when(is_named, _number(page["id"])).alias("p_id"),
         page["title"].alias("p_title"),
+        _number(page["ns"]).alias("p_namespace"),
         page["redirect"].isNotNull().alias("is_redirect"),
         page["redirect"]["_title"].alias("redirect_title"),
     )

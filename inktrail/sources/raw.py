@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, suppress
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -21,6 +22,9 @@ from inktrail.sources.files import Files, literal_path
 from inktrail.sources.history_xml import HISTORY_EXTENSION, PAGE_END, PAGE_START, page_element
 from inktrail.sources.link_sql import LINK_EXTENSION
 
+# Usually enough for a dump's root tag; a longer one just takes more reads.
+_ROOT_TAG_BYTES = 1024
+
 
 class Dump(NamedTuple):
     """One dump file in a raw folder."""
@@ -52,8 +56,12 @@ class RawFolder:
             and not (self._ignore and re.match(self._ignore, dump.name))
         ]
 
-    def xml_namespace(self, dump: Dump) -> str:
-        """Return the XML namespace of a dump's root element, which names its export version."""
+    def xml_namespaces(self, dumps: Sequence[Dump]) -> dict[Dump, str]:
+        """Return the XML namespace of each dump's root element, which names its export version."""
+        with ThreadPoolExecutor() as pool:
+            return dict(zip(dumps, pool.map(self._xml_namespace, dumps)))
+
+    def _xml_namespace(self, dump: Dump) -> str:
         parts = [dump.path]
         if dump.in_parts:
             # Part numbers outgrow their five digits in a big write, so shorter names come first.
@@ -62,7 +70,7 @@ class RawFolder:
         parser = XMLPullParser(["start"])
         with suppress(ParseError):
             for part in parts:
-                with closing(self._files.blocks(part)) as blocks:
+                with closing(self._files.blocks(part, _ROOT_TAG_BYTES)) as blocks:
                     for block in blocks:
                         parser.feed(block)
                         for _, root in parser.read_events():

@@ -1,6 +1,6 @@
 """The queries on raw dumps agree with a plain reading of the same text."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from contextlib import suppress
 from xml.etree import ElementTree
 
@@ -129,27 +129,49 @@ def test_experts_from_dumps(result, folder):
     assert_same_rows(result, expected)
 
 
-@pytest.mark.query("redirect_final_targets")
-def test_redirects(result, folder):
+def _first_copies(folder):
     pages = {}
     for _, xml in plain.page_texts(folder):
         with suppress(*plain.BAD_PAGE):
             page = ElementTree.fromstring(xml)
             if page.findtext("title"):
                 pages.setdefault(plain.integer(page.findtext("id")), page)
+    return pages
+
+
+def _redirect_ends(pages):
     holders = {pages[p_id].findtext("title"): p_id for p_id in sorted(pages, reverse=True)}
     leads_to = {
         p_id: holders.get(redirect.get("title"))
         for p_id, page in pages.items()
         if (redirect := page.find("redirect")) is not None
     }
-    expected = []
     for start in leads_to:
         path = [start]
         while path[-1] in leads_to and path[-1] not in path[:-1]:
             path.append(leads_to[path[-1]])
         if path[-1] is None or path[-1] in leads_to:
-            expected.append((start, "broken" if path[-1] is None else "loop", None, None))
+            yield start, "broken" if path[-1] is None else "loop", None, None
         else:
-            expected.append((start, "resolved", path[-1], len(path) - 1))
-    assert_same_rows(result, expected)
+            yield start, "resolved", path[-1], len(path) - 1
+
+
+@pytest.mark.query("redirect_final_targets")
+def test_redirects(result, folder):
+    assert_same_rows(result, _redirect_ends(_first_copies(folder)))
+
+
+@pytest.mark.query("links_through_redirects")
+def test_links_through_redirects(result, folder):
+    pages, named, edges = _first_copies(folder), defaultdict(list), defaultdict(bool)
+    ends = {p_id: final_id for p_id, _, final_id, _ in _redirect_ends(pages)}
+    for p_id, page in pages.items():
+        with suppress(*plain.BAD_PAGE):
+            namespace, title = plain.integer(page.findtext("ns")), page.findtext("title")
+            named[namespace, title.split(":", 1)[-1] if namespace else title].append(p_id)
+    for source, namespace, title, _ in _links(folder, plain.clean_links):
+        for target in named[namespace, title]:
+            end = ends.get(target, target)
+            if source in pages and source not in ends and end not in (None, source):
+                edges[source, end] |= end == target
+    assert_same_rows(result, [(*edge, is_direct) for edge, is_direct in edges.items()])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from inktrail.learning import accounts, reverts, subjects, suggestions
 from inktrail.queries.common_sql import EDGES, NARROW, REVISIONS, members, one_topic
+from inktrail.queries.topics_sql import TOPIC_EXPERTS, TOPIC_PAGE_SET
 from inktrail.sources.data_folder import DataFolder
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.plain_graph import PlainGraph
@@ -86,6 +87,26 @@ def test_bots_are_recognised_without_the_held_out_verdicts(data):
     assert {row.name: row.bot_score for row in again.rows.collect()} == scores
 
 
+@pytest.mark.query("learned_human_experts")
+def test_the_human_ranking_lacks_only_accounts_that_may_be_bots(result, folder):
+    labels = read_rows(folder, "account_label")
+    bots = {label["username"] for label in labels if label["is_bot"]}
+    people = {None, *(label["username"] for label in labels)} - bots
+    kept = set(result["name"].to_pylist()) | people
+    everyone = sorted(tuples(run_sql(folder, TOPIC_EXPERTS)))
+    remaining = [row[1:] for row in everyone if row[1] in kept]
+    assert_same_rows(result, [(rank, *row) for rank, row in enumerate(remaining, start=1)])
+    assert not kept & bots
+
+
+def test_unlabelled_bots_are_told_from_unlabelled_people(data):
+    labels = data.table("account_label")
+    found = accounts.bots(data.pages, labels.where("account_id % 4 <> 0"))
+    flagged = labels.join(found.toDF("username"), "username").where("account_id % 4 = 0")
+    verdicts = [row.is_bot for row in flagged.collect()]
+    assert verdicts and np.mean(verdicts) >= 0.7
+
+
 def test_one_class_gives_equal_scores(data):
     model = accounts.bot_scores(data.pages, data.table("account_label").where("is_bot"))
     assert model.rows.select("bot_score").distinct().count() == 1
@@ -202,6 +223,14 @@ def test_vectors_bring_together_pages_that_get_linked_later(data):
     assert_same_rows(nearby.select("rank", "p_id"), enumerate(closest, start=1))
 
 
+@pytest.mark.query("learned_topic_widening")
+def test_a_topic_is_widened_only_by_pages_outside_it(result, folder):
+    inside = set(run_sql(folder, TOPIC_PAGE_SET)["p_id"].to_pylist())
+    outside = set(PlainGraph.of(folder).nodes) - inside
+    assert set(result["p_id"].to_pylist()) <= outside
+    assert sorted(result["rank"].to_pylist()) == list(range(1, min(50, len(outside)) + 1))
+
+
 @pytest.mark.query("learned_topic_discovery")
 def test_discovered_keywords_can_be_used_as_topics(result, folder):
     titles = [page["p_title"].lower() for page in read_rows(folder, "page_history")]
