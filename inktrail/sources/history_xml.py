@@ -7,6 +7,7 @@ table with real nulls, parsed times and the minor flag.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -20,7 +21,7 @@ HISTORY_EXTENSION = ".xml"
 PAGE_START, PAGE_END = "<page>", "</page>"
 
 # Numbers are read as text, which tells an empty element from an absent or malformed one.
-_HEAD_XML = "title string, ns string, id string, redirect struct<_title string>, _ill_formed string"
+_HEAD_XML = "title string, ns string, id string, redirect struct<_title string>"
 _PAGE_XML = f"""
     {_HEAD_XML},
     revision array<struct<
@@ -70,7 +71,7 @@ def page_heads(elements: DataFrame) -> DataFrame:
     """
     page = F.col("page")
     is_named = page["_ill_formed"].isNull() & _text(page["title"]).isNotNull()
-    return elements.withColumn("page", F.from_xml("page_xml", _HEAD_XML, _XML_OPTIONS)).select(
+    return _with_page(elements, _HEAD_XML).select(
         "piece_id",
         F.when(is_named, _number(page["id"])).alias("p_id"),
         page["title"].alias("p_title"),
@@ -80,9 +81,19 @@ def page_heads(elements: DataFrame) -> DataFrame:
     )
 
 
-def _read_pages(elements: DataFrame, read_revision, revision_fault) -> DataFrame:
+def _with_page(elements: DataFrame, fields: str) -> DataFrame:
+    # The column for ill-formed text must come last: Spark leaves any field after it null.
+    page = F.from_xml("page_xml", f"{fields}, _ill_formed string", _XML_OPTIONS)
+    return elements.withColumn("page", page)
+
+
+def _read_pages(
+    elements: DataFrame,
+    read_revision: Callable[[Column], Column],
+    revision_fault: Callable[[Column], Column],
+) -> DataFrame:
     page, reason = F.col("page"), F.col("reason")
-    parsed = elements.withColumn("page", F.from_xml("page_xml", _PAGE_XML, _XML_OPTIONS))
+    parsed = _with_page(elements, _PAGE_XML)
     fault = F.coalesce(_page_fault(page), F.array_min(F.transform("page.revision", revision_fault)))
     revisions = F.coalesce(F.transform("page.revision", read_revision), F.array())
     return parsed.withColumn("reason", fault).select(
