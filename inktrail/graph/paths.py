@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inktrail.graph.structure import Edges, Graph
-from inktrail.operators.skew import salted_join, spread
+from inktrail.operators.skew import salted_join
 from inktrail.scratch import materialize, measured, stage
 
 # A search still going after this many hops is running down long chains, and takes longer strides.
@@ -81,11 +81,9 @@ def estimated_reach(graph: Graph, hops: int) -> DataFrame:
     """
     if hops < 1:
         raise ValueError(f"hops must be at least 1, not {hops}")
-    loops = graph.nodes.selectExpr("node AS src", "node AS dst")
-    steps = Edges(spread(graph.edges.unionByName(loops), "src"))
-    node = F.col("src").alias("node")
-    balls = steps.rows.groupBy(node).agg(F.hll_sketch_agg("dst", _REACH_SKETCH_BITS).alias("ball"))
+    steps = Edges(graph.edges.unionByName(graph.loops()))
+    first_ball = F.hll_sketch_agg("dst", _REACH_SKETCH_BITS)
+    balls = steps.rows.groupBy("src").agg(first_ball).toDF("node", "ball")
     for _ in range(hops - 1):
-        onward = steps.attach(materialize(balls), "dst")
-        balls = onward.groupBy(node).agg(F.hll_union_agg("ball").alias("ball"))
+        balls = steps.from_successors(materialize(balls)).agg(F.hll_union_agg("ball").alias("ball"))
     return balls.select("node", F.hll_sketch_estimate("ball").alias("reach"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from inktrail.operators.skew import HotKeys, hot_keys, salted_join, with_group_totals
+from inktrail.operators.skew import HotKeys, gathered, hot_keys, salted_join, with_group_totals
 from inktrail.scratch import materialize, stage
 
 
@@ -38,6 +38,15 @@ class Edges:
             self._hubs[keys] = hot_keys(self.rows, keys)
         return self._hubs[keys]
 
+    def from_successors(self, values: DataFrame) -> GroupedData:
+        """Group, for each ``node`` with edges, the wide ``values`` of the nodes they lead to.
+
+        The narrow edges are moved to their sources first. While the values are few enough to be
+        broadcast, that saves shuffling one of them for every edge.
+        """
+        by_source = gathered(self.rows, ["src"], self.hubs("src"))
+        return self.attach(values, "dst", by_source).groupBy(F.col("src").alias("node"))
+
     def label_ends(self, labels: DataFrame) -> DataFrame:
         """The edges whose ends both have a ``label``, as ``src_label`` and ``dst_label``."""
         sources = self.attach(labels.selectExpr("node", "label AS src_label"))
@@ -61,12 +70,11 @@ class Graph:
 
     def undirected(self) -> DataFrame:
         """Each edge once in each direction."""
-        return both_directions(self.edges).distinct()
-
+        return self.edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct()
 
-def both_directions(edges: DataFrame) -> DataFrame:
-    """Every edge and its reverse, from one pass over the edges."""
-    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    def loops(self) -> DataFrame:
+        """An edge from every node to itself."""
+        return self.nodes.selectExpr("node AS src", "node AS dst")
 
 
 def label_all(nodes: DataFrame, labels: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from inktrail.graph.clustering import communities
 from inktrail.graph.structure import Edges, Graph
 from inktrail.operators.ranking import top_per_group, top_rows
 from inktrail.operators.revisions import revision_rows
-from inktrail.operators.skew import salted_join, spread, with_group_totals
+from inktrail.operators.skew import salted_join, with_group_totals
 from inktrail.plans.links import link_graph
 from inktrail.plans.topic import reached_ids, seed_nodes
 from inktrail.scratch import Staged, materialize, stage
@@ -37,7 +37,7 @@ def page_vectors(
     """
     editors = revision_rows(pages, "p_id", "name").where("name IS NOT NULL")
     graph = _with_attributes(link_graph(pages, links), editors.toDF("node", "attribute"))
-    edges = Edges(graph.undirected().unionByName(graph.nodes.selectExpr("node src", "node dst")))
+    edges = Edges(graph.undirected().unionByName(graph.loops()))
     axes = [f"x{axis}" for axis in range(dimensions)]
     totals = F.expr(f"array({', '.join(f'sum(CAST({x} AS decimal(30)))' for x in axes)})")
 
@@ -47,8 +47,7 @@ def page_vectors(
         sent = _centred(state, axes).selectExpr(
             "node", *(f"bigint({x} / sqrt(degree)) AS {x}" for x in axes)
         )
-        received = edges.attach(sent, "dst", spread(edges.rows, "src", "dst"))
-        sums = received.groupBy(F.col("src").alias("node")).agg(
+        sums = edges.from_successors(sent).agg(
             F.count("*").alias("degree"), *(F.expr(f"double(sum({x})) AS {x}") for x in axes)
         )
         scaled = (f"bigint({x} / length * {_FIXED_POINT}) AS {x}" for x in axes)

@@ -85,24 +85,18 @@ def link_suggestions(
     """Suggest up to ``rows`` new link targets to each page that has links.
 
     Some edges are hidden, subjects are found without them, and a classifier learns to pick them
-    out among a page's candidates. It then ranks the candidates in the whole graph. ``link_feed``
-    serves only to measure quality: the share of later new edges that were suggested.
+    out among a page's candidates. It then ranks the other candidates. ``link_feed`` serves only to
+    measure quality: the share of later new edges that were suggested.
     """
     graph = link_graph(pages, links)
     edges = Edges(graph.edges)
-    is_hidden = F.pmod(F.xxhash64("src", "dst"), F.lit(_HIDDEN_EVERY)) == 0
-    visible = Edges(edges.rows.where(~is_hidden))
-    subjects = communities(Graph(graph.nodes, visible.rows)).selectExpr("node", "first AS subject")
-    subjects = materialize(subjects)
-
-    hidden = edges.rows.where(is_hidden).withColumn("is_link", F.lit(True))
-    examples = _link_candidates(visible, subjects, rows).join(hidden, ["src", "dst"], "left")
-    chance = fit_classifier(materialize(examples.fillna(False)), list(_LINK_FEATURES), "is_link")
-    scored = _link_candidates(edges, subjects, rows).select("src", "dst", chance.alias("chance"))
+    candidates = materialize(_link_candidates(graph.nodes, edges, rows))
+    chance = fit_classifier(candidates, list(_LINK_FEATURES), "is_hidden")
+    scored = candidates.where("NOT is_hidden").select("src", "dst", chance.alias("chance"))
     suggested = materialize(top_per_group(scored, ["src"], [F.desc("chance"), "dst"], rows))
 
     added = link_graph(pages, link_feed.where("change_kind = 'add'")).edges
-    future = added.join(edges.rows, ["src", "dst"], "anti")
+    future = measured(added.join(edges.rows, ["src", "dst"], "anti"))
     future = salted_join(future, edges.degrees().toDF("src", "degree"), ["src"], "semi")
     outcome = future.join(suggested, ["src", "dst"], "left").selectExpr(
         "count(*) AS future_edges", "try_divide(count(rank), count(*)) AS share_found"
@@ -111,24 +105,25 @@ def link_suggestions(
     return Predictions(result, outcome.first().asDict())
 
 
-def _link_candidates(edges: Edges, subjects: DataFrame, rows: int) -> DataFrame:
-    """Absent edges to the leading pages of the source's subject, or to pages that link to it."""
-    stock = subjects.join(edges.degrees("dst"), "node", "left")
-    stock = materialize(stock.selectExpr("node", "subject", "coalesce(degree, 0) + 1 popularity"))
-    sources = edges.degrees().join(subjects, "node").withColumnRenamed("node", "src")
+def _link_candidates(nodes: DataFrame, edges: Edges, rows: int) -> DataFrame:
+    """Hidden or absent edges to the leaders of the source's subject, or to pages linking to it."""
+    is_hidden = f"pmod(xxhash64(src, dst), {_HIDDEN_EVERY}) = 0"
+    visible = Graph(nodes, edges.rows.where(f"NOT {is_hidden}"))
+    subjects = communities(visible).selectExpr("node", "first AS subject")
+    citations = visible.edges.groupBy("dst").count().toDF("node", "cited")
+    stock = subjects.join(citations, "node", "left")
+    stock = materialize(stock.selectExpr("node", "subject", "coalesce(cited, 0) + 1 AS popularity"))
+    sources = edges.degrees().join(stock, "node").selectExpr("node AS src", "degree", "subject")
     leading = _most_popular(stock, sources.withColumn("depth", F.col("degree") + rows + 1))
-    pairs = (
-        leading.selectExpr("src", "node", "false AS is_reverse", "src = node AS is_taken")
-        .union(edges.rows.selectExpr("stack(2, dst, src, true, false, src, dst, false, true)"))
-        .groupBy("src", "node")
-        .agg(F.max("is_reverse").alias("is_reverse"), F.max("is_taken").alias("is_taken"))
-        .where("NOT is_taken")
-    )
+    known = f"stack(2, dst, src, 'reverse', src, dst, IF({is_hidden}, 'hidden', 'taken'))"
+    ties = leading.selectExpr("src", "node", "IF(src = node, 'taken', 'leading') AS tie")
+    flags = [F.expr(f"any(tie = '{tie}') AS is_{tie}") for tie in ("reverse", "hidden", "taken")]
+    pairs = ties.union(edges.rows.selectExpr(known)).groupBy("src", "node").agg(*flags)
     targets = with_group_totals(stock, ["subject"], F.sum("popularity").alias("subject_popularity"))
     sources = sources.withColumnRenamed("subject", "own_subject")
-    return with_lookups(measured(pairs), src=sources, node=targets).selectExpr(
-        "src", "node AS dst", *(f"{formula} AS {name}" for name, formula in _LINK_FEATURES.items())
-    )
+    described = with_lookups(measured(pairs.where("NOT is_taken")), src=sources, node=targets)
+    features = (f"{formula} AS {name}" for name, formula in _LINK_FEATURES.items())
+    return described.selectExpr("src", "node AS dst", "is_hidden", *features)
 
 
 def _most_popular(stock: DataFrame, requests: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.operators.skew import hot_keys, salted_join
+from inktrail.operators.skew import hot_keys, require_equal_types, salted_join
 from inktrail.scratch import Staged, is_large, stage
 
 # A choice of more rows than this may be too big for Spark to broadcast.
@@ -47,6 +47,7 @@ def restricted(big: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
 
 def _possible_matches(big: DataFrame, choice: Staged, keys: Sequence[str]) -> DataFrame:
     """A blocked Bloom filter (Putze, Sanders and Singler, 2007): three bits of one word per key."""
+    require_equal_types(big, choice.rows, keys)
     digest = f"xxhash64({', '.join(keys)})"
     words = min(_MAX_WORDS, choice.count // _KEYS_PER_WORD + 1)
     word = F.expr(f"({digest} >>> 18) % {words}")

@@ -63,6 +63,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) ->
     return {key: salt_count(size, tasks) for key, size in hot.take(_MAX_HOT_KEYS)}
 
 
+def gathered(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Bring each key's rows together in one task, and a ``hot`` key's in several."""
+    return spread(rows, *keys, _salt(rows, keys, hot)) if hot else spread(rows, *keys)
+
+
+def require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse keys that a join would widen but that hash differently, such as int and bigint."""
+    types = [side.select(*keys).dtypes for side in (left, right)]
+    if types[0] != types[1]:
+        raise TypeError(f"join keys differ in type: {types[0]} and {types[1]}")
+
+
 def salted_join(
     many: DataFrame,
     few: DataFrame,
@@ -79,12 +91,10 @@ def salted_join(
     hot = hot_keys(many, keys) if hot is None else hot
     if not hot:
         return many.join(few, list(keys), how)
-    key, counts = F.xxhash64(*keys), constant(list(hot.values()), "array<int>")
-    by_key = F.map_from_arrays(constant(list(hot), "array<bigint>"), counts)
-    salts = F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
-    own_salt = F.when(salts > 1, F.pmod(F.hash(*many.columns), salts)).otherwise(0)
-    copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return many.withColumn("_salt", own_salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    require_equal_types(many, few, keys)
+    dealt = many.withColumn("_salt", _salt(many, keys, hot))
+    copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salts(keys, hot) - 1)))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_lookups(many: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFrame:
@@ -104,3 +114,15 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     The keys must not be null. ``rows`` is read more than once.
     """
     return salted_join(rows, rows.groupBy(*keys).agg(*totals), keys)
+
+
+def _salts(keys: Sequence[str], hot: HotKeys) -> Column:
+    key, counts = F.xxhash64(*keys), constant(list(hot.values()), "array<int>")
+    by_key = F.map_from_arrays(constant(list(hot), "array<bigint>"), counts)
+    return F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
+
+
+def _salt(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> Column:
+    """A salt that depends on the row alone, so that a retried task deals its rows as before."""
+    salts = _salts(keys, hot)
+    return F.when(salts > 1, F.pmod(F.hash(*rows.columns), salts)).otherwise(0)

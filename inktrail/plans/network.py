@@ -63,7 +63,7 @@ def neighbourhood_experts(graph: Graph, pages: DataFrame, rows: int = 3) -> Data
     from that sum only the leaders and the contributors it has met elsewhere. Anyone else is behind
     those leaders, so the result is exact.
     """
-    around = Edges(graph.undirected().unionByName(graph.nodes.selectExpr("node src", "node dst")))
+    around = Edges(graph.undirected().unionByName(graph.loops()))
     revisions = revision_rows(pages, "p_id", *CONTRIBUTOR)
     counts = stage(revisions.groupBy(F.col("p_id").alias("dst"), contributor_key()).count())
 

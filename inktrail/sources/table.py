@@ -197,6 +197,8 @@ class Table:
     def set_locked(self, locked: bool) -> None:
         """Refuse or allow writes. Locking also stops a write that is already under way."""
         base = self.current()
+        if not base.number:
+            raise FileNotFoundError(f"no table at {self.path}")
         if base.locked != locked:
             self._commit(base, dataclasses.replace(base, locked=locked))
 

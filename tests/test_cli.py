@@ -63,4 +63,5 @@ def test_mistakes_get_a_short_message(run, odd_folder, tmp_path):
     assert "takes no --topic" in run("query", "page_rank", odd_folder, "--topic", "x", status=1)
     assert "demo/raw" in run("load", tmp_path, "demo", "20200201", status=1)
     assert "no table" in run("check", tmp_path, "demo", "20200201", status=1)
+    assert "no table" in run("lock", tmp_path, "demo", "20200201", status=1)
     assert "no snapshot" in run("restore", tmp_path, "demo", "20200201", "none", status=1)

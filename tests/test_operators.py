@@ -112,6 +112,13 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     assert_same_rows(skew.salted_join(many, few, ["key"], how), many.join(few, "key", how))
 
 
+def test_keys_that_hash_differently_are_refused(spark, as_if_huge):
+    many, few = spark.range(300).selectExpr("0 AS id"), spark.range(90)
+    for join in (skew.salted_join, selective.selective_join):
+        with pytest.raises(TypeError, match="differ in type"):
+            join(many, few, ["id"])
+
+
 def test_a_hot_key_is_spread_over_all_tasks(spark, as_if_huge, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
