@@ -32,16 +32,21 @@ _USER_ERRORS = (OSError, ValueError, AnalysisException, ConcurrentWrite, Snapsho
 # Adds a command, given its name, what runs it and its purpose.
 _AddCommand = Callable[[str, Callable[..., None] | None, str], ArgumentParser]
 
+_log = logging.getLogger("inktrail")
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
+    arguments = sys.argv[1:] if arguments is None else arguments
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in catalog().items():
             print(f"{name:33}{inspect.getdoc(query).splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("inktrail").setLevel(logging.INFO)
+    _log.setLevel(logging.INFO)
+    if garbled := [argument for argument in arguments if "??" in argument]:
+        _log.warning("%s may have lost accents: spark-submit needs a UTF-8 locale", garbled)
     try:
         options.run(spark or build_session(), options)
     except _USER_ERRORS as error:

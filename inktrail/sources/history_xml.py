@@ -20,6 +20,10 @@ from inktrail.sources.schemas import SENTINEL
 HISTORY_EXTENSION = ".xml"
 PAGE_START, PAGE_END = "<page>", "</page>"
 
+# Spark's XML parser takes time quadratic in a page's number of revisions, so a long page is parsed
+# in stretches of about this many characters.
+STRETCH_LENGTH = 500_000
+
 # Numbers are read as text, which tells an empty element from an absent or malformed one.
 _HEAD_XML = "title string, ns string, id string, redirect struct<_title string>"
 _PAGE_XML = f"""
@@ -71,7 +75,7 @@ def page_heads(elements: DataFrame) -> DataFrame:
     """
     page = F.col("page")
     is_named = page["_ill_formed"].isNull() & _text(page["title"]).isNotNull()
-    return _with_page(elements, _HEAD_XML).select(
+    return elements.withColumn("page", _parse(F.col("page_xml"), _HEAD_XML)).select(
         "piece_id",
         F.when(is_named, _number(page["id"])).alias("p_id"),
         page["title"].alias("p_title"),
@@ -81,10 +85,28 @@ def page_heads(elements: DataFrame) -> DataFrame:
     )
 
 
-def _with_page(elements: DataFrame, fields: str) -> DataFrame:
+def _parse(xml: Column, fields: str) -> Column:
     # The column for ill-formed text must come last: Spark leaves any field after it null.
-    page = F.from_xml("page_xml", f"{fields}, _ill_formed string", _XML_OPTIONS)
-    return elements.withColumn("page", page)
+    return F.from_xml(xml, f"{fields}, _ill_formed string", _XML_OPTIONS)
+
+
+def _with_page(elements: DataFrame) -> DataFrame:
+    """Add the parsed ``page``.
+
+    A long page is closed and reopened after some of its revisions. Unless all such stretches are
+    well-formed and the first names the page, the page is judged as a whole after all.
+    """
+    xml = F.col("page_xml")
+    stretch = rf"(?s)\G.{{{STRETCH_LENGTH}}}.*?</revision>"
+    stretches = F.split(F.regexp_replace(xml, stretch, f"$0{PAGE_END}\0{PAGE_START}"), "\0")
+    parts = F.transform(stretches, lambda text: _parse(text, _PAGE_XML))
+    cut = elements.withColumn("parts", F.when(F.octet_length(xml) > STRETCH_LENGTH, parts))
+    is_sound = F.expr(
+        """forall(parts, part -> part._ill_formed IS NULL)
+        AND concat(parts[0].title, parts[0].ns, parts[0].id) IS NOT NULL"""
+    )
+    joined = F.col("parts")[0].withField("revision", F.flatten(F.array_compact("parts.revision")))
+    return cut.withColumn("page", F.when(is_sound, joined).otherwise(_parse(xml, _PAGE_XML)))
 
 
 def _read_pages(
@@ -93,7 +115,7 @@ def _read_pages(
     revision_fault: Callable[[Column], Column],
 ) -> DataFrame:
     page, reason = F.col("page"), F.col("reason")
-    parsed = _with_page(elements, _PAGE_XML)
+    parsed = _with_page(elements)
     fault = F.coalesce(_page_fault(page), F.array_min(F.transform("page.revision", revision_fault)))
     revisions = F.coalesce(F.transform("page.revision", read_revision), F.array())
     return parsed.withColumn("reason", fault).select(

@@ -11,7 +11,7 @@ from inktrail.operators import keywords, overlap, selective, skew
 from inktrail.plans import network
 from inktrail.queries.catalog import catalog
 from inktrail.session import build_session
-from inktrail.sources import avro
+from inktrail.sources import avro, history_xml
 from tests.support import odd_wiki
 from tests.support.rows import write_folder
 
@@ -71,6 +71,7 @@ def as_if_huge(monkeypatch, settings):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 6)
     monkeypatch.setattr(selective, "SMALL_CHOICE_ROWS", 3)
     monkeypatch.setattr(avro, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(history_xml, "STRETCH_LENGTH", 300)
     monkeypatch.setattr(keywords, "MAX_INLINE_KEYWORDS", 2)
     monkeypatch.setattr(overlap, "SMALL_GROUP", 2)
     monkeypatch.setattr(overlap, "TILE_MEMBERS", 3)

@@ -58,6 +58,11 @@ def test_queries_are_listed_run_and_saved(run, spark, odd_folder, tmp_path):
     assert spark.read.parquet(str(saved)).count() == 2
 
 
+def test_a_topic_that_has_lost_its_accents_gets_a_warning(run, odd_folder, caplog):
+    run("query", "topic_inbound_links", odd_folder, "--topic", "cin??ma")
+    assert "UTF-8 locale" in caplog.text
+
+
 def test_mistakes_get_a_short_message(run, odd_folder, tmp_path):
     assert "no query" in run("query", "nonsense", odd_folder, status=1)
     assert "takes no --topic" in run("query", "page_rank", odd_folder, "--topic", "x", status=1)

@@ -148,6 +148,14 @@ def test_one_big_file_is_read_by_many_tasks(lake, raw, settings):
     assert_same_rows(elements, [("big.xml", page_xml(n, f"Été {n}").strip()) for n in range(2000)])
 
 
+@pytest.mark.parametrize("extra", ["", "<!-- </revision> -->", "<x><revision></revision></x>"])
+def test_a_very_long_history_is_read_whole_and_in_order(lake, raw, extra):
+    write_history(raw / "long.xml", [page_xml(8, "Long", *[f"<contributor />{extra}"] * 12_000)])
+    assert loads.load_history(lake.raw, lake.full).quarantined == 0
+    history = lake.full.pages.read().where("p_id = 8").select("p_revisions.r_id").first()[0]
+    assert history == list(range(80, 12_080))
+
+
 def test_very_long_lines_and_titles_are_read_whole(lake, raw):
     values = ",".join(f"({n},0,'T',0)" for n in range(100_000))
     title = r"é\'" * 100_000
