@@ -75,39 +75,57 @@ def similar_members(memberships: DataFrame, threshold: float, min_groups: int =
     # ``rest`` bounds the overlap of a pair whose rarest shared group this is.
     rare = sets.where(is_sortable).withColumn("rest", F.row_number().over(commonest_first))
     rare = rare.unionByName(sets.where(~is_sortable).withColumn("rest", F.col("length")))
-    rare = _with_sizes(rare.where(F.col("rest") * whole >= F.col("length") * part).drop("size"))
+    rare = rare.where(F.col("rest") * whole >= F.col("length") * part).drop("size")
+    # The smaller set of a pair shares more of itself, so it proposes from even fewer groups.
+    proposes = F.col("rest") * (part + whole) >= 2 * F.col("length") * part
+    rare = _with_sizes(rare, F.count_if(proposes).alias("proposers"))
 
     pair = ["member_a", "member_b", "length_a", "length_b"]
-    candidates = _meetings(rare).where(suffices(F.least("rest_a", "rest_b"))).select(*pair)
-    candidates = measured(candidates.distinct())
+    met = _tiled_join(rare.where(proposes), rare, "proposers")
+    met = met.where("length_a < length_b OR length_a = length_b AND member_a < member_b")
+    candidates = measured(met.where(suffices(F.least("rest_a", "rest_b"))).select(*pair).distinct())
     probes = salted_join(candidates, _side(sized.select("member", "group"), "a"), ["member_a"])
     hits = probes.join(_side(sized, "b"), ["member_b", "group"], "semi")
     counted = hits.groupBy(*pair).agg(F.count("*").alias("shared"))
     return counted.where(suffices(F.col("shared"))).selectExpr(
-        "member_a", "member_b", "shared", "shared / (length_a + length_b - shared) AS jaccard"
+        "least(member_a, member_b) AS member_a",
+        "greatest(member_a, member_b) AS member_b",
+        "shared",
+        "shared / (length_a + length_b - shared) AS jaccard",
     )
 
 
-def _with_sizes(memberships: DataFrame) -> DataFrame:
+def _with_sizes(memberships: DataFrame, *totals: Column) -> DataFrame:
     size = F.count("*").alias("size")
-    return materialize(with_group_totals(measured(memberships), ["group"], size))
+    return materialize(with_group_totals(measured(memberships), ["group"], size, *totals))
 
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
     """Suffix the columns that describe a member, for one side of a self-join."""
-    names = [name for name in rows.columns if name not in ("group", "size")]
+    names = [name for name in rows.columns if name not in ("group", "size", "proposers")]
     return rows.withColumnsRenamed({name: f"{name}_{side}" for name in names})
 
 
-def _meetings(proposing: DataFrame) -> DataFrame:
-    """Join memberships that passed the prefix filter on their group, in tiles of bounded size."""
-    tiles = F.ceil(F.col("size") / TILE_MEMBERS)
-    tiled = proposing.where("size > 1").withColumn("tile", F.pmod(F.xxhash64("member"), tiles))
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+def _tiled_join(left: DataFrame, right: DataFrame, left_size: str) -> DataFrame:
+    """Join memberships that passed the prefix filter on their group, in tiles of bounded size.
+
+    Both sides know how many rows a group has on the left (``left_size``) and the right (``size``).
+    """
+    sizes = {"a": left_size, "b": "size"}
+    tiles = {side: F.ceil(F.col(size) / TILE_MEMBERS) for side, size in sizes.items()}
     keys = ["group", "tile_a", "tile_b"]
-    left = spread(_side(tiled, "a").withColumn("tile_b", every_tile).drop("size"), *keys)
-    right = spread(_side(tiled, "b").withColumn("tile_a", every_tile).drop("size"), *keys)
-    return left.hint("merge").join(right, keys).where("member_a < member_b")
+
+    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
+        rows = _side(rows.where(f"size > 1 AND {left_size} > 0"), side)
+        rows = rows.withColumn(f"tile_{side}", F.pmod(F.xxhash64(f"member_{side}"), tiles[side]))
+        rows = rows.withColumn(f"tile_{other}", F.explode(F.sequence(F.lit(0), tiles[other] - 1)))
+        return spread(rows.drop("size", left_size), *keys)
+
+    return tiled(left, "a", "b").hint("merge").join(tiled(right, "b", "a"), keys)
+
+
+def _meetings(proposing: DataFrame) -> DataFrame:
+    return _tiled_join(proposing, proposing, "size").where("member_a < member_b")
 
 
 def _pairs(sized: DataFrame, min_shared: int, giant_above: float = float("inf")) -> DataFrame:

@@ -44,29 +44,27 @@ class WeightedTopic:
         """The pages whose title carries the topic."""
         return self.pages.where(self._carries("p_title")).select(*PAGE_COLUMNS)
 
-    @cached_property
     def outbound_links(self) -> DataFrame:
-        """The links that leave a seed. All later stages share this one scan."""
-        seeds = self.seeds().selectExpr("p_id AS src")
-        return measured(selective_join(link_view(self.links), seeds, ["src"]))
+        """The links that leave a seed, once for each copy of the seed."""
+        copies = self._leaving.withColumn("copies", F.expr("explode(sequence(1, copies))"))
+        return copies.drop("copies")
 
-    @cached_property
     def inbound_links(self) -> DataFrame:
         """The links whose target title carries the topic, whether or not that page exists."""
-        return measured(link_view(self.links).where(self._carries("dest_title")))
+        return link_view(self.links).where(self._carries("dest_title"))
 
     def outbound(self, detail: Column | str = "p_revisions") -> DataFrame:
         """The pages that seeds link to, once per link, with the linking ``seed_id``.
 
         ``detail`` stands in for the history, and is computed before a page is repeated.
         """
-        links = self.outbound_links.toDF("seed_id", "p_title")
+        links = self.outbound_links().toDF("seed_id", "p_title")
         pages = self.pages.select("p_id", "p_title", detail)
         return salted_join(links, pages, ["p_title"]).select(*pages.columns, "seed_id")
 
     def inbound(self, detail: Column | str = "p_revisions") -> DataFrame:
         """The pages that link to the topic, once per link, with the link's ``dest_title``."""
-        links = self.inbound_links.withColumnRenamed("src", "p_id")
+        links = self._arriving.withColumnRenamed("src", "p_id")
         pages = self.pages.select("p_id", "p_title", detail)
         return salted_join(links, pages, ["p_id"]).select(*pages.columns, "dest_title")
 
@@ -81,8 +79,8 @@ class WeightedTopic:
         Links are counted per title and per source before they meet the pages, so a much-linked
         title is one row, and no history is read.
         """
-        by_title = self.outbound_links.groupBy("dest_title").count().toDF("p_title", "outbound")
-        by_source = self.inbound_links.groupBy("src").count().toDF("p_id", "inbound")
+        by_title = self._leaving.groupBy("dest_title").sum("copies").toDF("p_title", "outbound")
+        by_source = self._arriving.groupBy("src").count().toDF("p_id", "inbound")
         return (
             self.pages.select("p_id", "p_title")
             .join(by_title, "p_title", "left")
@@ -120,5 +118,15 @@ class WeightedTopic:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
+    @cached_property
+    def _leaving(self) -> DataFrame:
+        """The seeds' links with the number of ``copies`` of their seed, scanned for only once."""
+        seeds = self.seeds().groupBy("p_id").count().toDF("src", "copies")
+        return measured(selective_join(link_view(self.links), seeds, ["src"]))
+
+    @cached_property
+    def _arriving(self) -> DataFrame:
+        return measured(self.inbound_links())
+
     def _carries(self, title: str) -> Column:
         return carries(title, self.topic, self.wildcards)

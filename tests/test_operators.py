@@ -77,6 +77,13 @@ def test_giant_groups_are_never_paired_up(spark):
     assert_same_rows(closest.where("member = 777"), [(777, 1, 776, 3), (777, 2, 0, 2)])
 
 
+def test_members_that_share_only_hubs_are_never_compared(spark):
+    """All 200,000 members have three of their five groups in common, which isn't enough."""
+    groups = "stack(5, -1L, -2L, -3L, id DIV 2, 1000000 + id) AS group"
+    similar = overlap.similar_members(spark.range(200_000).selectExpr("id AS member", groups), 0.6)
+    assert_same_rows(similar.groupBy("shared", "jaccard").count(), [(4, 4 / 6, 100_000)])
+
+
 def test_keywords_beyond_one_block_are_all_found(spark, either_path):
     words = [*map(str, range(140)), "7", "É", "'", "\\", "", None]
     texts = ["", "0", "63 64", "127128", "139", "l'été\\"]

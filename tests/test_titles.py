@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from contextlib import suppress
 
 import pytest
+from pyspark.sql import functions as F
 
 from inktrail.lake.derived import WordIndex
 from inktrail.lake.layout import Lake
@@ -108,6 +109,16 @@ def test_weights_equal_copies_even_when_pages_repeat(spark, odd_folder):
     assert_same_rows(stages.contributor_counts(), [(*who, n) for who, n in copies.items()])
 
 
+def test_copies_of_a_seed_and_of_its_link_are_counted_not_joined(spark):
+    def repeated(table, row):
+        copies = F.explode(F.sequence(F.lit(1), F.lit(100_000)))
+        return rows.frame(spark, table, [row]).withColumn("copy", copies).drop("copy")
+
+    pages = repeated("page_history", rows.page(1, "Hub", rows.revision(1)))
+    stages = WeightedTopic(pages, repeated("page_link", rows.link(1, "Hub")), "hub")
+    assert tuples(stages.top_contributors()) == [(1, *rows.ANA, 10**5 + 10**15 + 10**10)]
+
+
 def test_views_give_sql_users_the_same_ranking_and_follow_the_topic(spark, odd_folder):
     by_hand = """
         SELECT who.*, count(*) FROM (
