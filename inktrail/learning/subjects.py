@@ -17,6 +17,7 @@ from inktrail.plans.topic import reached_ids, seed_nodes
 from inktrail.scratch import Staged, materialize, stage
 
 # Vectors travel as integers of this scale, so their sums don't depend on the order of the terms.
+# A sum has room for 2 ** 38 of them.
 _FIXED_POINT = 1 << 24
 
 
@@ -39,7 +40,7 @@ def page_vectors(
     graph = _with_attributes(link_graph(pages, links), editors.toDF("node", "attribute"))
     edges = Edges(graph.undirected().unionByName(graph.loops()))
     axes = [f"x{axis}" for axis in range(dimensions)]
-    totals = F.expr(f"array({', '.join(f'sum(CAST({x} AS decimal(30)))' for x in axes)})")
+    totals = F.array(*map(F.sum, axes))
 
     start = (f"hash(node, '{x}') DIV 256 AS {x}" for x in axes)
     state = stage(edges.degrees().selectExpr("node", "degree", *start), totals=totals)

@@ -85,6 +85,7 @@ def test_title_repair(spark, folder, tmp_path):
     ("topic", "wildcards", "expected"),
     [
         ("L'A", False, [0]),
+        # An injection attempt, made up for the test.
         ("' OR 1=1 --", False, []),
         ("%", False, [1]),
         ("a_b", False, [2]),
