@@ -9,66 +9,50 @@ from inktrail.functions.contributors import CONTRIBUTOR, contributor_columns, co
 from inktrail.operators.revisions import revision_rows
 from inktrail.operators.selective import restricted
 from inktrail.scratch import measured
-from inktrail.sources.schemas import PAGE_HISTORY, PAGE_LINK, REVISION
+from inktrail.sources.schemas import PAGE_LINK, REVISION
 
 LINK_KEY = ("pl_from", "pl_namespace", "pl_title")
 CHANGE_KINDS = ("add", "remove")
 
-_PLACE = ("p_id", "r_id", "position")
-
 
 def merged_pages(pages: DataFrame, feed: DataFrame) -> DataFrame:
     """Upsert feed revisions into the nested page histories.
 
     A revision that its page already has replaces it in place. Others are appended by ``r_id``,
     and the last of these gives the page its title and namespace. Stored histories are never taken
-    apart: a page's changes are gathered and spliced into the one row that it has in the master.
+    apart: a page's feed rows are gathered and spliced into the one row that must hold them anyway.
     """
+    delivery = F.struct("r_id", "p_title", "p_namespace", F.struct(*REVISION.names).alias("new"))
+    by_page = feed.dropDuplicates(["r_id"]).groupBy("p_id")
+    deliveries = by_page.agg(F.sort_array(F.collect_list(delivery)).alias("deliveries"))
     edited = measured(feed.select("p_id").distinct())
-    changes = _page_changes(revision_rows(pages.join(edited, "p_id"), *_PLACE), feed)
-    stored = F.coalesce("p_revisions", F.array())
-    corrected = F.zip_with(stored, _in_place("corrections"), lambda old, new: F.coalesce(new, old))
-    renewed = pages.join(edited, "p_id").join(changes, "p_id", "right")
-    renewed = renewed.withColumns(
-        {
-            "p_title": F.coalesce("head.p_title", "p_title"),
-            "p_namespace": F.coalesce("head.p_namespace", "p_namespace"),
-            "p_revisions": F.concat(corrected, "additions.revision"),
-        }
-    )
-    untouched = pages.join(edited, "p_id", "anti")
-    return renewed.select(*PAGE_HISTORY.names).unionByName(untouched)
-
-
-def _page_changes(places: DataFrame, feed: DataFrame) -> DataFrame:
-    """Per page: its ``corrections`` by position, its ``additions`` by id, and any new ``head``."""
-    fresh = feed.dropDuplicates(["p_id", "r_id"]).withColumn("revision", F.struct(*REVISION.names))
-    is_added = F.col("position").isNull()
-
-    def ordered(wanted: Column, by: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(wanted, F.struct(by, "revision"))))
-
-    head = F.max_by(F.struct("p_title", "p_namespace"), F.when(is_added, F.col("r_id")))
-    return (
-        fresh.join(places, ["p_id", "r_id"], "left")
-        .groupBy("p_id")
-        .agg(
-            ordered(~is_added, "position").alias("corrections"),
-            ordered(is_added, "r_id").alias("additions"),
-            head.alias("head"),
-        )
+
+    stored, last_added = F.coalesce("p_revisions", F.array()), F.try_element_at("added", F.lit(-1))
+    added = F.transform(F.array_except("deliveries.r_id", stored["r_id"]), _delivery_of)
+    corrected = F.transform(stored, lambda old: F.coalesce(_delivery_of(old["r_id"])["new"], old))
+    renewed = pages.join(edited, "p_id").join(deliveries, "p_id", "right")
+    renewed = renewed.withColumn("added", added).select(
+        F.coalesce(last_added["p_title"], "p_title").alias("p_title"),
+        F.coalesce(last_added["p_namespace"], "p_namespace").alias("p_namespace"),
+        "p_id",
+        F.concat(corrected, "added.new").alias("p_revisions"),
     )
+    return renewed.unionByName(pages.join(edited, "p_id", "anti"))
 
 
-def _in_place(corrections: str) -> Column:
-    """A list with each corrected revision at its position, and nulls in between."""
+def _delivery_of(r_id: Column) -> Column:
+    """The element of the sorted ``deliveries`` with this id, or null.
+
+    A binary search keeps this fast on a page with both a long history and many new revisions.
+    """
 
-    def after_gap(correction: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get(corrections, index - 1)["position"], F.lit(0))
-        gap = F.array_repeat(F.lit(None), correction["position"] - previous - 1)
-        return F.concat(gap, F.array(correction["revision"]))
+    def advance(at: Column, power: Column) -> Column:
+        further = at + F.pow(2, power).cast("int")
+        return F.when(F.get("deliveries", further)["r_id"] <= r_id, further).otherwise(at)
 
-    return F.flatten(F.transform(corrections, after_gap))
+    powers = F.expr("sequence(ceil(log2(size(deliveries))), 0, -1)")
+    nearest = F.get("deliveries", F.aggregate(powers, F.lit(0), advance))
+    return F.when(nearest["r_id"] == r_id, nearest)
 
 
 def merged_heads(pages: DataFrame, feed: DataFrame) -> DataFrame:

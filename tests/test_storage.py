@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from inktrail import scratch
 from inktrail.lake.derived import RevisionsByYear, StoredRanking
 from inktrail.lake.master import Master, SnapshotDamaged
+from inktrail.plans.feeds import merged_pages
 from inktrail.queries import topics_sql, upkeep, weighted, weighted_sql
 from inktrail.queries.defaults import NARROW_TOPIC
 from inktrail.sources.avro import AVRO_FORMAT, as_avro, read_avro
@@ -129,6 +130,21 @@ def test_merging_the_same_feeds_again_changes_nothing(data, master):
     assert_same_rows(*states)
 
 
+def test_each_copy_of_a_repeated_page_is_merged_on_its_own(spark):
+    histories, delivered = [(1, 2, 3), (1, 2, 3), (30, 2, 99, 2), ()], range(2, 68, 2)
+    pages = [rows.page(7, "Old", *map(rows.revision, history)) for history in histories]
+    feed = [rows.feed_revision(r_id, 7, 0, rows.BEN, f"Title {r_id}") for r_id in delivered]
+    merged = merged_pages(
+        rows.frame(spark, "page_history", pages), rows.frame(spark, "revision_feed", feed * 2)
+    )
+    expected = []
+    for history in histories:
+        ids = [*history, *(r_id for r_id in delivered if r_id not in history)]
+        expected.append(("Title 66", ids, ["Ben" if r_id in delivered else "Ana" for r_id in ids]))
+    found = merged.select("p_title", "p_revisions.r_id", "p_revisions.r_contributor.r_username")
+    assert_same_rows(found, expected)
+
+
 def test_refreshing_a_ranking_again_changes_nothing(spark, data, odd_folder, tmp_path):
     StoredRanking(spark, str(tmp_path), NARROW_TOPIC).build(data.pages, data.links)
     ranking = StoredRanking(spark, str(tmp_path), NARROW_TOPIC)
