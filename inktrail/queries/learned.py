@@ -1,19 +1,31 @@
-"""Queries that train a model. Those with held-out data log their quality."""
+"""Queries that train a model. Those with held-out data keep a table ``quality`` under ``out``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from inktrail.functions.literals import constant_rows
 from inktrail.learning import accounts, reverts, subjects, suggestions
+from inktrail.learning.models import Predictions
 from inktrail.plans.topic import experts
-from inktrail.queries.defaults import NARROW_TOPIC
+from inktrail.queries.defaults import NARROW_TOPIC, output_folder
 from inktrail.sources.data_folder import DataFolder
+from inktrail.sources.table import Table
 
 
-def learned_bot_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def _reported(predictions: Predictions, out: str | None) -> DataFrame:
+    """Store a model's quality and return its rows."""
+    spark = predictions.rows.sparkSession
+    measures = [{"measure": name, "value": value} for name, value in predictions.quality.items()]
+    report = Table(spark, f"{output_folder(spark, out)}/quality")
+    report.replace(constant_rows(spark, measures, "measure string, value double"))
+    return predictions.rows
+
+
+def learned_bot_accounts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Score how much each account's editing looks like a bot's."""
     data = DataFolder(spark, folder)
-    return accounts.bot_scores(data.pages, data.table("account_label")).rows
+    return _reported(accounts.bot_scores(data.pages, data.table("account_label")), out)
 
 
 def learned_human_experts(spark: SparkSession, folder: str, topic: str = NARROW_TOPIC) -> DataFrame:
@@ -28,21 +40,26 @@ def learned_account_segments(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.segments(DataFolder(spark, folder).pages)
 
 
-def learned_revert_risk(spark: SparkSession, folder: str) -> DataFrame:
+def learned_revert_risk(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Predict which edits will be undone at once."""
-    return reverts.revert_risks(DataFolder(spark, folder).pages).rows
+    return _reported(reverts.revert_risks(DataFolder(spark, folder).pages), out)
 
 
-def learned_article_suggestions(spark: SparkSession, folder: str, rows: int = 10) -> DataFrame:
+def learned_article_suggestions(
+    spark: SparkSession, folder: str, rows: int = 10, out: str | None = None
+) -> DataFrame:
     """Suggest to each account the articles that it is likely to work on next."""
     data = DataFolder(spark, folder)
-    return suggestions.article_suggestions(data.pages, data.links, rows).rows
+    return _reported(suggestions.article_suggestions(data.pages, data.links, rows), out)
 
 
-def learned_link_suggestions(spark: SparkSession, folder: str, rows: int = 10) -> DataFrame:
+def learned_link_suggestions(
+    spark: SparkSession, folder: str, rows: int = 10, out: str | None = None
+) -> DataFrame:
     """Predict the links that are missing from each page."""
     data = DataFolder(spark, folder)
-    return suggestions.link_suggestions(data.pages, data.links, data.table("link_feed"), rows).rows
+    model = suggestions.link_suggestions(data.pages, data.links, data.table("link_feed"), rows)
+    return _reported(model, out)
 
 
 def learned_page_vectors(spark: SparkSession, folder: str) -> DataFrame:

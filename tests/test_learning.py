@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from inktrail.learning import accounts, reverts, subjects, suggestions
+from inktrail.queries import learned
 from inktrail.queries.common_sql import EDGES, NARROW, REVISIONS, members, one_topic
 from inktrail.queries.topics_sql import TOPIC_EXPERTS, TOPIC_PAGE_SET
 from inktrail.sources.data_folder import DataFolder
+from inktrail.sources.table import Table
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.plain_graph import PlainGraph
 from tests.support.rows import read_rows
@@ -107,6 +109,12 @@ def test_unlabelled_bots_are_told_from_unlabelled_people(data):
     assert verdicts and np.mean(verdicts) >= 0.7
 
 
+def test_a_query_stores_the_quality_of_its_model(spark, data, tmp_path):
+    learned.learned_bot_accounts(spark, data.path, str(tmp_path))
+    ((measure, value),) = Table(spark, f"{tmp_path}/quality").read().collect()
+    assert measure == "roc_area" and 0.85 <= value <= 1
+
+
 def test_one_class_gives_equal_scores(data):
     model = accounts.bot_scores(data.pages, data.table("account_label").where("is_bot"))
     assert model.rows.select("bot_score").distinct().count() == 1
