@@ -69,7 +69,7 @@ def _volumes(members: DataFrame) -> DataFrame:
 
 def _giants(edges: Edges, members: DataFrame) -> HotKeys:
     """The communities with so many edges that joins on their label must be salted."""
-    return hot_keys(members, ["label"], weight="degree") if is_large(edges.rows) else {}
+    return hot_keys(members, ["label"], weight="degree") if is_large(edges.rows) else HotKeys()
 
 
 def _move(edges: Edges, members: DataFrame, number: int) -> DataFrame:

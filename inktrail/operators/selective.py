@@ -7,16 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inktrail.functions.names import unused_name
 from inktrail.operators.skew import hot_keys, require_equal_types, salted_join
 from inktrail.scratch import Staged, is_large, stage
 
-# A choice of more rows than this may be too big for Spark to broadcast.
-SMALL_CHOICE_ROWS = 500_000
-
 # The Bloom filter has at most this many 64-bit words (32 MiB), however many keys it holds.
-_MAX_WORDS = 1 << 22
-# At 6 keys per word it lets 2% of other rows pass; at 32 about half, and stops being worth it.
-_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 6, 32
+# Only the words in use are sent, so a few keys can be given a sparse filter for nothing.
+_MIN_WORDS, _MAX_WORDS = 1 << 18, 1 << 22
+# At 6 keys per word it lets 2% of other rows pass; at 32 about half.
+_KEYS_PER_WORD = 6
 
 
 def selective_join(big: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,12 +28,10 @@ def selective_join(big: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> Da
     if not (is_large(big) or is_large(chosen)):
         return big.join(chosen, list(keys))
     choice = stage(chosen)
-    if choice.count <= SMALL_CHOICE_ROWS:
+    if choice.fits_broadcast():
         return big.join(choice.rows, list(keys))
-    hot = hot_keys(big, keys)
-    if choice.count <= _MAX_WORDS * _MOST_KEYS_PER_WORD:
-        big = _possible_matches(big, choice, keys)
-    return salted_join(big, choice.rows, keys, hot=hot)
+    suspects = bloom_join(big, choice, keys)
+    return salted_join(suspects, choice.rows, keys, hot=hot_keys(big, keys))
 
 
 def restricted(big: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
@@ -45,13 +42,34 @@ def restricted(big: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     return selective_join(big, chosen.select(key).distinct(), [key]).select(*big.columns)
 
 
-def _possible_matches(big: DataFrame, choice: Staged, keys: Sequence[str]) -> DataFrame:
-    """A blocked Bloom filter (Putze, Sanders and Singler, 2007): three bits of one word per key."""
+def without(big: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``big`` whose ``key`` doesn't occur in ``unwanted``.
+
+    If those keys are too many to broadcast, ``big`` is read twice: rows that a Bloom filter clears
+    pass straight through, and only the others are shuffled.
+    """
+    choice = stage(unwanted.select(key))
+    if choice.fits_broadcast():
+        return big.join(choice.rows, key, "anti")
+    clear, suspects = (bloom_join(big, choice, [key], how) for how in ("anti", "semi"))
+    cleared = salted_join(suspects, choice.rows, [key], "anti", hot_keys(big, [key]))
+    return cleared.unionByName(clear)
+
+
+def bloom_join(
+    big: DataFrame, choice: Staged, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The rows of ``big`` that may match the choice or, if ``how`` is anti, that surely don't.
+
+    It broadcasts a blocked Bloom filter (Putze, Sanders and Singler, 2007), with three bits of one
+    word per key.
+    """
     require_equal_types(big, choice.rows, keys)
     digest = f"xxhash64({', '.join(keys)})"
-    words = min(_MAX_WORDS, choice.count // _KEYS_PER_WORD + 1)
+    words = min(_MAX_WORDS, max(_MIN_WORDS, choice.count // _KEYS_PER_WORD))
     word = F.expr(f"({digest} >>> 18) % {words}")
     bits = F.expr(" | ".join(f"(1L << int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12)))
-    bloom = choice.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return big.join(F.broadcast(bloom), may_match).drop("_word", "_bits")
+    place, content = unused_name("_word", big), unused_name("_bits", big)
+    bloom = choice.rows.groupBy(word.alias(place)).agg(F.bit_or(bits).alias(content))
+    may_match = (word == F.col(place)) & (F.col(content).bitwiseAND(bits) == bits)
+    return big.join(F.broadcast(bloom), may_match, how).drop(place, content)

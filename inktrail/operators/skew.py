@@ -6,25 +6,56 @@ one side is an aggregate, as in most lookups and iterations, the hot keys are sa
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from math import ceil
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType, TimestampType
 
-from inktrail.functions.literals import constant
-from inktrail.scratch import is_large
+from inktrail.functions.names import quoted, unused_name
+from inktrail.scratch import is_large, stage
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 500_000
 
-_MAX_HOT_KEYS = 1000
+# A hot key must also hold this share of all hot rows, so at most a million are broadcast.
+_HOT_KEY_SHARE = 1e-6
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 # Salts reach tasks by hash, so it takes several per task to load the tasks evenly.
 _SALTS_PER_TASK = 8
 
-# The number of salts for each hot key, by the key's xxhash64.
-HotKeys = Mapping[int, int]
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys to be salted, as a ``table`` of each key's xxhash64 and its number of salts."""
+
+    table: DataFrame | None = None
+
+    def __bool__(self) -> bool:
+        return self.table is not None
+
+    def dealt(self, rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+        """Give each row one of its key's salts, in the column ``salt``.
+
+        The salt depends on the row's plain fields and on its partition. So equal rows part too,
+        and a retried task deals its rows as before in whatever order it meets them.
+        """
+        plain = BinaryType | NumericType | StringType | TimestampType
+        fields = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, plain)]
+        chosen = F.pmod(F.hash(F.spark_partition_id(), *fields), F.col(salt))
+        return self._with_counts(rows, keys, salt).withColumn(salt, chosen)
+
+    def copied(self, rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+        """Repeat each row for all of its key's salts, in the column ``salt``."""
+        every = F.explode(F.sequence(F.lit(0), F.col(salt) - 1))
+        return self._with_counts(rows, keys, salt).withColumn(salt, every)
+
+    def _with_counts(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        digest = unused_name("_hot_key", rows)
+        counts = F.broadcast(self.table.toDF(digest, name))
+        joined = rows.join(counts, F.xxhash64(*keys) == F.col(digest), "left")
+        return joined.drop(digest).withColumn(name, F.coalesce(name, F.lit(1)))
 
 
 def task_count(spark: SparkSession) -> int:
@@ -38,34 +69,36 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def salt_count(rows: float, tasks: int) -> int:
-    """The number of salts over which a key with this many rows is dealt."""
-    return _SALTS_PER_TASK * min(tasks, ceil(rows / HOT_KEY_ROWS))
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
-    """Find the keys with most rows beyond ``HOT_KEY_ROWS``.
+    """Find the keys with more than ``HOT_KEY_ROWS`` rows.
 
     They are estimated from a sample, which can only affect how a join is spread, not its result.
     With a ``weight`` column each row stands for that many, so that a small table of totals can
     speak for a big one that would be costly to compute twice.
     """
+    digest = F.xxhash64(*keys).alias("digest")
     if weight:
-        weighted = rows.select(*keys, F.col(weight).alias("_rows"))
+        weighted = rows.select(digest, F.col(weight).alias("size"))
     elif is_large(rows):
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-        weighted = rows.select(*keys, F.lit(1 / fraction).alias("_rows")).sample(fraction, seed=0)
+        weighted = rows.sample(fraction, seed=0).select(digest, F.lit(1 / fraction).alias("size"))
     else:
-        return {}
-    sizes = weighted.groupBy(F.xxhash64(*keys)).agg(F.sum("_rows").alias("_rows"))
-    hot = sizes.where(F.col("_rows") > HOT_KEY_ROWS).orderBy(F.desc("_rows"))
-    tasks = task_count(rows.sparkSession)
-    return {key: salt_count(size, tasks) for key, size in hot.take(_MAX_HOT_KEYS)}
+        return HotKeys()
+    sizes = weighted.groupBy("digest").agg(F.sum("size").alias("size"))
+    hot = stage(sizes.where(F.col("size") > HOT_KEY_ROWS), total=F.sum("size"))
+    if not hot.count:
+        return HotKeys()
+    tasks = F.least(F.ceil(F.col("size") / HOT_KEY_ROWS), F.lit(task_count(rows.sparkSession)))
+    hottest = hot.rows.where(F.col("size") >= hot.figures["total"] * _HOT_KEY_SHARE)
+    return HotKeys(hottest.select("digest", (_SALTS_PER_TASK * tasks).cast("int")))
 
 
 def gathered(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Bring each key's rows together in one task, and a ``hot`` key's in several."""
-    return spread(rows, *keys, _salt(rows, keys, hot)) if hot else spread(rows, *keys)
+    if not hot:
+        return spread(rows, *keys)
+    salt = unused_name("_salt", rows)
+    return spread(hot.dealt(rows, keys, salt), *keys, salt).drop(salt)
 
 
 def require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
@@ -92,9 +125,9 @@ def salted_join(
     if not hot:
         return many.join(few, list(keys), how)
     require_equal_types(many, few, keys)
-    dealt = many.withColumn("_salt", _salt(many, keys, hot))
-    copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salts(keys, hot) - 1)))
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salt = unused_name("_salt", many, few)
+    dealt, copies = hot.dealt(many, keys, salt), hot.copied(few, keys, salt)
+    return dealt.join(copies, [*keys, salt], how).drop(salt)
 
 
 def with_lookups(many: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFrame:
@@ -114,15 +147,3 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     The keys must not be null. ``rows`` is read more than once.
     """
     return salted_join(rows, rows.groupBy(*keys).agg(*totals), keys)
-
-
-def _salts(keys: Sequence[str], hot: HotKeys) -> Column:
-    key, counts = F.xxhash64(*keys), constant(list(hot.values()), "array<int>")
-    by_key = F.map_from_arrays(constant(list(hot), "array<bigint>"), counts)
-    return F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
-
-
-def _salt(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> Column:
-    """A salt that depends on the row alone, so that a retried task deals its rows as before."""
-    salts = _salts(keys, hot)
-    return F.when(salts > 1, F.pmod(F.hash(*rows.columns), salts)).otherwise(0)

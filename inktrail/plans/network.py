@@ -20,7 +20,6 @@ from inktrail.scratch import materialize, measured, stage
 HUB_SHARE = 0.25
 
 _MAX_HUBS = 32
-_MAX_SALTED_PAGES = 1000
 
 
 def degrees(graph: Graph) -> DataFrame:
@@ -69,12 +68,10 @@ def neighbourhood_experts(graph: Graph, pages: DataFrame, rows: int = 3) -> Data
 
     hub_cost = HUB_SHARE * (around.count + counts.count)
     costs = counts.rows.groupBy(F.col("dst").alias("node")).count().join(around.degrees(), "node")
-    costs = costs.selectExpr("*", "xxhash64(node) AS key", "double(count) * degree AS cost")
-    costs = costs.where(F.col("cost") > min(hub_cost, skew.HOT_KEY_ROWS))
-    costly = costs.orderBy(F.desc("cost")).take(_MAX_SALTED_PAGES)
-    hubs = [page.node for page in costly if page.cost > hub_cost][:_MAX_HUBS]
-    tasks = skew.task_count(pages.sparkSession)
-    hot = {page.key: min(page.degree, skew.salt_count(page.cost, tasks)) for page in costly}
+    costs = costs.selectExpr("node", "double(count) * degree AS cost")
+    costly = costs.where(F.col("cost") > hub_cost).orderBy(F.desc("cost"))
+    hubs = [page.node for page in costly.take(_MAX_HUBS)]
+    hot = skew.hot_keys(costs, ["node"], weight="cost")
 
     neighbours, is_hub = around.rows.withColumnRenamed("src", "p_id"), F.col("dst").isin(hubs)
     handed = salted_join(neighbours.where(~is_hub), counts.rows.where(~is_hub), ["dst"], hot=hot)

@@ -57,22 +57,33 @@ class Staged:
     figures: dict[str, Any]
     _folder: str
 
+    def fits_broadcast(self) -> bool:
+        """Say whether the written files are so small that Spark will broadcast them in a join."""
+        spark = self.rows.sparkSession
+        threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+        number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
+        return Files(spark).size(self._folder) <= int(number) * 1024 ** " kmgtp".index(unit)
+
     def discard(self) -> None:
         """Free the space that ``stage`` took. ``rows`` can't be read afterwards."""
         Files(self.rows.sparkSession).remove_own(self._folder)
 
 
-def stage(rows: DataFrame, session: SparkSession | None = None, **figures: Column) -> Staged:
+def stage(
+    rows: DataFrame, session: SparkSession | None = None, codec: str = "snappy", **figures: Column
+) -> Staged:
     """Write ``rows`` once, computing the aggregate ``figures`` in the same pass.
 
-    The result is read through ``session``, by default the one ``rows`` belongs to.
+    The result is read through ``session``, by default the one ``rows`` belongs to. Long texts
+    take a third less space with the ``codec`` zstd.
     """
     spark = session or rows.sparkSession
     folder = Files(spark).claim(scratch_folder(spark, "stage"))
     observation = Observation()
     named = [figure.alias(name) for name, figure in figures.items()]
     writer = rows.observe(observation, F.count("*").alias("_rows"), *named).write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder, compression=codec)
     observed = dict(observation.get)
     written = spark.read.schema(rows.schema).parquet(folder)
     staged = Staged(written, observed.pop("_rows"), observed, folder)

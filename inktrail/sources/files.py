@@ -42,6 +42,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def children(self, folder: str) -> list[Entry]:
         """List a folder by name, leaving out hidden entries as Spark's readers do."""
         system, location = self._locate(folder)

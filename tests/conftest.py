@@ -7,7 +7,7 @@ import pytest
 
 from inktrail import scratch
 from inktrail.graph import paths
-from inktrail.operators import keywords, overlap, selective, skew
+from inktrail.operators import keywords, overlap, skew
 from inktrail.plans import network
 from inktrail.queries.catalog import catalog
 from inktrail.session import build_session
@@ -36,6 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -69,7 +71,6 @@ def as_if_huge(monkeypatch, settings):
     """Lower every size threshold, so that small tables take the paths meant for huge ones."""
     monkeypatch.setattr(scratch, "LARGE_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 6)
-    monkeypatch.setattr(selective, "SMALL_CHOICE_ROWS", 3)
     monkeypatch.setattr(avro, "SMALL_FILE_BYTES", 0)
     monkeypatch.setattr(history_xml, "STRETCH_LENGTH", 300)
     monkeypatch.setattr(keywords, "MAX_INLINE_KEYWORDS", 2)

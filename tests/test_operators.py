@@ -104,11 +104,23 @@ def test_selective_joins_equal_plain_ones(spark, as_if_huge):
     keys = ["a", "b"]
     assert_same_rows(selective.selective_join(big, chosen, keys), big.join(chosen, keys))
     assert_same_rows(selective.restricted(big, chosen, "a"), big.join(chosen, "a", "semi"))
+    assert_same_rows(selective.without(big, chosen, "a"), big.join(chosen, "a", "anti"))
+
+
+@pytest.mark.parametrize(("threshold", "expected"), [("20k", "bit_or"), ("1m", "BroadcastHashJoin")])
+def test_a_choice_is_filtered_or_broadcast_by_its_bytes(
+    spark, as_if_huge, settings, capsys, threshold, expected
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    big = spark.range(100_000).selectExpr("id", "sha2(string(id), 512) AS title")
+    selective.selective_join(big, big.where("id < 1000"), ["id", "title"]).explain()
+    plan = capsys.readouterr().out
+    assert expected in plan and ("SortMergeJoin" in plan) == (expected == "bit_or")
 
 
 def test_the_bloom_filter_turns_nearly_all_other_rows_away(spark):
     choice = stage(spark.range(0, 200_000, 100))
-    passed = selective._possible_matches(spark.range(200_000), choice, ["id"])
+    passed = selective.bloom_join(spark.range(200_000), choice, ["id"])
     assert passed.where("id % 100 = 0").count() == 2000 and passed.count() < 2000 + 0.03 * 200_000
 
 
@@ -134,6 +146,19 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, as_if_huge, settings):
     assert sum(hot for _, hot in tasks) == 1000 and max(hot for _, hot in tasks) < 300
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark, as_if_huge):
+    rows = spark.range(30_000).selectExpr("id % 1500 AS key", "id")
+    dealt = skew.hot_keys(rows, ["key"]).dealt(rows, ["key"], "salt")
+    salts = dealt.groupBy("key").agg(F.count_distinct("salt").alias("salts"))
+    assert salts.where("salts > 1").count() == 1500
+
+
+def test_equal_rows_of_a_hot_key_part_too(spark, as_if_huge):
+    rows = spark.range(800, numPartitions=8).selectExpr("0 AS key")
+    dealt = skew.hot_keys(rows, ["key"]).dealt(rows, ["key"], "salt")
+    assert dealt.distinct().count() > 4
+
+
 def test_rows_are_numbered_across_partitions(spark, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     numbered = ranking.number_rows(spark.range(5000).repartition(7), [F.desc("id")], "number")
