@@ -24,7 +24,7 @@ from inktrail.sources.files import Files
 LARGE_INPUT_BYTES = 64 << 20
 
 _RUN_FOLDER = f"inktrail-{uuid.uuid4().hex}"
-_scope: ContextVar[list[Staged] | None] = ContextVar("scratch_scope", default=None)
+_scopes: ContextVar[tuple[list[Staged], ...]] = ContextVar("scratch_scopes", default=())
 _prepared_roots: set[str] = set()
 
 
@@ -87,8 +87,8 @@ def stage(
     observed = dict(observation.get)
     written = spark.read.schema(rows.schema).parquet(folder)
     staged = Staged(written, observed.pop("_rows"), observed, folder)
-    if (scope := _scope.get()) is not None:
-        scope.append(staged)
+    if scopes := _scopes.get():
+        scopes[-1].append(staged)
     return staged
 
 
@@ -97,6 +97,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stage(rows).rows
 
 
+def outliving(rows: DataFrame) -> DataFrame:
+    """Write the result of the current ``scratch_scope``, which that scope must not discard."""
+    token = _scopes.set(_scopes.get()[:-1])
+    try:
+        return materialize(rows)
+    finally:
+        _scopes.reset(token)
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """Keep later filters on costly columns from being pushed down, which would repeat the cost.
 
@@ -125,10 +134,10 @@ def measured(rows: DataFrame) -> DataFrame:
 def scratch_scope() -> Iterator[None]:
     """Discard, on leaving the block, everything that was staged inside it."""
     staged: list[Staged] = []
-    token = _scope.set(staged)
+    token = _scopes.set((*_scopes.get(), staged))
     try:
         yield
     finally:
-        _scope.reset(token)
+        _scopes.reset(token)
         for result in staged:
             result.discard()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -79,14 +80,17 @@ class Files:
 
     def write_new(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing one is an error."""
-        draft = self.claim(f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-        system, location = self._locate(draft)
-        try:
-            stream = system.create(location, False)
-            try:
+        with self.drafting(path) as draft:
+            system, location = self._locate(draft)
+            with closing(system.create(location, False)) as stream:
                 stream.write(text.encode())
-            finally:
-                stream.close()
+
+    @contextmanager
+    def drafting(self, path: str) -> Iterator[str]:
+        """Lend a hidden path beside ``path``, and ``publish`` it if the block ends well."""
+        draft = self.claim(posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}"))
+        try:
+            yield draft
             self.publish(draft, path)
         finally:
             self.remove_own(draft)
