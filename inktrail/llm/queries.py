@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inktrail.llm import quality, rules
+from inktrail.llm.decontamination import flag_contaminated
 from inktrail.llm.documents import in_fold
+from inktrail.llm.extraction import extract_main_text
+from inktrail.llm.jaccard import near_duplicates
 from inktrail.llm.language import LanguageModel, learn_languages
+from inktrail.llm.license_texts import BASE_NAMES
+from inktrail.llm.licenses import scan_licenses
 from inktrail.llm.packing import pack_balanced
+from inktrail.llm.shingles import Similarity
 from inktrail.llm.token_shards import write_token_shards
 from inktrail.llm.tokens import Vocabulary, tokenizer_file
 from inktrail.scratch import scratch_folder
@@ -65,6 +71,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page along the paths that its host agrees on."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
 def balanced_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The pieces of ``docs`` in cost-balanced sequences, with their ids and a checksum of these."""
     path = tokenizer_file("word_bpe_49k.json", tokenizers)
@@ -80,6 +91,18 @@ def packing_plan(spark: SparkSession, folder: str, tokenizers: str | None = None
     return balanced_pieces(read_table(spark, folder, "documents"), tokenizers).drop("ids")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Say of every document whether it holds a benchmark item, verbatim or with other values."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark)
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that are linked by sharing 85% of their four-word shingles."""
+    found = near_duplicates(read_table(spark, folder, "documents"), Similarity(4, 0.85))
+    return found.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by thresholds learned from its language and source."""
     return rules.judge(read_table(spark, folder, "documents")).select(
@@ -93,3 +116,18 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum up the license names and notices in every document, and the four base names apart."""
+    is_base = F.col("template") < len(BASE_NAMES)
+    place, label = F.when(is_base, F.col("first_word")), F.when(is_base, F.col("label"))
+    found = scan_licenses(read_table(spark, folder, "documents")).per_document(
+        F.count(place).alias("n_base"),
+        F.min(place).alias("first_word"),
+        F.max(place).alias("last_word"),
+        F.array_join(F.sort_array(F.collect_set(label)), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.collect_set("label")), ",").alias("labels"),
+        F.max("similarity").alias("score"),
+    )
+    return found.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
