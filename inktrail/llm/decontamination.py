@@ -32,7 +32,7 @@ class LeakRules:
     # An item has leaked if one alignment has this many tokens, or all together this share of it.
     min_tokens: int = 13
     min_coverage: float = 0.6
-    # Changed windows count if this share of their alignment's bindings is free of conflict.
+    # Changed windows count if this share of the names, and of the amounts, is free of conflict.
     min_consistency: float = 0.75
     # A window in more templates than this is a stock phrase, such as an instruction, and is no sign
     # of any one item, unless that item has nothing rarer.
@@ -87,8 +87,8 @@ def decontaminate(
 
 def _index(benchmark: DataFrame, rules: LeakRules) -> Staged:
     """The telling windows of each template, with the tokens that they cover (``length``)."""
-    # Names are known by their capitals, so a copy that has lost its case needs a template too.
-    spellings = benchmark.selectExpr("item_id", "explode(array(text, lower(text))) AS text")
+    # Names are known by their capitals, so windows with a name are also indexed without them.
+    spellings = benchmark.selectExpr("item_id", "stack(2, true, text, false, lower(text)) (cased, text)")
     items = templates.canonicalise(spellings).withColumn("slots", _slots())
     items = items.withColumn("template", F.xxhash64("codes", "slots"))
     windows = templates.with_windows(items, range(rules.min_item_tokens, rules.window + 1))
@@ -96,10 +96,12 @@ def _index(benchmark: DataFrame, rules: LeakRules) -> Staged:
         windows.where(F.col("width") == F.least(F.size("codes"), F.lit(rules.window)))
         .withColumns({name: templates.window_of(name) for name in ("slots", "tokens")})
         .groupBy("digest", "template", "position", "slots")
-        .agg(F.min(F.struct("item_id", "tokens")).alias("first"))
+        .agg(F.min(F.struct("item_id", "tokens")).alias("first"), F.max("cased").alias("cased"))
     )
     sharing = F.count_distinct("template").alias("sharing")
-    windows = materialize(with_group_totals(materialize(windows), ["digest"], sharing))
+    windows = with_group_totals(materialize(windows), ["digest"], F.max("cased").alias("best"))
+    windows = with_group_totals(materialize(windows.where("cased = best")), ["digest"], sharing)
+    windows = materialize(windows)
     rarest = F.greatest(F.min("sharing"), F.lit(rules.max_templates)).alias("rarest")
     telling = with_group_totals(windows, ["template"], rarest).where("sharing <= rarest")
     telling = telling.withColumn("covered", F.expr("sequence(position, position + size(slots) - 1)"))
@@ -138,11 +140,15 @@ def _alignments(hits: DataFrame, rules: LeakRules) -> DataFrame:
         _united(F.when(F.col("found") == F.col("tokens"), F.col("covered"))).alias("verbatim"),
         _united(bindings).alias("bindings"),
     )
-    names = F.expr("filter(bindings, binding -> binding.slots < 0).found")
-    conflicts = sum(
-        F.size(each) - F.size(F.array_distinct(each)) for each in (F.col("bindings.slots"), names)
+    names, amounts = (F.expr(f"filter(bindings, each -> each.slots {sign} 0)") for sign in "<>")
+
+    def repeats(values: Column) -> Column:
+        return F.size(values) - F.size(F.array_distinct(values))
+
+    leeway = 1 - rules.min_consistency
+    is_consistent = (repeats(amounts["slots"]) <= leeway * F.size(amounts)) & (
+        repeats(names["slots"]) + repeats(names["found"]) <= leeway * F.size(names)
     )
-    is_consistent = conflicts <= (1 - rules.min_consistency) * F.size("bindings")
     covered = F.when(is_consistent, F.col("covered")).otherwise(F.col("verbatim"))
     return aligned.withColumn("covered", covered)
 

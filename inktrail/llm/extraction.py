@@ -18,8 +18,8 @@ from inktrail.llm.html_blocks import outline
 from inktrail.operators.skew import salted_join, with_group_totals
 from inktrail.scratch import materialize, stage
 
-# A page votes for this many of its containers, each with its score.
-VOTES_PER_PAGE = 3
+# A page votes, by their scores, for as many of its best containers as don't overlap.
+CANDIDATES_PER_PAGE = 8
 
 _OUTLINE = """
     blocks array<string>,
@@ -57,8 +57,16 @@ def winning_paths(parsed: DataFrame, min_share: float, min_texts: int) -> DataFr
     with many copies, can't outvote articles. A path needs ``min_texts`` different texts and
     ``min_share`` of the host's votes, which leaves room for several templates and bounds the list.
     """
-    ballots = parsed.where("host IS NOT NULL")
-    ballots = ballots.selectExpr("host", f"inline(slice(containers, 1, {VOTES_PER_PAGE}))")
+    ballot = f"""inline(aggregate(
+        slice(containers, 2, {CANDIDATES_PER_PAGE - 1}),
+        slice(containers, 1, 1),
+        (chosen, c) -> IF(
+            exists(chosen, b -> b.start < c.start + c.size AND c.start < b.start + b.size),
+            chosen,
+            array_append(chosen, c)
+        )
+    ))"""
+    ballots = parsed.where("host IS NOT NULL").selectExpr("host", ballot)
     # Whole numbers add up alike in any order.
     weight = F.round(F.max("score") * 1_000_000).cast("bigint").alias("weight")
     texts = ballots.groupBy("host", "path", "digest").agg(weight)
