@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from inktrail.llm import templates
 from inktrail.llm.documents import doc_key, drop_documents
+from inktrail.llm.templates import NAME
 from inktrail.operators.selective import bloom_join
 from inktrail.operators.skew import salted_join, with_group_totals
 from inktrail.scratch import Staged, materialize, outliving, scratch_scope, stage
@@ -88,7 +89,8 @@ def decontaminate(
 def _index(benchmark: DataFrame, rules: LeakRules) -> Staged:
     """The telling windows of each template, with the tokens that they cover (``length``)."""
     # Names are known by their capitals, so windows with a name are also indexed without them.
-    spellings = benchmark.selectExpr("item_id", "stack(2, true, text, false, lower(text)) (cased, text)")
+    both = "stack(2, true, text, false, lower(text)) AS (cased, text)"
+    spellings = benchmark.selectExpr("item_id", both)
     items = templates.canonicalise(spellings).withColumn("slots", _slots())
     items = items.withColumn("template", F.xxhash64("codes", "slots"))
     windows = templates.with_windows(items, range(rules.min_item_tokens, rules.window + 1))
@@ -104,7 +106,7 @@ def _index(benchmark: DataFrame, rules: LeakRules) -> Staged:
     windows = materialize(windows)
     rarest = F.greatest(F.min("sharing"), F.lit(rules.max_templates)).alias("rarest")
     telling = with_group_totals(windows, ["template"], rarest).where("sharing <= rarest")
-    telling = telling.withColumn("covered", F.expr("sequence(position, position + size(slots) - 1)"))
+    telling = telling.selectExpr("*", "sequence(position, position + size(slots) - 1) AS covered")
     totals = F.size(_united("covered")).alias("length"), F.min("first.item_id").alias("item_id")
     index = with_group_totals(materialize(telling), ["template"], *totals).select(
         "digest", "template", "item_id", "length", "position", "covered", "slots", "first.tokens"
@@ -113,17 +115,17 @@ def _index(benchmark: DataFrame, rules: LeakRules) -> Staged:
 
 
 def _slots() -> Column:
-    """For each token 0 if it is fixed, or else a number for its value, which is negative for names."""
+    """For each token 0 if it is fixed, or else a number for its value, negative for a name."""
     values = F.filter("tokens", lambda _, place: templates.is_slot(F.col("codes")[place]))
 
     def numbered(distinct: Column) -> Column:
         def number(code: Column, token: Column) -> Column:
-            signed = F.when(code == templates.NAME, -1).otherwise(1) * F.array_position(distinct, token)
+            signed = F.array_position(distinct, token) * F.when(code == NAME, -1).otherwise(1)
             return F.when(templates.is_slot(code), signed).otherwise(0)
 
         return F.zip_with("codes", "tokens", number)
 
-    # Passing the distinct values through a one-element array computes them once, not once per token.
+    # Passed through a one-element array, the distinct values are computed once, not per token.
     return F.transform(F.array(F.array_distinct(values)), numbered)[0]
 
 

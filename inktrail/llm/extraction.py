@@ -33,18 +33,19 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.1, min_texts: int =
 
     Text blocks are joined by line feeds, with references decoded and white space made one space.
     A page takes the most-voted of its host's ``winning_paths`` that it has; if it has none, or no
-    URL, its own best. Null, empty or all-furniture ``html`` gives an empty text. Every row gives one
-    row, even if repeated. Other columns are ignored.
+    URL, its own best. Null, empty or all-furniture ``html`` gives an empty text. Every row gives
+    one row, even if repeated. Other columns are ignored.
     """
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
     parsed = pages.select("page_id", "url", host, _outline("html").alias("outline"))
     parsed = stage(parsed.select("page_id", "url", "host", "outline.*"), codec="zstd").rows
     winners = materialize(winning_paths(parsed, min_share, min_texts))
     agreed = F.get(F.array_intersect("paths", "containers.path"), 0)
-    chosen = salted_join(parsed, winners, ["host"], "left").withColumns(
-        {"path": F.coalesce(agreed, F.get("containers.path", 0)), "by_consensus": agreed.isNotNull()}
-    )
-    parts = "transform(filter(containers, c -> c.path = path), c -> slice(blocks, c.start + 1, c.size))"
+    path = F.coalesce(agreed, F.get("containers.path", 0))
+    chosen = salted_join(parsed, winners, ["host"], "left")
+    chosen = chosen.withColumns({"path": path, "by_consensus": agreed.isNotNull()})
+    on_path = "filter(containers, c -> c.path = path)"
+    parts = f"transform({on_path}, c -> slice(blocks, c.start + 1, c.size))"
     extracted = chosen.withColumn("text", F.array_join(F.flatten(F.expr(parts)), "\n"))
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "path", "by_consensus")
@@ -70,8 +71,8 @@ def winning_paths(parsed: DataFrame, min_share: float, min_texts: int) -> DataFr
     # Whole numbers add up alike in any order.
     weight = F.round(F.max("score") * 1_000_000).cast("bigint").alias("weight")
     texts = ballots.groupBy("host", "path", "digest").agg(weight)
-    votes = texts.groupBy("host", "path").agg(F.sum("weight").alias("votes"), F.count("*").alias("n"))
-    votes = materialize(votes.where(F.col("n") >= min_texts))
+    votes = texts.groupBy("host", "path").agg(F.expr("sum(weight) votes"), F.expr("count(*) texts"))
+    votes = materialize(votes.where(F.col("texts") >= min_texts))
     tallied = with_group_totals(votes, ["host"], F.sum("votes").alias("all_votes"))
     ranking = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))["path"]
     won = tallied.where(F.col("votes") >= min_share * F.col("all_votes")).where("votes > 0")

@@ -1,4 +1,4 @@
-"""One page as blocks of text, and the containers that may hold its article with a score for each."""
+"""One page as blocks of text, and a score for each container that may hold its article."""
 
 from __future__ import annotations
 
@@ -25,11 +25,12 @@ FURNITURE_TAGS = set(
     script select style svg template textarea title video""".split()
 )
 FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
-    discussion disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply respond search share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
+    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
+    copyright dialog discussion disqus footer gdpr header login masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related replies reply
+    respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 
 # Opening the key ends any of these that is the innermost open block.
@@ -86,7 +87,7 @@ class _Container:
     prose_by_child_path: Counter = field(default_factory=Counter)
 
     def score(self) -> float:
-        """Its prose. Unless it is marked as an article, parts of different kinds count against it."""
+        """Its prose. Unless it is marked as an article, parts of other kinds count against it."""
         marks = (self.element.tag == "article") + (self.has_headline and self.parent is not None)
         parts = self.prose_by_child_path.values()
         if marks:
@@ -98,14 +99,15 @@ class _Container:
 def outline(html: str) -> dict:
     """The ``blocks`` of a page outside its furniture, and its ``containers``, best first.
 
-    A container has a generalised ``path``, ``size`` blocks from ``start``, its ``score`` relative to
-    the best, and a ``digest`` of its text. Of equal scores the innermost comes first.
+    A container has a generalised ``path``, ``size`` blocks from ``start``, its ``score`` relative
+    to the best, and a ``digest`` of its text. Of equal scores the innermost comes first.
     """
     page = _Page()
     page.read(html)
     _drop_furniture(page.elements)
     containers = _find_containers(page.elements)
-    title = " ".join("".join(text for _, owner, text in page.pieces if owner.tag == "title").split())
+    title = "".join(text for _, owner, text in page.pieces if owner.tag == "title")
+    title = " ".join(title.split())
     numbers, blocks, digests = [], [], [0]
     for number, pieces in groupby(filter(_is_kept, page.pieces), key=lambda piece: piece[0]):
         _, owners, texts = zip(*pieces)
@@ -118,7 +120,8 @@ def outline(html: str) -> dict:
             holder.own_prose += max(0, len(block) - linked)
             holder.has_headline |= owners[0].in_heading and not linked and title.startswith(block)
     for each in reversed(containers[1:]):
-        each.parent.prose_by_child_path[each.path] += each.own_prose + each.prose_by_child_path.total()
+        prose = each.own_prose + each.prose_by_child_path.total()
+        each.parent.prose_by_child_path[each.path] += prose
     ranked = sorted(reversed(containers), key=_Container.score, reverse=True)
     best, described = max(ranked[0].score(), 1), []
     for each in ranked:
@@ -177,7 +180,7 @@ def _find_containers(elements: list[_Element]) -> list[_Container]:
 
 
 class _Page(HTMLParser):
-    """The elements of a page, parents first, and its pieces of text with their block and element."""
+    """A page's elements, parents first, and its pieces of text with their block and element."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)

@@ -63,9 +63,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         linked = linked.join(labels.selectExpr("node AS set", "first AS label"), "set")
         related = classes.join(linked, "set", "left").where("copies > 1 OR links > 0")
         related = materialize(related.withColumn("label", F.coalesce("label", "set")))
-        verdicts = with_group_totals(related, ["label"], F.min("lowest").alias("leader")).selectExpr(
-            "digest", "leader", "copies - 1 + coalesce(links, 0) AS n_links"
-        )
+        led = with_group_totals(related, ["label"], F.min("lowest").alias("leader"))
+        verdicts = led.selectExpr("digest", "leader", "copies - 1 + coalesce(links, 0) AS n_links")
         hot = hot_keys(related, ["digest"], weight="copies")
         return outliving(
             salted_join(summaries, verdicts, ["digest"], "left", hot).selectExpr(

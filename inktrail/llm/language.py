@@ -67,8 +67,8 @@ class LanguageModel:
 
         @F.arrow_udf("lang_pred string, score double")
         def guess_language(texts: pa.Array) -> pa.Array:
-            parts = text_slices(texts)
-            return pa.concat_arrays([_score(texts[part], languages, tables.value) for part in parts])
+            scored = [_score(texts[part], languages, tables.value) for part in text_slices(texts)]
+            return pa.concat_arrays(scored)
 
         return guess_language("text")
 
@@ -121,7 +121,7 @@ def _grams(words: DataFrame) -> DataFrame:
 
 
 def _tables(entries: pa.Table, languages: list[str], floor: float) -> tuple[list[dict], list]:
-    """Each order's features with their numbers, and each language's log frequencies over a floor."""
+    """Each order's numbered features, and each language's log frequencies over a floor."""
     indices: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
     numbers, size = np.empty(len(entries), np.int64), 0
     keys = zip(entries["order"].to_pylist(), entries["feature"].to_pylist())
@@ -191,7 +191,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, word, owner = _words(batch["text"][part])
             languages = batch["lang"][part].dictionary_encode()
             uses = pa.table({"lang": languages.indices.take(owner), "word": word})
-            counts = uses.group_by(["lang", "word"], use_threads=False).aggregate([([], "count_all")])
+            pairs = uses.group_by(["lang", "word"], use_threads=False)
+            counts = pairs.aggregate([([], "count_all")])
             yield pa.record_batch(
                 {
                     "lang": languages.dictionary.take(counts["lang"].to_numpy()),

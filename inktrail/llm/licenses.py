@@ -35,8 +35,9 @@ _DRIFT, _MIN_VOTES = 0.25, 0.15
 class LicenseScan(NamedTuple):
     """``documents``: ``doc_id``, ``doc_key`` and ``n_words`` of every row. ``spans``: the findings.
 
-    A span has the document's ``doc_id`` and ``doc_key``, the ``template``'s index and ``label``, its
-    ``first_word`` (counted from 0), its ``length`` in words, and its ``similarity`` to the template.
+    A span has the document's ``doc_id`` and ``doc_key``, the ``template``'s index and ``label``,
+    its ``first_word`` (counted from 0), its ``length`` in words, and its ``similarity`` to the
+    template.
     """
 
     documents: DataFrame
@@ -172,6 +173,7 @@ def _without_rivals(spans: DataFrame) -> DataFrame:
     reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("exact") | (F.col("first_word") >= F.coalesce(reached, F.lit(0)))
     placed = spans.withColumn("opens", opens).withColumn("place", F.count_if("opens").over(order))
-    rivals = Window.partitionBy("doc_key", "exact", "place").orderBy(F.desc("similarity"), "template")
+    rivals = Window.partitionBy("doc_key", "exact", "place")
+    rivals = rivals.orderBy(F.desc("similarity"), "template")
     best = placed.withColumn("rank", F.row_number().over(rivals)).where("rank = 1")
     return best.drop("exact", "opens", "place", "rank")

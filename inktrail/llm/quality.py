@@ -110,9 +110,9 @@ def non_negative_risk_slopes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The slope of the risk under the sigmoid loss in each example's logit, given their scores.
 
-    The risk is ``prior * mean(1 - positives) + max(0, mean(unlabelled) - prior * mean(positives))``.
-    Its second part estimates the loss on negatives. Below 0 that shows overfitting, and the slopes
-    then lead back up instead.
+    The risk is ``prior * mean(1 - positives) + max(0, mean(unlabelled) - prior *
+    mean(positives))``. Its second part estimates the loss on negatives. Below 0 that shows
+    overfitting, and the slopes then lead back up instead.
     """
     on_positives = prior * positives * (1 - positives) / len(positives)
     on_unlabelled = unlabelled * (1 - unlabelled) / len(unlabelled)
@@ -129,7 +129,7 @@ def _telling_apart(positives: np.ndarray, unlabelled: np.ndarray) -> tuple[np.nd
 def _fit(positives: np.ndarray, unlabelled: np.ndarray, slopes: Callable) -> np.ndarray:
     """Weights and bias by full-batch Adam, on features centred on the trusted documents."""
     centre = positives.mean(axis=0)
-    sets = [np.column_stack([rows - centre, np.ones(len(rows))]) for rows in (positives, unlabelled)]
+    sets = [np.c_[rows - centre, np.ones(len(rows))] for rows in (positives, unlabelled)]
     decay = np.append(np.full(len(centre), _DECAY / len(positives)), 0)
     weights, momentum, variance = np.zeros((3, len(decay)))
     for step in range(1, _STEPS + 1):

@@ -79,7 +79,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The pieces of ``docs`` in cost-balanced sequences, with their ids and a checksum of these."""
     path = tokenizer_file("word_bpe_49k.json", tokenizers)
-    pieces = pack_balanced(docs, Vocabulary(path, end_id=2, specials_as_text=False), SEQUENCE_LENGTH)
+    vocabulary = Vocabulary(path, end_id=2, specials_as_text=False)
+    pieces = pack_balanced(docs, vocabulary, SEQUENCE_LENGTH)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "ids"

@@ -1,4 +1,4 @@
-"""The results of the corpus queries that plain SQL can state, in DuckDB's dialect, by brute force."""
+"""The results of corpus queries that brute-force SQL can state, in DuckDB's dialect."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -11,7 +11,10 @@ def _windows(width: int) -> str:
     ahead = ", ".join(f"lead(word, {step}) OVER reading" for step in range(width))
     return f"""
     SELECT doc_id, place, n_words, concat_ws(' ', {ahead}) AS gram
-    FROM (SELECT doc_id, len(words) n_words, unnest(words) word, unnest(range(len(words))) place FROM texts)
+    FROM (
+        SELECT doc_id, len(words) AS n_words, unnest(words) word, unnest(range(len(words))) place
+        FROM texts
+    )
     WINDOW reading AS (PARTITION BY doc_id ORDER BY place)
     """
 
@@ -19,7 +22,9 @@ def _windows(width: int) -> str:
 JACCARD_COMPONENTS = f"""
 WITH RECURSIVE
 texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents),
-grams AS (SELECT DISTINCT doc_id, gram FROM ({_windows(4)}) WHERE place <= greatest(n_words - 4, 0)),
+grams AS (
+    SELECT DISTINCT doc_id, gram FROM ({_windows(4)}) WHERE place <= greatest(n_words - 4, 0)
+),
 sets AS (SELECT doc_id, count(gram) AS size FROM texts LEFT JOIN grams USING (doc_id) GROUP BY 1),
 postings AS MATERIALIZED (FROM grams JOIN sets USING (doc_id)),
 links AS MATERIALIZED (

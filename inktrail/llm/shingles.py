@@ -67,7 +67,7 @@ class Similarity:
         return shingle(text)
 
     def summary(self, text: Column | str) -> Column:
-        """A struct of the set's 128-bit ``digest``, its ``size`` and its lowest tokens (``sample``)."""
+        """The set's 128-bit ``digest``, ``size`` and lowest tokens (``sample``), as a struct."""
         above, below = self.ratio.as_integer_ratio()
 
         @F.arrow_udf("digest binary, size bigint, sample array<bigint>")

@@ -18,7 +18,7 @@ _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 
 
 def sketch(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``count`` per ``bucket`` of each group's non-negative values. Zeros have a null bucket."""
+    """The ``count`` per ``bucket`` of each group's non-negative values. Zero's bucket is null."""
     bucket = F.ceil(F.log(value) / log(_GROWTH)).alias("bucket")
     return rows.where(F.col(value) >= 0).groupBy(*keys, bucket).count()
 

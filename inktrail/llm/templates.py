@@ -1,4 +1,4 @@
-"""Texts as templates, in which numbers, names and units are typed placeholders. SQL functions only."""
+"""Texts as templates, in which numbers, names and units are typed placeholders."""
 
 from __future__ import annotations
 
@@ -28,7 +28,8 @@ UNIT_WORDS = """
     kilometers kilometre kilometres inch inches ft foot feet yard yards mile miles
     mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds ton tons tonne tonnes
     ml liter liters litre litres cup cups pint pints quart quarts gallon gallons
-    ms sec second seconds min minute minutes hr hour hours day days week weeks month months year years
+    ms sec second seconds min minute minutes hr hour hours day days week weeks month months year
+    years
     mph kph knots
     cent cents dollar dollars euro euros yen rupee rupees
     percent degree degrees
@@ -38,8 +39,8 @@ UNIT_WORDS = """
 OPENING_WORDS = """
     a after all also an and are as at because before both but by calculate can compute consider
     determine did do does during each every explain find finally first for from given he her his how
-    i if in is it its let next no now of on she since so solve some suppose that the their then there
-    these they this those to was we were what when where which while who why with write you
+    i if in is it its let next no now of on she since so solve some suppose that the their then
+    there these they this those to was we were what when where which while who why with write you
 """.split()
 
 _DIGITS = r"[0-9]++(?:[.,][0-9]++)*+"
@@ -53,9 +54,10 @@ def canonicalise(rows: DataFrame) -> DataFrame:
 
     A name of several words is one token, so replacing it leaves the other tokens in place.
     """
-    written = rows.withColumn("written", F.regexp_extract_all("text", F.lit(_TOKEN), 0)).drop("text")
+    written = rows.withColumn("written", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
     lowered = written.withColumn("tokens", F.transform("written", lambda token: F.lower(token)))
-    return lowered.withColumn("codes", F.zip_with("written", "tokens", _code)).drop("written")
+    coded = lowered.withColumn("codes", F.zip_with("written", "tokens", _code))
+    return coded.drop("text", "written")
 
 
 def is_slot(code: Column) -> Column:
@@ -94,4 +96,5 @@ def _digest(width: int) -> Column:
     places = [F.col("position") + offset for offset in range(width)]
     codes, tokens = ([F.get(array, place) for place in places] for array in ("codes", "tokens"))
     slots = sum(is_slot(code).cast("int") for code in codes)
-    return F.when(width - slots >= MIN_FIXED_WORDS, F.xxhash64(*codes)).otherwise(F.xxhash64(*tokens))
+    is_template = width - slots >= MIN_FIXED_WORDS
+    return F.when(is_template, F.xxhash64(*codes)).otherwise(F.xxhash64(*tokens))

@@ -54,7 +54,7 @@ class Opened(NamedTuple):
 
 
 def build_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Write the groups of ``sets``, a written table of ``set``, ``size``, ``copies``, ``tokens``."""
+    """Write the groups of a written table of ``set``, ``size``, ``copies`` and ``tokens``."""
     ranked = _rarest_first(sets, similarity)
     # A set's rarest tokens are its edits and its commonest are boilerplate; the rest are typical.
     typical = "slice(tokens, int(size(tokens) DIV 4) + 1, int(size(tokens) DIV 2) + 1)"
@@ -116,8 +116,12 @@ def neighbouring_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
     larger its ``probes`` (Xiao et al., 2008).
     """
     sizes = "array_min(sizes)", "array_max(sizes)"
-    probes = groups.selectExpr("group", *sizes, "explode(probes)").toDF("a", "a_min", "a_max", "token")
-    leads = groups.selectExpr("group", *sizes, "explode(leads)").toDF("b", "b_min", "b_max", "token")
+    probes, leads = (
+        groups.selectExpr(f"explode({tokens})", "group", *sizes).toDF(
+            "token", end, f"{end}_min", f"{end}_max"
+        )
+        for end, tokens in (("a", "probes"), ("b", "leads"))
+    )
     work = probes.groupBy("token").agg(F.pow(F.count("*"), 2).alias("pairs"))
     return (
         salted_join(probes, leads, ["token"], hot=hot_keys(work, ["token"], weight="pairs"))

@@ -131,7 +131,8 @@ class _WordMemory:
         starts = np.flatnonzero(is_start)
         words = binary_rows(data, starts).dictionary_encode()
         ids, word_bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
-        return ids.view(self._dtype), word_bounds[starts.searchsorted(bounds)] // self._dtype.itemsize
+        text_bounds = word_bounds[starts.searchsorted(bounds)]
+        return ids.view(self._dtype), text_bounds // self._dtype.itemsize
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         met = self._known.filter(pc.is_in(self._known["word"], words))

@@ -44,7 +44,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     # The next change is the latest earlier one once time runs backwards.
     backwards = changes.selectExpr("*", "-valid_from AS second", "-valid_from AS event")
     ended = _with_latest_event(backwards, same_second=False).where("said.action <> 'remove'")
-    return ended.selectExpr("rule", "said.action", "valid_from", "least(said.expiry, -latest) valid_to")
+    valid_to = F.least("said.expiry", -F.col("latest")).alias("valid_to")
+    return ended.select("rule", "said.action", "valid_from", valid_to)
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -89,8 +90,8 @@ def _verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
     intervals = stage(validity_intervals(entries), **depths)
     rules = intervals.rows.select("rule.pattern", "rule").distinct()
     covering = _covering_patterns(captures, **{key: n or 1 for key, n in intervals.figures.items()})
-    probes = selective_join(covering, rules, ["pattern"]).select("capture", "rule", "capture.second")
-    probes = materialize(probes)
+    probes = selective_join(covering, rules, ["pattern"])
+    probes = materialize(probes.select("capture", "rule", "capture.second"))
 
     event = F.struct("valid_from", "valid_to", "action").alias("event")
     starts = intervals.rows.select("rule", F.col("valid_from").alias("second"), event)
@@ -137,7 +138,8 @@ def _covering_patterns(captures: DataFrame, labels: int, segments: int) -> DataF
 def _url_parts(url: Column) -> tuple[Column, Column]:
     """The labels of a URL's host and the segments of its path, in lower case."""
     host, path = (F.regexp_extract(F.lower(url), _URL, group) for group in (1, 2))
-    return F.regexp_extract_all(host, F.lit("[^.*]+"), 0), F.regexp_extract_all(path, F.lit("[^/]+"), 0)
+    labels = F.regexp_extract_all(host, F.lit("[^.*]+"), 0)
+    return labels, F.regexp_extract_all(path, F.lit("[^/]+"), 0)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:

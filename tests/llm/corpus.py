@@ -33,7 +33,7 @@ def prose(count: int, seed: int, language: str = "north") -> str:
 
 
 def odd_rows() -> list[tuple]:
-    """Null, empty, blank, tiny, foreign and very long texts; null ids, shared ids, repeated rows."""
+    """Null, empty, blank, tiny, foreign and very long texts; null and shared ids; repeats."""
     return [
         (9001, None),
         (9002, ""),

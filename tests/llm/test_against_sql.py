@@ -35,5 +35,6 @@ def test_a_query_equals_its_sql(spark, corpus, query, sql):
         database.read_parquet(f"{corpus}/documents.parquet").create_view("documents")
         expected = database.sql(sql).to_arrow_table()
     actual = query(spark, corpus).toArrow().select(range(expected.num_columns))
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

@@ -1,4 +1,4 @@
-"""Articles come out whole and alone, and a host's pages correct each other. All pages are made up."""
+"""Articles come out whole and alone, and a host's pages correct each other. Pages are made up."""
 
 import html
 import re
@@ -31,18 +31,36 @@ def own_best(page):
 @pytest.mark.parametrize(
     ("body", "blocks"),
     [
-        (f"<article><h1>News</h1><p>{A}</p><div class=ad>{C}</div><p>{B}</article>", ["News", A, B]),
-        (f"<article><header><h1>News</h1>by Ana</header><div class=b>{A}</div></article>", ["News", A]),
+        (
+            f"<article><h1>News</h1><p>{A}</p><div class=ad>{C}</div><p>{B}</article>",
+            ["News", A, B],
+        ),
+        (
+            f"<article><header><h1>News</h1>by Ana</header><div class=b>{A}</div></article>",
+            ["News", A],
+        ),
         (f"<div class=q><h1>News</h1><div class=r><p>{A}<p>{B}</div></div>", ["News", A, B]),
         (f"<div class=q><div class=part>{A}</div><div class=part>{B}</div></div>", [A, B]),
         (f"<div id=w><div class=q><p>{A}<p>{B}</div><div class=z>{C}</div></div>", [A, B]),
         (f"<div class='page has-sidebar'><div>{A}</div><div>{B}</div></div>", [A, B]),
-        (f"<form><main><p>{A} {A} {A}<p>{B} {B} {B}</main></form>", [f"{A} {A} {A}", f"{B} {B} {B}"]),
+        (
+            f"<form><main><p>{A} {A} {A}<p>{B} {B} {B}</main></form>",
+            [f"{A} {A} {A}", f"{B} {B} {B}"],
+        ),
         (f"<table><tr><td class=q>{A}<br>{B}<td class=z>Hours</table>", [A, B]),
-        (f"<main><ul><li>{A}<li>ok</ul><p><a href=/s>Source</a><p>ok</main>", [A, "ok", "Source", "ok"]),
-        ("<main><p> a\n\t<b>b</b>c&nbsp;&lt;&#233;&#x41;&amp;amp; <!-- no --></main>", ["a bc <éA&amp;"]),
+        (
+            f"<main><ul><li>{A}<li>ok</ul><p><a href=/s>Source</a><p>ok</main>",
+            [A, "ok", "Source", "ok"],
+        ),
+        (
+            "<main><p> a\n\t<b>b</b>c&nbsp;&lt;&#233;&#x41;&amp;amp; <!-- no --></main>",
+            ["a bc <éA&amp;"],
+        ),
         (f"<main><p>{A}<span hidden>no</span><p style='display: none'>no</main>", [A]),
-        (f"<main><h2 id=cookies>Cookies</h2><pre><i class=comment>{A}</i></pre></main>", ["Cookies", A]),
+        (
+            f"<main><h2 id=cookies>Cookies</h2><pre><i class=comment>{A}</i></pre></main>",
+            ["Cookies", A],
+        ),
     ],
 )
 def test_a_page_on_its_own(body, blocks):

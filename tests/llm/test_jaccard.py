@@ -69,7 +69,11 @@ def small_groups(monkeypatch, as_if_huge):
 
 @pytest.mark.parametrize(
     ("similarity", "scale"),
-    [(Similarity(4, 0.85), "small_groups"), (Similarity(2, 0.5), "spark"), (Similarity(3, 1), "spark")],
+    [
+        (Similarity(4, 0.85), "small_groups"),
+        (Similarity(2, 0.5), "spark"),
+        (Similarity(3, 1), "spark"),
+    ],
 )
 def test_components_and_link_counts_are_exact(request, spark, rows, similarity, scale):
     request.getfixturevalue(scale)

@@ -39,7 +39,8 @@ def plain_guess(text):
     counts, orders = defaultdict(Counter), [0, *range(LONGEST_GRAM, 0, -1)]
     for _, sample, language in TRAINING:
         for order in orders:
-            counts[language, order].update(f for w in words_of(sample) for f in features_of(w, order))
+            for word in words_of(sample):
+                counts[language, order].update(features_of(word, order))
     totals, scored = dict.fromkeys(SYLLABLES, 0.0), 0
     for word in words_of(text):
         for order in orders:

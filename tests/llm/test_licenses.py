@@ -26,9 +26,10 @@ def test_shifted_diagonals_merge_into_one_verified_span(request, spark, scale):
         ["other" if n % 10 == 5 else term for n, term in enumerate(TERMS)],
         TERMS + TERMS,
         TERMS[:120],
-        [term for start in range(0, 300, 30) for n in (20, 10, 0) for term in TERMS[start + n :][:10]],
+        [TERMS[n + 20 - n % 30 // 10 * 20] for n in range(300)],
     ]
-    found = spans_in(spark, list(map(" ".join, texts)), templates=[Template("own", " ".join(TERMS))])
+    own = Template("own", " ".join(TERMS))
+    found = spans_in(spark, list(map(" ".join, texts)), templates=[own])
     expected = [
         (0, "own", 10, 300, 1.0),
         (1, "own", 10, 310, 1 - 30 / 310),
@@ -40,7 +41,8 @@ def test_shifted_diagonals_merge_into_one_verified_span(request, spark, scale):
 
 
 def test_each_notice_beats_its_relatives(spark):
-    texts = [f"{prose(18, 1)}\n/* {text.replace(chr(10), '\n * ').upper()} */" for text in NOTICE.values()]
+    comments = [text.replace("\n", "\n * ").upper() for text in NOTICE.values()]
+    texts = [f"{prose(18, 1)}\n/* {comment} */" for comment in comments]
     found = spans_in(spark, texts, templates=NOTICES).drop("length")
     assert_same_rows(found, [(n, label, 18, 1.0) for n, label in enumerate(NOTICE)])
 

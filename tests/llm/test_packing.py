@@ -2,6 +2,7 @@
 
 import zlib
 from collections import defaultdict
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 from statistics import pstdev
@@ -34,7 +35,8 @@ texts = some.lists(some.lists(fragments | some.just(" "), max_size=25).map("".jo
 def plain_tokenizer(vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary.path)
     tokenizer.encode_special_tokens = vocabulary.specials_as_text
-    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, vocabulary.end_id]
+    end = vocabulary.end_id
+    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
 
 
 def numbered_ids(rows, vocabulary):
@@ -93,7 +95,7 @@ def test_shards_hold_every_id_with_its_bounds_and_positions(spark, tmp_path):
         ids, positions = (np.frombuffer(data, "<u2") for data in (row.input_ids, row.position_ids))
         assert len(ids) == len(positions) == 256 and row.cu_seqlens[-1] == row.n_tokens
         assert set(ids[row.n_tokens :]) <= {50256} and not positions[row.n_tokens :].any()
-        for doc_id, start, a, b in zip(row.doc_ids, row.doc_starts, row.cu_seqlens, row.cu_seqlens[1:]):
+        for doc_id, start, (a, b) in zip(row.doc_ids, row.doc_starts, pairwise(row.cu_seqlens)):
             assert positions[a:b].tolist() == list(range(b - a)) and start % 256 == 0
             found += [(doc_id, *pair) for pair in enumerate(ids[a:b].tolist(), start)]
     assert_same_rows(found, numbered_ids(ROWS, BYTES))

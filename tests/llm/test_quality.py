@@ -46,16 +46,23 @@ def test_a_bounded_sample_gives_one_model_however_rows_are_split(spark):
     assert first == second and first.keep_good(docs, 0.3).count() == 800
 
 
-def test_the_slopes_are_those_of_the_non_negative_risk():
-    def parts(logits):
-        positives, unlabelled = np.split(1 / (1 + np.exp(-logits)), [3])
-        return 0.6 * (1 - positives).mean(), unlabelled.mean() - 0.6 * positives.mean()
-
-    for logits, goal in [([1, 2, 0, 1, -1, 2], sum), ([1, 2, 0, -3, -1, -2], lambda risk: -risk[1])]:
-        logits = np.array(logits, float)
-        expected = [(goal(parts(logits + step)) - goal(parts(logits))) * 1e6 for step in np.eye(6) / 1e6]
-        slopes = quality.non_negative_risk_slopes(*np.split(1 / (1 + np.exp(-logits)), [3]), 0.6)
-        assert np.concatenate(slopes) == pytest.approx(expected, abs=1e-5)
+@pytest.mark.parametrize(
+    ("unlabelled", "goal"),
+    [([1, -1, 2], sum), ([-3, -1, -2], lambda risks: -risks[1])],
+    ids=["sound", "overfitted"],
+)
+def test_the_slopes_are_those_of_the_non_negative_risk(unlabelled, goal):
+    def scores(logits):
+        return np.split(1 / (1 + np.exp(-logits)), [3])
+
+    def risk(logits):
+        positives, others = scores(logits)
+        return goal([0.6 * (1 - positives).mean(), others.mean() - 0.6 * positives.mean()])
+
+    logits = np.array([1.0, 2.0, 0.0, *unlabelled])
+    expected = [(risk(logits + step) - risk(logits)) * 1e6 for step in np.eye(6) / 1e6]
+    slopes = quality.non_negative_risk_slopes(*scores(logits), 0.6)
+    assert np.concatenate(slopes) == pytest.approx(expected, abs=1e-5)
 
 
 def test_odd_rows_have_defined_scores(spark, as_if_huge):

@@ -54,7 +54,8 @@ def test_the_same_text_is_judged_by_its_peers(request, spark, scale):
 
 def test_stored_sketches_judge_a_later_crawl(spark):
     earlier = documents(spark, [(n, prose(100, n), "north", "news") for n in range(60)], PEERS)
-    later = rules.measure(documents(spark, [(n, code(n), "north", "news") for n in range(5)], PEERS))
+    crawled = [(n, code(n), "north", "news") for n in range(5)]
+    later = rules.measure(documents(spark, crawled, PEERS))
     alone = rules.sketch_signals(later)
     together = alone.union(rules.sketch_signals(rules.measure(earlier)))
     for sketched, kept in [(alone, 5), (together, 0)]:

@@ -29,7 +29,8 @@ def tables(spark, captures, entries):
 def replayed(entries, url, hour):
     """Play the lists up to the fetch, and ask the most specific rule."""
     state = {}
-    for name, pattern, action, start, end in sorted(entries, key=lambda e: (e[3], e[2], e[4] or 999)):
+    in_order = sorted(entries, key=lambda entry: (entry[3], entry[2], entry[4] or 999))
+    for name, pattern, action, start, end in in_order:
         if start <= hour:
             state[name, pattern] = action if end is None or hour < end else "remove"
     host, _, path = url.partition("/")
@@ -81,9 +82,9 @@ def test_urls_are_normalised_and_odd_rows_pass(spark):
         ("A", "ok.test", None, 0, None),
         ("A", "ok.test", "block", None, None),
     ]
-    blocked = ["HTTPS://me:pw@WWW.BAD.TEST.:8080/x?y#z", "//bad.test", "ok.test/ads?x", "ok.test//ads/1"]
-    blocked.append("a." * 50_000 + "bad.test" + "/b" * 50_000)
-    passing = ["http://bad.test@ok.test/", "http://ok.test/?u=bad.test", "notbad.test", "", None, "://"]
+    blocked = ["HTTPS://me:pw@WWW.BAD.TEST.:8080/x?y#z", "//bad.test", "ok.test/ads?x"]
+    blocked += ["ok.test//ads/1", "a." * 50_000 + "bad.test" + "/b" * 50_000]
+    passing = ["http://bad.test@ok.test/", "ok.test/?u=bad.test", "notbad.test", "", None, "://"]
     rows = [(url, 1) for url in blocked + passing] + [("bad.test", None)]
     captures, entries = tables(spark, rows, entries)
     kept = own_rows(drop_blocked(captures.union(captures), entries), captures)
