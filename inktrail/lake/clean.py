@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inktrail.lake.loads import LoadReport, rejected, report_of
+from inktrail.lake.loads import Load, LoadReport, rejected, report_of
 from inktrail.plans.topic import experts_from_revisions
 from inktrail.scratch import scratch_scope, stage
 from inktrail.sources import link_sql
@@ -36,37 +36,48 @@ class CleanTables:
         self.bad_pages = Table(spark, f"{folder}/quarantine/pages")
         self.bad_tuples = Table(spark, f"{folder}/quarantine/tuples")
 
-    def load_history(self, raw: RawFolder) -> LoadReport:
-        """Replace pages and revisions by those of all XML dumps, of any export version."""
-        dumps = raw.dumps(HISTORY_EXTENSION)
+    def load_history(self, raw: RawFolder, only_new: bool = False) -> LoadReport:
+        """Replace pages and revisions by those of all XML dumps, or add ``only_new`` dumps."""
+        load = Load.plan(raw, HISTORY_EXTENSION, self.revisions, only_new)
+        if load.is_needless():
+            return LoadReport()
         page = self.pages.schema.names
         lacking = F.array_size(F.array_remove("p_revisions.lacks_contributor", False))
+        unattributed = self.revisions_without_contributor() if load.adding else 0
         with scratch_scope():
-            pages = clean_pages(raw.page_elements(dumps))
+            pages = clean_pages(raw.page_elements(load.dumps))
             parsed = stage(pages, bad=F.count("reason"), unattributed=F.sum(lacking))
-            unattributed = parsed.figures["unattributed"] or 0
+            unattributed += parsed.figures["unattributed"] or 0
             good = parsed.rows.where("reason IS NULL")
             revisions = good.select(*page, F.inline("p_revisions")).drop("lacks_contributor")
-            self.bad_pages.replace(rejected(parsed.rows, "page_xml"))
-            self.pages.replace(good.select(*page).distinct())
-            self.revisions.replace(revisions.distinct(), notes={_UNATTRIBUTED: unattributed})
+            load.quarantine(rejected(parsed.rows, "page_xml"), self.bad_pages)
+            _store_distinct(good.select(*page), self.pages, load)
+            _store_distinct(revisions, self.revisions, load, **{_UNATTRIBUTED: unattributed})
         _log.info("%d revisions have no contributor element", unattributed)
-        return report_of(dumps, parsed.count, parsed.figures["bad"])
+        return report_of(load.dumps, parsed.count, parsed.figures["bad"])
 
-    def load_links(self, raw: RawFolder) -> LoadReport:
-        """Replace the links by the distinct ones of all SQL dumps."""
-        dumps = raw.dumps(link_sql.LINK_EXTENSION)
+    def load_links(self, raw: RawFolder, only_new: bool = False) -> LoadReport:
+        """Replace the links by the distinct ones of all SQL dumps, or add ``only_new`` dumps."""
+        load = Load.plan(raw, link_sql.LINK_EXTENSION, self.links, only_new)
+        if load.is_needless():
+            return LoadReport()
         with scratch_scope():
-            parsed = stage(link_sql.clean_tuples(raw.link_lines(dumps)), bad=F.count("reason"))
-            self.bad_tuples.replace(rejected(parsed.rows, "tuple"))
-            self.links.replace(link_sql.accepted_links(parsed.rows).distinct())
-        return report_of(dumps, parsed.count, parsed.figures["bad"])
+            parsed = stage(link_sql.clean_tuples(raw.link_lines(load.dumps)), bad=F.count("reason"))
+            load.quarantine(rejected(parsed.rows, "tuple"), self.bad_tuples)
+            _store_distinct(link_sql.accepted_links(parsed.rows), self.links, load)
+        return report_of(load.dumps, parsed.count, parsed.figures["bad"])
 
     def revisions_without_contributor(self) -> int:
-        """How many revision elements of the last load's good pages had no contributor element."""
+        """How many revision elements of the loaded pages had no contributor element."""
         return self.revisions.current().notes[_UNATTRIBUTED]
 
     def experts(self, topic: str) -> DataFrame:
         """Rank all contributors on a topic from the stored tables."""
         pages, revisions, links = self.pages.read(), self.revisions.read(), self.links.read()
         return experts_from_revisions(pages, revisions, links, topic)
+
+
+def _store_distinct(rows: DataFrame, table: Table, load: Load, **notes: int) -> None:
+    base = table.writable()
+    new = rows.subtract(table.read(version=base)) if load.adding else rows.distinct()
+    table.replace(new, load.partitions(), load.notes(base) | notes, base=base)

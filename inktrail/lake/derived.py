@@ -9,11 +9,11 @@ from inktrail.functions.contributors import CONTRIBUTOR
 from inktrail.functions.times import utc_year
 from inktrail.functions.titles import carries, spaced, title_words
 from inktrail.operators.selective import restricted
-from inktrail.plans.feeds import merged_contributor_counts, merged_heads, merged_links
+from inktrail.plans.feeds import merged_contributor_counts, merged_links, renewed_heads
 from inktrail.plans.histories import flat_revisions, page_contributor_counts
 from inktrail.plans.title_words import word_index
 from inktrail.plans.topic import topic_pages
-from inktrail.scratch import materialize, scratch_scope
+from inktrail.scratch import materialize, scratch_scope, stage
 from inktrail.sources.table import PARTITION, Table, Version
 
 
@@ -64,10 +64,13 @@ class StoredRanking:
         self.topic = topic
         self.pages = Table(spark, f"{folder}/pages")
         self.counts = Table(spark, f"{folder}/counts")
+        self._seeds = Table(spark, f"{folder}/seeds")
+        self._routes = Table(spark, f"{folder}/routes")
 
     def build(self, pages: DataFrame, links: DataFrame) -> None:
-        """Store the topic as of a dump."""
-        members = self.pages.store(topic_pages(pages, links, self.topic).select("p_id"))
+        """Store the topic as of a dump, with its seeds and the links that bear on it."""
+        routes = self._routes.store(self._relevant(links, self._seeds.store(self._seeds_in(pages))))
+        members = self.pages.store(topic_pages(pages, routes, self.topic).select("p_id"))
         base = self.counts.writable()
         counts = page_contributor_counts(restricted(pages, members, "p_id"))
         self.counts.replace(counts, notes={"built": base.number + 1}, base=base)
@@ -75,14 +78,14 @@ class StoredRanking:
     def refresh(
         self, pages: DataFrame, links: DataFrame, revision_feed: DataFrame, link_feed: DataFrame
     ) -> None:
-        """Bring the topic to the state of ``pages`` and ``links`` with both feeds applied.
+        """Bring the topic to the state of the tables it was built from, with both feeds applied.
 
-        The topic's pages are found anew from titles and from the links that can bear on it. Only
-        pages that enter the topic or were edited are counted again.
+        The stored links are updated from the feed, and ``links`` is read only if a page has become
+        a seed. Only pages that enter the topic or were edited are counted again.
         """
         with scratch_scope():
-            heads = materialize(merged_heads(pages, revision_feed))
-            members = self.pages.store(self._members(heads, links, link_feed))
+            renewed = materialize(renewed_heads(pages, revision_feed))
+            members = self.pages.store(self._members(pages, renewed, links, link_feed))
             base = self.counts.writable()
             counts = self.counts.read(version=base)
             unedited = members.join(revision_feed.select("p_id").distinct(), "p_id", "anti")
@@ -108,12 +111,21 @@ class StoredRanking:
         totals = both.groupBy(*CONTRIBUTOR).agg(*(F.sum(name).alias(name) for name in sums))
         return totals.fillna(0, sums)
 
-    def _members(self, heads: DataFrame, links: DataFrame, link_feed: DataFrame) -> DataFrame:
-        seeds = heads.where(carries("p_title", self.topic)).selectExpr("p_id AS pl_from")
+    def _members(
+        self, pages: DataFrame, renewed: DataFrame, links: DataFrame, link_feed: DataFrame
+    ) -> DataFrame:
+        before, routes = self._seeds.read(), self._routes.read()
+        entering = stage(self._seeds_in(renewed).subtract(before))
+        if entering.count:
+            routes = routes.unionByName(restricted(links, entering.rows, "pl_from"))
+        changes = self._relevant(link_feed, before.union(entering.rows))
+        heads = pages.select(*renewed.columns).join(renewed, "p_id", "anti").unionByName(renewed)
+        current = materialize(merged_links(routes, changes))
+        return topic_pages(heads, current, self.topic).select("p_id")
 
-        def relevant(rows: DataFrame) -> DataFrame:
-            leaving = restricted(rows, seeds, "pl_from")
-            return leaving.unionByName(rows.where(carries(spaced("pl_title"), self.topic)))
+    def _seeds_in(self, heads: DataFrame) -> DataFrame:
+        return heads.where(carries("p_title", self.topic)).selectExpr("p_id AS pl_from")
 
-        current = materialize(merged_links(relevant(links), relevant(link_feed)))
-        return topic_pages(heads, current, self.topic).select("p_id")
+    def _relevant(self, links: DataFrame, seeds: DataFrame) -> DataFrame:
+        leaving = restricted(links, seeds, "pl_from")
+        return leaving.unionByName(links.where(carries(spaced("pl_title"), self.topic)))

@@ -46,8 +46,7 @@ class Lake:
     def load_master(self, strict: bool = False) -> None:
         """Load whatever the master still lacks from the raw folder, resuming a stopped load."""
         loads.resume_history(self.raw, self.full, strict)
-        if not self.full.links.exists():
-            loads.load_links(self.raw, self.full, strict)
+        loads.load_links(self.raw, self.full, strict, only_new=True)
         self.full.store_schemas(f"{self.folder}/master")
 
     def import_master(self, page_files: str, link_files: str) -> None:
@@ -56,11 +55,9 @@ class Lake:
         self.full.store_schemas(f"{self.folder}/master")
 
     def load_clean(self) -> None:
-        """Load the clean tables that aren't there yet."""
-        if not self.clean.revisions.exists():
-            self.clean.load_history(self.raw)
-        if not self.clean.links.exists():
-            self.clean.load_links(self.raw)
+        """Load whatever the clean tables still lack from the raw folder."""
+        self.clean.load_history(self.raw, only_new=True)
+        self.clean.load_links(self.raw, only_new=True)
 
     def extract_test(self, fraction: float = 0.1) -> None:
         """Fill the test folder with a repeatable sample of the full master."""

@@ -22,7 +22,7 @@ from inktrail.sources import link_sql
 from inktrail.sources.history_xml import HISTORY_EXTENSION, verbatim_pages
 from inktrail.sources.raw import Dump, RawFolder
 from inktrail.sources.schemas import PAGE_HISTORY
-from inktrail.sources.table import PARTITION, stored_partition
+from inktrail.sources.table import PARTITION, Table, Version, stored_partition
 
 # The nested master takes dumps of this export version; the clean tables take any.
 EXPORT_VERSION = "export-0.10/"
@@ -57,6 +57,47 @@ def rejected(parsed: DataFrame, text: str) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("file_name", text, "reason")
 
 
+def pending_dumps(raw: RawFolder, extension: str, table: Table) -> list[Dump]:
+    """The dumps that ``table`` doesn't hold. One that wasn't loaded from dumps lacks none."""
+    version = table.current()
+    finished = version.notes.get(FINISHED_FILES)
+    if version.number and finished is None:
+        return []
+    finished = set(finished or ())
+    return [dump for dump in raw.dumps(extension) if dump.name not in finished]
+
+
+@dataclass(frozen=True)
+class Load:
+    """Dumps loaded together: beside the earlier ones if ``adding``, else in their place."""
+
+    dumps: Sequence[Dump]
+    adding: bool
+
+    @classmethod
+    def plan(cls, raw: RawFolder, extension: str, table: Table, only_new: bool) -> Load:
+        """All dumps of a kind or, if ``only_new``, those that an existing ``table`` lacks."""
+        adding = only_new and table.exists()
+        return cls(pending_dumps(raw, extension, table) if adding else raw.dumps(extension), adding)
+
+    def is_needless(self) -> bool:
+        """Say whether there is nothing to add."""
+        return self.adding and not self.dumps
+
+    def partitions(self) -> set[str] | None:
+        """What the load replaces in a table filed by dump, so that repeating it doubles nothing."""
+        return {_file_label(dump.name) for dump in self.dumps} if self.adding else None
+
+    def notes(self, base: Version) -> dict[str, list[str]]:
+        """The record of finished dumps that must be committed with the rows."""
+        earlier = base.notes.get(FINISHED_FILES, []) if self.adding else []
+        return {FINISHED_FILES: sorted({dump.name for dump in self.dumps}.union(earlier))}
+
+    def quarantine(self, bad: DataFrame, table: Table) -> None:
+        """Store the ``rejected`` rows of these dumps."""
+        table.replace(_by_file(bad), self.partitions())
+
+
 def load_history(
     raw: RawFolder, master: Master, strict: bool = False, pages_per_file: int = PAGES_PER_FILE
 ) -> LoadReport:
@@ -79,10 +120,7 @@ def resume_history(
     any point can be started again without losing or doubling a page. A master that was published
     or imported rather than loaded is taken to be complete.
     """
-    if master.pages.exists() and master.pages.current().notes.get(FINISHED_FILES) is None:
-        return LoadReport()
-    finished = set(finished_files(master))
-    pending = [dump for dump in raw.dumps(HISTORY_EXTENSION) if dump.name not in finished]
+    pending = pending_dumps(raw, HISTORY_EXTENSION, master.pages)
     if not pending and not master.pages.exists():
         return load_history(raw, master)
     report = LoadReport()
@@ -106,19 +144,28 @@ def pages_by_file(master: Master) -> DataFrame:
 
 
 def load_links(
-    raw: RawFolder, master: Master, strict: bool = False, links_per_file: int = LINKS_PER_FILE
+    raw: RawFolder,
+    master: Master,
+    strict: bool = False,
+    links_per_file: int = LINKS_PER_FILE,
+    only_new: bool = False,
 ) -> LoadReport:
-    """Replace the master's links by those of all SQL dumps. ``strict`` fails on a non-integer."""
-    base = master.links.writable()
-    dumps = raw.dumps(link_sql.LINK_EXTENSION)
+    """Replace the master's links by those of all SQL dumps, or add ``only_new`` dumps.
+
+    ``strict`` fails on a non-integer.
+    """
+    load = Load.plan(raw, link_sql.LINK_EXTENSION, master.links, only_new)
+    if load.is_needless():
+        return LoadReport()
+    base, dumps = master.links.writable(), load.dumps
     with scratch_scope():
         parsed = stage(link_sql.verbatim_tuples(raw.link_lines(dumps)), bad=F.count("reason"))
         bad = rejected(parsed.rows, "tuple")
         if strict:
             _refuse(bad.where(F.col("reason") == link_sql.NOT_AN_INTEGER))
-        master.bad_tuples.replace(bad)
+        load.quarantine(bad, master.bad_tuples)
         links = link_sql.accepted_links(parsed.rows)
-        master.links.replace(links, rows_per_file=links_per_file, base=base)
+        master.links.replace(links, load.partitions(), load.notes(base), links_per_file, base)
     return report_of(dumps, parsed.count, parsed.figures["bad"])
 
 
@@ -145,18 +192,15 @@ def _load_pages(
             readable.append(dump)
         else:
             _log.warning("%s is not of version %s and gives no pages", dump.name, EXPORT_VERSION)
-    names = {dump.name for dump in dumps}
-    replaced = {_file_label(name) for name in names} if adding else None
-    earlier = base.notes.get(FINISHED_FILES, []) if adding else []
-    notes = {FINISHED_FILES: sorted(names.union(earlier))}
+    load = Load(dumps, adding)
     with scratch_scope():
         parsed = stage(verbatim_pages(raw.page_elements(readable)), bad=F.count("reason"))
         bad = rejected(parsed.rows, "page_xml")
         if strict:
             _refuse(bad)
-        master.bad_pages.replace(_by_file(bad), replaced)
+        load.quarantine(bad, master.bad_pages)
         good = _by_file(parsed.rows.where("reason IS NULL")).select(*PAGE_HISTORY.names, PARTITION)
-        master.pages.replace(good, replaced, notes, pages_per_file, base)
+        master.pages.replace(good, load.partitions(), load.notes(base), pages_per_file, base)
     return report_of(dumps, parsed.count, parsed.figures["bad"])
 
 

@@ -8,16 +8,25 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inktrail.operators.selective import restricted
 from inktrail.plans.audits import integrity_report
 from inktrail.plans.feeds import merged_links, merged_pages
 from inktrail.plans.sample import page_sample
-from inktrail.sources.avro import avro_schema, read_avro
-from inktrail.sources.files import Files
+from inktrail.sources.avro import avro_schema, read_avro, write_avro
+from inktrail.sources.files import REPLACED, Files, literal_path
 from inktrail.sources.schemas import PAGE_HISTORY, PAGE_LINK
-from inktrail.sources.table import Table, Version
+from inktrail.sources.table import PARTITION, Table, Version, stored_partition
 
-# The page table's note that lists the XML dumps it was loaded from. A published table has none.
+# A table's note that lists the dumps it was loaded from. A published table has none.
 FINISHED_FILES = "finished_files"
+# The pages that this many consecutive tasks write form one partition.
+TASKS_PER_BLOCK = 16
+
+
+def in_blocks(pages: DataFrame) -> DataFrame:
+    """File pages in blocks as they come, which for a dump is by ranges of ids. Nothing is moved."""
+    block = F.floor(F.spark_partition_id() / TASKS_PER_BLOCK)
+    return pages.withColumn(PARTITION, block.cast("string"))
 
 
 class SnapshotDamaged(RuntimeError):
@@ -30,8 +39,8 @@ class Master:
     def __init__(self, spark: SparkSession, folder: str, file_format: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.pages = Table(spark, f"{self.folder}/page_history", PAGE_HISTORY, None, file_format)
-        self.links = Table(spark, f"{self.folder}/page_link", PAGE_LINK, None, file_format)
+        self.pages = Table(spark, f"{self.folder}/page_history", PAGE_HISTORY, file_format)
+        self.links = Table(spark, f"{self.folder}/page_link", PAGE_LINK, file_format)
         self.bad_pages = Table(spark, f"{self.folder}/quarantine/pages")
         self.bad_tuples = Table(spark, f"{self.folder}/quarantine/tuples")
         self.report = Table(spark, f"{self.folder}/integrity_report")
@@ -39,11 +48,23 @@ class Master:
         self._files = Files(spark)
 
     def publish(self, pages: DataFrame, links: DataFrame) -> None:
-        """Replace both tables. Raises ``TableLocked`` before writing if either is locked."""
+        """Replace both tables, neither of which changes unless both can be written."""
         for table in self._tables:
             table.writable()
-        self.pages.replace(pages, notes={FINISHED_FILES: None})
-        self.links.replace(links)
+        notes = {FINISHED_FILES: None}
+        contents = zip(self._tables, (in_blocks(pages), links))
+        for commit in [table.prepare(rows, notes=notes) for table, rows in contents]:
+            commit()
+
+    def export_avro(self, pages: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store pages and links as ``<table>.avro/*.avro`` for any tool, and load them back."""
+        loaded = []
+        for table, rows in zip(self._tables, (pages, links)):
+            folder = f"{table.path}.avro"
+            write_avro(rows, folder, table.schema, table.name)
+            loaded.append(read_avro(self.spark, f"{literal_path(folder)}/*.avro", table.schema))
+        self.store_schemas()
+        return tuple(loaded)
 
     def import_avro(self, page_files: str, link_files: str) -> None:
         """Publish the Avro files that match two path patterns, whichever tool wrote them."""
@@ -63,8 +84,17 @@ class Master:
         return self.report.store(integrity_report(self.pages.read(), self.links.read()))
 
     def merge_revisions(self, feed: DataFrame) -> None:
-        """Upsert a revision feed. Readers see the table as it was until the merge is complete."""
-        self.pages.rewrite(lambda stored: merged_pages(stored, feed))
+        """Upsert a revision feed, rewriting only the partitions that hold an edited page.
+
+        Readers see the table as it was until the merge is complete.
+        """
+        base, partition = self.pages.writable(), stored_partition().alias(PARTITION)
+        places = self.pages.read(version=base).select("p_id", partition)
+        touched = restricted(places, feed, "p_id").select(PARTITION).distinct().collect()
+        touched = [name for (name,) in touched]
+        merged = merged_pages(self.pages.read(touched, base).select("*", partition), feed)
+        filed = F.coalesce(F.nullif(PARTITION, F.lit("")), F.lit(f"feed-{base.number}"))
+        self.pages.replace(merged.withColumn(PARTITION, filed), touched, base=base)
 
     def merge_links(self, feed: DataFrame) -> None:
         """Apply a link feed. Readers see the table as it was until the merge is complete."""
@@ -115,8 +145,10 @@ class Master:
         The library never deletes them. Whoever owns the lake may, while no job is running on it.
         """
         records = [self._snapshot_record(name) for name in self.snapshots()]
-        unused = []
-        for table in self._tables:
+        attic = f"{self.folder}/{REPLACED}"
+        exports = self._files.children(attic) if self._files.exists(attic) else []
+        unused = [f"{attic}/{entry.name}" for entry in exports]
+        for table in filter(Table.exists, self._tables):
             kept = (table.version(record[table.name]["version"]) for record in records)
             unused += table.unused_folders(*kept)
         return unused

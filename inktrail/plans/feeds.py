@@ -21,23 +21,25 @@ def merged_pages(pages: DataFrame, feed: DataFrame) -> DataFrame:
     A revision that its page already has replaces it in place. Others are appended by ``r_id``,
     and the last of these gives the page its title and namespace. Stored histories are never taken
     apart: a page's feed rows are gathered and spliced into the one row that must hold them anyway.
+    Histories are read once. Further columns of ``pages`` are kept, and are null for a new page.
     """
     delivery = F.struct("r_id", "p_title", "p_namespace", F.struct(*REVISION.names).alias("new"))
     by_page = feed.dropDuplicates(["r_id"]).groupBy("p_id")
     deliveries = by_page.agg(F.sort_array(F.collect_list(delivery)).alias("deliveries"))
-    edited = measured(feed.select("p_id").distinct())
+    deliveries = measured(deliveries)
+    created = deliveries.join(pages.select("p_id"), "p_id", "anti")
+    met = pages.join(deliveries, "p_id", "left").unionByName(created, allowMissingColumns=True)
 
     stored, last_added = F.coalesce("p_revisions", F.array()), F.try_element_at("added", F.lit(-1))
     added = F.transform(F.array_except("deliveries.r_id", stored["r_id"]), _delivery_of)
     corrected = F.transform(stored, lambda old: F.coalesce(_delivery_of(old["r_id"])["new"], old))
-    renewed = pages.join(edited, "p_id").join(deliveries, "p_id", "right")
-    renewed = renewed.withColumn("added", added).select(
-        F.coalesce(last_added["p_title"], "p_title").alias("p_title"),
-        F.coalesce(last_added["p_namespace"], "p_namespace").alias("p_namespace"),
-        "p_id",
-        F.concat(corrected, "added.new").alias("p_revisions"),
-    )
-    return renewed.unionByName(pages.join(edited, "p_id", "anti"))
+    revisions = F.when(F.isnull("deliveries"), F.col("p_revisions"))
+    renewed = {
+        "p_title": F.coalesce(last_added["p_title"], "p_title"),
+        "p_namespace": F.coalesce(last_added["p_namespace"], "p_namespace"),
+        "p_revisions": revisions.otherwise(F.concat(corrected, "added.new")),
+    }
+    return met.withColumn("added", added).withColumns(renewed).select(*pages.columns)
 
 
 def _delivery_of(r_id: Column) -> Column:
@@ -55,14 +57,12 @@ def _delivery_of(r_id: Column) -> Column:
     return F.when(nearest["r_id"] == r_id, nearest)
 
 
-def merged_heads(pages: DataFrame, feed: DataFrame) -> DataFrame:
-    """``p_id``, ``p_title`` and ``p_namespace`` of ``merged_pages``, from revision ids alone."""
-    head = ("p_title", "p_namespace")
+def renewed_heads(pages: DataFrame, feed: DataFrame) -> DataFrame:
+    """``p_id``, ``p_title`` and ``p_namespace`` of the pages to which ``merged_pages`` appends."""
     edited = restricted(pages, feed, "p_id")
     appended = feed.join(revision_rows(edited, "p_id", "r_id"), ["p_id", "r_id"], "anti")
-    last = appended.groupBy("p_id").agg(F.max_by(F.struct(*head), "r_id").alias("head"))
-    renewed = measured(last.select("p_id", "head.*"))
-    return pages.select("p_id", *head).join(renewed, "p_id", "anti").unionByName(renewed)
+    last = F.max_by(F.struct("p_title", "p_namespace"), "r_id").alias("head")
+    return appended.groupBy("p_id").agg(last).select("p_id", "head.*")
 
 
 def merged_contributor_counts(pages: DataFrame, feed: DataFrame) -> DataFrame:

@@ -18,6 +18,6 @@ def output_folder(spark: SparkSession, out: str | None) -> str:
     return out.rstrip("/") if out else scratch_folder(spark, "output")
 
 
-def output_lake(spark: SparkSession, out: str | None, file_format: str | None = None) -> Lake:
+def output_lake(spark: SparkSession, out: str | None) -> Lake:
     """The lake whose root is the ``output_folder``."""
-    return Lake(spark, output_folder(spark, out), WIKI, DUMP_DATE, file_format)
+    return Lake(spark, output_folder(spark, out), WIKI, DUMP_DATE)

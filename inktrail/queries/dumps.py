@@ -10,37 +10,48 @@ from inktrail.operators.revisions import revision_lists
 from inktrail.plans.audits import link_losses
 from inktrail.plans.redirects import edges_through_redirects, redirect_targets
 from inktrail.queries.defaults import BROAD_TOPIC, NARROW_TOPIC, output_folder, output_lake
-from inktrail.scratch import computed_once, materialize
+from inktrail.scratch import computed_once, materialize, scratch_folder
 from inktrail.sources.data_folder import DataFolder
 from inktrail.sources.history_xml import page_elements, page_heads, verbatim_pages
 from inktrail.sources.link_sql import accepted_links, clean_tuples
+from inktrail.sources.raw import RawFolder
 from inktrail.sources.table import Table
 
 
-def _lake(
-    spark: SparkSession, folder: str, out: str | None, history: bool = False, links: bool = False
-) -> Lake:
-    """A lake whose raw folder holds the chosen dumps."""
-    data, lake = DataFolder(spark, folder), output_lake(spark, out)
+def _deliver(folder: str, raw: RawFolder, history: bool = False, links: bool = False) -> RawFolder:
+    """Place the chosen dumps in a raw folder."""
+    data = DataFolder(raw.spark, folder)
     if history:
-        lake.raw.land_history(data.table("history_dump"))
+        raw.land_history(data.table("history_dump"))
     if links:
-        lake.raw.land_links(data.table("link_dump"))
+        raw.land_links(data.table("link_dump"))
+    return raw
+
+
+def _delivery(spark: SparkSession, folder: str, **kinds: bool) -> RawFolder:
+    """A raw folder of its own, so that a rerun loads just what is delivered now."""
+    return _deliver(folder, RawFolder(spark, scratch_folder(spark, "raw")), **kinds)
+
+
+def _lake(spark: SparkSession, folder: str, out: str | None, **kinds: bool) -> Lake:
+    """A lake whose raw folder holds the chosen dumps, beside any delivered before."""
+    lake = output_lake(spark, out)
+    _deliver(folder, lake.raw, **kinds)
     return lake
 
 
 def history_dump_to_master(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load the XML dumps into the nested master and read it back."""
-    lake = _lake(spark, folder, out, history=True)
-    loads.load_history(lake.raw, lake.full)
-    return lake.full.pages.read().select("p_title", "p_namespace", "p_id", *revision_lists())
+    master = output_lake(spark, out).full
+    loads.load_history(_delivery(spark, folder, history=True), master)
+    return master.pages.read().select("p_title", "p_namespace", "p_id", *revision_lists())
 
 
 def link_dump_to_master(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load the SQL dumps into the master's link table and read it back."""
-    lake = _lake(spark, folder, out, links=True)
-    loads.load_links(lake.raw, lake.full)
-    return lake.full.links.read()
+    master = output_lake(spark, out).full
+    loads.load_links(_delivery(spark, folder, links=True), master)
+    return master.links.read()
 
 
 def history_ingest_resume(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -58,16 +69,16 @@ def history_dump_to_revisions(
     spark: SparkSession, folder: str, out: str | None = None
 ) -> DataFrame:
     """Load the XML dumps into the flat, typed revision table and read it back."""
-    lake = _lake(spark, folder, out, history=True)
-    lake.clean.load_history(lake.raw)
-    return lake.clean.revisions.read()
+    clean = output_lake(spark, out).clean
+    clean.load_history(_delivery(spark, folder, history=True))
+    return clean.revisions.read()
 
 
 def link_dump_to_clean_links(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load the SQL dumps with their titles intact and read the link table back."""
-    lake = _lake(spark, folder, out, links=True)
-    lake.clean.load_links(lake.raw)
-    return lake.clean.links.read()
+    clean = output_lake(spark, out).clean
+    clean.load_links(_delivery(spark, folder, links=True))
+    return clean.links.read()
 
 
 def dumps_to_top_contributors(

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inktrail.lake.master import in_blocks
 from inktrail.operators.revisions import revision_count, revision_lists
 from inktrail.plans.audits import integrity_report
 from inktrail.plans.links import title_repairs, with_repaired_titles
 from inktrail.plans.sample import page_sample
 from inktrail.queries.defaults import output_lake
-from inktrail.sources.avro import read_avro
 from inktrail.sources.data_folder import DataFolder
-from inktrail.sources.files import literal_path
 
 
 def _with_link_counts(pages: DataFrame, links: DataFrame) -> DataFrame:
@@ -22,13 +21,8 @@ def _with_link_counts(pages: DataFrame, links: DataFrame) -> DataFrame:
 
 def avro_master_round_trip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store both master tables as Avro and load them back: each page with its number of links."""
-    master = output_lake(spark, out, file_format="avro").full
-    master.publish(*DataFolder(spark, folder).master_tables())
-    master.store_schemas()
-    pages, links = (
-        read_avro(spark, [f"{literal_path(path)}/*.avro" for path in table.folders()], table.schema)
-        for table in (master.pages, master.links)
-    )
+    master = output_lake(spark, out).full
+    pages, links = master.export_avro(*DataFolder(spark, folder).master_tables())
     histories = pages.select("p_id", "p_title", "p_namespace", *revision_lists())
     return _with_link_counts(histories, links)
 
@@ -59,7 +53,7 @@ def repair_stored_link_titles(
 def merge_revision_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the page histories, upsert the revision feed into them and read them back."""
     data, master = DataFolder(spark, folder), output_lake(spark, out).full
-    master.pages.replace(data.pages)
+    master.pages.replace(in_blocks(data.pages))
     master.merge_revisions(data.table("revision_feed"))
     return master.pages.read().select("p_id", "p_title", "p_namespace", *revision_lists())
 

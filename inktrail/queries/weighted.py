@@ -13,16 +13,25 @@ from inktrail.queries.defaults import BROAD_TOPIC, NARROW_TOPIC
 from inktrail.sources.data_folder import DataFolder
 
 
-def open_topic(spark: SparkSession, folder: str, topic: str) -> WeightedTopic:
+def open_topic(
+    spark: SparkSession, folder: str, topic: str, wildcards: bool = False
+) -> WeightedTopic:
     """A topic's stages over the master tables in ``folder``, whose schemas are checked."""
-    return WeightedTopic(*DataFolder(spark, folder).master_tables(), topic)
+    return WeightedTopic(*DataFolder(spark, folder).master_tables(), topic, wildcards)
 
 
 def topic_top_contributors(
-    spark: SparkSession, folder: str, topic: str = BROAD_TOPIC, rows: int = 20
+    spark: SparkSession,
+    folder: str,
+    topic: str = BROAD_TOPIC,
+    rows: int = 20,
+    wildcards: bool = False,
 ) -> DataFrame:
-    """Rank contributors by revisions on a topic's pages and on pages linked to or from them."""
-    return open_topic(spark, folder, topic).top_contributors(rows)
+    """Rank contributors by revisions on a topic's pages and on pages linked to or from them.
+
+    With ``wildcards``, ``%`` in the topic stands for any text and ``_`` for any character.
+    """
+    return open_topic(spark, folder, topic, wildcards).top_contributors(rows)
 
 
 def topic_podium_from_views(

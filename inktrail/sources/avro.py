@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from itertools import batched, chain, islice
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from inktrail.sources.files import Files
-from inktrail.sources.schemas import SchemaMismatch
+from inktrail.sources.schemas import SchemaMismatch, conform
 
 # The class ships with Spark SQL; only the short name "avro" needs an extra package.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -22,7 +24,8 @@ SMALL_FILE_BYTES = 8 << 20
 
 _PRIMITIVES = {"long", "string", "boolean", "double"}
 _SYNC_MARKER_BYTES = 16
-_SCHEMA_KEY = b"avro.schema"
+_MAGIC, _SCHEMA_KEY = b"Obj\x01", b"avro.schema"
+_FILES_AT_ONCE = 1024
 
 
 def avro_schema(kind: DataType, name: str) -> Any:
@@ -48,6 +51,15 @@ def as_avro(writer: DataFrameWriter, schema: StructType, name: str) -> DataFrame
     return writer.format(AVRO_FORMAT).option("avroSchema", json.dumps(avro_schema(schema, name)))
 
 
+def write_avro(rows: DataFrame, folder: str, schema: StructType, name: str) -> None:
+    """Write ``rows`` so that ``<folder>/*.avro`` finds them and nothing else, with any tool.
+
+    The files of an earlier write leave the folder only once the new ones are complete.
+    """
+    with Files(rows.sparkSession).drafting(folder, replacing=True) as draft:
+        as_avro(conform(rows, schema, folder).write, schema, name).save(draft)
+
+
 def read_avro(spark: SparkSession, patterns: str | list[str], schema: StructType) -> DataFrame:
     """Load the Avro files that match ``patterns``, rejecting any with another schema.
 
@@ -55,35 +67,58 @@ def read_avro(spark: SparkSession, patterns: str | list[str], schema: StructType
     may differ, so files from other writers load too.
     """
     declared = _shape(avro_schema(schema, "declared"))
-    for header, path in _headers(spark, patterns):
-        if _shape(_schema_in(header)) != declared:
+    for found, path in _schemas(spark, patterns):
+        if _shape(found) != declared:
             raise SchemaMismatch(f"{path} doesn't have the declared schema")
     return spark.read.format(AVRO_FORMAT).schema(schema).load(patterns)
 
 
-def _headers(spark: SparkSession, patterns: str | list[str]) -> Iterator[tuple[bytes, str]]:
-    """Yield every different file header at least once, with a file that has it.
+def _schemas(spark: SparkSession, patterns: str | list[str]) -> Iterator[tuple[Any, str]]:
+    """Yield every different schema at least once, with a file that has it.
 
     Small files can be very many, so executors open them and group them by header. A header ends at
     the first sync marker, and the same marker ends the file. Spark can't read only the start of a
-    file, so the first block of each big one is fetched from here.
+    file, so the header of each big one is fetched from here.
     """
-    files = spark.read.format("binaryFile").load(patterns)
+    files, system = spark.read.format("binaryFile").load(patterns), Files(spark)
     is_small = F.col("length") <= SMALL_FILE_BYTES
     marker = f"CAST(substring(content, -{_SYNC_MARKER_BYTES}) AS string)"
     header = F.expr(f"CAST(substring_index(CAST(content AS string), {marker}, 1) AS binary)")
-    yield from files.where(is_small).groupBy(header).agg(F.min("path")).toLocalIterator()
-    big = [row.path for row in files.where(~is_small).select("path").collect()]
+    for start, path in files.where(is_small).groupBy(header).agg(F.min("path")).toLocalIterator():
+        yield _schema_in([start]), path
+
+    def fetch(row: tuple[str]) -> tuple[Any, str]:
+        with closing(system.blocks(row[0])) as blocks:
+            return _schema_in(blocks), row[0]
+
     with ThreadPoolExecutor() as pool:
-        yield from zip(pool.map(Files(spark).first_block, big), big)
+        for big in batched(files.where(~is_small).select("path").toLocalIterator(), _FILES_AT_ONCE):
+            yield from pool.map(fetch, big)
+
 
+def _schema_in(blocks: Iterable[bytes]) -> Any:
+    """Read a file as far as the schema in its header's map, and return that or None."""
+    data = chain.from_iterable(blocks)
 
-def _schema_in(header: bytes) -> Any:
-    """Return the schema in a file header, or None. It follows its key and a varint length."""
-    value = bytes(header).partition(_SCHEMA_KEY)[2].lstrip(bytes(range(0x80, 0x100)))[1:]
+    def number() -> int:
+        zigzag = 0
+        for place, byte in enumerate(data):
+            zigzag |= (byte & 0x7F) << 7 * place
+            if byte < 0x80:
+                break
+        return zigzag >> 1 ^ -(zigzag & 1)
+
+    if bytes(islice(data, len(_MAGIC))) != _MAGIC:
+        return None
     try:
-        return json.JSONDecoder().raw_decode(value.decode(errors="replace").lstrip())[0]
-    except json.JSONDecodeError:
+        while entries := number():
+            if entries < 0:
+                number()
+            for _ in range(abs(entries)):
+                key, value = bytes(islice(data, number())), bytes(islice(data, number()))
+                if key == _SCHEMA_KEY or not key:
+                    return json.loads(value)
+    except ValueError:
         return None
 
 

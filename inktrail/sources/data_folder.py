@@ -6,15 +6,20 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inktrail.sources.files import literal_path
+from inktrail.sources.avro import read_avro
+from inktrail.sources.files import Files, literal_path
 from inktrail.sources.schemas import TABLES, conform
 from inktrail.sources.table import Table
 
+# Avro files or folders of the master tables, named after the table or after the dump they hold.
+AVRO_PATTERNS = {"page_history": "*history*.avro", "page_link": "*page{_link,link}*.avro"}
+
 
 class DataFolder:
     """A folder in which each table is ``<name>.parquet`` or a versioned table ``<name>``.
 
-    A lake's master folder is such a folder, so every query runs on a lake as well.
+    A lake's master folder is such a folder, so every query runs on a lake as well. Pages and links
+    may also be Avro files that match ``AVRO_PATTERNS``, which are read where they lie.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -27,6 +32,10 @@ class DataFolder:
         if versioned.exists():
             return conform(versioned.read(), TABLES[name], versioned.path)
         path = literal_path(f"{self.path}/{name}.parquet")
+        if name in AVRO_PATTERNS and not Files(self.spark).any_match(path):
+            pattern = f"{literal_path(self.path)}/{AVRO_PATTERNS[name]}"
+            if Files(self.spark).any_match(pattern):
+                return read_avro(self.spark, pattern, TABLES[name])
         if check:
             return conform(self.spark.read.parquet(path), TABLES[name], path)
         return self.spark.read.schema(TABLES[name]).parquet(path)

@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+REPLACED = "_replaced"
+
 _BLOCK_BYTES = 1 << 16
 _claimed: set[str] = set()
 
@@ -43,6 +45,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def any_match(self, pattern: str) -> bool:
+        """Say whether any file or folder matches a path pattern."""
+        system, location = self._locate(pattern)
+        return bool(system.globStatus(location))
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, location = self._locate(path)
@@ -69,11 +76,6 @@ class Files:
         finally:
             stream.close()
 
-    def first_block(self, path: str) -> bytes:
-        """Return the first 64 KiB of a file."""
-        with closing(self.blocks(path)) as blocks:
-            return next(blocks, b"")
-
     def read_text(self, path: str) -> str:
         """Return the content of a small UTF-8 file."""
         return b"".join(self.blocks(path)).decode()
@@ -86,11 +88,19 @@ class Files:
                 stream.write(text.encode())
 
     @contextmanager
-    def drafting(self, path: str) -> Iterator[str]:
-        """Lend a hidden path beside ``path``, and ``publish`` it if the block ends well."""
-        draft = self.claim(posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}"))
+    def drafting(self, path: str, replacing: bool = False) -> Iterator[str]:
+        """Lend a hidden path beside ``path``, and ``publish`` it if the block ends well.
+
+        What it is ``replacing`` isn't deleted, but kept in the folder ``REPLACED`` beside it.
+        """
+        (folder, name), mark = posixpath.split(path), uuid.uuid4().hex
+        draft = self.claim(posixpath.join(folder, f"_draft-{mark}"))
         try:
             yield draft
+            if replacing and self.exists(path):
+                system, attic = self._locate(posixpath.join(folder, REPLACED))
+                system.mkdirs(attic)
+                self.publish(path, posixpath.join(folder, REPLACED, f"{name}-{mark}"))
             self.publish(draft, path)
         finally:
             self.remove_own(draft)

@@ -25,7 +25,8 @@ PAGE_START, PAGE_END = "<page>", "</page>"
 STRETCH_LENGTH = 500_000
 
 # Numbers are read as text, which tells an empty element from an absent or malformed one.
-_HEAD_XML = "title string, ns string, id string, redirect struct<_title string>"
+_HEAD = {"title": "string", "ns": "string", "id": "string", "redirect": "struct<_title string>"}
+_HEAD_XML = ", ".join(f"{name} {kind}" for name, kind in _HEAD.items())
 _PAGE_XML = f"""
     {_HEAD_XML},
     revision array<struct<
@@ -94,18 +95,21 @@ def _with_page(elements: DataFrame) -> DataFrame:
     """Add the parsed ``page``.
 
     A long page is closed and reopened after some of its revisions. Unless all such stretches are
-    well-formed and the first names the page, the page is judged as a whole after all.
+    well-formed, the page is judged as a whole after all. As in a short page, the last of several
+    titles, namespaces or ids counts, wherever it stands.
     """
     xml = F.col("page_xml")
     stretch = rf"(?s)\G.{{{STRETCH_LENGTH}}}.*?</revision>"
     stretches = F.split(F.regexp_replace(xml, stretch, f"$0{PAGE_END}\0{PAGE_START}"), "\0")
     parts = F.transform(stretches, lambda text: _parse(text, _PAGE_XML))
     cut = elements.withColumn("parts", F.when(F.octet_length(xml) > STRETCH_LENGTH, parts))
-    is_sound = F.expr(
-        """forall(parts, part -> part._ill_formed IS NULL)
-        AND concat(parts[0].title, parts[0].ns, parts[0].id) IS NOT NULL"""
+    is_sound = F.expr("forall(parts, part -> part._ill_formed IS NULL)")
+    head = (F.expr(f"try_element_at(array_compact(parts.{name}), -1) AS {name}") for name in _HEAD)
+    joined = F.struct(
+        *head,
+        F.flatten(F.array_compact("parts.revision")).alias("revision"),
+        F.lit(None).cast("string").alias("_ill_formed"),
     )
-    joined = F.col("parts")[0].withField("revision", F.flatten(F.array_compact("parts.revision")))
     return cut.withColumn("page", F.when(is_sound, joined).otherwise(_parse(xml, _PAGE_XML)))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, suppress
 from typing import NamedTuple
@@ -26,6 +26,10 @@ from inktrail.sources.link_sql import LINK_EXTENSION
 _ROOT_TAG_BYTES = 1024
 
 
+class DumpChanged(FileExistsError):
+    """A delivered dump has the name of one in the raw folder, but other content."""
+
+
 class Dump(NamedTuple):
     """One dump file in a raw folder."""
 
@@ -86,7 +90,7 @@ class RawFolder:
         records = self.spark.read.text(_paths(dumps), lineSep=PAGE_START)
         body = F.col("value")
         return records.where(body.contains("<title") | body.contains(PAGE_END)).select(
-            _dump_name(HISTORY_EXTENSION).alias("file_name"),
+            _dump_name(lambda file: file.endswith(HISTORY_EXTENSION)).alias("file_name"),
             page_element(F.concat(F.lit(PAGE_START), body)).alias("page_xml"),
         )
 
@@ -113,7 +117,12 @@ class RawFolder:
         self._land(lines, "line_id", F.col("line_bytes").cast("string"))
 
     def _land(self, rows: DataFrame, order: str, line: Column) -> None:
-        """Write each dump in ordered parts, then reveal it. A dump already present is kept."""
+        """Write each new dump in ordered parts, then reveal it. A present one must be the same."""
+        if present := self._redelivered(rows):
+            is_present = F.col("file_name").isin([dump.name for dump in present])
+            self._require_same(present, rows.where(is_present).select("file_name", line))
+            rows = rows.where(~is_present)
+        rows = rows.where("file_name <> ''")
         draft = self._files.claim(f"{self.path}/_landing-{uuid.uuid4().hex}")
         ordered = rows.orderBy("file_name", order).select("file_name", line)
         try:
@@ -121,11 +130,29 @@ class RawFolder:
             for entry in self._files.children(draft):
                 name = entry.name.removeprefix("file_name=")
                 visible = re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", name)
-                with suppress(FileExistsError):
-                    self._files.publish(f"{draft}/{entry.name}", f"{self.path}/{visible}")
+                self._files.publish(f"{draft}/{entry.name}", f"{self.path}/{visible}")
         finally:
             self._files.remove_own(draft)
 
+    def _redelivered(self, rows: DataFrame) -> list[Dump]:
+        if not self._files.exists(self.path):
+            return []
+        names = {name for (name,) in rows.select("file_name").distinct().collect()}
+        return [dump for dump in RawFolder(self.spark, self.path).dumps("") if dump.name in names]
+
+    def _require_same(self, dumps: Sequence[Dump], delivered: DataFrame) -> None:
+        """Raise ``DumpChanged`` unless the hashes of each dump's lines add up as delivered."""
+        names = [dump.name for dump in dumps]
+        stored = self.spark.read.text(_paths(dumps), lineSep="\n")
+        stored = stored.select(_dump_name(lambda file: file.isin(names)), "value", F.lit(1))
+        both = stored.union(delivered.select("*", F.lit(-1))).toDF("name", "text", "sign")
+        # Read as Latin-1, invalid UTF-8 keeps its bytes when it is split.
+        line = F.explode(F.split(F.decode(F.col("text").cast("binary"), "ISO-8859-1"), "\n"))
+        lines = both.withColumn("line", line).where("line <> ''").groupBy("name")
+        totals = lines.agg(F.expr("sum(sign * CAST(xxhash64(line) AS decimal(20))) AS balance"))
+        if changed := totals.where("balance <> 0").first():
+            raise DumpChanged(f"{self.path} already holds another {changed.name}")
+
 
 def _paths(dumps: Sequence[Dump]) -> list[str]:
     return [literal_path(dump.path) for dump in dumps]
@@ -133,16 +160,16 @@ def _paths(dumps: Sequence[Dump]) -> list[str]:
 
 def _as_lines(text: DataFrame) -> DataFrame:
     return text.select(
-        _dump_name(LINK_EXTENSION).alias("file_name"),
+        _dump_name(lambda file: file.endswith(LINK_EXTENSION)).alias("file_name"),
         F.col("value").cast("binary").alias("line_bytes"),
     )
 
 
-def _dump_name(extension: str) -> Column:
+def _dump_name(is_dump: Callable[[Column], Column]) -> Column:
     """The name of the dump that a scanned row belongs to: its file's, or else its folder's."""
     segments = F.split(F.substring_index("_metadata.file_path", "/", -2), "/")
     folder, file = _unquote(segments[0]), _unquote(segments[1])
-    return F.when(file.endswith(extension), file).otherwise(_unquote(folder))
+    return F.when(is_dump(file), file).otherwise(_unquote(folder))
 
 
 def _unquote(text: Column) -> Column:

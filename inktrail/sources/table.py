@@ -62,8 +62,8 @@ def stored_partition() -> Column:
 class Table:
     """A versioned table at ``path``.
 
-    Writes are checked against ``schema`` if one is declared. ``partition_by`` files each row under
-    a value, so that readers and updates can be limited to some values. Without a ``file_format``
+    Writes are checked against ``schema`` if one is declared. Rows with a ``PARTITION`` are filed
+    under it, so that readers and updates can be limited to some values. Without a ``file_format``
     a table keeps the one it has, and a new table is Parquet.
     """
 
@@ -72,7 +72,6 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType | str | None = None,
-        partition_by: Column | None = None,
         file_format: str | None = None,
     ):
         if file_format not in (None, *_READERS):
@@ -81,7 +80,6 @@ class Table:
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2]
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition_by = partition_by
         self._file_format = file_format
         self._files = Files(spark)
 
@@ -134,29 +132,24 @@ class Table:
         reader = self.spark.read.format(_READERS[version.file_format]).schema(schema)
         return reader.load(paths) if paths else reader.load([]).limit(0)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """Return the stored partitions that any of ``rows`` would be filed under."""
-        stored = set(self.current().folders)
-        if not stored:
-            return stored
-        return stored & {row[0] for row in rows.select(self._partition()).distinct().collect()}
+    def replace(self, rows: DataFrame, *arguments: Any, **options: Any) -> Version:
+        """Write and commit ``rows``. The other arguments are those of ``prepare``."""
+        return self.prepare(rows, *arguments, **options)()
 
-    def replace(
+    def prepare(
         self,
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         notes: Mapping[str, Any] | None = None,
         rows_per_file: int = 0,
         base: Version | None = None,
-    ) -> Version:
-        """Put ``rows`` in the place of the given partitions, by default of the whole table.
+    ) -> Callable[[], Version]:
+        """Write ``rows`` to replace the given partitions, by default all, and return the commit.
 
         ``notes`` are committed together with the rows, which lets a job record its progress
-        exactly. The write fails if the table has moved on from ``base``.
+        exactly. The commit fails if the table has moved on from ``base``.
         """
         base = self.writable(base)
-        if self._partition_by is not None:
-            rows = rows.withColumn(PARTITION, self._partition()).hint("rebalance", PARTITION)
         schema = self.schema or rows.drop(PARTITION).schema
         conform(rows.drop(PARTITION), schema, self.path)
         file_format = self._file_format or base.file_format
@@ -170,14 +163,15 @@ class Table:
         for partition, folder in self._write(rows, schema, file_format, rows_per_file).items():
             folders[partition] = [*folders.get(partition, ()), folder]
         notes = {**base.notes, **(notes or {})}
-        return self._commit(base, Version(0, schema.jsonValue(), file_format, folders, notes))
+        content = Version(0, schema.jsonValue(), file_format, folders, notes)
+        return lambda: self._commit(base, content)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Replace the table by ``rows`` and return them as read back."""
         return self.read(version=self.replace(rows))
 
     def append(self, rows: DataFrame, **options: Any) -> Version:
-        """Add ``rows`` to the table. ``options`` are those of ``replace``."""
+        """Add ``rows`` to the table. ``options`` are those of ``prepare``."""
         return self.replace(rows, partitions=(), **options)
 
     def rewrite(
@@ -209,9 +203,6 @@ class Table:
             raise TableLocked(f"{self.path} is locked")
         return version
 
-    def _partition(self) -> Column:
-        return F.coalesce(self._partition_by.cast("string"), F.lit("none"))
-
     def _new_folder(self) -> str:
         return f"data/{uuid.uuid4().hex}"
 

@@ -10,9 +10,9 @@ from inktrail.functions.times import shifted, time_slot
 from inktrail.operators.as_of import latest_within
 from inktrail.plans.feeds import CHANGE_KINDS
 from inktrail.scratch import materialize
-from inktrail.streaming.edits import CONTRIBUTOR_SCHEMA, dated_edits, days_spanned, edit_log
+from inktrail.streaming.edits import CONTRIBUTOR_SCHEMA, dated_edits, edit_log
 from inktrail.streaming.job import StreamJob
-from inktrail.streaming.sinks import DailyTable
+from inktrail.streaming.sinks import RevisedTable
 
 # The longest time from an edit to a link change that it caused.
 CAUSE_SECONDS = 300
@@ -33,7 +33,8 @@ class LinkAttribution(StreamJob):
             change_id bigint, change_kind string, pl_from bigint, pl_title string,
             changed_at timestamp_ltz, r_id bigint, {CONTRIBUTOR_SCHEMA}
         """
-        self.table = DailyTable(spark, f"{self.folder}/attributions", schema, "changed_at")
+        path = f"{self.folder}/attributions"
+        self.table = RevisedTable(spark, path, schema, "changed_at", ["change_id"])
         self._log = edit_log(spark, self.folder)
         self._seconds = cause_seconds
 
@@ -46,21 +47,21 @@ class LinkAttribution(StreamJob):
         self._log.insert_new(edits, "r_id")
         new = batch.where("change_id IS NOT NULL").select(*_CHANGE)
         changes = materialize(new.unionByName(self._stored_changes_after(edits)).distinct())
-        days = days_spanned(changes, shifted("changed_at", -self._seconds), "changed_at")
+        days = self._log.days_spanned(changes, shifted("changed_at", -self._seconds), "changed_at")
         causes = self._log.read(days).select(
             F.col("p_id").alias("pl_from"),
             F.col("edited_at").alias("changed_at"),
             F.struct("r_id", *CONTRIBUTOR).alias("cause"),
         )
         matched = latest_within(changes, causes, "pl_from", "changed_at", "cause", self._seconds)
-        self.table.upsert(materialize(matched.select(*_CHANGE, "cause.*")), ["change_id"])
+        self.table.revise(matched.select(*_CHANGE, "cause.*"), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("changed_at")
 
     def _stored_changes_after(self, edits: DataFrame) -> DataFrame:
         """The stored changes in the time slot of a new edit of their page, or in the next one."""
-        days = days_spanned(edits, "edited_at", shifted("edited_at", self._seconds))
+        days = self.table.days_spanned(edits, "edited_at", shifted("edited_at", self._seconds))
         slot = time_slot("edited_at", self._seconds)
         slots = edits.select("p_id", F.explode(F.array(slot, slot + 1))).toDF("pl_from", "slot")
         stored = self.table.read(days).withColumn("slot", time_slot("changed_at", self._seconds))

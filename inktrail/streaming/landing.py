@@ -78,5 +78,4 @@ class LinkDumpLoad(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.links.append_batch(batch, batch_id)
-        self.links.compact()
         self.table.upsert(batch.groupBy(*_TARGET).agg(F.count("*").alias("sources")), batch_id)

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inktrail.functions.literals import constant
 from inktrail.functions.times import utc_date
-from inktrail.sources.table import PARTITION, Table, Version
+from inktrail.sources.table import PARTITION, Table, Version, stored_partition
 
 # Replaced files stay for this many commits, so that running readers can finish.
 KEPT_VERSIONS = 100
 # The small files of this many batches are merged into one.
 BATCHES_PER_MERGE = 16
 
-_BATCH = "batch_id"
+_BATCH, _WITHDRAWN = "batch_id", "is_withdrawn"
+# Ends the name of the partition that holds a day's merged files.
+_MERGED = "-merged"
 
 
 class _StreamTable(Table):
     """A table that frees the files it has written itself, some time after it replaced them."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Column | None):
-        super().__init__(spark, path, schema, partition_by)
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
         self._last_needed: dict[str, int] = {}
 
     def version(self, number: int) -> Version:
@@ -53,32 +56,89 @@ class _StreamTable(Table):
         return version
 
 
-class DailyTable(_StreamTable):
-    """Rows filed by the UTC day of ``instant``. A batch touches only the days that it concerns."""
+class DailyTable:
+    """Rows filed by the UTC day of ``instant``. A batch reads only the days that it concerns.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, instant: Column | str):
-        super().__init__(spark, path, schema, utc_date(instant))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by key. A key must always fall on the same day."""
+    Batches append. A day's small files are merged now and then, and merged files are left alone,
+    so no row is rewritten more than once.
+    """
 
-        def merged(stored: DataFrame) -> DataFrame:
-            return stored.join(rows, list(keys), "anti").unionByName(rows)
+    def __init__(self, spark: SparkSession, path: str, schema: str, instant: Column | str):
+        self._table = _StreamTable(spark, path, schema)
+        self._day = F.coalesce(utc_date(instant).cast("string"), F.lit("none"))
+
+    def days(self) -> list[str]:
+        """The days that have rows, written like ``2020-02-01``."""
+        return sorted({name.removesuffix(_MERGED) for name in self._table.current().folders})
+
+    def days_spanned(self, rows: DataFrame, start: Column | str, end: Column | str) -> set[str]:
+        """Those of the stored ``days`` that any row's interval touches."""
+        if not (stored := self.days()):
+            return set()
+        spans = rows.select(utc_date(start).alias("first"), utc_date(end).alias("last")).distinct()
+        days = spans.withColumn("day", F.explode(constant(stored, "array<string>")))
+        touched = days.where("try_cast(day AS date) BETWEEN first AND last").select("day")
+        return {row.day for row in touched.distinct().collect()}
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The rows of some days, by default of all."""
+        return self._table.read(None if days is None else [*days, *(day + _MERGED for day in days)])
 
-        self.rewrite(merged, self.partitions_of(rows))
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch, unless it is the one appended last."""
+        self._table.append_batch(self._filed(rows, self._day), batch_id)
+        self._merge_small_files()
 
     def insert_new(self, rows: DataFrame, key: str) -> None:
         """Append the rows whose key isn't stored. Copies share a day, so only that is searched."""
-        base = self.writable()
-        known = self.read(self.partitions_of(rows), base)
-        self.append(rows.distinct().join(known, key, "anti"), base=base)
-        self.compact()
+        base, new = self._table.writable(), rows.distinct()
+        if stored := self.days():
+            days = rows.where(self._day.isin(stored)).select(self._day).distinct().collect()
+            new = new.join(self.read([day for (day,) in days]), key, "anti")
+        self._table.append(self._filed(new, self._day), base=base)
+        self._merge_small_files()
+
+    def _merge_small_files(self) -> None:
+        crowded = [
+            name
+            for name, folders in self._table.current().folders.items()
+            if len(folders) > BATCHES_PER_MERGE and not name.endswith(_MERGED)
+        ]
+        if crowded:
+            merged = F.concat(stored_partition(), F.lit(_MERGED))
+            self._table.rewrite(lambda stored: self._filed(stored, merged), crowded)
+
+    @staticmethod
+    def _filed(rows: DataFrame, partition: Column) -> DataFrame:
+        return rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
+
+
+class RevisedTable(DailyTable):
+    """A daily table with one row per key, where a key always falls on the same day.
+
+    A batch appends only the rows that it changes and marks for those it withdraws. ``read`` takes
+    the latest word on each key.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, instant: str, keys: Sequence[str]
+    ):
+        super().__init__(spark, path, f"{schema}, {_BATCH} bigint, {_WITHDRAWN} boolean", instant)
+        self._keys = keys
+
+    def revise(self, rows: DataFrame, batch_id: int, withdrawn: DataFrame | None = None) -> None:
+        """Remove the ``withdrawn`` rows, then insert or replace ``rows``, in one commit."""
+        changes = rows.withColumn(_WITHDRAWN, F.lit(False))
+        if withdrawn is not None:
+            changes = changes.unionByName(withdrawn.withColumn(_WITHDRAWN, F.lit(True)))
+        self.append_batch(changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), batch_id)
 
-    def compact(self) -> None:
-        """Merge the small files of the days that many batches have added to."""
-        folders = self.current().folders
-        if crowded := {day for day in folders if len(folders[day]) > BATCHES_PER_MERGE}:
-            self.rewrite(lambda stored: stored, crowded)
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        stored = super().read(days)
+        if self._table.current().number > 1:
+            latest = F.max_by(F.struct(*stored.columns), F.struct(_BATCH, ~F.col(_WITHDRAWN)))
+            stored = stored.groupBy(*self._keys).agg(latest.alias("row")).select("row.*")
+        return stored.where(~F.col(_WITHDRAWN)).drop(_BATCH, _WITHDRAWN)
 
 
 def _latest(value: str) -> Column:
@@ -102,7 +162,7 @@ class KeyedTable:
         keys: Sequence[str],
         merge: Callable[[str], Column] = _latest,
     ):
-        self._table = _StreamTable(spark, path, f"{schema}, {_BATCH} bigint", None)
+        self._table = _StreamTable(spark, path, f"{schema}, {_BATCH} bigint")
         self._keys = keys
         values = [name for name in self._table.schema.names if name not in (*keys, _BATCH)]
         self._merges = [*(merge(name).alias(name) for name in values), F.max(_BATCH).alias(_BATCH)]

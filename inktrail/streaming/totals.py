@@ -17,6 +17,9 @@ from inktrail.streaming.edits import CONTRIBUTOR_SCHEMA
 from inktrail.streaming.job import StreamJob
 from inktrail.streaming.sinks import KeyedTable
 
+# The tasks over which one page's revisions are dealt if the topic is too big to broadcast.
+_SALTS = 16
+
 
 class PageLatest(StreamJob):
     """Each edited page's revision with the highest id, its number of edits, and any renaming."""
@@ -69,15 +72,18 @@ class TopicLeaderboard(StreamJob):
             raise ValueError(f"{self.folder} holds the leaderboard of another topic")
 
     def transform(self, revisions: DataFrame) -> DataFrame:
-        members = self._pages.read().withColumn("on_topic", F.lit(True))
-        return (
-            revisions.join(members, "p_id", "left")
-            .where(F.col("on_topic") | carries("p_title", self.topic))
-            .select("r_id", *contributor_columns(F.col("r_contributor")))
-            .dropDuplicates(["r_id"])
-            .groupBy(*CONTRIBUTOR)
-            .count()
-        )
+        contributor = contributor_columns(F.col("r_contributor"))
+        edits = self.on_topic(revisions).select("r_id", *contributor)
+        return edits.dropDuplicates(["r_id"]).groupBy(*CONTRIBUTOR).count()
+
+    def on_topic(self, revisions: DataFrame) -> DataFrame:
+        """The revisions that count. Any page may turn hot in a later batch, so all are salted."""
+        by_title = carries("p_title", self.topic).eqNullSafe(True)
+        salt = F.pmod(F.hash("r_id"), F.lit(_SALTS))
+        members = self._pages.read().withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+        others = revisions.where(~by_title).withColumn("salt", salt)
+        by_page = others.join(members, ["p_id", "salt"])
+        return revisions.where(by_title).unionByName(by_page.drop("salt"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)

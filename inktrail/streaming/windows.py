@@ -9,17 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inktrail.functions.contributors import contributor_key, is_hidden
+from inktrail.functions.contributors import CONTRIBUTOR, contributor_key, is_hidden
 from inktrail.functions.times import shifted, time_slot, utc_date
 from inktrail.operators.sessions import SESSION_GAP_SECONDS, sessions
 from inktrail.operators.skew import salted_join
 from inktrail.scratch import materialize
-from inktrail.streaming.edits import CONTRIBUTOR_SCHEMA, dated_edits, days_spanned, edit_log
+from inktrail.streaming.edits import CONTRIBUTOR_SCHEMA, dated_edits, edit_log
 from inktrail.streaming.job import StreamJob
-from inktrail.streaming.sinks import DailyTable
+from inktrail.streaming.sinks import RevisedTable
 
 _WINDOW_SECONDS = 3600
 _SLIDE_SECONDS = 900
+_BURST = ["p_id", "window_start"]
 
 
 class EditBursts(StreamJob):
@@ -30,7 +31,7 @@ class EditBursts(StreamJob):
     ):
         super().__init__(spark, folder)
         schema = "p_id bigint, window_start timestamp_ltz, revisions bigint, contributors bigint"
-        self.table = DailyTable(spark, f"{self.folder}/bursts", schema, "window_start")
+        self.table = RevisedTable(spark, f"{self.folder}/bursts", schema, "window_start", _BURST)
         self._log = edit_log(spark, self.folder)
         self._is_burst = (F.col("revisions") >= min_revisions) & (
             F.col("contributors") >= min_contributors
@@ -41,15 +42,14 @@ class EditBursts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._log.insert_new(batch, "r_id")
-        key = ["p_id", "window_start"]
         reach = (shifted("edited_at", -_WINDOW_SECONDS), shifted("edited_at", _WINDOW_SECONDS))
-        nearby = _by_window(self._log.read(days_spanned(batch, *reach)))
-        touched = nearby.join(_by_window(batch).select(*key).distinct(), key, "semi")
-        windows = touched.groupBy(*key).agg(
+        nearby = _by_window(self._log.read(self._log.days_spanned(batch, *reach)))
+        touched = nearby.join(_by_window(batch).select(*_BURST).distinct(), _BURST, "semi")
+        windows = touched.groupBy(*_BURST).agg(
             F.sum("count").alias("revisions"), F.count_distinct("contributor").alias("contributors")
         )
         # Counts only grow, so a stored burst never has to be withdrawn.
-        self.table.upsert(materialize(windows.where(self._is_burst)), key)
+        self.table.revise(windows.where(self._is_burst), batch_id)
 
 
 def _by_window(edits: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ class ContributorSessions(StreamJob):
             {CONTRIBUTOR_SCHEMA}, started_at timestamp_ltz, ended_at timestamp_ltz,
             revisions bigint, pages bigint
         """
-        self.table = DailyTable(spark, f"{self.folder}/sessions", schema, "ended_at")
+        keys = [*CONTRIBUTOR, "ended_at"]
+        self.table = RevisedTable(spark, f"{self.folder}/sessions", schema, "ended_at", keys)
         self._log = edit_log(spark, self.folder)
         self._gap = gap_seconds
 
@@ -78,32 +79,27 @@ class ContributorSessions(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._log.insert_new(batch, "r_id")
-        spans = materialize(self._spans(batch))
-        days = days_spanned(spans, "first", "last")
+        first, last = F.min("edited_at").alias("started_at"), F.max("edited_at").alias("ended_at")
+        runs = batch.groupBy(*CONTRIBUTOR, time_slot("edited_at", self._gap)).agg(first, last)
+        runs = runs.select(*CONTRIBUTOR, "started_at", "ended_at")
 
-        def with_spans(rows: DataFrame, how: str) -> DataFrame:
-            return salted_join(rows.select("*", contributor_key()), spans, ["contributor"], how)
-
-        def renewed(stored: DataFrame) -> DataFrame:
-            kept, edits = with_spans(stored, "left"), with_spans(self._log.read(days), "inner")
-            kept = kept.where("(started_at BETWEEN first AND last) IS NOT TRUE")
-            edits = edits.where("edited_at BETWEEN first AND last")
-            found = sessions(edits, self._gap).select("*", "contributor.*")
-            return kept.select(*stored.columns).unionByName(found.select(*stored.columns))
-
-        self.table.rewrite(renewed, days)
-
-    def _spans(self, batch: DataFrame) -> DataFrame:
-        """Per contributor, the time that their new edits and the sessions these touch take up."""
-        new = batch.groupBy(contributor_key()).agg(
-            F.min("edited_at").alias("first"), F.max("edited_at").alias("last")
-        )
         earliest = utc_date(shifted(F.min("edited_at"), -self._gap)).cast("string")
         first_day = batch.agg(earliest).first()[0]
-        stored = self.table.read([day for day in self.table.current().folders if day >= first_day])
-        touched = salted_join(stored.select("*", contributor_key()), new, ["contributor"]).where(
-            (F.col("ended_at") >= shifted("first", -self._gap))
-            & (F.col("started_at") <= shifted("last", self._gap))
-        )
-        both = new.union(touched.select("contributor", "started_at", "ended_at"))
-        return both.groupBy("contributor").agg(F.expr("min(first) first"), F.expr("max(last) last"))
+        stored = self.table.read([day for day in self.table.days() if day >= first_day])
+        reach = shifted("started_at", -self._gap), shifted("ended_at", self._gap)
+        touched = materialize(_overlapping(stored, *reach, runs))
+
+        spans = runs.union(touched.select(*runs.columns))
+        logged = self._log.read(self._log.days_spanned(spans, "started_at", "ended_at"))
+        edits = _overlapping(logged, F.col("edited_at"), F.col("edited_at"), spans)
+        found = sessions(edits.select("*", contributor_key()), self._gap)
+        self.table.revise(found.select("contributor.*", "*").drop("contributor"), batch_id, touched)
+
+
+def _overlapping(rows: DataFrame, start: Column, end: Column, spans: DataFrame) -> DataFrame:
+    """The rows that overlap one of their contributor's spans, which are a few per session gap."""
+    times = F.collect_list(F.struct("started_at", "ended_at")).alias("spans")
+    own = spans.groupBy(contributor_key()).agg(times)
+    overlaps = F.exists("spans", lambda span: (start <= span.ended_at) & (end >= span.started_at))
+    joined = salted_join(rows.select("*", contributor_key()), own, ["contributor"])
+    return joined.where(overlaps).select(*rows.columns)

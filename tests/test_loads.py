@@ -7,8 +7,9 @@ import pytest
 
 from inktrail.lake import loads
 from inktrail.lake.layout import Lake
+from inktrail.queries import dumps
 from inktrail.sources.data_folder import DataFolder
-from inktrail.sources.raw import RawFolder
+from inktrail.sources.raw import DumpChanged, RawFolder
 from inktrail.sources.table import TableLocked
 from tests.support import rows, small_dump
 from tests.support.compare import assert_same_rows, tuples
@@ -63,6 +64,41 @@ def test_a_rerun_replaces_the_earlier_load(lake, raw):
     assert _page_ids(lake) == [1, 2, 3, 9] and lake.full.links.read().count() == 8
 
 
+def test_a_rerun_on_another_delivery_returns_that_delivery(spark, tmp_path):
+    for source in (1, 2):
+        line = f"INSERT INTO `pagelinks` VALUES ({source},0,'A',0);".encode()
+        delivered = [{"line_id": 1, "file_name": "same.sql", "line_bytes": line}]
+        folder = rows.write_folder(tmp_path / str(source), link_dump=delivered)
+        links = dumps.link_dump_to_master(spark, folder, out=str(tmp_path / "out"))
+        assert tuples(links) == [(source, 0, "A", 0)]
+
+
+def test_later_dumps_reach_every_table(spark, lake, raw, tmp_path):
+    def tables(of):
+        of.load_master()
+        of.load_clean()
+        return of.full.pages, of.full.links, of.clean.pages, of.clean.revisions, of.clean.links
+
+    sizes = [table.read().count() for table in tables(lake)]
+    later = page_xml(9, "Later", "<contributor><ip>192.0.2.9</ip></contributor>")
+    for folder in (raw, small_dump.write_raw(tmp_path / "at once")):
+        write_history(folder / "later.xml", [later, small_dump.FIRST_PAGES[0]])
+        (folder / "later.sql").write_text("INSERT INTO `pagelinks` VALUES (1,0,'Later',0);\n")
+    at_once = Lake(spark, str(tmp_path / "at once"), "demo", "20200201")
+    for grown, whole, size in zip(tables(lake), tables(at_once), sizes):
+        assert_same_rows(grown.read(), whole.read())
+        assert grown.read().count() > size
+
+
+@pytest.mark.parametrize("revisions", [1, 6000])
+def test_a_late_head_element_counts_however_long_the_page(lake, raw, revisions):
+    page = page_xml(8, "Late", *["<contributor />"] * revisions)
+    endings = ["<id>9</id></page>", "<ns>x</ns></page>"]
+    write_history(raw / "late.xml", [page.replace("</page>", ending) for ending in endings])
+    assert loads.load_history(lake.raw, lake.full).quarantined == 1
+    assert _page_ids(lake)[7:] == [9]
+
+
 def test_files_hold_no_more_rows_than_asked(lake):
     loads.load_history(lake.raw, lake.full, pages_per_file=2)
     loads.load_links(lake.raw, lake.full, links_per_file=3)
@@ -170,7 +206,10 @@ def test_landed_parts_make_up_the_delivered_files(spark, odd_folder, tmp_path, a
     data, raw = DataFolder(spark, odd_folder), RawFolder(spark, str(tmp_path / "raw"))
     raw.land_history(data.table("history_dump"))
     raw.land_links(data.table("link_dump"))
-    raw.land_links(data.table("link_dump").limit(1))
+    raw.land_history(data.table("history_dump"))
+    raw.land_links(data.table("link_dump"))
+    with pytest.raises(DumpChanged, match="already holds another"):
+        raw.land_links(data.table("link_dump").limit(1))
     expected = {}
     for _, name, text in sorted(tuples(rows.read_rows(odd_folder, "history_dump"))):
         expected[name] = expected.get(name, b"") + text.encode()

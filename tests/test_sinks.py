@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inktrail.streaming import sinks
-from inktrail.streaming.sinks import KeyedTable
+from inktrail.streaming.sinks import DailyTable, KeyedTable
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
 
@@ -59,3 +59,14 @@ def test_only_replaced_files_of_the_same_run_are_freed(spark, tmp_path, monkeypa
     table.upsert(frame(spark, SCHEMA, BATCHES[1]), 1)
     assert of_earlier_run < _writes(tmp_path) and len(_writes(tmp_path)) == 2
     assert_same_rows(table.read(), BATCHES[0] + BATCHES[1])
+
+
+def test_a_busy_day_rewrites_no_row_twice(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), "id bigint", F.timestamp_seconds(F.lit(0)))
+    for batch_id in range(10):
+        table.append_batch(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    written = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "data"))
+    assert_same_rows(written.groupBy("id").count(), [(n, 2) for n in range(9)] + [(9, 1)])
+    assert_same_rows(table.read(["1970-01-01"]), spark.range(10))
+    ages = spark.sql("SELECT timestamp'0001-01-02' AS first, timestamp'9999-01-01' AS last")
+    assert table.days_spanned(ages, "first", "last") == {"1970-01-01"}

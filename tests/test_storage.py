@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from inktrail import scratch
 from inktrail.lake.derived import RevisionsByYear, StoredRanking
 from inktrail.lake.master import Master, SnapshotDamaged
-from inktrail.plans.feeds import merged_pages
+from inktrail.plans.feeds import merged_links, merged_pages
+from inktrail.plans.topic import topic_pages
 from inktrail.queries import topics_sql, upkeep, weighted, weighted_sql
 from inktrail.queries.defaults import NARROW_TOPIC
-from inktrail.sources.avro import AVRO_FORMAT, as_avro, read_avro
+from inktrail.sources.avro import AVRO_FORMAT, as_avro, avro_schema, read_avro
 from inktrail.sources.data_folder import DataFolder
 from inktrail.sources.files import Files
 from inktrail.sources.schemas import PAGE_LINK, SchemaMismatch
-from inktrail.sources.table import ConcurrentWrite, Table, TableLocked
+from inktrail.sources.table import PARTITION, ConcurrentWrite, Table, TableLocked
 from tests.support import rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, tuples
 
@@ -44,10 +45,10 @@ def test_a_reader_keeps_the_version_that_it_opened(spark, tmp_path):
 
 
 def test_only_the_named_partitions_are_rewritten(spark, tmp_path):
-    table = Table(spark, str(tmp_path), "id bigint", partition_by=F.col("id") % 3)
-    table.replace(spark.range(9))
+    table = Table(spark, str(tmp_path), "id bigint")
+    table.replace(spark.range(9).withColumn(PARTITION, F.col("id") % 3))
     others = table.folders(["0", "2"])
-    table.rewrite(lambda stored: stored.where("id > 1"), ["1"])
+    table.rewrite(lambda stored: stored.where("id > 1").withColumn(PARTITION, F.lit(1)), ["1"])
     assert table.folders(["0", "2"]) == others
     assert_same_rows(table.read(), [(n,) for n in range(9) if n != 1])
 
@@ -90,6 +91,7 @@ def test_folders_are_unused_once_no_version_or_snapshot_needs_them(data, master)
     replaced = master.pages.folders() + master.links.folders()
     assert master.unused_folders() == []
     master.publish(data.pages.limit(2), data.links)
+    replaced = [folder.partition(f"/{PARTITION}=")[0] for folder in replaced]
     assert master.unused_folders() == replaced and master.snapshots() == ["sound"]
 
 
@@ -130,6 +132,26 @@ def test_merging_the_same_feeds_again_changes_nothing(data, master):
     assert_same_rows(*states)
 
 
+def test_a_merge_leaves_the_blocks_without_an_edited_page_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("inktrail.lake.master.TASKS_PER_BLOCK", 1)
+    pages = rows.frame(spark, "page_history", [rows.page(n, "Old") for n in range(40)])
+    master = Master(spark, str(tmp_path))
+    master.publish(pages.repartitionByRange(4, "p_id"), rows.frame(spark, "page_link", []))
+    before = set(master.pages.folders())
+    feed = [rows.feed_revision(1, 3, 0), rows.feed_revision(2, 99, 0)]
+    master.merge_revisions(rows.frame(spark, "revision_feed", feed))
+    assert len(before) == 4 and len(before & set(master.pages.folders())) == 3
+    sizes = master.pages.read().select("p_id", F.size("p_revisions"))
+    assert_same_rows(sizes, [(n, n in (3, 99)) for n in (*range(40), 99)])
+
+
+def test_pages_are_not_published_without_their_links(data, master):
+    failing = data.links.where("raise_error('made-up crash') IS NULL")
+    with pytest.raises((PySparkException, Py4JJavaError), match="made-up"):
+        master.publish(data.pages.limit(1), failing)
+    assert master.pages.read().count() == data.pages.count()
+
+
 def test_each_copy_of_a_repeated_page_is_merged_on_its_own(spark):
     histories, delivered = [(1, 2, 3), (1, 2, 3), (30, 2, 99, 2), ()], range(2, 68, 2)
     pages = [rows.page(7, "Old", *map(rows.revision, history)) for history in histories]
@@ -154,6 +176,46 @@ def test_refreshing_a_ranking_again_changes_nothing(spark, data, odd_folder, tmp
     assert_matches_sql(ranking.changes(), odd_folder, topics_sql.TOPIC_RANKING_REFRESH)
 
 
+def test_a_refresh_without_new_seeds_reads_no_links(spark, data, tmp_path):
+    feeds = data.table("revision_feed").limit(0), data.table("link_feed")
+    ranking = StoredRanking(spark, str(tmp_path), NARROW_TOPIC)
+    ranking.build(data.pages, data.links)
+    ranking.refresh(data.pages, data.links.where("raise_error('read') IS NULL"), *feeds)
+    expected = topic_pages(data.pages, merged_links(data.links, feeds[1]), NARROW_TOPIC)
+    assert_same_rows(ranking.pages.read(), expected.select("p_id"))
+
+
+def test_after_a_rerun_a_fixed_pattern_finds_each_avro_row_once(spark, data, tmp_path):
+    for _ in range(2):
+        upkeep.avro_master_round_trip(spark, data.path, out=str(tmp_path))
+    folder = str(tmp_path / "wiki" / "wiki-20200201" / "master" / "full")
+    found = spark.read.format(AVRO_FORMAT).load(f"{folder}/page_history.avro/*.avro")
+    assert_same_rows(found, data.pages)
+    assert len(Master(spark, folder).unused_folders()) == 2
+    ranking = weighted.topic_top_contributors(spark, folder)
+    assert_matches_sql(ranking, data.path, weighted_sql.TOPIC_TOP_CONTRIBUTORS)
+
+
+def test_loose_avro_files_are_ranked_in_place_with_wildcards(spark, data, tmp_path):
+    Master(spark, str(tmp_path / "_written")).export_avro(data.pages, data.links)
+    for table, dump in (("page_history", "stub-meta-history"), ("page_link", "pagelinks")):
+        for number, part in enumerate(tmp_path.glob(f"_written/{table}.avro/*.avro")):
+            (tmp_path / f"demo-{dump}-{number}.avro").write_bytes(part.read_bytes())
+    in_place, from_parquet = (
+        tuples(weighted.topic_top_contributors(spark, folder, "c_n%ma", wildcards=True))
+        for folder in (str(tmp_path), data.path)
+    )
+    assert in_place == from_parquet != []
+
+
+@pytest.mark.parametrize("small_file_bytes", [0, 1 << 20], ids=["big files", "small files"])
+def test_a_long_avro_header_is_read_whole(spark, data, tmp_path, monkeypatch, small_file_bytes):
+    monkeypatch.setattr("inktrail.sources.avro.SMALL_FILE_BYTES", small_file_bytes)
+    schema = json.dumps(avro_schema(PAGE_LINK, "link") | {"doc": "long " * 14_000})
+    data.links.write.format(AVRO_FORMAT).option("avroSchema", schema).save(str(tmp_path / "a"))
+    assert_same_rows(read_avro(spark, f"{tmp_path}/a/*.avro", PAGE_LINK), data.links)
+
+
 def test_avro_files_carry_the_stored_schema(spark, data, tmp_path):
     master = Master(spark, str(tmp_path), "avro")
     for _ in range(2):
@@ -231,6 +293,14 @@ def test_staged_results_go_to_the_checkpoint_folder_and_leave_with_their_scope(s
     assert not any(map(Files(spark).exists, files)) and kept.count() == 3
 
 
+def test_a_result_outlives_its_own_scope_only(spark):
+    with scratch.scratch_scope():
+        with scratch.scratch_scope():
+            files = scratch.outliving(scratch.materialize(spark.range(3))).inputFiles()
+        assert all(map(Files(spark).exists, files))
+    assert files and not any(map(Files(spark).exists, files))
+
+
 def test_a_path_that_was_not_claimed_is_never_removed(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Files(spark).claim(str(tmp_path))

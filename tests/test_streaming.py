@@ -2,7 +2,9 @@
 
 from collections import Counter
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -129,6 +131,28 @@ def test_a_late_edit_joins_two_sessions(spark, inbox, out):
     assert_same_rows(sessions_after((4, 8, 0)), [(3, 2), (1, 1)])
 
 
+def test_a_small_batch_writes_few_sessions(spark, sample_folder, inbox, out):
+    def written_after(delivered):
+        inbox.deliver("revision_feed", delivered)
+        ContributorSessions(spark, out).catch_up(inbox.stream("revision_feed"))
+        files = Path(out, "sessions").rglob("*.parquet")
+        return sum(pq.read_metadata(path).num_rows for path in files)
+
+    feed = rows.read_rows(sample_folder, "revision_feed")
+    cut = len(feed) * 99 // 100
+    before = written_after(feed[:cut])
+    assert before < written_after(feed[cut:]) < 1.1 * before
+
+
+def test_a_hot_page_reaches_several_tasks_of_the_leaderboard(spark, out, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    pages = rows.frame(spark, "page_history", [rows.page(7, "Jazz")])
+    board = TopicLeaderboard(spark, out, pages, rows.frame(spark, "page_link", []), "jazz")
+    feed = rows.frame(spark, "revision_feed", [rows.feed_revision(n, 7, n) for n in range(400)])
+    tasks = Counter(tuples(board.on_topic(feed).selectExpr("spark_partition_id()")))
+    assert tasks.total() == 400 and max(tasks.values()) < 150
+
+
 def test_a_late_edit_makes_and_then_corrects_a_burst(spark, inbox, out):
     def bursts_after(*edits):
         inbox.deliver("revision_feed", [rows.feed_revision(*edit) for edit in edits])
