@@ -21,9 +21,11 @@ from inktrail.sources.raw import RawFolder
 from inktrail.sources.table import ConcurrentWrite
 
 _QUERY_OPTIONS = {
-    "topic": (str, "the topic, for queries about one"),
-    "rows": (int, "the length of each top list"),
-    "out": (str, "the folder in which the query keeps its tables"),
+    "topic": {"help": "the topic, for queries about one"},
+    "wildcards": {"action": "store_const", "const": True, "help": "read %% and _ as in SQL's LIKE"},
+    "rows": {"type": int, "help": "the length of each top list"},
+    "out": {"help": "the folder in which the query keeps its tables"},
+    "edges": {"help": "the --out of resolve_links, whose edges a graph query then reads"},
 }
 _FORMAT = {"choices": ["parquet", "avro"], "help": "the master's file format"}
 _STRICT = {"action": "store_true", "help": "fail instead of quarantining"}
@@ -131,8 +133,8 @@ def _folder_commands(add: _AddCommand) -> None:
     query = add("query", _query, "run a ready-made query")
     query.add_argument("name", help="a name that the list command shows")
     query.add_argument("folder", help="a folder of input tables, or of master tables")
-    for name, (kind, purpose) in _QUERY_OPTIONS.items():
-        query.add_argument(f"--{name}", type=kind, help=purpose)
+    for name, settings in _QUERY_OPTIONS.items():
+        query.add_argument(f"--{name}", **settings)
     query.add_argument("--save", help="write the whole result to this new Parquet folder")
 
 

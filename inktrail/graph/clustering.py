@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain, cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ _RESTING = 4
 # A community joins a bigger one if that gets this share of its edges more than chance would give.
 # Merging on any gain in modularity would fuse unrelated subjects in a large graph.
 _MERGE_SHARE = 0.08
+# Fractions of an edge are summed in these units.
+_FIT_UNITS = 1000
 
 
 def triangles(graph: Graph) -> DataFrame:
@@ -46,19 +50,26 @@ def triangles(graph: Graph) -> DataFrame:
     )
 
 
-def communities(graph: Graph, sweeps: int = 3) -> DataFrame:
+def communities(graph: Graph, tolerance: float = 0.001) -> DataFrame:
     """``node``, its community's ``first`` node and its ``size``.
 
     As in the Louvain method (Blondel et al., 2008), nodes move to the neighbouring community that
-    raises modularity most. Each sweep then merges fragments and lets nodes move again. All sums
-    are of integers and all choices are hashed, so reruns agree whatever the partitioning.
+    raises modularity most. Each sweep then merges fragments and lets nodes move again, until one
+    raises modularity by no more than ``tolerance``. All sums are of integers and all choices are
+    hashed, so reruns agree whatever the partitioning.
     """
     edges = Edges(graph.undirected())
     state = stage(edges.degrees().withColumn("label", F.col("node")))
-    passes = [_move, _move, *[_merge, _move] * sweeps] if edges.count else []
+    passes = chain([_move, _move], cycle([_merge, _move])) if edges.count else []
+    modularity = -1.0
     for number, improve in enumerate(passes):
-        outdated, state = state, stage(improve(edges, state.rows, number))
+        figures = {"fit": F.sum("fit")} if improve is _move and number > 1 else {}
+        outdated, state = state, stage(improve(edges, state.rows.drop("fit"), number), **figures)
         outdated.discard()
+        if figures:
+            before, modularity = modularity, state.figures["fit"] / (_FIT_UNITS * edges.count)
+            if modularity - before <= tolerance:
+                break
     edges.discard()
     return name_groups(label_all(graph.nodes, state.rows)).select("node", "first", "size")
 
@@ -73,7 +84,10 @@ def _giants(edges: Edges, members: DataFrame) -> HotKeys:
 
 
 def _move(edges: Edges, members: DataFrame, number: int) -> DataFrame:
-    """Give each node the community with which it has most edges beyond those expected."""
+    """Give each node the community with which it has most edges beyond those expected.
+
+    ``fit`` is that surplus in the community it had. Its sum differs from modularity by constants.
+    """
     offered = edges.attach(members.select("node", "label"), "dst")
     ties = offered.selectExpr("src AS node", "label", "1L AS ties")
     ties = ties.unionByName(members.selectExpr("node", "label", "0L AS ties"))
@@ -86,7 +100,9 @@ def _move(edges: Edges, members: DataFrame, number: int) -> DataFrame:
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("ties") - F.col("degree") * (others / edges.count)
     best = F.max(F.struct(gain, F.xxhash64("label"), "label"))["label"]
-    return options.where(is_own | ~is_resting).groupBy("node", "degree").agg(best.alias("label"))
+    fit = F.max(F.when(is_own, F.round(gain * _FIT_UNITS).cast("bigint")))
+    choices = options.where(is_own | ~is_resting).groupBy("node", "degree")
+    return choices.agg(best.alias("label"), fit.alias("fit"))
 
 
 def _merge(edges: Edges, members: DataFrame, _number: int) -> DataFrame:

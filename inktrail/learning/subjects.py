@@ -96,7 +96,7 @@ def discovered_topics(pages: DataFrame, links: DataFrame, keywords: int = 5) ->
     (``keyword_pages``), and scores by that number times the log of its lift over the whole wiki.
     """
     title = F.lower(bare_title(F.col("p_title"), F.col("p_namespace")))
-    words = F.array_distinct(F.regexp_extract_all(title, F.lit(r"[\p{L}\p{M}\p{Nd}]{3,}"), 0))
+    words = F.array_distinct(F.regexp_extract_all(title, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0))
     used = materialize(pages.select("p_id", F.explode(words)).toDF("node", "attribute"))
     used = with_group_totals(used, ["attribute"], F.count("*").alias("everywhere"))
     used = materialize(used.where("everywhere > 1"))

@@ -82,7 +82,7 @@ def article_suggestions(
 def link_suggestions(
     pages: DataFrame, links: DataFrame, link_feed: DataFrame, rows: int = 10
 ) -> Predictions:
-    """Suggest up to ``rows`` new link targets to each page that has links.
+    """Suggest ``rows`` new link targets to each page that has links, or all that there are.
 
     Some edges are hidden, subjects are found without them, and a classifier learns to pick them
     out among a page's candidates. It then ranks the other candidates. ``link_feed`` serves only to
@@ -106,7 +106,10 @@ def link_suggestions(
 
 
 def _link_candidates(nodes: DataFrame, edges: Edges, rows: int) -> DataFrame:
-    """Hidden or absent edges to the leaders of the source's subject, or to pages linking to it."""
+    """Pages that link to the source, and the leaders of its subject and of the whole wiki.
+
+    Its visible targets are left out. A hidden one is a candidate only if these rules propose it.
+    """
     is_hidden = f"pmod(xxhash64(src, dst), {_HIDDEN_EVERY}) = 0"
     visible = Graph(nodes, edges.rows.where(f"NOT {is_hidden}"))
     subjects = communities(visible).selectExpr("node", "first AS subject")
@@ -114,14 +117,18 @@ def _link_candidates(nodes: DataFrame, edges: Edges, rows: int) -> DataFrame:
     stock = subjects.join(citations, "node", "left")
     stock = materialize(stock.selectExpr("node", "subject", "coalesce(cited, 0) + 1 AS popularity"))
     sources = edges.degrees().join(stock, "node").selectExpr("node AS src", "degree", "subject")
-    leading = _most_popular(stock, sources.withColumn("depth", F.col("degree") + rows + 1))
+    lists = F.explode(F.array(F.col("subject").cast("string"), F.lit(_WHOLE_WIKI)))
+    requests = sources.withColumn("subject", lists).withColumn("depth", F.col("degree") + rows + 1)
+    leading = _most_popular(stock.withColumn("subject", lists), requests)
     known = f"stack(2, dst, src, 'reverse', src, dst, IF({is_hidden}, 'hidden', 'taken'))"
     ties = leading.selectExpr("src", "node", "IF(src = node, 'taken', 'leading') AS tie")
-    flags = [F.expr(f"any(tie = '{tie}') AS is_{tie}") for tie in ("reverse", "hidden", "taken")]
+    kinds = ("leading", "reverse", "hidden", "taken")
+    flags = [F.expr(f"any(tie = '{tie}') AS is_{tie}") for tie in kinds]
     pairs = ties.union(edges.rows.selectExpr(known)).groupBy("src", "node").agg(*flags)
     targets = with_group_totals(stock, ["subject"], F.sum("popularity").alias("subject_popularity"))
     sources = sources.withColumnRenamed("subject", "own_subject")
-    described = with_lookups(measured(pairs.where("NOT is_taken")), src=sources, node=targets)
+    proposed = measured(pairs.where("(is_leading OR is_reverse) AND NOT is_taken"))
+    described = with_lookups(proposed, src=sources, node=targets)
     features = (f"{formula} AS {name}" for name, formula in _LINK_FEATURES.items())
     return described.selectExpr("src", "node AS dst", "is_hidden", *features)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inktrail.functions.times import time_slot
+from inktrail.scratch import measured
 
 # The longest pause within one session.
 SESSION_GAP_SECONDS = 1800
@@ -22,8 +23,10 @@ def sessions(edits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFr
     """
     edits = edits.withColumn("slot", time_slot("edited_at", gap_seconds))
     first, last = F.min("edited_at").alias("first"), F.max("edited_at").alias("last")
-    visits = edits.groupBy("contributor", "slot", "p_id").agg(last, F.count("*").alias("revisions"))
-    slots = edits.groupBy("contributor", "slot").agg(first, last)
+    by_page = edits.groupBy("contributor", "slot", "p_id")
+    visits = measured(by_page.agg(first, last, F.count("*").alias("revisions")))
+    by_slot = visits.groupBy("contributor", "slot")
+    slots = by_slot.agg(F.min("first").alias("first"), F.max("last").alias("last"))
     timeline = Window.partitionBy("contributor").orderBy("slot")
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(timeline))
     opening = F.when(pause.isNull() | (pause > gap_seconds * 1_000_000), F.col("first"))

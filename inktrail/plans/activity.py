@@ -41,25 +41,25 @@ def monthly_rollup(pages: DataFrame) -> DataFrame:
     Pages and contributors are each made distinct per month before the cube multiplies the rows.
     """
     cell = ("p_namespace", "month")
-
-    def monthly(*columns: str) -> DataFrame:
-        revisions = dated_revisions(pages, "p_namespace", *columns)
-        return revisions.withColumn("month", month_number("edited_at"))
-
-    by_page = monthly("p_id", "ip").groupBy(*cell, "p_id")
-    by_page = by_page.agg(F.count("*").alias("edits"), F.count("ip").alias("anonymous"))
-    volume = by_page.cube(*cell).agg(
-        F.sum("edits").alias("revisions"),
-        F.count_distinct("p_id").alias("pages"),
-        (F.sum("anonymous") / F.sum("edits")).alias("anonymous_share"),
-    )
-    by_person = monthly(*CONTRIBUTOR).select(*cell, contributor_key()).distinct()
-    people = by_person.cube(*cell).agg(F.count_distinct("contributor").alias("contributors"))
-    figures = ("revisions", "pages", "contributors", "anonymous_share")
+    revisions = dated_revisions(pages, "p_namespace", "p_id", *CONTRIBUTOR)
+    revisions = revisions.select("*", month_number("edited_at").alias("month"), contributor_key())
+    # One scan counts each revision under its page and, in a second row, under its contributor.
+    twice = "stack(2, true, p_id, NULL, false, NULL, contributor) AS (is_page, p_id, contributor)"
+    unit = ("is_page", "p_id", "contributor")
+    monthly = revisions.selectExpr(*cell, "ip", twice).groupBy(*cell, *unit)
+    monthly = monthly.agg(F.count("*").alias("edits"), F.count("ip").alias("anonymous"))
+    cells = [[*kept, *unit] for kept in (cell, cell[:1], cell[1:], ())]
+    sums = (F.sum(F.when(F.col("is_page"), F.col(n))).alias(n) for n in ("edits", "anonymous"))
     return (
-        volume.unionByName(people, allowMissingColumns=True)
+        monthly.groupingSets(cells, *cell, *unit)
+        .agg(*sums)
         .groupBy(*cell)
-        .agg(*(F.max(figure).alias(figure) for figure in figures))
+        .agg(
+            F.sum("edits").alias("revisions"),
+            F.count("p_id").alias("pages"),
+            F.count("contributor").alias("contributors"),
+            (F.sum("anonymous") / F.sum("edits")).alias("anonymous_share"),
+        )
         .withColumn("month", month_label(F.col("month")))
     )
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.functions.contributors import CONTRIBUTOR, contributor_key, ranking_order
+from inktrail.functions.contributors import CONTRIBUTOR, contributor_key
 from inktrail.graph.clustering import triangles
 from inktrail.graph.structure import Edges, Graph
-from inktrail.operators import skew
 from inktrail.operators.overlap import closest_members
-from inktrail.operators.ranking import top_per_group
 from inktrail.operators.revisions import revision_rows
 from inktrail.operators.skew import salted_join, with_lookups
+from inktrail.operators.top_sums import top_sums
 from inktrail.scratch import materialize, measured, stage
 
 # A page is a hub if handing its contributors to all its neighbours would add this share to the
@@ -57,50 +56,29 @@ def cocited_pages(graph: Graph, rows: int = 5, min_shared: int = 2) -> DataFrame
 def neighbourhood_experts(graph: Graph, pages: DataFrame, rows: int = 3) -> DataFrame:
     """For every page, the leading contributors on itself and its neighbours in either direction.
 
-    An ordinary page hands its contributor counts to each neighbour. A much-edited hub doesn't, as
-    that would be quadratic: hubs are summed once per combination that occurs, and a page takes
-    from that sum only the leaders and the contributors it has met elsewhere. Anyone else is behind
-    those leaders, so the result is exact.
+    A page hands its neighbours only its leaders, and more where that can matter (``top_sums``).
+    The few hubs that nearly all pages touch are summed beforehand, once per combination of them
+    that occurs, and count as one neighbour.
     """
     around = Edges(graph.undirected().unionByName(graph.loops()))
     revisions = revision_rows(pages, "p_id", *CONTRIBUTOR)
-    counts = stage(revisions.groupBy(F.col("p_id").alias("dst"), contributor_key()).count())
+    counts = revisions.groupBy("p_id", contributor_key()).count()
+    counts = stage(counts.toDF("dst", "item", "count"))
 
-    hub_cost = HUB_SHARE * (around.count + counts.count)
     costs = counts.rows.groupBy(F.col("dst").alias("node")).count().join(around.degrees(), "node")
     costs = costs.selectExpr("node", "double(count) * degree AS cost")
-    costly = costs.where(F.col("cost") > hub_cost).orderBy(F.desc("cost"))
-    hubs = [page.node for page in costly.take(_MAX_HUBS)]
-    hot = skew.hot_keys(costs, ["node"], weight="cost")
+    costly = costs.where(F.col("cost") > HUB_SHARE * (around.count + counts.count))
+    hubs = [page.node for page in costly.orderBy(F.desc("cost")).take(_MAX_HUBS)]
 
-    neighbours, is_hub = around.rows.withColumnRenamed("src", "p_id"), F.col("dst").isin(hubs)
-    handed = salted_join(neighbours.where(~is_hub), counts.rows.where(~is_hub), ["dst"], hot=hot)
-    totals = _summed(handed, "p_id")
+    is_hub = F.col("dst").isin(hubs)
+    asked = around.rows.where(~is_hub).selectExpr("src AS asker", "array(dst) AS list")
+    lists = counts.rows.where(~is_hub).selectExpr("array(dst) AS list", "item", "count")
     if hubs:
-        beside = neighbours.where(is_hub).groupBy("p_id")
-        beside = materialize(beside.agg(F.sort_array(F.collect_list("dst")).alias("hubs")))
-        combinations = beside.select("hubs").distinct().withColumn("dst", F.explode("hubs"))
-        on_hubs = _summed(salted_join(counts.rows.where(is_hub), combinations, ["dst"]), "hubs")
-        totals = _with_hub_counts(totals, beside, materialize(on_hubs), rows)
-    return _leaders(totals, "p_id", rows)
-
-
-def _summed(handed: DataFrame, key: str) -> DataFrame:
-    return handed.groupBy(key, "contributor").agg(F.sum("count").alias("count"))
-
-
-def _leaders(totals: DataFrame, key: str, rows: int) -> DataFrame:
-    return top_per_group(totals.select(key, "contributor.*", "count"), [key], ranking_order(), rows)
-
-
-def _with_hub_counts(
-    totals: DataFrame, beside: DataFrame, on_hubs: DataFrame, rows: int
-) -> DataFrame:
-    """Each page's leaders once the hubs ``beside`` it are counted, and those hubs' own leaders."""
-    more = on_hubs.withColumnRenamed("count", "more")
-    met = salted_join(measured(totals), beside, ["p_id"], "left")
-    met = salted_join(met, more, ["hubs", "contributor"], "left")
-    met = met.selectExpr("p_id", "contributor", "count + coalesce(more, 0) AS count")
-    hub_leaders = salted_join(beside, _leaders(on_hubs, "hubs", rows), ["hubs"]).drop("hubs")
-    contenders = _leaders(met, "p_id", rows).unionByName(hub_leaders)
-    return contenders.groupBy("p_id", contributor_key()).agg(F.max("count").alias("count"))
+        beside = around.rows.where(is_hub).groupBy(F.col("src").alias("asker"))
+        beside = materialize(beside.agg(F.sort_array(F.collect_list("dst")).alias("list")))
+        combinations = beside.select("list").distinct().withColumn("dst", F.explode("list"))
+        on_hubs = salted_join(counts.rows.where(is_hub), combinations, ["dst"])
+        on_hubs = materialize(on_hubs.groupBy("list", "item").agg(F.sum("count").alias("count")))
+        asked, lists = asked.unionByName(beside), lists.unionByName(on_hubs)
+    ties = [F.asc_nulls_last(f"item.{name}") for name in CONTRIBUTOR]
+    return top_sums(asked, lists, ties, rows).selectExpr("asker AS p_id", "rank", "item.*", "count")

@@ -1,4 +1,7 @@
-"""Queries on the link graph."""
+"""Queries on the link graph.
+
+Those that take ``edges``, the ``out`` of ``resolve_links``, read its table instead of the links.
+"""
 
 from __future__ import annotations
 
@@ -12,9 +15,12 @@ from inktrail.sources.data_folder import DataFolder
 from inktrail.sources.table import Table
 
 
-def _graph(spark: SparkSession, folder: str) -> Graph:
+def _graph(spark: SparkSession, folder: str, edges: str | None) -> Graph:
     data = DataFolder(spark, folder)
-    return links.link_graph(data.pages, data.links)
+    if edges is None:
+        return links.link_graph(data.pages, data.links)
+    stored = Table(spark, f"{edges}/edges").read().selectExpr("src_id AS src", "dst_id AS dst")
+    return Graph(data.pages.selectExpr("p_id AS node").distinct(), stored)
 
 
 def resolve_links(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -30,45 +36,49 @@ def wanted_pages(spark: SparkSession, folder: str) -> DataFrame:
     return links.wanted_pages(data.pages, data.links)
 
 
-def page_degrees(spark: SparkSession, folder: str) -> DataFrame:
+def page_degrees(spark: SparkSession, folder: str, edges: str | None = None) -> DataFrame:
     """Count each page's incoming and outgoing edges."""
-    return network.degrees(_graph(spark, folder))
+    return network.degrees(_graph(spark, folder, edges))
 
 
-def page_neighbourhood_experts(spark: SparkSession, folder: str, rows: int = 3) -> DataFrame:
+def page_neighbourhood_experts(
+    spark: SparkSession, folder: str, rows: int = 3, edges: str | None = None
+) -> DataFrame:
     """Name, for every page, who contributed most to it and to its neighbours."""
     pages = DataFolder(spark, folder).pages
-    return network.neighbourhood_experts(_graph(spark, folder), pages, rows)
+    return network.neighbourhood_experts(_graph(spark, folder, edges), pages, rows)
 
 
-def related_pages_by_cocitation(spark: SparkSession, folder: str, rows: int = 5) -> DataFrame:
+def related_pages_by_cocitation(
+    spark: SparkSession, folder: str, rows: int = 5, edges: str | None = None
+) -> DataFrame:
     """Suggest, for every page, those most often linked from the same pages."""
-    return network.cocited_pages(_graph(spark, folder), rows)
+    return network.cocited_pages(_graph(spark, folder, edges), rows)
 
 
-def link_triangles(spark: SparkSession, folder: str) -> DataFrame:
+def link_triangles(spark: SparkSession, folder: str, edges: str | None = None) -> DataFrame:
     """Measure how tightly each page's neighbours link to one another."""
-    return network.clustering(_graph(spark, folder))
+    return network.clustering(_graph(spark, folder, edges))
 
 
-def page_rank(spark: SparkSession, folder: str) -> DataFrame:
+def page_rank(spark: SparkSession, folder: str, edges: str | None = None) -> DataFrame:
     """Score every page's importance in the link graph."""
-    return walks.page_rank(_graph(spark, folder)).toDF("p_id", "score")
+    return walks.page_rank(_graph(spark, folder, edges)).toDF("p_id", "score")
 
 
-def link_components(spark: SparkSession, folder: str) -> DataFrame:
+def link_components(spark: SparkSession, folder: str, edges: str | None = None) -> DataFrame:
     """Find the islands of pages that no link connects with one another."""
-    found = components.connected_components(_graph(spark, folder))
+    found = components.connected_components(_graph(spark, folder, edges))
     return found.toDF("p_id", "component", "component_size")
 
 
-def link_strong_components(spark: SparkSession, folder: str) -> DataFrame:
+def link_strong_components(spark: SparkSession, folder: str, edges: str | None = None) -> DataFrame:
     """Find the groups of pages that all lead to one another, and those that no link leaves."""
-    found = components.strong_components(_graph(spark, folder))
+    found = components.strong_components(_graph(spark, folder, edges))
     return found.toDF("p_id", "component", "component_size", "is_closed")
 
 
-def link_communities(spark: SparkSession, folder: str) -> DataFrame:
+def link_communities(spark: SparkSession, folder: str, edges: str | None = None) -> DataFrame:
     """Discover subjects as groups of densely interlinked pages."""
-    found = clustering.communities(_graph(spark, folder))
+    found = clustering.communities(_graph(spark, folder, edges))
     return found.toDF("p_id", "community", "community_size")

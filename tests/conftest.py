@@ -7,7 +7,7 @@ import pytest
 
 from inktrail import scratch
 from inktrail.graph import paths
-from inktrail.operators import keywords, overlap, skew
+from inktrail.operators import keywords, overlap, skew, top_sums
 from inktrail.plans import network
 from inktrail.queries.catalog import catalog
 from inktrail.session import build_session
@@ -79,6 +79,7 @@ def as_if_huge(monkeypatch, settings):
     monkeypatch.setattr(overlap, "GIANT_GROUP", 12)
     monkeypatch.setattr(overlap, "SORTABLE_SET", 10)
     monkeypatch.setattr(network, "HUB_SHARE", 0.08)
+    monkeypatch.setattr(top_sums, "HEAD_ENTRIES", 1)
     monkeypatch.setattr(paths, "SINGLE_HOPS", 1)
     settings(
         {

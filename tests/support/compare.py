@@ -46,9 +46,21 @@ def assert_same_rows(actual, expected) -> None:
     assert not unexpected and not missing, f"unexpected: {unexpected}\nmissing: {missing}"
 
 
+def _kind(kind: pa.DataType):
+    """A type less what the engines choose freely: widths, time zones and nullability."""
+    if pa.types.is_struct(kind):
+        return [(field.name, _kind(field.type)) for field in kind]
+    if pa.types.is_list(kind):
+        return "list", _kind(kind.value_type)
+    if pa.types.is_integer(kind) or pa.types.is_decimal(kind) and not kind.scale:
+        return "integer"
+    return "timestamp" if pa.types.is_timestamp(kind) else str(kind)
+
+
 def assert_matches_sql(actual: DataFrame | pa.Table, folder: str, sql: str) -> None:
     expected = run_sql(folder, sql)
-    assert actual.schema.names == expected.schema.names
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    assert _kind(pa.struct(actual.schema)) == _kind(pa.struct(expected.schema))
     assert_same_rows(actual, expected)
 
 

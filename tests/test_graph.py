@@ -170,6 +170,23 @@ def test_communities_are_dense_and_repeatable(spark, sample_folder, settings):
     assert_same_rows(network.link_communities(spark, sample_folder), found)
 
 
+def test_communities_are_refined_until_the_tolerance_is_met(spark, sample_folder):
+    data, plain = DataFolder(spark, sample_folder), PlainGraph.of(sample_folder)
+    graph = link_graph(data.pages, data.links)
+    rough, settled = (
+        plain.modularity({row[0]: row[1] for row in tuples(clustering.communities(graph, limit))})
+        for limit in (0.5, 0.001)
+    )
+    assert rough < settled
+
+
+def test_graph_queries_can_read_the_stored_edges(spark, odd_folder, tmp_path):
+    network.resolve_links(spark, odd_folder, out=str(tmp_path))
+    degrees = network.page_degrees(spark, odd_folder, edges=str(tmp_path))
+    assert not any("page_link" in path for path in degrees.inputFiles())
+    assert_same_rows(degrees, network.page_degrees(spark, odd_folder))
+
+
 def test_cliques_joined_by_single_edges_are_the_communities(spark):
     inner = [(a, b) for a in range(48) for b in range(a) if a // 8 == b // 8]
     edges = frame(spark, "src bigint, dst bigint", inner + [(n, n + 9) for n in range(0, 40, 8)])

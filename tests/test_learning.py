@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from inktrail.graph.structure import Edges
 from inktrail.learning import accounts, reverts, subjects, suggestions
+from inktrail.plans.links import link_graph
 from inktrail.queries import learned
 from inktrail.queries.common_sql import EDGES, NARROW, REVISIONS, members, one_topic
 from inktrail.queries.topics_sql import TOPIC_EXPERTS, TOPIC_PAGE_SET
@@ -14,7 +16,7 @@ from inktrail.sources.data_folder import DataFolder
 from inktrail.sources.table import Table
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.plain_graph import PlainGraph
-from tests.support.rows import read_rows
+from tests.support.rows import frame, page, read_rows
 
 
 @pytest.fixture(scope="module")
@@ -191,11 +193,20 @@ def test_article_suggestions_beat_popularity_without_seeing_later_edits(data):
 @pytest.mark.query("learned_link_suggestions")
 def test_suggested_links_are_new_and_lead_to_other_pages(result, folder):
     graph = PlainGraph.of(folder)
+    room = {src: len(graph.after) - len(after) - 1 for src, after in graph.after.items() if after}
+    assert _lists(result).keys() == {src for src in room if room[src]}
     for src, targets in _lists(result).items():
-        assert graph.after[src] and len(targets) <= 10
+        assert len(targets) == min(10, room[src])
         assert all(dst in graph.after and dst not in graph.after[src] | {src} for dst in targets)
 
 
+def test_no_candidate_is_there_just_for_being_hidden(data):
+    graph = link_graph(data.pages, data.links)
+    candidates = suggestions._link_candidates(graph.nodes, Edges(graph.edges), 10)
+    strangers = candidates.where("links_back = 0 AND same_subject = 0")
+    assert strangers.agg(F.avg(F.col("is_hidden").cast("int"))).first()[0] < 0.05
+
+
 def test_link_suggestions_foresee_the_feed_without_reading_it(data):
     feed = data.table("link_feed")
     model = suggestions.link_suggestions(data.pages, data.links, feed)
@@ -254,3 +265,10 @@ def test_discovery_finds_the_topics_that_users_ask_for(data):
     asked = {row.keyword for row in data.topics.collect() if uses[row.keyword] >= 3}
     found = {row.keyword for row in subjects.discovered_topics(data.pages, data.links).collect()}
     assert len(asked) >= 10 and len(asked & found) >= 0.8 * len(asked)
+
+
+def test_a_word_of_two_characters_can_be_a_keyword(spark):
+    titles = [f"{word} {n}{word}" for word in ("霧鈴", "jazz") for n in range(6)]
+    pages = frame(spark, "page_history", [page(n, title) for n, title in enumerate(titles)])
+    found = subjects.discovered_topics(pages, frame(spark, "page_link", []))
+    assert {row.keyword for row in found.collect()} == {"霧鈴", "jazz"}

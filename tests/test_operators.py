@@ -1,13 +1,13 @@
 """The general operators agree with brute force on skewed input, on both of their paths."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, permutations
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from inktrail.operators import overlap, ranking, selective, skew
+from inktrail.operators import overlap, ranking, selective, skew, top_sums
 from inktrail.operators.keywords import Keywords
 from inktrail.scratch import stage
 from tests.support.compare import assert_same_rows
@@ -84,6 +84,37 @@ def test_members_that_share_only_hubs_are_never_compared(spark):
     assert_same_rows(similar.groupBy("shared", "jaccard").count(), [(4, 4 / 6, 100_000)])
 
 
+@pytest.mark.parametrize("head", [3, 8])
+def test_top_sums_are_exact_for_steep_and_flat_lists(spark, monkeypatch, head):
+    monkeypatch.setattr(top_sums, "HEAD_ENTRIES", head)
+    random = Random(head)
+    lists = [
+        Counter({item: 1 + n % 4 * 9 // rank for rank, item in enumerate(items, start=1)})
+        for n in range(200)
+        for items in [random.sample(range(150), random.choice([2, 10, 100]))]
+    ]
+    asked = {asker: random.sample(range(200), 1 + asker % 9) for asker in range(400)}
+    expected = [
+        (asker, rank, item, sums[item])
+        for asker, chosen in asked.items()
+        for sums in [sum((lists[n] for n in chosen), Counter())]
+        for rank, item in enumerate(sorted(sums, key=lambda item: (-sums[item], item))[:3], start=1)
+    ]
+    pairs = frame(spark, "asker int, list int", [(a, n) for a in asked for n in asked[a]])
+    entries = [(n, *entry) for n, counts in enumerate(lists) for entry in counts.items()]
+    entries = frame(spark, "list int, item int, count bigint", entries)
+    assert_same_rows(top_sums.top_sums(pairs, entries, ["item"], 3), expected)
+
+
+def test_long_lists_are_not_copied_to_every_asker(spark):
+    """20,000 askers take two of 200 lists with 10,000 items each: 4e8 rows if they were copied."""
+    asked = spark.range(20_000).selectExpr("id AS asker", "stack(2, id % 100, 100 + id % 100) list")
+    lists = spark.range(2_000_000).selectExpr("id % 200 AS list", "id DIV 200 AS item")
+    lists = lists.selectExpr("*", "1 + 1000 DIV (item + 1) AS count")
+    found = top_sums.top_sums(asked, lists, ["item"], 2).groupBy("rank", "item").sum("count")
+    assert_same_rows(found, [(1, 0, 20_000 * 2002), (2, 1, 20_000 * 1002)])
+
+
 def test_keywords_beyond_one_block_are_all_found(spark, either_path):
     words = [*map(str, range(140)), "7", "É", "'", "\\", "", None]
     texts = ["", "0", "63 64", "127128", "139", "l'été\\"]
@@ -107,7 +138,7 @@ def test_selective_joins_equal_plain_ones(spark, as_if_huge):
     assert_same_rows(selective.without(big, chosen, "a"), big.join(chosen, "a", "anti"))
 
 
-@pytest.mark.parametrize(("threshold", "expected"), [("20k", "bit_or"), ("1m", "BroadcastHashJoin")])
+@pytest.mark.parametrize(("threshold", "expected"), [("20k", "bit_or"), ("1m", "BroadcastHash")])
 def test_a_choice_is_filtered_or_broadcast_by_its_bytes(
     spark, as_if_huge, settings, capsys, threshold, expected
 ):

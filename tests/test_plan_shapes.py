@@ -5,7 +5,9 @@ import re
 import pytest
 
 from inktrail import scratch
+from inktrail.plans.feeds import merged_pages
 from inktrail.queries import estimates, histories, topics, weighted
+from inktrail.sources.data_folder import DataFolder
 from inktrail.sources.schemas import REVISION
 
 
@@ -52,6 +54,22 @@ def test_work_within_a_page_needs_no_shuffle(plan_of, query):
     assert "Exchange" not in plan_of(query)
 
 
+def _merge(spark, folder):
+    data = DataFolder(spark, folder)
+    return merged_pages(data.pages, data.table("revision_feed"))
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [(_merge, 1), (histories.monthly_activity_rollup, 1), (histories.contributor_sessions, 0)],
+)
+def test_histories_are_scanned_once_and_shuffled_once_at_most(plan_of, as_if_huge, query, scans):
+    """Sessions have already made their one scan, to stage the visits that their plan reads."""
+    plan = plan_of(query)
+    assert len(re.findall("ReadSchema: .*p_revisions", plan)) == scans
+    assert len(re.findall(r"Exchange\nInput .*p_revisions", plan)) <= 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(topics.all_topics_experts))
 
