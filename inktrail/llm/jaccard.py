@@ -3,8 +3,9 @@
 1. Documents with equal sets collapse into one set, however many they are.
 2. A set whose lowest tokens are nearly all its own can have no partner. That is most of a corpus,
    and its full sets are never stored or shuffled.
-3. The other sets go into a token-group matrix (``token_groups``), which finds all their links.
-4. Each opened group reports link counts and a spanning forest, from which components follow.
+3. Twins, which differ only in tokens that no other set has, such as a date, collapse too.
+4. The other sets go into a token-group matrix (``token_groups``), which finds all their links.
+5. Each opened group reports link counts and a spanning forest, from which components follow.
 
 Every row is a document, even if it repeats another or its ``doc_id`` is null or used twice. A text
 without words is linked with nothing. A similarity of exactly the threshold is a link.
@@ -22,7 +23,7 @@ from inktrail.graph.components import connected_components
 from inktrail.graph.structure import Graph
 from inktrail.llm.documents import doc_key, drop_documents, pick_documents, with_texts
 from inktrail.llm.shingles import Similarity
-from inktrail.llm.token_groups import Opened, build_groups, open_groups
+from inktrail.llm.token_groups import Opened, build_groups, open_groups, shared_tokens
 from inktrail.operators.skew import hot_keys, salted_join, with_group_totals
 from inktrail.scratch import materialize, outliving, scratch_scope
 
@@ -40,7 +41,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
     Near copies make very many pairs; ``near_duplicates`` never lists them.
     """
     with scratch_scope():
-        summaries, classes, groups = _index(docs, similarity)
+        summaries, classes, ranked = _candidates(docs, similarity)
+        groups = build_groups(ranked, similarity)
         pairs = open_groups(groups, similarity, _pairs, "a", "b", "overlap", "together")
         pairs = pairs.selectExpr("a", "b", "overlap", "overlap / (together - overlap) AS jaccard")
         members = salted_join(summaries, classes.select("digest", "set"), ["digest"])
@@ -55,12 +57,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     for the component's document with the smallest id, or for several if they are identical.
     """
     with scratch_scope():
-        summaries, classes, groups = _index(docs, similarity)
-        forest = materialize(open_groups(groups, similarity, _forest, "set", "root", "links"))
-        linked = materialize(forest.groupBy("set").agg(F.sum("links").alias("links")))
-        edges = forest.where("set <> root").selectExpr("set AS src", "root AS dst").distinct()
-        labels = connected_components(Graph(linked.selectExpr("set AS node"), edges))
-        linked = linked.join(labels.selectExpr("node AS set", "first AS label"), "set")
+        summaries, classes, ranked = _candidates(docs, similarity)
+        linked = _linked_sets(ranked, similarity)
         related = classes.join(linked, "set", "left").where("copies > 1 OR links > 0")
         related = materialize(related.withColumn("label", F.coalesce("label", "set")))
         led = with_group_totals(related, ["label"], F.min("lowest").alias("leader"))
@@ -87,8 +85,8 @@ def deduplicate(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     return others if repeated.isEmpty() else others.unionByName(pick_documents(docs, repeated))
 
 
-def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """A summary of each row, a row for each distinct set, and the token-group matrix."""
+def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A summary of each row, a row for each distinct set, and the sets that may have a partner."""
     summaries = docs.select("doc_id", doc_key(), similarity.summary("text").alias("summary"))
     serial = F.monotonically_increasing_id().alias("serial")
     summaries = materialize(summaries.select("doc_id", "doc_key", "summary.*", serial))
@@ -100,7 +98,7 @@ def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     hopeful = classes.join(loners, "set", "anti").select("lowest.doc_key", "set", "size", "copies")
     tokens = similarity.tokens("text").alias("tokens")
     sets = materialize(with_texts(hopeful, docs).select("set", "size", "copies", tokens))
-    return summaries, classes, build_groups(sets, similarity)
+    return summaries, classes, materialize(shared_tokens(sets, similarity))
 
 
 def _loners(samples: DataFrame, similarity: Similarity) -> DataFrame:
@@ -112,6 +110,34 @@ def _loners(samples: DataFrame, similarity: Similarity) -> DataFrame:
     return samples.selectExpr("set", allowed).join(private, "set").where("private > allowed")
 
 
+def _linked_sets(ranked: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``set`` with ``links`` to documents of other sets, and the ``label`` of its component.
+
+    Twins overlap every other set alike, and each other in all their shared tokens. So one stands in
+    for all, and a page that was crawled with a million time stamps is compared once.
+    """
+    pattern = F.struct(F.xxhash64("size", "tokens"), F.xxhash64("tokens", "size"))
+    patterned = ranked.withColumn("pattern", pattern)
+    twins = patterned.groupBy("pattern", "size").agg(
+        F.expr("min(set) AS set"), F.expr("sum(copies) AS copies"), F.expr("first(tokens) tokens")
+    )
+    stand_ins = materialize(twins)
+    groups = build_groups(stand_ins, similarity)
+    forest = materialize(open_groups(groups, similarity, _forest, "set", "root", "links"))
+    edges = forest.where("set <> root").selectExpr("set AS src", "root AS dst").distinct()
+    labels = connected_components(Graph(stand_ins.selectExpr("set AS node"), edges))
+    are_alike = similarity.holds(F.size("tokens").cast("bigint"), F.col("size"), F.col("size"))
+    outcomes = (
+        stand_ins.join(labels.selectExpr("node AS set", "first AS label"), "set")
+        .join(forest.groupBy("set").agg(F.sum("links").alias("links")), "set", "left")
+        .select("pattern", "label", "links", F.when(are_alike, F.col("copies")).alias("twins"))
+    )
+    hot = hot_keys(stand_ins, ["pattern"], weight="copies")
+    links = "coalesce(links, 0) + coalesce(twins - copies, 0) AS links"
+    linked = salted_join(patterned.drop("tokens"), outcomes, ["pattern"], hot=hot)
+    return linked.selectExpr("set", "label", links).where("links > 0")
+
+
 def _pairs(opened: Opened) -> tuple[np.ndarray, ...]:
     rows, columns = np.nonzero(opened.linked)
     ends = opened.queries.sets[rows], opened.members.sets[columns]

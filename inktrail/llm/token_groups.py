@@ -53,13 +53,25 @@ class Opened(NamedTuple):
     linked: np.ndarray
 
 
-def build_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Write the groups of a written table of ``set``, ``size``, ``copies`` and ``tokens``."""
-    ranked = _rarest_first(sets, similarity)
+def shared_tokens(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keep the ``tokens`` that another set has too, rarest first, and the sets with enough of them.
+
+    ``sets`` is a written table of ``set``, ``size``, ``copies`` and ``tokens``.
+    """
+    postings = sets.selectExpr("set", "size", "copies", "explode(tokens) AS token")
+    shared = materialize(postings.groupBy("token").count().where("count > 1"))
+    counted = salted_join(postings, shared, ["token"], hot=hot_keys(shared, ["token"], "count"))
+    ranking = F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens")
+    ranked = counted.repartition("set").groupBy("set", "size", "copies").agg(ranking)
+    return ranked.where(f"size(tokens) >= {similarity.least_overlap('size')}")
+
+
+def build_groups(ranked: DataFrame, similarity: Similarity) -> DataFrame:
+    """Write the groups of a written result of ``shared_tokens``."""
     # A set's rarest tokens are its edits and its commonest are boilerplate; the rest are typical.
     typical = "slice(tokens, int(size(tokens) DIV 4) + 1, int(size(tokens) DIV 2) + 1)"
     family = f"xxhash64(array_min(transform({typical}, t -> xxhash64(t))), floor(log2(size)))"
-    ranked = materialize(ranked.withColumn("family", F.expr(family)))
+    ranked = ranked.withColumn("family", F.expr(family))
     load = F.greatest(F.count("*") / GROUP_MEMBERS, F.sum("size") / GROUP_TOKENS)
     crowded = ranked.groupBy("family").agg(F.ceil(load).alias("parts")).where("parts > 1")
     grouped = (
@@ -131,16 +143,6 @@ def neighbouring_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _rarest_first(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Keep the tokens that another set has too, rarest first, and the sets with enough of them."""
-    postings = sets.selectExpr("set", "size", "copies", "explode(tokens) AS token")
-    shared = materialize(postings.groupBy("token").count().where("count > 1"))
-    counted = salted_join(postings, shared, ["token"], hot=hot_keys(shared, ["token"], "count"))
-    ranking = F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens")
-    ranked = counted.repartition("set").groupBy("set", "size", "copies").agg(ranking)
-    return ranked.where(f"size(tokens) >= {similarity.least_overlap('size')}")
-
-
 def _stored(members: pa.StructArray, similarity: Similarity) -> dict:
     sets, sizes, copies = (members.field(name).to_numpy() for name in ("set", "size", "copies"))
     tokens = [each.values.to_numpy() for each in members.field("tokens")]

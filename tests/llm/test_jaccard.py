@@ -22,7 +22,7 @@ def edited(original: list[str], edits: int, seed: int) -> list[str]:
 
 @pytest.fixture(scope="module")
 def rows():
-    """Families around the threshold, a drifting chain, boilerplate, copies, and odd rows."""
+    """Families around the threshold, a drifting chain, boilerplate, twins, copies and odd rows."""
     texts = [
         edited(words(size, size), copy % 5, size + copy)
         for size in (6, 25, 62, 66, 130, 400)
@@ -30,6 +30,8 @@ def rows():
     ]
     texts += [words(300, 1)[start : start + 100] for start in range(0, 200, 6)]
     texts += [words(80, 2) + words(own, 3 + own) for own in range(1, 30)]
+    texts += [words(60, 4) + words(own, 100 * own + n) for own in (2, 9) for n in range(4)]
+    texts += [words(60, 4), *(words(60, 5) + words(9, 2000 + n) for n in (0, 1, 2, 2))]
     texts += [["one", "two"], ["ONE", "\tTwo"], ["two", "one"], ["É"], ["é"]]
     Random(0).shuffle(texts)
     return [(n, " ".join(text)) for n, text in enumerate(texts)] + odd_rows()
@@ -118,12 +120,23 @@ def test_thousands_of_near_copies_and_a_common_passage_open_few_groups(spark):
     family = [edited(words(150, 1), 1, seed) for seed in range(3000)]
     quoting = [words(90, 2) + words(60, 10 + seed) for seed in range(3000)]
     docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(family + quoting)])
-    _, _, groups = jaccard._index(docs, Similarity())
+    groups = token_groups.build_groups(jaccard._candidates(docs, Similarity())[-1], Similarity())
     sizes = [len(group.sets) for group in groups.select("sets").collect()]
     assert sum(sizes) <= len(family) and max(sizes) < 1.2 * token_groups.GROUP_MEMBERS
     assert token_groups.neighbouring_groups(groups, Similarity()).count() < 100
 
 
+def test_copies_that_differ_in_a_stamp_are_compared_once(spark, monkeypatch):
+    def one_member(stand_ins, similarity):
+        assert stand_ins.count() == 1
+        return token_groups.build_groups(stand_ins, similarity)
+
+    monkeypatch.setattr(jaccard, "build_groups", one_member)
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"'{' '.join(words(30, 1))} ' || id text")
+    found = jaccard.near_duplicates(docs).groupBy("component_id", "n_links").count()
+    assert_same_rows(found, [(0, 29_999, 30_000)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard.deduplicate(documents(spark, [])).isEmpty()
 
