@@ -51,6 +51,14 @@ class HotKeys:
         every = F.explode(F.sequence(F.lit(0), F.col(salt) - 1))
         return self._with_counts(rows, keys, salt).withColumn(salt, every)
 
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of hot keys, and the others."""
+        if not self:
+            return rows.limit(0), rows
+        salts = unused_name("_salts", rows)
+        counted, is_hot = self._with_counts(rows, keys, salts), F.col(salts) > 1
+        return counted.where(is_hot).drop(salts), counted.where(~is_hot).drop(salts)
+
     def _with_counts(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         digest = unused_name("_hot_key", rows)
         counts = F.broadcast(self.table.toDF(digest, name))

@@ -184,6 +184,13 @@ def test_every_hot_key_is_salted_however_many_there_are(spark, as_if_huge):
     assert salts.where("salts > 1").count() == 1500
 
 
+def test_rows_are_split_by_the_heat_of_their_key(spark, as_if_huge):
+    rows = spark.range(300).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    hot, others = skew.hot_keys(rows, ["key"]).split(rows, ["key"])
+    assert_same_rows(hot, rows.where("key = 0"))
+    assert_same_rows(others, rows.where("key > 0"))
+
+
 def test_equal_rows_of_a_hot_key_part_too(spark, as_if_huge):
     rows = spark.range(800, numPartitions=8).selectExpr("0 AS key")
     dealt = skew.hot_keys(rows, ["key"]).dealt(rows, ["key"], "salt")
