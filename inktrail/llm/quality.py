@@ -18,24 +18,34 @@ from inktrail.llm.signals import text_counts
 from inktrail.operators.skew import salted_join
 from inktrail.scratch import materialize, stage
 
-# Each feature is one count over another. A few units are added below the line, since the shares
-# of a very short text say little.
+# Added below the line of each share, since the shares of a very short text say little.
+_SMOOTHING = 5
+
+
+def _share(part: str, whole: str) -> Callable[[Column], Column]:
+    return lambda counts: F.least(counts[part] / (counts[whole] + _SMOOTHING), F.lit(1.0))
+
+
+def _variety(counts: Column) -> Column:
+    """Herdan's ratio, which unlike the share of distinct words hardly falls as a text grows."""
+    return F.log(counts["n_distinct_words"] + _SMOOTHING) / F.log(counts["n_words"] + _SMOOTHING)
+
+
 FEATURES = {
-    "symbols": ("n_symbols", "word_chars"),
-    "letters": ("n_letters", "word_chars"),
-    "digits": ("n_digits", "word_chars"),
-    "capitals": ("n_capitals", "n_letters"),
-    "words_per_character": ("n_words", "word_chars"),
-    "symbols_per_word": ("n_symbols", "n_words"),
-    "stops_per_word": ("n_stops", "n_words"),
-    "exclamations_per_word": ("n_exclamations", "n_words"),
-    "lines_per_word": ("n_lines", "n_words"),
-    "distinct_words": ("n_distinct_words", "n_words"),
-    "echoed_words": ("n_echoes", "n_words"),
-    "repeated_words": ("n_repeat_words", "n_words"),
-    "repeated_lines": ("n_dup_lines", "n_lines"),
+    "symbols": _share("n_symbols", "word_chars"),
+    "letters": _share("n_letters", "word_chars"),
+    "digits": _share("n_digits", "word_chars"),
+    "capitals": _share("n_capitals", "n_letters"),
+    "words_per_character": _share("n_words", "word_chars"),
+    "symbols_per_word": _share("n_symbols", "n_words"),
+    "stops_per_word": _share("n_stops", "n_words"),
+    "exclamations_per_word": _share("n_exclamations", "n_words"),
+    "lines_per_word": _share("n_lines", "n_words"),
+    "variety": _variety,
+    "echoed_words": _share("n_echoes", "n_words"),
+    "repeated_words": _share("n_repeat_words", "n_words"),
+    "repeated_lines": _share("n_dup_lines", "n_lines"),
 }
-_SMOOTHING = 5
 
 _STEPS, _STEP_SIZE = 600, 0.1
 # The weight decay is this over the number of trusted documents.
@@ -143,8 +153,7 @@ def _fit(positives: np.ndarray, unlabelled: np.ndarray, slopes: Callable) -> np.
 
 
 def _features(counts: Column) -> list[Column]:
-    shares = (counts[part] / (counts[whole] + _SMOOTHING) for part, whole in FEATURES.values())
-    return [F.least(share, F.lit(1.0)) for share in shares]
+    return [feature(counts) for feature in FEATURES.values()]
 
 
 def _logistic(counts: Column, weights: list[float]) -> Column:

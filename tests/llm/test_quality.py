@@ -72,6 +72,7 @@ def test_odd_rows_have_defined_scores(spark, as_if_huge):
     scores = quality.measure(docs).select("doc_id", model.score(F.col("counts"))).collect()
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)
     assert [dict(scores)[doc_id] for doc_id in (9001, 9002, 9003)] == [0, 0, 0]
+    assert dict(scores)[9006] > 0.8
 
 
 def test_with_nothing_to_trust_no_text_is_rejected(spark):
