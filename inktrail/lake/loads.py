@@ -1,6 +1,6 @@
 """Load raw dumps into the master tables, in the verbatim reading.
 
-Each dump is parsed once. Bad pages and tuples go to the master's quarantine with a reason, and the
+Each dump is parsed and written once. Bad pages and tuples go to a quarantine with a reason, and the
 good rows become visible in a single commit, so a failed or stopped load changes nothing.
 """
 
@@ -12,17 +12,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from inktrail.functions.literals import constant_rows
 from inktrail.lake.master import FINISHED_FILES, Master
-from inktrail.scratch import scratch_scope, stage
 from inktrail.sources import link_sql
 from inktrail.sources.history_xml import HISTORY_EXTENSION, verbatim_pages
 from inktrail.sources.raw import Dump, RawFolder
-from inktrail.sources.schemas import PAGE_HISTORY
-from inktrail.sources.table import PARTITION, Table, Version, stored_partition
+from inktrail.sources.table import ASIDE, PARTITION, Table, Version, stored_partition
 
 # The nested master takes dumps of this export version; the clean tables take any.
 EXPORT_VERSION = "export-0.10/"
@@ -157,16 +155,10 @@ def load_links(
     load = Load.plan(raw, link_sql.LINK_EXTENSION, master.links, only_new)
     if load.is_needless():
         return LoadReport()
-    base, dumps = master.links.writable(), load.dumps
-    with scratch_scope():
-        parsed = stage(link_sql.verbatim_tuples(raw.link_lines(dumps)), bad=F.count("reason"))
-        bad = rejected(parsed.rows, "tuple")
-        if strict:
-            _refuse(bad.where(F.col("reason") == link_sql.NOT_AN_INTEGER))
-        load.quarantine(bad, master.bad_tuples)
-        links = link_sql.accepted_links(parsed.rows)
-        master.links.replace(links, load.partitions(), load.notes(base), links_per_file, base)
-    return report_of(dumps, parsed.count, parsed.figures["bad"])
+    parsed = link_sql.verbatim_tuples(raw.link_lines(load.dumps))
+    fatal = F.col("reason") == link_sql.NOT_AN_INTEGER if strict else None
+    target = _Target(master.links, "pl_title", master.bad_tuples, "tuple", links_per_file)
+    return target.store(parsed, load, fatal)
 
 
 def report_of(dumps: Sequence[Dump], parsed: int, bad: int) -> LoadReport:
@@ -185,23 +177,57 @@ def _load_pages(
     adding: bool,
 ) -> LoadReport:
     """Commit the pages of ``dumps``, beside the stored ones if ``adding``, else in their place."""
-    base = master.pages.writable()
     readable = []
     for dump, namespace in raw.xml_namespaces(dumps).items():
         if namespace.endswith(EXPORT_VERSION):
             readable.append(dump)
         else:
             _log.warning("%s is not of version %s and gives no pages", dump.name, EXPORT_VERSION)
-    load = Load(dumps, adding)
-    with scratch_scope():
-        parsed = stage(verbatim_pages(raw.page_elements(readable)), bad=F.count("reason"))
-        bad = rejected(parsed.rows, "page_xml")
-        if strict:
-            _refuse(bad)
-        load.quarantine(bad, master.bad_pages)
-        good = _by_file(parsed.rows.where("reason IS NULL")).select(*PAGE_HISTORY.names, PARTITION)
-        master.pages.replace(good, load.partitions(), load.notes(base), pages_per_file, base)
-    return report_of(dumps, parsed.count, parsed.figures["bad"])
+    parsed = verbatim_pages(raw.page_elements(readable))
+    target = _Target(master.pages, "p_title", master.bad_pages, "page_xml", pages_per_file)
+    return target.store(parsed, Load(dumps, adding), F.lit(True) if strict else None)
+
+
+@dataclass(frozen=True)
+class _Target:
+    """A master table with its ``title`` column, and the quarantine for the ``text`` of bad rows."""
+
+    table: Table
+    title: str
+    quarantine: Table
+    text: str
+    rows_per_file: int
+
+    def store(self, parsed: DataFrame, load: Load, fatal: Column | None) -> LoadReport:
+        """Parse and write in one pass, and commit unless a bad row is ``fatal``.
+
+        One write has one schema. So a bad row is set aside as a row of the table whose title holds
+        its file, reason and text, and only these few rows are copied on to the quarantine.
+        """
+        is_bad, counts = F.col("reason").isNotNull(), Observation()
+        note = F.concat_ws("\n", F.url_encode("file_name"), "reason", self.text)
+        stand_ins = {self.title: note, "p_revisions": F.array(), PARTITION: F.lit(ASIDE)}
+        columns = (
+            F.when(is_bad, stand_ins.get(name, 0)).otherwise(F.col(name)).alias(name)
+            for name in (*self.table.schema.names, PARTITION)
+        )
+        counted = parsed.observe(counts, F.count("*").alias("all"), F.count("reason").alias("bad"))
+
+        def take_aside(rows: DataFrame) -> None:
+            head = F.substring_index(self.title, "\n", 2)
+            bad = rows.select(
+                F.url_decode(F.substring_index(head, "\n", 1)).alias("file_name"),
+                F.substr(self.title, F.length(head) + 2).alias(self.text),
+                F.substring_index(head, "\n", -1).alias("reason"),
+            )
+            if fatal is not None and (example := bad.where(fatal).drop(self.text).first()):
+                raise BadDump(f"{example.file_name}: {example.reason}")
+            load.quarantine(bad, self.quarantine)
+
+        base, rows = self.table.writable(), _by_file(counted).select(*columns)
+        notes = load.notes(base)
+        self.table.replace(rows, load.partitions(), notes, self.rows_per_file, base, take_aside)
+        return report_of(load.dumps, counts.get["all"], counts.get["bad"])
 
 
 def _by_file(rows: DataFrame) -> DataFrame:
@@ -211,8 +237,3 @@ def _by_file(rows: DataFrame) -> DataFrame:
 
 def _file_label(name: str) -> str:
     return hashlib.sha1(name.encode(), usedforsecurity=False).hexdigest()
-
-
-def _refuse(bad: DataFrame) -> None:
-    if example := bad.select("file_name", "reason").first():
-        raise BadDump(f"{example.file_name}: {example.reason}")

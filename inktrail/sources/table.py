@@ -25,6 +25,8 @@ from inktrail.sources.schemas import conform
 
 # Rows that carry this column are filed under its value: letters, digits and hyphens.
 PARTITION = "part"
+# Rows filed under this value are written along with the others, but never enter the table.
+ASIDE = "aside"
 
 _READERS = {"parquet": "parquet", "avro": AVRO_FORMAT}
 
@@ -143,11 +145,13 @@ class Table:
         notes: Mapping[str, Any] | None = None,
         rows_per_file: int = 0,
         base: Version | None = None,
+        take_aside: Callable[[DataFrame], None] | None = None,
     ) -> Callable[[], Version]:
         """Write ``rows`` to replace the given partitions, by default all, and return the commit.
 
         ``notes`` are committed together with the rows, which lets a job record its progress
-        exactly. The commit fails if the table has moved on from ``base``.
+        exactly. The commit fails if the table has moved on from ``base``. ``take_aside`` is shown
+        the rows filed under ``ASIDE``.
         """
         base = self.writable(base)
         schema = self.schema or rows.drop(PARTITION).schema
@@ -160,7 +164,14 @@ class Table:
         }
         if folders and file_format != base.file_format:
             raise ValueError(f"can't add {file_format} files to the {base.file_format} {self.path}")
-        for partition, folder in self._write(rows, schema, file_format, rows_per_file).items():
+        new = self._new_folder()
+        spare = take_aside and self._files.claim(f"{self.path}/{new}/{PARTITION}={ASIDE}")
+        written = self._write(rows, new, schema, file_format, rows_per_file)
+        if take_aside:
+            aside = {ASIDE: [written.pop(ASIDE)] if ASIDE in written else []}
+            take_aside(self.read(version=Version(0, schema.jsonValue(), file_format, aside)))
+            self._files.remove_own(spare)
+        for partition, folder in written.items():
             folders[partition] = [*folders.get(partition, ()), folder]
         notes = {**base.notes, **(notes or {})}
         content = Version(0, schema.jsonValue(), file_format, folders, notes)
@@ -207,10 +218,9 @@ class Table:
         return f"data/{uuid.uuid4().hex}"
 
     def _write(
-        self, rows: DataFrame, schema: StructType, file_format: str, rows_per_file: int
+        self, rows: DataFrame, folder: str, schema: StructType, file_format: str, rows_per_file: int
     ) -> dict[str, str]:
         """Write rows that no reader sees yet, and return the new folder of each partition."""
-        folder = self._new_folder()
         filed_by = [PARTITION] if PARTITION in rows.columns else []
         writer = rows.select(*schema.names, *filed_by).write.partitionBy(*filed_by)
         writer = writer.format("parquet").option("maxRecordsPerFile", rows_per_file)
