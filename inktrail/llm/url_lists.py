@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inktrail.functions.names import unused_name
-from inktrail.operators.selective import selective_join
+from inktrail.operators.selective import selective_join, without
 from inktrail.operators.skew import salted_join
 from inktrail.scratch import materialize, outliving, scratch_scope, stage
 
@@ -56,7 +56,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     then the longest path, then block before allow, then the last list by name. A capture without
     a URL or a time, or that no entry covers, isn't blocked. Repeated rows each get their verdict.
     """
-    verdict = unused_name("_verdict", captures)
+    key, verdict = unused_name("_capture", captures), unused_name("_verdict", captures)
     decided = F.col(verdict)
     added = {
         "blocked": F.coalesce(decided["blocks"], F.lit(False)),
@@ -65,26 +65,26 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         "valid_from": F.timestamp_seconds(decided["valid_from"]),
         "valid_to": F.timestamp_seconds(F.nullif(decided["valid_to"], F.lit(_FOREVER))),
     }
-    return _with_verdicts(captures, entries, verdict).withColumns(added).drop(verdict)
+    verdicts = _verdicts(captures, entries).toDF(key, verdict)
+    judged = salted_join(captures.withColumn(key, _capture()), verdicts, [key], "left")
+    return judged.withColumns(added).drop(key, verdict)
 
 
 def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows of ``captures``, with all their columns, that ``judge_captures`` doesn't block."""
-    verdict = unused_name("_verdict", captures)
-    judged = _with_verdicts(captures, entries, verdict)
-    return judged.where(~F.col(verdict)["blocks"].eqNullSafe(True)).drop(verdict)
+    key = unused_name("_capture", captures)
+    blocked = _verdicts(captures, entries).where("verdict.blocks").withColumnRenamed("capture", key)
+    return without(captures.withColumn(key, _capture()), blocked, key).drop(key)
 
 
-def _with_verdicts(captures: DataFrame, entries: DataFrame, name: str) -> DataFrame:
-    key = unused_name("_capture", captures)
-    keyed = captures.withColumn(key, F.struct("url", _second("fetched_at").alias("second")))
-    with scratch_scope():
-        verdicts = outliving(_verdicts(keyed.select(F.col(key).alias("capture")), entries))
-    return salted_join(keyed, verdicts.toDF(key, name), [key], "left").drop(key)
+def _capture() -> Column:
+    return F.struct("url", _second("fetched_at").alias("second")).alias("capture")
 
 
+@scratch_scope()
 def _verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """The deciding interval of each distinct ``capture`` that has one."""
+    captures = captures.select(_capture())
     labels, segments = _url_parts(F.col("rule.pattern"))
     depths = {"labels": F.max(F.size(labels)), "segments": F.max(F.size(segments))}
     intervals = stage(validity_intervals(entries), **depths)
@@ -106,7 +106,7 @@ def _verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
         *("rule.list_name", "rule.pattern", "latest.valid_from", "latest.valid_to"),
     )
     answered = salted_join(probes, active.drop("event"), ["rule", "second"])
-    return answered.groupBy("capture").agg(F.max(precedence).alias("verdict"))
+    return outliving(answered.groupBy("capture").agg(F.max(precedence).alias("verdict")))
 
 
 def _with_latest_event(rows: DataFrame, same_second: bool) -> DataFrame:
