@@ -57,11 +57,36 @@ def similar_members(memberships: DataFrame, threshold: float, min_groups: int =
     """All pairs whose sets of groups have a Jaccard similarity of at least ``threshold``.
 
     Returns ``member_a``, ``member_b``, ``shared`` and ``jaccard``. Members with fewer than
-    ``min_groups`` groups are left out. Candidates meet in their rarest groups, must pass the
-    length and position filters of Xiao et al. (2008), and are then counted exactly.
+    ``min_groups`` groups are left out. Members with equal sets are compared as one.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
+    memberships = materialize(memberships)
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "group")).alias(seed) for seed in "ab"))
+    sets = memberships.groupBy("member").agg(digest.alias("group"), F.count("*").alias("length"))
+    equals = _with_sizes(sets.where(F.col("length") >= min_groups), F.min("member").alias("first"))
+    firsts = equals.where("member = first").select("member", "size")
+    similar = _similar_sets(salted_join(memberships, firsts.drop("size"), ["member"]), threshold)
+    sizes = {f"member_{end}": firsts.toDF(f"member_{end}", f"size_{end}") for end in "ab"}
+    similar = materialize(with_lookups(measured(similar), **sizes))
+
+    def holders(end: str) -> DataFrame:
+        """Each pair of similar sets is a group, in which the holders of both meet."""
+        pairs = similar.select(f"member_{end}", F.struct("*"), "size_a", "size_b")
+        pairs = pairs.toDF("first", "group", "proposers", "size")
+        return salted_join(equals.select("first", "member"), pairs, ["first"]).drop("first")
+
+    across = _tiled_join(holders("a"), holders("b"), "proposers").selectExpr(
+        "least(member_a, member_b) AS member_a",
+        "greatest(member_a, member_b) AS member_b",
+        "group.shared",
+        "group.jaccard",
+    )
+    return across.union(_meetings(equals).selectExpr("member_a", "member_b", "length_a", "1D"))
+
+
+def _similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
+    """Candidates meet in their rarest groups and pass the filters of Xiao et al. (2008)."""
     part, whole = Fraction(str(threshold)).limit_denominator(10_000).as_integer_ratio()
 
     def suffices(shared: Column) -> Column:
@@ -69,7 +94,7 @@ def similar_members(memberships: DataFrame, threshold: float, min_groups: int =
 
     sized = _with_sizes(memberships)
     sets = with_group_totals(sized, ["member"], F.count("*").alias("length"))
-    sets = sets.where((F.col("length") >= min_groups) & (F.col("size") > 1))
+    sets = sets.where("size > 1")
     commonest_first = Window.partitionBy("member").orderBy(F.desc("size"), F.desc("group"))
     is_sortable = F.col("length") <= SORTABLE_SET
     # ``rest`` bounds the overlap of a pair whose rarest shared group this is.
@@ -79,6 +104,7 @@ def similar_members(memberships: DataFrame, threshold: float, min_groups: int =
     # The smaller set of a pair shares more of itself, so it proposes from even fewer groups.
     proposes = F.col("rest") * (part + whole) >= 2 * F.col("length") * part
     rare = _with_sizes(rare, F.count_if(proposes).alias("proposers"))
+    rare = rare.where("size > 1 AND proposers > 0")
 
     pair = ["member_a", "member_b", "length_a", "length_b"]
     met = _tiled_join(rare.where(proposes), rare, "proposers")
@@ -88,10 +114,7 @@ def similar_members(memberships: DataFrame, threshold: float, min_groups: int =
     hits = probes.join(_side(sized, "b"), ["member_b", "group"], "semi")
     counted = hits.groupBy(*pair).agg(F.count("*").alias("shared"))
     return counted.where(suffices(F.col("shared"))).selectExpr(
-        "least(member_a, member_b) AS member_a",
-        "greatest(member_a, member_b) AS member_b",
-        "shared",
-        "shared / (length_a + length_b - shared) AS jaccard",
+        "member_a", "member_b", "shared", "shared / (length_a + length_b - shared) AS jaccard"
     )
 
 
@@ -116,7 +139,7 @@ def _tiled_join(left: DataFrame, right: DataFrame, left_size: str) -> DataFrame:
     keys = ["group", "tile_a", "tile_b"]
 
     def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
-        rows = _side(rows.where(f"size > 1 AND {left_size} > 0"), side)
+        rows = _side(rows, side)
         rows = rows.withColumn(f"tile_{side}", F.pmod(F.xxhash64(f"member_{side}"), tiles[side]))
         rows = rows.withColumn(f"tile_{other}", F.explode(F.sequence(F.lit(0), tiles[other] - 1)))
         return spread(rows.drop("size", left_size), *keys)
@@ -125,7 +148,8 @@ def _tiled_join(left: DataFrame, right: DataFrame, left_size: str) -> DataFrame:
 
 
 def _meetings(proposing: DataFrame) -> DataFrame:
-    return _tiled_join(proposing, proposing, "size").where("member_a < member_b")
+    shared = proposing.where("size > 1")
+    return _tiled_join(shared, shared, "size").where("member_a < member_b")
 
 
 def _pairs(sized: DataFrame, min_shared: int, giant_above: float = float("inf")) -> DataFrame:

@@ -22,12 +22,12 @@ def either_path(request):
 
 @pytest.fixture
 def sets():
-    """Members with groups of very uneven size; the first few groups hold most members."""
+    """Members with groups of very uneven size; a few groups hold most; some sets are equal."""
     random = Random(3)
-    return {
-        member: {group for group in range(40) if random.random() < 2.5 / (group + 3)}
-        for member in range(70)
-    }
+    drawn = [
+        {group for group in range(40) if random.random() < 2.5 / (group + 3)} for _ in range(70)
+    ]
+    return dict(enumerate(drawn + drawn[:8] * 4))
 
 
 @pytest.fixture
