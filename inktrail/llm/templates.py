@@ -73,8 +73,7 @@ def with_windows(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.size("codes") - min(widths), F.lit(0)))
     placed = rows.withColumn("position", F.explode(starts))
     placed = placed.withColumn("width", F.explode(constant(list(widths), "array<int>")))
-    digest = F.coalesce(*(F.when(F.col("width") == width, _digest(width)) for width in widths))
-    return placed.where("position + width <= size(codes)").withColumn("digest", digest)
+    return placed.where("position + width <= size(codes)").withColumn("digest", _digest(widths))
 
 
 def window_of(array: str) -> Column:
@@ -92,9 +91,14 @@ def _code(written: Column, token: Column) -> Column:
     )
 
 
-def _digest(width: int) -> Column:
-    places = [F.col("position") + offset for offset in range(width)]
-    codes, tokens = ([F.get(array, place) for place in places] for array in ("codes", "tokens"))
-    slots = sum(is_slot(code).cast("int") for code in codes)
-    is_template = width - slots >= MIN_FIXED_WORDS
-    return F.when(is_template, F.xxhash64(*codes)).otherwise(F.xxhash64(*tokens))
+def _digest(widths: Sequence[int]) -> Column:
+    """One expression for all widths, since the JVM won't compile a method that has one for each."""
+
+    def window(array: str) -> list[Column]:
+        ahead = [F.get(array, F.col("position") + offset) for offset in range(max(widths))]
+        optional = (F.when(F.col("width") > n, ahead[n]) for n in range(min(widths), max(widths)))
+        return [*ahead[: min(widths)], *optional]
+
+    fixed = sum(F.when(~is_slot(code), 1).otherwise(0) for code in window("codes"))
+    template = F.when(fixed >= MIN_FIXED_WORDS, F.xxhash64(*window("codes")))
+    return template.otherwise(F.xxhash64(*window("tokens")))
