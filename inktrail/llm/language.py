@@ -70,7 +70,7 @@ class LanguageModel:
             scored = [_score(texts[part], languages, tables.value) for part in text_slices(texts)]
             return pa.concat_arrays(scored)
 
-        return guess_language("text")
+        return guess_language(F.make_valid_utf8("text"))
 
 
 def learn_languages(
@@ -82,7 +82,7 @@ def learn_languages(
     these the ``max_entries`` most frequent. Any other word is scored by its n-grams.
     """
     with scratch_scope():
-        labelled = docs.select("lang", "text").dropna()
+        labelled = docs.select("lang", F.make_valid_utf8("text").alias("text")).dropna()
         words = labelled.mapInArrow(_count_words, "lang string, feature string, count bigint")
         words = materialize(_summed(words.withColumn("order", F.lit(_WORD))))
         counts = words.unionByName(materialize(_summed(_grams(spread(words, "feature")))))

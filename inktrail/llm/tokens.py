@@ -15,7 +15,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from inktrail.llm.batches import flat_bytes, text_slices
@@ -56,6 +56,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def encodable(docs: DataFrame) -> DataFrame:
+    """What ``Encoder.pieces`` reads. Bytes that aren't UTF-8 become replacement characters."""
+    return docs.selectExpr("doc_id", "make_valid_utf8(text) AS text")
+
+
 class Encoder:
     """A vocabulary sent to the executors. Ids are little-endian, 16 bits wide if they all fit."""
 

@@ -103,3 +103,9 @@ def test_held_out_sample_documents_are_identified(spark, sample_folder):
     tested = queries.document_languages(spark, sample_folder).where("held_out").collect()
     assert len(tested) > 200
     assert sum(row.lang_pred == truth[row.doc_id] for row in tested) >= 0.99 * len(tested)
+
+
+def test_bytes_that_are_no_text_harm_only_their_word(spark):
+    # Corrupted on purpose for the test.
+    docs = spark.sql("SELECT 'north' AS lang, 'vik ' || string(X'FFC3') || ' ja' AS text")
+    assert learn_languages(docs).identify(docs).select("lang_pred").first() == ("north",)

@@ -164,3 +164,10 @@ def test_no_documents_give_nothing(spark, tmp_path):
     assert pack_balanced(docs, WORDS).isEmpty()
     assert write_token_shards(docs, str(tmp_path / "shards"), BYTES).isEmpty()
     assert not any(len(load_shard(str(path)).input_ids) for path in tmp_path.glob("*/*.parquet"))
+
+
+def test_bytes_that_are_no_text_become_replacement_characters(spark):
+    # Corrupted on purpose for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, 'vik ' || string(X'FF') AS text")
+    ids = np.frombuffer(pack_balanced(docs, BYTES).first().ids, "<u4")
+    assert ids.tolist() == plain_tokenizer(BYTES)("vik \ufffd")
