@@ -2,11 +2,15 @@
 
 Each stage takes the documents that its predecessor kept, and the folder that holds the tables
 ``labels`` and ``benchmark``. Its result is written as Parquet before the next stage reads it, so a
-lost executor never repeats an earlier stage.
+lost executor never repeats an earlier stage. To run it on a cluster::
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <folder> <out>
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from inktrail.llm import quality, queries
@@ -14,6 +18,7 @@ from inktrail.llm.decontamination import decontaminate
 from inktrail.llm.jaccard import deduplicate
 from inktrail.llm.shingles import Similarity
 from inktrail.scratch import scratch_folder, scratch_scope
+from inktrail.session import build_session
 from inktrail.sources.files import Files, literal_path
 
 
@@ -67,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
                 step(spark, docs, sf_dir).write.parquet(draft, compression="zstd")
         docs = spark.read.parquet(literal_path(folder))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("out", help="gets one folder per stage")
+    given = parser.parse_args()
+    run(build_session(), given.folder, given.out)
