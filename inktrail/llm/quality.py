@@ -82,14 +82,16 @@ def learn_quality(
     """Learn from a ``measure`` of the corpus and the ``doc_id`` of its ``trusted`` documents.
 
     The prior is estimated on all documents. The weights are fitted on at most ``sample_rows``
-    trusted and as many unlabelled ones, chosen by hash. Texts without words aren't learned from;
-    trusted ids that are null, repeated or unknown do no harm. With nothing to trust, every text
-    with a word scores 0.5.
+    trusted and as many unlabelled ones, chosen by hash. Documents with equal counts are one
+    example, or the mass of a much-copied good text would pass for a kind of junk. Texts without
+    words aren't learned from; trusted ids that are null, repeated or unknown do no harm. With
+    nothing to trust, every text with a word scores 0.5.
     """
     marks = trusted.select(F.col("doc_id").cast("bigint"), F.lit(True).alias("is_trusted"))
     corpus = measured.selectExpr("bigint(doc_id) doc_id", "counts").where("counts.n_words > 0")
     marked = salted_join(corpus, marks.distinct(), ["doc_id"], "left")
-    corpus = stage(marked, trusted=F.count("is_trusted"))
+    examples = marked.groupBy("counts").agg(F.max("is_trusted").alias("is_trusted"))
+    corpus = stage(examples, trusted=F.count("is_trusted"))
     weights, prior = np.zeros(len(FEATURES) + 1), 0.5
     if corpus.figures["trusted"]:
         positives = _sample(corpus.rows.where("is_trusted"), corpus.figures["trusted"], sample_rows)
@@ -163,12 +165,11 @@ def _logistic(counts: Column, weights: list[float]) -> Column:
 
 def _sample(rows: DataFrame, count: int, size: int) -> np.ndarray:
     """The features of at most ``size`` of the ``count`` rows, whatever their partitioning."""
-    ticket = F.pmod(F.xxhash64("doc_id", "counts"), F.lit(1 << 53)) / (1 << 53)
+    ticket = F.pmod(F.xxhash64("counts"), F.lit(1 << 53)) / (1 << 53)
     features = [each.alias(name) for name, each in zip(FEATURES, _features(F.col("counts")))]
-    # Thinning first spares each task from offering ``size`` rows; few distinct rows may all miss.
-    for offered in (rows.where(ticket < 2 * size / count), rows):
-        if len(drawn := offered.orderBy(ticket).limit(size).select(*features).toArrow()):
-            break
+    # Thinning first, with a wide margin, spares each task from offering ``size`` rows.
+    offered = rows.where(ticket < (2 * size + 50) / count)
+    drawn = offered.orderBy(ticket).limit(size).select(*features).toArrow()
     return np.column_stack([column.to_numpy() for column in drawn.columns])
 
 

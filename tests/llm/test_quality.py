@@ -38,6 +38,15 @@ def test_the_prior_is_found_and_just_the_junk_goes(spark, good, junk):
     assert_same_rows(own_rows(model.keep_good(docs, 0.3), docs), rows[:good])
 
 
+def test_many_copies_of_an_unlabelled_good_text_change_nothing(spark):
+    rows = corpus(450, 50)
+    copies = [(1000 + n, rows[1][1]) for n in range(1000)]
+    plain, flooded = (
+        learn(spark, documents(spark, given), range(0, 450, 2)) for given in (rows, rows + copies)
+    )
+    assert plain == flooded
+
+
 def test_a_bounded_sample_gives_one_model_however_rows_are_split(spark):
     docs = documents(spark, corpus(800, 200))
     first, second = (
