@@ -2,7 +2,8 @@
 
 On its own, a page with a short article and a long sidebar misleads any scoring. But the pages of a
 site share templates. Each page is parsed once (``html_blocks``) and votes for its best containers'
-paths; Spark sums the votes per host, and every page is then cut along the winning path.
+paths; Spark sums the votes per host, and every page is then cut along the winning path, less the
+boxes inside it that show the same text in article after article.
 """
 
 from __future__ import annotations
@@ -16,14 +17,16 @@ from pyspark.sql.types import StructType
 from inktrail.llm.batches import text_slices, utf8_texts
 from inktrail.llm.html_blocks import outline
 from inktrail.operators.skew import salted_join, with_group_totals
-from inktrail.scratch import materialize, stage
+from inktrail.scratch import computed_once, materialize, stage
 
 # A page votes, by their scores, for as many of its best containers as don't overlap.
 CANDIDATES_PER_PAGE = 8
 
 _OUTLINE = """
     blocks array<string>,
-    containers array<struct<path: string, start: int, size: int, score: double, digest: bigint>>
+    containers array<struct<
+        path: string, start: int, size: int, score: double, digest: bigint, context: bigint
+    >>
 """
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#]*@)?(?:www\.)?([^/:?#\s]*)"
 
@@ -39,14 +42,22 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.1, min_texts: int =
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
     parsed = pages.select("page_id", "url", host, _outline("html").alias("outline"))
     parsed = stage(parsed.select("page_id", "url", "host", "outline.*"), codec="zstd").rows
-    winners = materialize(winning_paths(parsed, min_share, min_texts))
+    winners = winning_paths(parsed, min_share, min_texts)
+    winners = materialize(winners.join(stock_paths(parsed, min_share, min_texts), "host", "left"))
     agreed = F.get(F.array_intersect("paths", "containers.path"), 0)
     path = F.coalesce(agreed, F.get("containers.path", 0))
     chosen = salted_join(parsed, winners, ["host"], "left")
     chosen = chosen.withColumns({"path": path, "by_consensus": agreed.isNotNull()})
-    on_path = "filter(containers, c -> c.path = path)"
-    parts = f"transform({on_path}, c -> slice(blocks, c.start + 1, c.size))"
-    extracted = chosen.withColumn("text", F.array_join(F.flatten(F.expr(parts)), "\n"))
+    chosen = chosen.selectExpr("*", "filter(containers, c -> array_contains(stock, c.path)) boxes")
+    parts = """transform(filter(containers, c -> c.path = path), c -> filter(
+        slice(blocks, c.start + 1, c.size),
+        (block, n) -> NOT exists(
+            boxes, box -> box.size < c.size AND c.start + n - box.start BETWEEN 0 AND box.size - 1
+        )
+    ))"""
+    text = F.array_join(F.flatten(F.expr(parts)), "\n")
+    # Or Spark might inline ``path`` and ``boxes`` into the lambdas, and redo them for each element.
+    extracted = computed_once(chosen).withColumn("text", text)
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "path", "by_consensus")
 
@@ -79,6 +90,22 @@ def winning_paths(parsed: DataFrame, min_share: float, min_texts: int) -> DataFr
     return won.groupBy("host").agg(ranking.alias("paths"))
 
 
+def stock_paths(parsed: DataFrame, min_share: float, min_texts: int) -> DataFrame:
+    """Each ``host`` with its ``stock`` paths: lesser boxes whose text recurs amid other text.
+
+    A path must have been seen in ``min_texts`` different surroundings for each of its texts, and in
+    ``min_share`` as many as the host's commonest box, which bounds the list.
+    """
+    boxes = parsed.selectExpr("host", "inline(containers)").dropna(subset=["host", "context"])
+    seen = boxes.groupBy("host", "path").agg(
+        F.count_distinct("context").alias("contexts"), F.count_distinct("digest").alias("texts")
+    )
+    stock = materialize(seen.where(F.col("contexts") >= min_texts * F.col("texts")))
+    compared = with_group_totals(stock, ["host"], F.max("contexts").alias("most"))
+    common = compared.where(F.col("contexts") >= min_share * F.col("most"))
+    return common.groupBy("host").agg(F.collect_list("path").alias("stock"))
+
+
 def _outline(html: str) -> Column:
     kind = to_arrow_type(StructType.fromDDL(_OUTLINE))
 

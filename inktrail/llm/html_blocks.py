@@ -7,7 +7,7 @@ from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import xxhash
 
@@ -86,6 +86,10 @@ class _Container:
     own_prose: int = 0
     prose_by_child_path: Counter = field(default_factory=Counter)
 
+    def prose(self) -> int:
+        """The characters outside links in all its blocks."""
+        return self.own_prose + self.prose_by_child_path.total()
+
     def score(self) -> float:
         """Its prose. Unless it is marked as an article, parts of other kinds count against it."""
         marks = (self.element.tag == "article") + (self.has_headline and self.parent is not None)
@@ -100,36 +104,49 @@ def outline(html: str) -> dict:
     """The ``blocks`` of a page outside its furniture, and its ``containers``, best first.
 
     A container has a generalised ``path``, ``size`` blocks from ``start``, its ``score`` relative
-    to the best, and a ``digest`` of its text. Of equal scores the innermost comes first.
+    to the best, and a ``digest`` of its text. If it is the lesser part of its parent, ``context``
+    is the parent's digest. Of equal scores the innermost comes first.
     """
     page = _Page()
     page.read(html)
     _drop_furniture(page.elements)
     containers = _find_containers(page.elements)
-    title = "".join(text for _, owner, text in page.pieces if owner.tag == "title")
-    title = " ".join(title.split())
-    numbers, blocks, digests = [], [], [0]
-    for number, pieces in groupby(filter(_is_kept, page.pieces), key=lambda piece: piece[0]):
-        _, owners, texts = zip(*pieces)
+    numbers, blocks = _join_blocks(page.pieces)
+    for each in reversed(containers[1:]):
+        each.parent.prose_by_child_path[each.path] += each.prose()
+    proses = {each: each.prose() for each in containers}
+    sums = [0, *accumulate(xxhash.xxh3_64_intdigest(block.encode()) for block in blocks)]
+
+    def extent(container: _Container) -> tuple[int, int, int]:
+        start = bisect_left(numbers, container.element.start)
+        end = bisect_left(numbers, container.element.end)
+        return start, end - start, (sums[end] - sums[start]) % (1 << 63)
+
+    ranked = sorted(reversed(containers), key=_Container.score, reverse=True)
+    best, described = max(ranked[0].score(), 1), []
+    for each in ranked:
+        start, size, digest = extent(each)
+        is_lesser = each.parent and 2 * proses[each] < proses[each.parent]
+        context = extent(each.parent)[-1] if is_lesser else None
+        if size:
+            described.append((each.path, start, size, each.score() / best, digest, context))
+    return {"blocks": blocks, "containers": described}
+
+
+def _join_blocks(pieces: list[tuple[int, _Element, str]]) -> tuple[list[int], list[str]]:
+    """The numbers and texts of the blocks that are left, each credited to its container."""
+    title = " ".join("".join(text for _, owner, text in pieces if owner.tag == "title").split())
+    numbers, blocks = [], []
+    for number, group in groupby(filter(_is_kept, pieces), key=lambda piece: piece[0]):
+        _, owners, texts = zip(*group)
         if block := " ".join("".join(texts).split()):
             numbers.append(number)
             blocks.append(block)
-            digests.append(digests[-1] + xxhash.xxh3_64_intdigest(block.encode()))
             holder = owners[0].container
             linked = sum(len(text) for owner, text in zip(owners, texts) if owner.in_link)
             holder.own_prose += max(0, len(block) - linked)
             holder.has_headline |= owners[0].in_heading and not linked and title.startswith(block)
-    for each in reversed(containers[1:]):
-        prose = each.own_prose + each.prose_by_child_path.total()
-        each.parent.prose_by_child_path[each.path] += prose
-    ranked = sorted(reversed(containers), key=_Container.score, reverse=True)
-    best, described = max(ranked[0].score(), 1), []
-    for each in ranked:
-        start, end = (bisect_left(numbers, at) for at in (each.element.start, each.element.end))
-        digest = (digests[end] - digests[start]) % (1 << 63)
-        if end > start:
-            described.append((each.path, start, end - start, each.score() / best, digest))
-    return {"blocks": blocks, "containers": described}
+    return numbers, blocks
 
 
 def _is_kept(piece: tuple[int, _Element, str]) -> bool:

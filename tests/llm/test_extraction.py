@@ -24,7 +24,7 @@ FURNITURE = f"""
 
 def own_best(page):
     found = outline(page)
-    _, start, size, _, _ = found["containers"][0]
+    _, start, size, *_ = found["containers"][0]
     return found["blocks"][start : start + size]
 
 
@@ -93,6 +93,20 @@ def test_the_host_outvotes_a_misleading_page(request, spark, scale):
     assert_same_rows(found, expected)
 
 
+def test_an_unmarked_notice_inside_articles_goes_because_it_recurs(spark):
+    def parts(n):
+        return f"Title {n}", " ".join(words(90, n)), f"Quotation {n}", "A line that recurs."
+
+    def page(n):
+        title, body, quotation, line = parts(n)
+        boxes = f"<div class=k1>{body}</div><div class=w>{A}</div><div class=q>{quotation}</div>"
+        return f"<article><h1>{title}</h1>{boxes}<p>{line}</p></article>"
+
+    shown = [*range(5), *[0] * 20]
+    found = extract_main_text(pages(spark, [(n, "http://one.test/", page(n)) for n in shown]))
+    assert_same_rows(found.select("page_id", "text"), [(n, "\n".join(parts(n))) for n in shown])
+
+
 def test_odd_pages_each_give_one_row(spark):
     cases = [
         (None, ""),
