@@ -53,7 +53,9 @@ class Vocabulary:
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise FileNotFoundError(f"name the folder that holds {name}, or set TOKENIZER_DIR to it")
+    return os.path.join(folder, name)
 
 
 def encodable(docs: DataFrame) -> DataFrame:
