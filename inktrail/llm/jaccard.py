@@ -24,6 +24,7 @@ from inktrail.graph.structure import Graph
 from inktrail.llm.documents import doc_key, drop_documents, pick_documents, with_texts
 from inktrail.llm.shingles import Similarity
 from inktrail.llm.token_groups import Opened, build_groups, open_groups, shared_tokens
+from inktrail.operators.selective import without
 from inktrail.operators.skew import hot_keys, salted_join, with_group_totals
 from inktrail.scratch import materialize, outliving, scratch_scope
 
@@ -94,7 +95,11 @@ def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     name = F.min("serial").alias("set")
     lowest = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "doc_key"))
     classes = materialize(by_set.agg(name, F.count("*").alias("copies"), lowest.alias("lowest")))
-    loners = _loners(by_set.agg(name, F.first("sample").alias("sample")), similarity)
+    copied = classes.where("copies > 1").select("digest", "set", "copies")
+    hot = hot_keys(copied, ["digest"], weight="copies")
+    repeats = salted_join(summaries.select("digest", "serial"), copied, ["digest"], hot=hot)
+    samples = without(summaries, repeats.where("serial <> set"), "serial")
+    loners = _loners(samples.withColumnRenamed("serial", "set"), similarity)
     hopeful = classes.join(loners, "set", "anti").select("lowest.doc_key", "set", "size", "copies")
     tokens = similarity.tokens("text").alias("tokens")
     sets = materialize(with_texts(hopeful, docs).select("set", "size", "copies", tokens))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +34,7 @@ _GROUP = """
 # Products of this many columns are exact in 32-bit floats and small in memory.
 _COLUMNS_AT_ONCE = 4096
 _ROWS_PER_BATCH = 1 << 16
+_COMMONEST = 1 << 62
 
 
 class Members(NamedTuple):
@@ -58,11 +59,13 @@ def shared_tokens(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     ``sets`` is a written table of ``set``, ``size``, ``copies`` and ``tokens``.
     """
-    postings = sets.selectExpr("set", "size", "copies", "explode(tokens) AS token")
-    shared = materialize(postings.groupBy("token").count().where("count > 1"))
-    counted = salted_join(postings, shared, ["token"], hot=hot_keys(shared, ["token"], "count"))
+    postings = sets.selectExpr("set", "explode(tokens) AS token")
+    # Tokens too common for one task aren't counted, but simply come last.
+    common, others = hot_keys(postings, ["token"]).split(postings, ["token"])
+    counted = others.withColumn("count", F.count("*").over(Window.partitionBy("token")))
+    shared = counted.where("count > 1").union(common.withColumn("count", F.lit(_COMMONEST)))
     ranking = F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens")
-    ranked = counted.repartition("set").groupBy("set", "size", "copies").agg(ranking)
+    ranked = shared.repartition("set").groupBy("set").agg(ranking).join(sets.drop("tokens"), "set")
     return ranked.where(f"size(tokens) >= {similarity.least_overlap('size')}")
 
 
