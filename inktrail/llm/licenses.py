@@ -2,8 +2,9 @@
 
 Every word k-gram of every document is joined to the positions of its hash in the templates. A hit
 votes for its diagonal, the place where the template would begin. Inserted or missing words shift
-the later hits to a neighbouring diagonal, so each peak gathers the votes around it. Only documents
-with a well-supported peak are read again, to verify the span against the template word by word.
+the later hits to a neighbouring diagonal, so each peak gathers the votes around it. A hit is
+checked word for word, which verifies a name that has all its votes. Only documents with a likely
+notice are read again, to measure the span's edit distance from the template.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A notice's diagonals are neighbours within this share of its length, and are worth verifying once
 # this share of its windows votes for them.
 _DRIFT, _MIN_VOTES = 0.25, 0.15
+_SPAN = ("doc_id", "doc_key", "template", "label", "first_word", "length", "similarity")
 
 
 class LicenseScan(NamedTuple):
@@ -73,8 +75,11 @@ def scan_licenses(
         if not 0 < (table.figures["words"] or 0) <= MAX_TEMPLATE_WORDS:
             raise ValueError(f"the templates must have 1 to {MAX_TEMPLATE_WORDS} words in all")
         hits = materialize(_hits(docs, table.rows, table.figures["widths"]))
-        peaks = _peaks(hits.where("template IS NOT NULL"), table.rows)
-        spans = _without_rivals(_verified(peaks, docs, table.rows, min_similarity))
+        peaks = materialize(_peaks(hits.where("template IS NOT NULL"), table.rows))
+        spans = peaks.where("exact").withColumn("similarity", F.lit(1.0)).select(*_SPAN)
+        if not (notices := peaks.where("NOT exact")).isEmpty():
+            verified = _verified(notices, docs, table.rows, min_similarity)
+            spans = spans.union(_without_rivals(verified).select(*_SPAN))
         documents = hits.where("position = -1").select("doc_id", "doc_key", "n_words")
         return LicenseScan(outliving(documents), outliving(spans))
 
@@ -94,21 +99,27 @@ def _gram(widths: Sequence[int]) -> Column:
 def _hits(docs: DataFrame, templates: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Each window that a template has too, and a row at position -1 that counts every document."""
     positions = F.expr("explode(sequence(-1, size(words) - 1))")
-    index = templates.withColumn("position", positions)
-    index = index.select(_gram(widths).alias("gram"), "template", F.col("position").alias("offset"))
+    window = F.expr("slice(words, greatest(position, 0) + 1, width)")
+    placed = templates.withColumn("position", positions)
+    index = placed.select(_gram(widths), window, "template", "position")
+    index = index.toDF("wanted", "spelling", "template", "offset")
     windows = (
         docs.select("doc_id", doc_key(), _words().alias("words"))
         .withColumn("position", positions)
         .withColumn("width", F.explode(constant(widths, "array<int>")))
         .withColumn("gram", _gram(widths))
-        .selectExpr("doc_id", "doc_key", "bigint(size(words)) n_words", "position", "width", "gram")
     )
-    joined = windows.join(F.broadcast(index), "gram", "left").drop("gram")
-    return joined.where(f"template IS NOT NULL OR position = -1 AND width = {widths[0]}")
+    is_hit = F.when(F.col("template").isNotNull(), window == F.col("spelling"))
+    return (
+        windows.join(F.broadcast(index), F.col("gram") == F.col("wanted"), "left")
+        .where(is_hit.otherwise(F.expr(f"position = -1 AND width = {widths[0]}")))
+        .withColumn("n_words", F.size("words").cast("bigint"))
+        .select("doc_id", "doc_key", "n_words", "position", "width", "template", "offset")
+    )
 
 
 def _peaks(hits: DataFrame, templates: DataFrame) -> DataFrame:
-    """The words from ``start`` up to ``end`` that the votes around each strongest diagonal span."""
+    """The words that the votes around each strongest diagonal span, where they are enough."""
     diagonal = (F.col("position") - F.col("offset")).alias("diagonal")
     diagonals = hits.groupBy("doc_id", "doc_key", "template", diagonal).agg(
         F.size(F.collect_set("offset")).alias("votes"),
@@ -117,6 +128,8 @@ def _peaks(hits: DataFrame, templates: DataFrame) -> DataFrame:
     )
     needs = templates.selectExpr(
         "template",
+        "label",
+        "exact",
         f"IF(exact, 0, floor({_DRIFT} * size(words))) + 0.5D AS reach",
         f"IF(exact, 1, {_MIN_VOTES}) * (size(words) - width + 1) AS needed",
     )
@@ -124,11 +137,9 @@ def _peaks(hits: DataFrame, templates: DataFrame) -> DataFrame:
     around = around.rangeBetween(-1, 1)
     strength = F.struct("votes", (-F.col("diagonal")).alias("earliness"))
     merged = diagonals.join(F.broadcast(needs), "template").select(
-        "doc_id",
-        "doc_key",
-        "template",
-        F.min("start").over(around).alias("start"),
-        F.max("end").over(around).alias("end"),
+        *("doc_id", "doc_key", "template", "label", "exact"),
+        F.min("start").over(around).cast("bigint").alias("first_word"),
+        (F.max("end").over(around) - F.min("start").over(around)).alias("length"),
         (strength == F.max(strength).over(around)).alias("is_peak"),
         (F.sum("votes").over(around) >= F.col("needed")).alias("is_supported"),
     )
@@ -138,23 +149,19 @@ def _peaks(hits: DataFrame, templates: DataFrame) -> DataFrame:
 def _verified(
     peaks: DataFrame, docs: DataFrame, templates: DataFrame, min_similarity: float
 ) -> DataFrame:
-    claims = F.collect_list(F.struct("template", "start", "end")).alias("claims")
+    claims = F.collect_list(F.struct("template", "first_word", "length")).alias("claims")
     suspects = with_texts(peaks.groupBy("doc_id", "doc_key").agg(claims), docs)
     spans = (
         suspects.select("doc_id", "doc_key", "claims", _words().alias("all_words"))
         .select("*", F.inline("claims"))
-        .withColumn("found", F.expr("slice(all_words, start + 1, end - start)"))
+        .withColumn("found", F.expr("slice(all_words, first_word + 1, length)"))
         .join(F.broadcast(templates), "template")
     )
     distance = F.levenshtein(_spelled("found"), _spelled("words"))
     similarity = 1 - distance / F.greatest(F.size("found"), F.size("words"))
-    scored = spans.select(
-        *("doc_id", "doc_key", "template", "label", "exact"),
-        F.col("start").cast("bigint").alias("first_word"),
-        F.size("found").alias("length"),
-        F.when(F.col("found") == F.col("words"), 1.0).otherwise(similarity).alias("similarity"),
-    )
-    return computed_once(scored).where(f"similarity >= IF(exact, 1, {min_similarity}D)")
+    similarity = F.when(F.col("found") == F.col("words"), 1.0).otherwise(similarity)
+    scored = computed_once(spans.withColumn("similarity", similarity).select(*_SPAN))
+    return scored.where(F.col("similarity") >= min_similarity)
 
 
 def _spelled(words: str) -> Column:
@@ -168,12 +175,10 @@ def _spelled(words: str) -> Column:
 
 def _without_rivals(spans: DataFrame) -> DataFrame:
     """Keep the best of overlapping notices, since related licenses share most of their words."""
-    order = Window.partitionBy("doc_key", "exact").orderBy("first_word", "template")
+    order = Window.partitionBy("doc_key").orderBy("first_word", "template")
     end = F.col("first_word") + F.col("length")
     reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.col("exact") | (F.col("first_word") >= F.coalesce(reached, F.lit(0)))
+    opens = F.col("first_word") >= F.coalesce(reached, F.lit(0))
     placed = spans.withColumn("opens", opens).withColumn("place", F.count_if("opens").over(order))
-    rivals = Window.partitionBy("doc_key", "exact", "place")
-    rivals = rivals.orderBy(F.desc("similarity"), "template")
-    best = placed.withColumn("rank", F.row_number().over(rivals)).where("rank = 1")
-    return best.drop("exact", "opens", "place", "rank")
+    rivals = Window.partitionBy("doc_key", "place").orderBy(F.desc("similarity"), "template")
+    return placed.withColumn("rank", F.row_number().over(rivals)).where("rank = 1")
