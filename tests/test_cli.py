@@ -45,7 +45,7 @@ def test_avro_files_loaded_elsewhere_are_imported_and_not_loaded_again(run, spar
     lake = (tmp_path, "demo", "20200201")
     for command in ("load-history", "load-links"):
         run(command, raw, elsewhere.folder, "--format", "avro")
-    patterns = (f"{elsewhere.pages.path}/data/*/*/*.avro", f"{elsewhere.links.path}/data/*/*.avro")
+    patterns = (f"{table.path}/data/*/*/*.avro" for table in (elsewhere.pages, elsewhere.links))
     run("import", *lake, *patterns)
     expected = run("query", "topic_top_contributors", elsewhere.folder, "--topic", small_dump.TOPIC)
     assert "Ben" in expected and run("rank", *lake, "cin_ma%liste", "--wildcards") == expected
