@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from inktrail.llm import templates
 from inktrail.llm.documents import doc_key, drop_documents
-from inktrail.llm.templates import NAME
+from inktrail.llm.templates import NAME, NUMBER, UNIT, is_slot
 from inktrail.operators.selective import bloom_join
 from inktrail.operators.skew import salted_join, with_group_totals
 from inktrail.scratch import Staged, materialize, outliving, scratch_scope, stage
@@ -88,45 +88,60 @@ def decontaminate(
 
 def _index(benchmark: DataFrame, rules: LeakRules) -> Staged:
     """The telling windows of each template, with the tokens that they cover (``length``)."""
-    # Names are known by their capitals, so windows with a name are also indexed without them.
-    both = "stack(2, true, text, false, lower(text)) AS (cased, text)"
-    spellings = benchmark.selectExpr("item_id", both)
-    items = templates.canonicalise(spellings).withColumn("slots", _slots())
-    items = items.withColumn("template", F.xxhash64("codes", "slots"))
-    windows = templates.with_windows(items, range(rules.min_item_tokens, rules.window + 1))
-    windows = (
-        windows.where(F.col("width") == F.least(F.size("codes"), F.lit(rules.window)))
-        .withColumns({name: templates.window_of(name) for name in ("slots", "tokens")})
-        .groupBy("digest", "template", "position", "slots")
-        .agg(F.min(F.struct("item_id", "tokens")).alias("first"), F.max("cased").alias("cased"))
-    )
     sharing = F.count_distinct("template").alias("sharing")
-    windows = with_group_totals(materialize(windows), ["digest"], F.max("cased").alias("best"))
-    windows = with_group_totals(materialize(windows.where("cased = best")), ["digest"], sharing)
-    windows = materialize(windows)
-    rarest = F.greatest(F.min("sharing"), F.lit(rules.max_templates)).alias("rarest")
+    windows = materialize(with_group_totals(_item_windows(benchmark, rules), ["digest"], sharing))
+    rarest = F.expr(f"greatest(min(IF(cased, sharing, NULL)), {rules.max_templates}) AS rarest")
     telling = with_group_totals(windows, ["template"], rarest).where("sharing <= rarest")
     telling = telling.selectExpr("*", "sequence(position, position + size(slots) - 1) AS covered")
-    totals = F.size(_united("covered")).alias("length"), F.min("first.item_id").alias("item_id")
-    index = with_group_totals(materialize(telling), ["template"], *totals).select(
+    length = F.size(_united(F.expr("IF(cased, covered, NULL)"))).alias("length")
+    item_id = F.min("first.item_id").alias("item_id")
+    index = with_group_totals(materialize(telling), ["template"], length, item_id).select(
         "digest", "template", "item_id", "length", "position", "covered", "slots", "first.tokens"
     )
     return stage(index, widths=F.sort_array(F.collect_set(F.size("slots"))))
 
 
+def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each template's windows, with the ``first`` item that has them.
+
+    Names are known by their capitals. So that a copy without them is found too, windows with a name
+    come a second time, no longer ``cased``.
+    """
+
+    def canonical(items: DataFrame, cased: bool) -> DataFrame:
+        return templates.canonicalise(items).select("*", _slots(), F.lit(cased).alias("cased"))
+
+    items = canonical(benchmark.selectExpr("item_id", "text", "lower(text) AS lowered"), True)
+    items = items.withColumn("template", F.xxhash64("codes", "slots"))
+    lowered = canonical(items.selectExpr("item_id", "template", "lowered AS text"), False)
+    items = items.drop("lowered").unionByName(lowered)
+    windows = materialize(
+        templates.with_windows(items, range(rules.min_item_tokens, rules.window + 1))
+        .where(F.col("width") == F.least(F.size("codes"), F.lit(rules.window)))
+        .withColumns({name: templates.window_of(name) for name in ("slots", "tokens")})
+        .groupBy("digest", "template", "position", "slots")
+        .agg(F.min(F.struct("item_id", "tokens")).alias("first"), F.max("cased").alias("cased"))
+    )
+    compared = with_group_totals(windows, ["digest", "template"], F.max("cased").alias("best"))
+    return materialize(compared.where("cased = best"))
+
+
 def _slots() -> Column:
     """For each token 0 if it is fixed, or else a number for its value, negative for a name."""
-    values = F.filter("tokens", lambda _, place: templates.is_slot(F.col("codes")[place]))
+    names, amounts = (
+        F.expr(f"array_distinct(filter(tokens, (token, place) -> codes[place] IN ({codes})))")
+        for codes in (NAME, f"{NUMBER}, {UNIT}")
+    )
 
-    def numbered(distinct: Column) -> Column:
+    def numbered(values: Column) -> Column:
         def number(code: Column, token: Column) -> Column:
-            signed = F.array_position(distinct, token) * F.when(code == NAME, -1).otherwise(1)
-            return F.when(templates.is_slot(code), signed).otherwise(0)
+            name = F.when(code == NAME, -F.array_position(values[0], token))
+            return name.when(is_slot(code), F.array_position(values[1], token)).otherwise(0)
 
         return F.zip_with("codes", "tokens", number)
 
     # Passed through a one-element array, the distinct values are computed once, not per token.
-    return F.transform(F.array(F.array_distinct(values)), numbered)[0]
+    return F.transform(F.array(F.array(names, amounts)), numbered)[0].alias("slots")
 
 
 def _united(arrays: Column | str) -> Column:
@@ -161,7 +176,7 @@ def _leaks(alignments: DataFrame, rules: LeakRules) -> DataFrame:
         F.size(_united("verbatim")).alias("verbatim_tokens"),
         F.max(F.size("covered")).alias("longest"),
     )
-    matches = matches.withColumn("coverage", F.col("matched_tokens") / F.col("length"))
+    matches = matches.selectExpr("*", "least(matched_tokens / length, 1D) AS coverage")
     is_leak = (F.col("longest") >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage)
     best = F.max(F.struct("coverage", "matched_tokens", "verbatim_tokens")).alias("best")
     return (

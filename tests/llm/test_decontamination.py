@@ -47,6 +47,7 @@ def test_leaks_are_told_from_look_alikes(request, spark, scale):
         ORIGINAL.lower(): (1, False),
         ORIGINAL.upper().replace(" ", " \n "): (1, False),
         renamed: (1, True),
+        TRADE.format("Alice", 8, 6, "Bob", "Bob", 2, "miles", "Alice").lower(): (1, True),
         f"{renamed} {TRADE.format('Jo', 4, 1, 'Al', 'Al', 6, 'm', 'Jo')}": (1, True),
         " ".join(prose(60, 2).split()[20:33]): (2, False),
         "What is the capital of New Zealand?": (3, True),
@@ -56,6 +57,7 @@ def test_leaks_are_told_from_look_alikes(request, spark, scale):
         " ".join(prose(60, 2).split()[20:32]): None,
         "Sum 21, 22, 23, 24, 25, 26, 27, 28, 29.": None,
         INSTRUCTION: None,
+        INSTRUCTION.lower(): None,
         "Vik ja.": None,
     }
     docs = documents(spark, [(n, hidden(passage)) for n, passage in enumerate(cases)])
@@ -98,3 +100,9 @@ def test_the_sample_corpus_is_flagged_as_by_plain_thirteen_grams(spark, sample_f
     docs = read_rows(sample_folder, "documents")
     flags = queries.benchmark_leaks(spark, sample_folder).select("doc_id", "contaminated")
     assert_same_rows(flags, [(row["doc_id"], bool(grams(row) & leaked)) for row in docs])
+
+
+def test_an_item_made_of_stock_phrases_is_still_found(spark):
+    items = [*ITEMS, (99, INSTRUCTION)]
+    leaks = find_leaks(documents(spark, [(1, hidden(INSTRUCTION))]), benchmark(spark, items))
+    assert_same_rows(leaks.select("doc_id", "item_id", "coverage"), [(1, 99, 1.0)])
