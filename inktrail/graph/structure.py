@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from inktrail.operators.skew import HotKeys, gathered, hot_keys, salted_join, with_group_totals
-from inktrail.scratch import materialize, stage
+from inktrail.operators.skew import (
+    HotKeys,
+    gathered,
+    hot_keys,
+    salted_join,
+    spread,
+    with_group_totals,
+)
+from inktrail.scratch import is_large, materialize, stage
 
 
 class Edges:
@@ -32,6 +41,29 @@ class Edges:
         keys = tuple(name for name in self.rows.columns if name in values.columns)
         return salted_join(self.rows if onto is None else onto, values, keys, how, self.hubs(*keys))
 
+    @contextmanager
+    def kept_by_source(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Lend an ``attach`` to the sources that, however often it is used, moves no edge again.
+
+        Large edges are cached in the join's partitioning. A lost part is rebuilt from the files.
+        """
+        if not is_large(self.rows):
+            yield self.attach
+            return
+        hot = self.hubs("src")
+        keys = ["src", "salt"] if hot else ["src"]
+        dealt = hot.dealt(self.rows, ["src"], "salt") if hot else self.rows
+        cached = spread(dealt, *keys).sortWithinPartitions(*keys).persist()
+
+        def attach(values: DataFrame) -> DataFrame:
+            values = values.withColumnRenamed("node", "src")
+            return cached.join(hot.copied(values, ["src"], "salt") if hot else values, keys)
+
+        try:
+            yield attach
+        finally:
+            cached.unpersist()
+
     def hubs(self, *keys: str) -> HotKeys:
         """The ``hot_keys`` of the edges, which are looked for only once."""
         if keys not in self._hubs:

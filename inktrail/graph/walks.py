@@ -53,8 +53,8 @@ def _walk(
     if not fixed.figures["started"]:
         return fixed.rows.select("node", F.lit(0.0).alias("score"))
 
-    def arrivals(state: DataFrame) -> DataFrame:
-        sent = edges.attach(state.selectExpr("node", "visits * passed_on AS visits"))
+    def arrivals(state: DataFrame, attach: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        sent = attach(state.selectExpr("node", "visits * passed_on AS visits"))
         return sent.selectExpr("dst AS node", "visits", "0D AS passed_on").unionByName(fixed.rows)
 
     totals = [F.sum("visits").alias("visits"), F.max("passed_on").alias("passed_on")]
@@ -66,17 +66,18 @@ def _walk(
         "worst_change": F.max(F.try_divide(change, "visits")),
     }
     latest, state = None, fixed.rows
-    while True:
-        before = state.selectExpr("node", "visits AS before")
-        for _ in range(_STEPS_PER_JOB - 1):
-            state = arrivals(state).groupBy("node").agg(*totals)
-        compared = arrivals(state).unionByName(before, allowMissingColumns=True).groupBy("node")
-        outdated = latest
-        latest = stage(compared.agg(*totals, F.max("before").alias("before")), **figures)
-        if outdated:
-            outdated.discard()
-        if _ERROR_PER_CHANGE * change_in(latest.figures) <= tolerance:
-            score = F.col("visits") / latest.figures["visits"]
-            return latest.rows.select("node", score.alias("score"))
-        scale = fixed.figures["started"] / latest.figures["ended"]
-        state = latest.rows.withColumn("visits", F.col("visits") * scale)
+    with edges.kept_by_source() as attach:
+        while True:
+            before = state.selectExpr("node", "visits AS before")
+            for _ in range(_STEPS_PER_JOB - 1):
+                state = arrivals(state, attach).groupBy("node").agg(*totals)
+            both = arrivals(state, attach).unionByName(before, allowMissingColumns=True)
+            compared = both.groupBy("node").agg(*totals, F.max("before").alias("before"))
+            outdated, latest = latest, stage(compared, **figures)
+            if outdated:
+                outdated.discard()
+            if _ERROR_PER_CHANGE * change_in(latest.figures) <= tolerance:
+                score = F.col("visits") / latest.figures["visits"]
+                return latest.rows.select("node", score.alias("score"))
+            scale = fixed.figures["started"] / latest.figures["ended"]
+            state = latest.rows.withColumn("visits", F.col("visits") * scale)

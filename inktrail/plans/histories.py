@@ -46,7 +46,9 @@ def page_summaries(pages: DataFrame) -> DataFrame:
 def page_top_contributors(pages: DataFrame, rows: int = 3) -> DataFrame:
     """The main authors of every page, with their ``share`` of its revisions."""
     key = ("p_id", "total", *CONTRIBUTOR)
-    counts = revision_rows(pages.withColumn("total", revision_count()), *key).groupBy(*key).count()
+    # One shuffle of each page's contributors serves both the count and the ranking.
+    by_page = pages.withColumn("total", revision_count()).repartition("p_id")
+    counts = revision_rows(by_page, *key).groupBy(*key).count()
     shares = counts.withColumn("share", F.col("count") / F.col("total")).drop("total")
     return top_per_group(shares, ["p_id"], ranking_order(), rows)
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from inktrail import scratch
+from inktrail.graph.structure import Edges
 from inktrail.plans.feeds import merged_pages
 from inktrail.queries import estimates, histories, topics, weighted
 from inktrail.sources.data_folder import DataFolder
@@ -70,6 +71,23 @@ def test_histories_are_scanned_once_and_shuffled_once_at_most(plan_of, as_if_hug
     assert len(re.findall(r"Exchange\nInput .*p_revisions", plan)) <= 1
 
 
+def test_the_leaders_of_each_page_take_one_narrow_shuffle(plan_of):
+    plan = plan_of(histories.page_top_contributors)
+    assert plan.count("hashpartitioning") == 1
+    assert _revision_fields_read(plan) == {"r_id", "r_contributor"}
+
+
+@pytest.mark.parametrize("source", ["id", "id % 2"], ids=["plain", "salted"])
+def test_edges_kept_by_source_are_not_shuffled_again(spark, as_if_huge, capsys, source):
+    edges = Edges(spark.range(100).selectExpr(f"{source} AS src", "id + 2 AS dst"))
+    with edges.kept_by_source() as attach:
+        joined = attach(spark.range(100).selectExpr("id AS node", "1 AS value"))
+        assert joined.count() == 100
+        joined.explain()
+    above_cache = capsys.readouterr().out.partition("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above_cache and "Exchange" not in above_cache
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(topics.all_topics_experts))
 
