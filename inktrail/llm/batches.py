@@ -1,19 +1,60 @@
-"""Small helpers for the Arrow batches of text that tasks work on."""
+"""Arrow batches of text: how tasks get them in bounded memory, and small helpers to read them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Vectorised steps need some thirty times their text in working memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+Batches = Iterable[pa.RecordBatch]
+
+
+def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], ddl: str) -> Column:
+    """The column of type ``ddl`` that ``function`` makes of the ``text_slices`` of a column."""
+    _limit_batches(SparkSession.active())
+
+    def mapped(texts: pa.Array) -> pa.Array:
+        results = pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
+        _release_memory()
+        return results
+
+    return F.arrow_udf(mapped, ddl)(text)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], ddl: str) -> DataFrame:
+    """``mapInArrow`` in batches of about ``SLICE_BYTES``."""
+    _limit_batches(rows.sparkSession)
+
+    def mapped(batches: Batches) -> Batches:
+        for batch in function(batches):
+            yield batch
+            _release_memory()
+
+    return rows.mapInArrow(mapped, ddl)
+
+
+def _release_memory() -> None:
+    """A worker outlives its job, and its allocators would keep the most that any job needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Each task holds its batch several times outside the heap. A limit already set is kept."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``SLICE_BYTES``."""

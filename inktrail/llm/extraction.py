@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from inktrail.llm.batches import text_slices, utf8_texts
+from inktrail.llm.batches import map_texts, utf8_texts
 from inktrail.llm.html_blocks import outline
 from inktrail.operators.skew import salted_join, with_group_totals
 from inktrail.scratch import computed_once, materialize, stage
@@ -109,12 +109,8 @@ def stock_paths(parsed: DataFrame, min_share: float, min_texts: int) -> DataFram
 def _outline(html: str) -> Column:
     kind = to_arrow_type(StructType.fromDDL(_OUTLINE))
 
-    @F.arrow_udf(_OUTLINE)
     def outline_pages(pages: pa.Array) -> pa.Array:
-        def outlined(part: slice) -> pa.Array:
-            texts = (page.decode(errors="replace") for page in utf8_texts(pages[part]))
-            return pa.array(list(map(outline, texts)), kind)
+        texts = (page.decode(errors="replace") for page in utf8_texts(pages))
+        return pa.array(list(map(outline, texts)), kind)
 
-        return pa.concat_arrays(list(map(outlined, text_slices(pages))))
-
-    return outline_pages(html)
+    return map_texts(html, outline_pages, _OUTLINE)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from inktrail.functions.literals import constant_rows
 from inktrail.functions.names import unused_name
-from inktrail.llm.batches import text_slices
+from inktrail.llm.batches import map_batches, map_texts, text_slices
 from inktrail.operators.skew import spread
 from inktrail.scratch import materialize, scratch_scope
 
@@ -64,13 +64,11 @@ class LanguageModel:
 
     def _guess(self) -> Column:
         languages, tables = self.languages, self._tables
-
-        @F.arrow_udf("lang_pred string, score double")
-        def guess_language(texts: pa.Array) -> pa.Array:
-            scored = [_score(texts[part], languages, tables.value) for part in text_slices(texts)]
-            return pa.concat_arrays(scored)
-
-        return guess_language(F.make_valid_utf8("text"))
+        return map_texts(
+            F.make_valid_utf8("text"),
+            lambda texts: _score(texts, languages, tables.value),
+            "lang_pred string, score double",
+        )
 
 
 def learn_languages(
@@ -83,7 +81,7 @@ def learn_languages(
     """
     with scratch_scope():
         labelled = docs.select("lang", F.make_valid_utf8("text").alias("text")).dropna()
-        words = labelled.mapInArrow(_count_words, "lang string, feature string, count bigint")
+        words = map_batches(labelled, _count_words, "lang string, feature string, count bigint")
         words = materialize(_summed(words.withColumn("order", F.lit(_WORD))))
         counts = words.unionByName(materialize(_summed(_grams(spread(words, "feature")))))
         totals = counts.groupBy("lang", "order").agg(F.sum("count").alias("total"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.llm.batches import flat_bytes
+from inktrail.llm.batches import flat_bytes, map_batches
 from inktrail.llm.tokens import PIECES, Encoder, Vocabulary, binary_rows, encodable
 from inktrail.scratch import stage
 
@@ -60,7 +60,7 @@ def pack_balanced(
     """
     encoder = Encoder(docs.sparkSession, vocabulary)
     dtype = encoder.dtype
-    pieces = encodable(docs).mapInArrow(lambda batches: encoder.pieces(batches, length), PIECES)
+    pieces = map_batches(encodable(docs), lambda batches: encoder.pieces(batches, length), PIECES)
     # Once written, serial numbers survive retries; dealing by them parts any group of copies.
     numbered = pieces.withColumn("serial", F.monotonically_increasing_id())
     staged = stage(numbered, codec="zstd", size=F.sum(F.octet_length("ids")))

@@ -10,9 +10,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from inktrail.llm.batches import sorted_distinct, utf8_texts, window_hashes, word_hashes
+from inktrail.llm.batches import map_texts, sorted_distinct, utf8_texts, window_hashes, word_hashes
 
 # A set's sample holds one token in this many beyond those that a partner could lack.
 _SPARE_SHARE = 32
@@ -59,18 +58,12 @@ class Similarity:
 
     def tokens(self, text: Column | str) -> Column:
         """A whole text's set, as an array."""
-
-        @F.arrow_udf("array<bigint>")
-        def shingle(texts: pa.Array) -> pa.Array:
-            return _lists(list(self._sets(texts)))
-
-        return shingle(text)
+        return map_texts(text, lambda texts: _lists(list(self._sets(texts))), "array<bigint>")
 
     def summary(self, text: Column | str) -> Column:
         """The set's 128-bit ``digest``, ``size`` and lowest tokens (``sample``), as a struct."""
         above, below = self.ratio.as_integer_ratio()
 
-        @F.arrow_udf("digest binary, size bigint, sample array<bigint>")
         def summarise(texts: pa.Array) -> pa.Array:
             digests, sizes, samples = [], [], []
             for tokens in self._sets(texts):
@@ -81,7 +74,7 @@ class Similarity:
             columns = [pa.array(digests), pa.array(sizes), _lists(samples)]
             return pa.StructArray.from_arrays(columns, ["digest", "size", "sample"])
 
-        return summarise(text)
+        return map_texts(text, summarise, "digest binary, size bigint, sample array<bigint>")
 
     def _sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         for text in utf8_texts(texts):

@@ -8,9 +8,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from inktrail.llm.batches import sorted_distinct, utf8_texts, window_hashes, word_hashes
+from inktrail.llm.batches import map_texts, sorted_distinct, utf8_texts, window_hashes, word_hashes
 
 # Characters that prose hardly uses, unlike markup and spam.
 SYMBOLS = "#*$%&|<>"
@@ -44,12 +43,11 @@ def text_counts(text: Column | str) -> Column:
     """A struct with the ``Counts`` of a whole text. All are 0 for null."""
     classes = np.array([_class_of(chr(point)) for point in range(1 << 16)], np.uint8)
 
-    @F.arrow_udf(", ".join(f"{name} bigint" for name in Counts._fields))
     def count_text(texts: pa.Array) -> pa.Array:
         counts = np.array([_count(data, classes) for data in utf8_texts(texts)], np.int64)
         return pa.StructArray.from_arrays(list(counts.T), Counts._fields)
 
-    return count_text(text)
+    return map_texts(text, count_text, ", ".join(f"{name} bigint" for name in Counts._fields))
 
 
 def _class_of(character: str) -> int:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from inktrail.llm.batches import sorted_distinct
+from inktrail.llm.batches import map_batches, sorted_distinct
 from inktrail.llm.shingles import Similarity
 from inktrail.operators.skew import hot_keys, salted_join, with_lookups
 from inktrail.scratch import materialize
@@ -89,7 +89,7 @@ def build_groups(ranked: DataFrame, similarity: Similarity) -> DataFrame:
             rows = [_stored(members.values, similarity) for members in batch["members"]]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return materialize(grouped.select("members").mapInArrow(store, _GROUP))
+    return materialize(map_batches(grouped.select("members"), store, _GROUP))
 
 
 def open_groups(
@@ -120,7 +120,7 @@ def open_groups(
         if reports:
             yield pa.record_batch(list(np.hstack(reports)), names=columns)
 
-    return meetings.mapInArrow(compare, ", ".join(f"{name} bigint" for name in columns))
+    return map_batches(meetings, compare, ", ".join(f"{name} bigint" for name in columns))
 
 
 def neighbouring_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:

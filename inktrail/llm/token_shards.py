@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.llm.batches import flat_bytes
+from inktrail.llm.batches import flat_bytes, map_batches
 from inktrail.llm.tokens import Encoder, Vocabulary, binary_rows, encodable
 from inktrail.sources.files import literal_path
 
@@ -60,7 +60,7 @@ def write_token_shards(
         for pieces in _windows(encoder.pieces(batches, length), window_bytes):
             yield from _sequences(pieces, encoder, length)
 
-    sequences = encodable(docs).mapInArrow(pack, SEQUENCES)
+    sequences = map_batches(encodable(docs), pack, SEQUENCES)
     sequences = sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
     sequences.write.option("parquet.block.size", 32 << 20).parquet(folder, compression="zstd")
     return docs.sparkSession.read.schema(sequences.schema).parquet(literal_path(folder))
