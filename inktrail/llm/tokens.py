@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,15 @@ WORD_MEMORY_BYTES = 64 << 20
 # A word starts at a space or line feed before a byte that can't begin any white space.
 _IS_GAP = np.isin(np.arange(256), list(b" \n"))
 _IS_SOLID = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+# A full stop or comma after a letter starts a word too, or each word would be learned thrice.
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 # A call of the tokenizer costs as much as a word, so new words go in runs with this between them.
 _SEPARATOR = " ~"
 _WORDS_PER_CALL = 64
 # Texts on which a tokenizer shows it if its tokens depend on neighbouring words.
 _TRIALS = (
     "It's one of the   best.\nSo ,  it 's\n\n\nsaid:\n1 234 5\t\t6   é ́ ΟΔΟΣ Σ !\n?",
-    "\n in New York \r\n  x = (y)\n}\n日本 語 ~ \n\n",
+    "\n in New York, U.S.A., e.g. a.com \r\n  x = (y)\n}\n日本 語 ~ \n\n",
 )
 
 
@@ -133,6 +136,8 @@ class _WordMemory:
         if self._by_words:
             gaps = np.flatnonzero(data[:-1] <= 0x20)
             is_start[gaps] = _IS_GAP[data[gaps]] & _IS_SOLID[data[gaps + 1]]
+            stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+            is_start[stops] = _IS_LETTER[data[stops - 1]]
             is_start[bounds - 1] = False
         is_start[bounds] = True
         starts = np.flatnonzero(is_start)

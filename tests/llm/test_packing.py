@@ -27,7 +27,7 @@ WORDS = Vocabulary(tokenizer_file("word_bpe_49k.json"), 2, specials_as_text=Fals
 ROWS = [(n, prose(Random(n).randint(1, 120), n)) for n in range(300)] + odd_rows()
 
 fragments = some.sampled_from(
-    [*" \n\t\r\x0b\x1c\x85\xa0 　~'.1éΣ語😀́", "'s", " the", "Ab", "<|endoftext|>"]
+    [*" \n\t\r\x0b\x1c\x85\xa0 　~'.,1éΣ語😀́", "'s", " the", "Ab", "<|endoftext|>"]
 )
 texts = some.lists(some.lists(fragments | some.just(" "), max_size=25).map("".join), min_size=1)
 
