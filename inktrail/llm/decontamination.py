@@ -5,6 +5,9 @@ to the items' windows behind a Bloom filter of bounded size, so only hits are sh
 large the benchmark. Hits at the same offset form an alignment, whose slots must be filled
 consistently: where the item repeats a value the document must too, and two people stay two.
 
+Wording that many templates share, such as a passage with many questions, is looked up once for the
+whole family, and only a leak is then multiplied by its members.
+
 Only DataFrame functions are used.
 """
 
@@ -35,33 +38,33 @@ class LeakRules:
     min_coverage: float = 0.6
     # Changed windows count if this share of the names, and of the amounts, is free of conflict.
     min_consistency: float = 0.75
-    # A window in more templates than this is a stock phrase, such as an instruction, and is no sign
-    # of any one item, unless that item has nothing rarer.
+    # Wording in more templates than this is shared. An item's commonest shared wording is a stock
+    # phrase, such as an instruction, as long as it is under ``min_coverage`` of the item and under
+    # ``min_passage_tokens``. A stock phrase counts towards coverage, but not to ``min_tokens``.
     max_templates: int = 16
+    min_passage_tokens: int = 50
+
+
+@dataclass(frozen=True)
+class _Index:
+    """The ``windows`` of templates and families, and the items that are their ``members``."""
+
+    windows: Staged
+    members: DataFrame
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row for each document (``doc_id``, ``doc_key``) and ``item_id`` that has leaked into it.
 
-    ``matched_tokens`` of the item were found, which is the share ``coverage`` of it outside stock
-    phrases; ``reparameterised`` says that some differ in their slots. Case and punctuation don't
-    matter. Items that differ only in their values are one template, reported under the smallest id.
-    Null and empty texts match nothing, repeated rows are reported once, and other columns of either
-    table are ignored.
+    ``matched_tokens`` of the item were found. ``coverage`` is the share found of the whole item, or
+    of its own wording if that is more; ``reparameterised`` says that some tokens differ in their
+    slots. Case and punctuation don't matter. Items that differ only in their values are one
+    template, reported under the smallest id. Null and empty texts match nothing, repeated rows are
+    reported once, and other columns of either table are ignored.
     """
     with scratch_scope():
-        index = _index(benchmark, rules)
-        canonical = templates.canonicalise(docs.select("doc_id", doc_key(), "text"))
-        windows = templates.with_windows(canonical, index.figures["widths"] or [rules.window])
-        suspects = bloom_join(windows, index, ["digest"]).select(
-            "doc_id",
-            "doc_key",
-            "digest",
-            F.col("position").alias("doc_position"),
-            templates.window_of("tokens").alias("found"),
-        )
-        hits = salted_join(materialize(suspects), index.rows, ["digest"])
-        return outliving(_leaks(_alignments(hits, rules), rules))
+        texts = docs.select("doc_id", doc_key(), "text")
+        return outliving(_search(templates.canonicalise(texts), _index(benchmark, rules), rules))
 
 
 def flag_contaminated(
@@ -86,19 +89,84 @@ def decontaminate(
     return drop_documents(docs, find_leaks(docs, benchmark, rules))
 
 
-def _index(benchmark: DataFrame, rules: LeakRules) -> Staged:
-    """The telling windows of each template, with the tokens that they cover (``length``)."""
+def _search(canonical: DataFrame, index: _Index, rules: LeakRules) -> DataFrame:
+    windows = templates.with_windows(canonical, index.windows.figures["widths"] or [rules.window])
+    suspects = bloom_join(windows, index.windows, ["digest"]).select(
+        "doc_id",
+        "doc_key",
+        "digest",
+        F.col("position").alias("doc_position"),
+        templates.window_of("tokens").alias("found"),
+    )
+    suspects = materialize(suspects)
+    hits = salted_join(suspects, index.windows.rows.where("leads"), ["digest"])
+    if index.windows.figures["following"]:
+        hits = materialize(hits)
+        pairs = materialize(hits.select("doc_key", "template").distinct())
+        wanted = salted_join(pairs, index.windows.rows.where("NOT leads"), ["template"])
+        hits = hits.unionByName(wanted.join(suspects, ["doc_key", "digest"]))
+    return _leaks(_alignments(hits, rules), index.members, rules)
+
+
+def _index(benchmark: DataFrame, rules: LeakRules) -> _Index:
+    """Index each template, and once more each family of templates with the same shared windows.
+
+    A leak has one of its template's own windows, or else one of its family's that is no stock
+    phrase. So only these lead to a template or family, and the others follow where one was hit.
+    """
+    windows = _graded(_item_windows(benchmark, rules), rules)
+    shared = "IF(own, NULL, struct(position, xxhash64(digest, slots, tokens, stock) AS content))"
+    outline = "transform(shared, each -> struct(each.position - shared[0].position, each.content))"
+    items = windows.groupBy("template", "length").agg(
+        F.min("item_id").alias("item_id"),
+        F.size(_united(F.expr("IF(cased AND own, covered, NULL)"))).alias("own_length"),
+        F.sort_array(F.collect_list(F.expr(shared))).alias("shared"),
+        F.expr("bool_or(NOT own AND NOT stock) AS has_passage"),
+    )
+    family = f"IF(has_passage, xxhash64({outline}), NULL) AS family"
+    items = materialize(items.selectExpr("template", "item_id", "length", "own_length", family))
+    related = items.where("family IS NOT NULL")
+    shortest = related.groupBy("family").agg(
+        F.min_by("template", F.struct("length", "template")).alias("template")
+    )
+    windows = windows.join(items.select("template", "own_length"), "template")
+    of_families = windows.where("NOT own").join(shortest, "template")
+    of_families = of_families.withColumns({"template": F.col("family"), "leads": ~F.col("stock")})
+    indexed = windows.withColumn("leads", F.col("own")).unionByName(of_families.drop("family"))
+    staged = stage(
+        indexed.drop("item_id", "cased"),
+        widths=F.sort_array(F.collect_set(F.size("slots"))),
+        following=F.count_if(~F.col("leads")),
+    )
+    members = items.unionByName(related.withColumn("template", F.col("family")))
+    return _Index(staged, members.drop("family"))
+
+
+def _graded(windows: DataFrame, rules: LeakRules) -> DataFrame:
+    """Windows with their template's ``length``, and whether they are its ``own`` or ``stock``.
+
+    If all windows of a template are shared, the rarest are its own.
+    """
     sharing = F.count_distinct("template").alias("sharing")
-    windows = materialize(with_group_totals(_item_windows(benchmark, rules), ["digest"], sharing))
-    rarest = F.expr(f"greatest(min(IF(cased, sharing, NULL)), {rules.max_templates}) AS rarest")
-    telling = with_group_totals(windows, ["template"], rarest).where("sharing <= rarest")
-    telling = telling.selectExpr("*", "sequence(position, position + size(slots) - 1) AS covered")
-    length = F.size(_united(F.expr("IF(cased, covered, NULL)"))).alias("length")
-    item_id = F.min("first.item_id").alias("item_id")
-    index = with_group_totals(materialize(telling), ["template"], length, item_id).select(
-        "digest", "template", "item_id", "length", "position", "covered", "slots", "first.tokens"
+    windows = materialize(with_group_totals(windows, ["digest"], sharing))
+    windows = windows.selectExpr("*", "sequence(position, position + size(slots) - 1) AS covered")
+    places = windows.where("cased").selectExpr("template", "sharing", "explode(covered) AS place")
+    places = places.groupBy("template", "place").agg(
+        F.min("sharing").alias("least"), F.max("sharing").alias("most")
+    )
+    profiles = places.groupBy("template").agg(
+        F.count("*").alias("length"),
+        F.greatest(F.min("least"), F.lit(rules.max_templates)).alias("rarest"),
+        F.sort_array(F.collect_list("most"), asc=False).alias("commonest"),
+    )
+    too_long = F.ceil(F.col("length") * min(rules.min_coverage, 1))
+    too_long = F.least(too_long, F.lit(rules.min_passage_tokens)).cast("int")
+    passage = F.greatest(F.get("commonest", too_long - 1), "rarest").alias("passage")
+    limits = profiles.select("template", "length", "rarest", passage)
+    graded = windows.join(limits, "template").selectExpr(
+        "*", "first.*", "sharing <= rarest AS own", "sharing > passage AS stock"
     )
-    return stage(index, widths=F.sort_array(F.collect_set(F.size("slots"))))
+    return materialize(graded.drop("first", "sharing", "rarest", "passage"))
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -152,8 +220,10 @@ def _alignments(hits: DataFrame, rules: LeakRules) -> DataFrame:
     """The item's tokens that each alignment has ``covered``. None holds more than its item does."""
     bindings = F.expr("filter(arrays_zip(slots, found), binding -> binding.slots <> 0)")
     offset = (F.col("doc_position") - F.col("position")).alias("offset")
-    aligned = hits.groupBy("doc_id", "doc_key", "template", "item_id", "length", offset).agg(
+    aligned = hits.groupBy("doc_id", "doc_key", "template", "length", "own_length", offset).agg(
         _united("covered").alias("covered"),
+        _united(F.expr("IF(own, covered, NULL)")).alias("own"),
+        _united(F.expr("IF(stock, NULL, covered)")).alias("telling"),
         _united(F.when(F.col("found") == F.col("tokens"), F.col("covered"))).alias("verbatim"),
         _united(bindings).alias("bindings"),
     )
@@ -170,14 +240,18 @@ def _alignments(hits: DataFrame, rules: LeakRules) -> DataFrame:
     return aligned.withColumn("covered", covered)
 
 
-def _leaks(alignments: DataFrame, rules: LeakRules) -> DataFrame:
-    matches = alignments.groupBy("doc_id", "doc_key", "template", "item_id", "length").agg(
+def _leaks(alignments: DataFrame, members: DataFrame, rules: LeakRules) -> DataFrame:
+    matches = alignments.groupBy("doc_id", "doc_key", "template", "length", "own_length").agg(
         F.size(_united("covered")).alias("matched_tokens"),
         F.size(_united("verbatim")).alias("verbatim_tokens"),
-        F.max(F.size("covered")).alias("longest"),
+        F.size(_united(F.array_intersect("covered", "own"))).alias("own_tokens"),
+        F.max(F.size(F.array_intersect("covered", "telling"))).alias("longest"),
     )
-    matches = matches.selectExpr("*", "least(matched_tokens / length, 1D) AS coverage")
-    is_leak = (F.col("longest") >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage)
+    coverage = F.expr("least(greatest(matched_tokens / length, own_tokens / own_length), 1D)")
+    is_leak = (F.col("longest") >= rules.min_tokens) | (coverage >= rules.min_coverage)
+    # What is no leak of a family's shortest member is none of any other.
+    leaked = materialize(matches.where(is_leak).drop("length", "own_length"))
+    matches = salted_join(leaked, members, ["template"]).withColumn("coverage", coverage)
     best = F.max(F.struct("coverage", "matched_tokens", "verbatim_tokens")).alias("best")
     return (
         matches.where(is_leak)

@@ -106,3 +106,30 @@ def test_an_item_made_of_stock_phrases_is_still_found(spark):
     items = [*ITEMS, (99, INSTRUCTION)]
     leaks = find_leaks(documents(spark, [(1, hidden(INSTRUCTION))]), benchmark(spark, items))
     assert_same_rows(leaks.select("doc_id", "item_id", "coverage"), [(1, 99, 1.0)])
+
+
+def wording(count, seed):
+    return " ".join(words(count, seed))
+
+
+@pytest.mark.parametrize("scale", ["spark", "as_if_huge"])
+def test_a_passage_leaks_however_many_questions_share_it(request, spark, scale):
+    request.getfixturevalue(scale)
+    # By first id: the words of a passage, its number of questions, and the words of each.
+    sets = {100: (200, 16, 10), 200: (200, 17, 10), 300: (20, 40, 10), 400: (60, 17, 120)}
+    items, docs, expected = [], [(0, hidden(INSTRUCTION))], []
+    for first, (length, count, asked) in sets.items():
+        passage, ids = words(length, first, "south"), range(first, first + count)
+        items += [(n, f"{INSTRUCTION} {' '.join(passage)} {wording(asked, n)}") for n in ids]
+        for size in (length, 13, 12):
+            docs.append((first + size, hidden(" ".join(passage[:size]))))
+            expected += [(first + size, n, size) for n in ids if size >= 13]
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, items))
+    assert_same_rows(leaks.select("doc_id", "item_id", "matched_tokens"), expected)
+
+
+def test_a_stock_phrase_counts_towards_the_coverage_of_an_item(spark):
+    items = [(n, f"{INSTRUCTION} {'x' * (n + 1)} {wording(13, n)}") for n in range(20)]
+    docs = [(1, hidden(f"{INSTRUCTION} xxx {wording(1, 2)}")), (2, hidden(f"{INSTRUCTION} xxx y"))]
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, items))
+    assert_same_rows(leaks.select("doc_id", "item_id", "coverage"), [(1, 2, 0.6)])
