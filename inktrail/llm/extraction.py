@@ -19,13 +19,11 @@ from inktrail.llm.html_blocks import outline
 from inktrail.operators.skew import salted_join, with_group_totals
 from inktrail.scratch import computed_once, materialize, stage
 
-# A page votes, by their scores, for as many of its best containers as don't overlap.
-CANDIDATES_PER_PAGE = 8
-
 _OUTLINE = """
     blocks array<string>,
     containers array<struct<
-        path: string, start: int, size: int, score: double, digest: bigint, context: bigint
+        path: string, start: int, size: int, score: double, digest: bigint, context: bigint,
+        votes: boolean
     >>
 """
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#]*@)?(?:www\.)?([^/:?#\s]*)"
@@ -65,19 +63,12 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.1, min_texts: int =
 def winning_paths(parsed: DataFrame, min_share: float, min_texts: int) -> DataFrame:
     """Each ``host`` with the ``paths`` that won, most votes first and ties by name.
 
+    A page votes, by their scores, for all its containers that don't overlap a better voter.
     The same text under a path votes once, however many pages show it: so a long notice, or a page
     with many copies, can't outvote articles. A path needs ``min_texts`` different texts and
     ``min_share`` of the host's votes, which leaves room for several templates and bounds the list.
     """
-    ballot = f"""inline(aggregate(
-        slice(containers, 2, {CANDIDATES_PER_PAGE - 1}),
-        slice(containers, 1, 1),
-        (chosen, c) -> IF(
-            exists(chosen, b -> b.start < c.start + c.size AND c.start < b.start + b.size),
-            chosen,
-            array_append(chosen, c)
-        )
-    ))"""
+    ballot = "inline(filter(containers, c -> c.votes))"
     ballots = parsed.where("host IS NOT NULL").selectExpr("host", ballot)
     # Whole numbers add up alike in any order.
     weight = F.round(F.max("score") * 1_000_000).cast("bigint").alias("weight")

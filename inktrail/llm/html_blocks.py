@@ -105,7 +105,8 @@ def outline(html: str) -> dict:
 
     A container has a generalised ``path``, ``size`` blocks from ``start``, its ``score`` relative
     to the best, and a ``digest`` of its text. If it is the lesser part of its parent, ``context``
-    is the parent's digest. Of equal scores the innermost comes first.
+    is the parent's digest. It ``votes`` unless it overlaps a better one that does. Of equal scores
+    the innermost comes first.
     """
     page = _Page()
     page.read(html)
@@ -124,12 +125,21 @@ def outline(html: str) -> dict:
 
     ranked = sorted(reversed(containers), key=_Container.score, reverse=True)
     best, described = max(ranked[0].score(), 1), []
+    taken, around_voter = bytearray(len(blocks)), set()
     for each in ranked:
         start, size, digest = extent(each)
         is_lesser = each.parent and 2 * proses[each] < proses[each.parent]
         context = extent(each.parent)[-1] if is_lesser else None
-        if size:
-            described.append((each.path, start, size, each.score() / best, digest, context))
+        if not size:
+            continue
+        # Containers overlap only by nesting, so each block and each container is marked once.
+        if votes := not taken[start] and each not in around_voter:
+            taken[start : start + size] = b"\1" * size
+            above = each.parent
+            while above and above not in around_voter:
+                around_voter.add(above)
+                above = above.parent
+        described.append((each.path, start, size, each.score() / best, digest, context, votes))
     return {"blocks": blocks, "containers": described}
 
 

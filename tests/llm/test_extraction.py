@@ -93,6 +93,22 @@ def test_the_host_outvotes_a_misleading_page(request, spark, scale):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("boxes", [8, 40])
+@pytest.mark.parametrize("nested", [True, False])
+def test_an_article_wins_however_many_boxes_outrank_it(spark, boxes, nested):
+    wrapped = "<div class=zz>" * boxes + f"<p>{A} {B} {C}</p>" + "</div>" * boxes
+    beside = wrapped if nested else f"<div class=zz><p>{A}</p></div>" * boxes
+    texts = {n: " ".join(words(10, 50 + n)) for n in range(6)}
+    rows = [
+        (n, f"https://two.test/{n}", f"<div class=entry><p>{text}</p></div>{beside}")
+        for n, text in texts.items()
+    ]
+    ranking = [path for path, *_ in outline(rows[0][2])["containers"]]
+    assert ranking.index("body>div.entry") >= boxes
+    found = extract_main_text(pages(spark, rows)).select("page_id", "text", "by_consensus")
+    assert_same_rows(found, [(n, text, True) for n, text in texts.items()])
+
+
 def test_an_unmarked_notice_inside_articles_goes_because_it_recurs(spark):
     def parts(n):
         return f"Title {n}", " ".join(words(90, n)), f"Quotation {n}", "A line that recurs."
