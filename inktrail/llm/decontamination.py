@@ -13,7 +13,9 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import sys
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,9 @@ from inktrail.llm.documents import doc_key, drop_documents
 from inktrail.llm.templates import NAME, NUMBER, UNIT, is_slot
 from inktrail.operators.selective import bloom_join
 from inktrail.operators.skew import salted_join, with_group_totals
-from inktrail.scratch import Staged, materialize, outliving, scratch_scope, stage
+from inktrail.scratch import Staged, computed_once, materialize, outliving, scratch_scope, stage
+
+_Tokeniser = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -31,7 +35,8 @@ class LeakRules:
     """What counts as a leak. Lengths are in tokens: words, numbers and names."""
 
     window: int = 8
-    # An item shorter than a window is matched whole; below this it can't be told from plain text.
+    # An item shorter than a window is matched whole. With fewer tokens than this it is matched
+    # literally, if it has as many words or ``min_item_chars``; if not, it passes for plain text.
     min_item_tokens: int = 4
     # An item has leaked if one alignment has this many tokens, or all together this share of it.
     min_tokens: int = 13
@@ -43,6 +48,8 @@ class LeakRules:
     # ``min_passage_tokens``. A stock phrase counts towards coverage, but not to ``min_tokens``.
     max_templates: int = 16
     min_passage_tokens: int = 50
+    # A letter of a script without spaces counts four times.
+    min_item_chars: int = 32
 
 
 @dataclass(frozen=True)
@@ -64,7 +71,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     """
     with scratch_scope():
         texts = docs.select("doc_id", doc_key(), "text")
-        return outliving(_search(templates.canonicalise(texts), _index(benchmark, rules), rules))
+        items = _searchable(benchmark, rules)
+        leaks = _search(texts, items.rows.where("NOT literal"), templates.canonicalise, rules)
+        if items.figures["literal"]:
+            whole = replace(rules, min_item_tokens=1, min_tokens=sys.maxsize, min_coverage=1.0)
+            copies = _search(texts, items.rows.where("literal"), templates.spell_out, whole)
+            leaks = leaks.unionByName(copies)
+        return outliving(_best_per_item(leaks))
 
 
 def flag_contaminated(
@@ -89,8 +102,22 @@ def decontaminate(
     return drop_documents(docs, find_leaks(docs, benchmark, rules))
 
 
-def _search(canonical: DataFrame, index: _Index, rules: LeakRules) -> DataFrame:
-    windows = templates.with_windows(canonical, index.windows.figures["widths"] or [rules.window])
+def _searchable(benchmark: DataFrame, rules: LeakRules) -> Staged:
+    """The items that aren't too short, and whether they are ``literal`` for want of tokens."""
+    items = templates.canonicalise(benchmark.selectExpr("item_id", "text", "text AS given"))
+    letters = F.array_join("tokens", "")
+    chars = F.length(letters) + 3 * F.regexp_count(letters, F.lit(templates.UNSPACED_LETTER))
+    words = F.regexp_count(F.array_join("tokens", " "), F.lit("[^ ]+"))
+    is_long = (words >= rules.min_item_tokens) | (chars >= rules.min_item_chars)
+    literal = (F.size("tokens") < rules.min_item_tokens).alias("literal")
+    kept = computed_once(items).where(is_long).withColumnRenamed("given", "text")
+    return stage(kept.select("item_id", "text", literal), literal=F.count_if("literal"))
+
+
+def _search(docs: DataFrame, items: DataFrame, tokenise: _Tokeniser, rules: LeakRules) -> DataFrame:
+    index = _index(_item_windows(items, tokenise, rules), rules)
+    widths = index.windows.figures["widths"] or [rules.window]
+    windows = templates.with_windows(tokenise(docs), widths)
     suspects = bloom_join(windows, index.windows, ["digest"]).select(
         "doc_id",
         "doc_key",
@@ -108,13 +135,13 @@ def _search(canonical: DataFrame, index: _Index, rules: LeakRules) -> DataFrame:
     return _leaks(_alignments(hits, rules), index.members, rules)
 
 
-def _index(benchmark: DataFrame, rules: LeakRules) -> _Index:
+def _index(windows: DataFrame, rules: LeakRules) -> _Index:
     """Index each template, and once more each family of templates with the same shared windows.
 
     A leak has one of its template's own windows, or else one of its family's that is no stock
     phrase. So only these lead to a template or family, and the others follow where one was hit.
     """
-    windows = _graded(_item_windows(benchmark, rules), rules)
+    windows = _graded(windows, rules)
     shared = "IF(own, NULL, struct(position, xxhash64(digest, slots, tokens, stock) AS content))"
     outline = "transform(shared, each -> struct(each.position - shared[0].position, each.content))"
     items = windows.groupBy("template", "length").agg(
@@ -169,7 +196,7 @@ def _graded(windows: DataFrame, rules: LeakRules) -> DataFrame:
     return materialize(graded.drop("first", "sharing", "rarest", "passage"))
 
 
-def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+def _item_windows(benchmark: DataFrame, tokenise: _Tokeniser, rules: LeakRules) -> DataFrame:
     """Each template's windows, with the ``first`` item that has them.
 
     Names are known by their capitals. So that a copy without them is found too, windows with a name
@@ -177,7 +204,7 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """
 
     def canonical(items: DataFrame, cased: bool) -> DataFrame:
-        return templates.canonicalise(items).select("*", _slots(), F.lit(cased).alias("cased"))
+        return tokenise(items).select("*", _slots(), F.lit(cased).alias("cased"))
 
     items = canonical(benchmark.selectExpr("item_id", "text", "lower(text) AS lowered"), True)
     items = items.withColumn("template", F.xxhash64("codes", "slots"))
@@ -252,10 +279,13 @@ def _leaks(alignments: DataFrame, members: DataFrame, rules: LeakRules) -> DataF
     # What is no leak of a family's shortest member is none of any other.
     leaked = materialize(matches.where(is_leak).drop("length", "own_length"))
     matches = salted_join(leaked, members, ["template"]).withColumn("coverage", coverage)
+    return matches.where(is_leak)
+
+
+def _best_per_item(leaks: DataFrame) -> DataFrame:
     best = F.max(F.struct("coverage", "matched_tokens", "verbatim_tokens")).alias("best")
     return (
-        matches.where(is_leak)
-        .groupBy("doc_id", "doc_key", "item_id")
+        leaks.groupBy("doc_id", "doc_key", "item_id")
         .agg(best)
         .selectExpr(
             "doc_id",

@@ -48,6 +48,13 @@ _NO_NAMES = "|".join(word.capitalize() for word in OPENING_WORDS + NUMBER_WORDS)
 _NAME_PART = rf"(?=\p{{Lu}})(?!(?:{_NO_NAMES})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}[\p{{L}}\p{{M}}]*+"
 _TOKEN = rf"{_NAME_PART}(?: {_NAME_PART})*+|[\p{{L}}\p{{M}}]++|{_DIGITS}"
 
+# The scripts that put no spaces between words.
+_UNSPACED = "".join(
+    rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar".split()
+)
+UNSPACED_LETTER = rf"[[\p{{L}}\p{{M}}]&&[{_UNSPACED}]]"
+_LITERAL_TOKEN = rf"{UNSPACED_LETTER}|[[\p{{L}}\p{{M}}]&&[^{_UNSPACED}]]++|{_DIGITS}"
+
 
 def canonicalise(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by its lower-case ``tokens`` and their ``codes``. Punctuation is dropped.
@@ -60,6 +67,13 @@ def canonicalise(rows: DataFrame) -> DataFrame:
     return coded.drop("text", "written")
 
 
+def spell_out(rows: DataFrame) -> DataFrame:
+    """Like ``canonicalise`` without placeholders: a token is one word or one unspaced letter."""
+    tokens = F.regexp_extract_all(F.lower("text"), F.lit(_LITERAL_TOKEN), 0)
+    codes = F.transform("tokens", lambda token: F.xxhash64(token))
+    return rows.withColumn("tokens", tokens).withColumn("codes", codes).drop("text")
+
+
 def is_slot(code: Column) -> Column:
     """Whether a code is a placeholder."""
     return code.isin(NUMBER, NAME, UNIT)

@@ -133,3 +133,27 @@ def test_a_stock_phrase_counts_towards_the_coverage_of_an_item(spark):
     docs = [(1, hidden(f"{INSTRUCTION} xxx {wording(1, 2)}")), (2, hidden(f"{INSTRUCTION} xxx y"))]
     leaks = find_leaks(documents(spark, docs), benchmark(spark, items))
     assert_same_rows(leaks.select("doc_id", "item_id", "coverage"), [(1, 2, 0.6)])
+
+
+def test_long_items_of_few_tokens_are_matched_literally(spark):
+    title, question = "Seven Grey Herons Cross Northern Marshes", "哪一条河流经过北方最多的城市？"
+    clauses, run = "川のそばに家があります、その家は何色ですか？", "gattaca" * 6
+    items = [*enumerate([title, question, clauses, run, "Mary Ann", "你好吗？", ORIGINAL])]
+    cases = {
+        title: 0,
+        title.lower(): 0,
+        f"Daily Report {title} Again": 0,
+        question: 1,
+        f"请问{question[:-1]}呢": 1,
+        clauses: 2,
+        run: 3,
+        ORIGINAL: 6,
+        title.replace("Herons", "Geese"): None,
+        question.replace("城市", "村庄"): None,
+        "Mary Ann": None,
+        "你好吗？": None,
+    }
+    docs = documents(spark, [(n, hidden(passage)) for n, passage in enumerate(cases)])
+    leaks = find_leaks(docs, benchmark(spark, items)).select("doc_id", "item_id", "coverage")
+    expected = [(n, item, 1.0) for n, item in enumerate(cases.values()) if item is not None]
+    assert_same_rows(leaks, expected)
