@@ -7,16 +7,22 @@ non-negative unbiased risk of Kiryo et al. (2017), which subtracts that share fr
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from operator import add
 
 import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inktrail.llm.batches import Batches, map_batches
 from inktrail.llm.signals import text_counts
 from inktrail.operators.skew import salted_join
-from inktrail.scratch import materialize, stage
+from inktrail.scratch import Staged, materialize, stage
 
 # Added below the line of each share, since the shares of a very short text say little.
 _SMOOTHING = 5
@@ -52,6 +58,12 @@ _STEPS, _STEP_SIZE = 600, 0.1
 _DECAY = 0.005
 _SCORE_BINS = 1000
 
+# So few examples are fetched whole, which gives the same fit without a Spark job for each step.
+LOCAL_EXAMPLES = 50_000
+_EXAMPLES_PER_TASK = 100_000
+# Terms are summed as whole multiples of this, which add up alike in any order.
+_GRAIN = 2.0**-40
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -81,11 +93,11 @@ def learn_quality(
 ) -> QualityModel:
     """Learn from a ``measure`` of the corpus and the ``doc_id`` of its ``trusted`` documents.
 
-    The prior is estimated on all documents. The weights are fitted on at most ``sample_rows``
-    trusted and as many unlabelled ones, chosen by hash. Documents with equal counts are one
-    example, or the mass of a much-copied good text would pass for a kind of junk. Texts without
-    words aren't learned from; trusted ids that are null, repeated or unknown do no harm. With
-    nothing to trust, every text with a word scores 0.5.
+    The prior and the weights are learned from all documents; only the trusted side of the risk is
+    bounded, to ``sample_rows`` chosen by hash. Documents with equal counts are one example, or the
+    mass of a much-copied good text would pass for a kind of junk. Texts without words aren't
+    learned from; trusted ids that are null, repeated or unknown do no harm. With nothing to trust,
+    every text with a word scores 0.5.
     """
     marks = trusted.select(F.col("doc_id").cast("bigint"), F.lit(True).alias("is_trusted"))
     corpus = measured.selectExpr("bigint(doc_id) doc_id", "counts").where("counts.n_words > 0")
@@ -95,10 +107,11 @@ def learn_quality(
     weights, prior = np.zeros(len(FEATURES) + 1), 0.5
     if corpus.figures["trusted"]:
         positives = _sample(corpus.rows.where("is_trusted"), corpus.figures["trusted"], sample_rows)
-        unlabelled = _sample(corpus.rows, corpus.count, sample_rows)
-        ranking = _fit(positives, unlabelled, _telling_apart)
-        prior = estimate_prior(*_score_histograms(corpus.rows, ranking))
-        weights = _fit(positives, unlabelled, lambda p, u: non_negative_risk_slopes(p, u, prior))
+        with _averaging(corpus) as means:
+            ranking = _fit(positives, means, _telling_apart, lambda scores: scores)
+            prior = estimate_prior(*_score_histograms(corpus.rows, ranking))
+            slopes = partial(non_negative_risk_slopes, prior=prior)
+            weights = _fit(positives, means, slopes, lambda scores: scores * (1 - scores))
     corpus.discard()
     return QualityModel(dict(zip(FEATURES, weights.tolist())), float(weights[-1]), prior)
 
@@ -138,15 +151,62 @@ def _telling_apart(positives: np.ndarray, unlabelled: np.ndarray) -> tuple[np.nd
     return (positives - 1) / len(positives), unlabelled / len(unlabelled)
 
 
-def _fit(positives: np.ndarray, unlabelled: np.ndarray, slopes: Callable) -> np.ndarray:
-    """Weights and bias by full-batch Adam, on features centred on the trusted documents."""
+@contextmanager
+def _averaging(corpus: Staged) -> Iterator[Callable]:
+    """Lend a function of weights and a ``pull`` that averages over all examples.
+
+    It returns the means of each feature times the pull, of the pull, and of the score.
+    """
+
+    def terms(rows: np.ndarray, weights: np.ndarray, pull: Callable) -> np.ndarray:
+        scores = (1 + np.tanh((np.einsum("ij,j->i", rows, weights[:-1]) + weights[-1]) / 2)) / 2
+        pulls = pull(scores) / _GRAIN
+        parts = rows * pulls[:, None], pulls, scores / _GRAIN
+        return np.hstack([part.astype(np.int64).sum(axis=0) for part in parts]).astype(object)
+
+    def means(sums: np.ndarray) -> np.ndarray:
+        return (sums / corpus.count).astype(float) * _GRAIN
+
+    if corpus.count <= LOCAL_EXAMPLES:
+        everything = _sample(corpus.rows, corpus.count, corpus.count)
+        yield lambda *model: means(terms(everything, *model))
+        return
+    features = corpus.rows.select(*_named_features())
+    packed = map_batches(features, _pack, "block binary").rdd
+    width = len(FEATURES)
+    blocks = packed.map(lambda row: np.frombuffer(row.block).reshape(-1, width))
+    blocks = blocks.coalesce(corpus.count // _EXAMPLES_PER_TASK + 1)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield lambda *model: means(blocks.map(lambda rows: terms(rows, *model)).reduce(add))
+    finally:
+        blocks.unpersist()
+
+
+def _pack(batches: Batches) -> Batches:
+    for batch in batches:
+        yield pa.record_batch({"block": [_matrix(batch).tobytes()]})
+
+
+def _matrix(features: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([column.to_numpy() for column in features.columns])
+
+
+def _fit(positives: np.ndarray, means: Callable, slopes: Callable, pull: Callable) -> np.ndarray:
+    """Weights and bias by full-batch Adam, on features centred on the trusted documents.
+
+    ``pull`` is the size of an unlabelled example's slope, given its score. The sign is the same for
+    all, and follows from their mean score.
+    """
     centre = positives.mean(axis=0)
-    sets = [np.c_[rows - centre, np.ones(len(rows))] for rows in (positives, unlabelled)]
+    trusted = np.c_[positives - centre, np.ones(len(positives))]
     decay = np.append(np.full(len(centre), _DECAY / len(positives)), 0)
     weights, momentum, variance = np.zeros((3, len(decay)))
     for step in range(1, _STEPS + 1):
-        scores = [(1 + np.tanh(rows @ weights / 2)) / 2 for rows in sets]
-        gradient = sum(slope @ rows for slope, rows in zip(slopes(*scores), sets)) + decay * weights
+        found = means(np.append(weights[:-1], weights[-1] - weights[:-1] @ centre), pull)
+        pulled = found[:-1] - np.append(centre, 0) * found[-2]
+        on_trusted, on_mean = slopes((1 + np.tanh(trusted @ weights / 2)) / 2, found[-1:])
+        gradient = on_trusted @ trusted + np.sign(on_mean) * pulled + decay * weights
         momentum = 0.9 * momentum + 0.1 * gradient
         variance = 0.99 * variance + 0.01 * gradient**2
         scale = np.sqrt(variance / (1 - 0.99**step)) + 1e-8
@@ -158,6 +218,10 @@ def _features(counts: Column) -> list[Column]:
     return [feature(counts) for feature in FEATURES.values()]
 
 
+def _named_features() -> list[Column]:
+    return [each.alias(name) for name, each in zip(FEATURES, _features(F.col("counts")))]
+
+
 def _logistic(counts: Column, weights: list[float]) -> Column:
     terms = (feature * weight for feature, weight in zip(_features(counts), weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(weights[-1]))))
@@ -166,11 +230,9 @@ def _logistic(counts: Column, weights: list[float]) -> Column:
 def _sample(rows: DataFrame, count: int, size: int) -> np.ndarray:
     """The features of at most ``size`` of the ``count`` rows, whatever their partitioning."""
     ticket = F.pmod(F.xxhash64("counts"), F.lit(1 << 53)) / (1 << 53)
-    features = [each.alias(name) for name, each in zip(FEATURES, _features(F.col("counts")))]
     # Thinning first, with a wide margin, spares each task from offering ``size`` rows.
     offered = rows.where(ticket < (2 * size + 50) / count)
-    drawn = offered.orderBy(ticket).limit(size).select(*features).toArrow()
-    return np.column_stack([column.to_numpy() for column in drawn.columns])
+    return _matrix(offered.orderBy(ticket).limit(size).select(*_named_features()).toArrow())
 
 
 def _score_histograms(corpus: DataFrame, weights: np.ndarray) -> np.ndarray:

@@ -55,6 +55,21 @@ def test_a_bounded_sample_gives_one_model_however_rows_are_split(spark):
     assert first == second and first.keep_good(docs, 0.3).count() == 800
 
 
+def test_the_bound_on_trusted_rows_leaves_the_corpus_whole(spark):
+    docs, trusted = documents(spark, corpus(400, 100)), range(0, 400, 4)
+    assert learn(spark, docs, trusted, sample_rows=100) == learn(spark, docs, trusted)
+
+
+def test_tasks_fit_the_same_model_however_rows_are_split(spark, monkeypatch, as_if_huge):
+    docs, trusted = documents(spark, corpus(400, 100)), range(0, 400, 4)
+    # Each step is a Spark job, and a few show any difference.
+    monkeypatch.setattr(quality, "_STEPS", 10)
+    fetched = learn(spark, docs, trusted)
+    monkeypatch.setattr(quality, "LOCAL_EXAMPLES", 0)
+    monkeypatch.setattr(quality, "_EXAMPLES_PER_TASK", 200)
+    assert learn(spark, docs.repartition(7), trusted) == fetched
+
+
 @pytest.mark.parametrize(
     ("unlabelled", "goal"),
     [([1, -1, 2], sum), ([-3, -1, -2], lambda risks: -risks[1])],
