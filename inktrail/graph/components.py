@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inktrail.graph.adjacency import Adjacency
 from inktrail.graph.structure import Edges, Graph, label_all, name_groups
 from inktrail.operators.skew import salted_join, with_lookups
 from inktrail.scratch import materialize, stage
@@ -17,6 +18,9 @@ from inktrail.scratch import materialize, stage
 _PASSES_PER_HASH = 3
 # Labels that still change after this many passes are travelling along long paths.
 _PLAIN_PASSES = 8
+# The search around the busiest node hands over to the general one after this many passes, or once
+# a pass adds less than this share to what it has reached.
+_CORE_PASSES, _CORE_GROWTH = 16, 0.01
 
 
 def connected_components(graph: Graph) -> DataFrame:
@@ -56,11 +60,17 @@ def _compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
 def strong_components(graph: Graph) -> DataFrame:
     """``node``, its strong component's ``first`` node, ``size``, and whether it ``is_closed``.
 
-    Every node learns the lowest-hashed node that reaches it and the lowest that it reaches. Where
-    both are the same, that node names its component. Nodes that disagree on either can't share a
-    component, so the edges between them go, and the search repeats on what is left.
+    The nodes on short cycles through the busiest one, which in a link graph are most, first merge
+    into it (Slota, Rajamanickam and Madduri, 2014). Every remaining node then learns the
+    lowest-hashed node that reaches it and the lowest that it reaches. Where both are the same, that
+    node names its component. Nodes that disagree on either can't share a component, so the edges
+    between them go, and the search repeats on what is left.
     """
-    all_edges = Edges(graph.edges)
+    given = Edges(graph.edges)
+    merged = materialize(label_all(graph.nodes, _core(given)))
+    apart = given.label_ends(merged).where("src_label <> dst_label")
+    all_edges = Edges(apart.selectExpr("src_label AS src", "dst_label AS dst").distinct())
+    given.discard()
     # xxhash64 permutes the 64-bit integers: hashes name nodes uniquely, in random order.
     hashed = all_edges.rows.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst")
     edges = Edges(_without_loose_ends(hashed))
@@ -74,11 +84,7 @@ def strong_components(graph: Graph) -> DataFrame:
         edges.discard()
         edges = Edges(_without_loose_ends(rest.rows)) if rest.count else rest
 
-    labels = materialize(
-        graph.nodes.withColumn("hash", F.xxhash64("node"))
-        .join(found.withColumnRenamed("node", "hash"), "hash", "left")
-        .selectExpr("node", "coalesce(label, hash) AS label")
-    )
+    labels = materialize(_compose(found, merged.withColumn("label", F.xxhash64("label"))))
     exits = all_edges.label_ends(labels).where("src_label <> dst_label")
     exits = exits.selectExpr("src AS node", "true AS is_exit").distinct()
     is_closed = (F.count("is_exit") == 0).alias("is_closed")
@@ -86,6 +92,32 @@ def strong_components(graph: Graph) -> DataFrame:
     return groups.select("node", "first", "size", "is_closed")
 
 
+def _core(edges: Edges) -> DataFrame:
+    """Each ``node`` that a few steps lead to from the busiest one, its ``label``, and back.
+
+    Only newly reached nodes are followed, so an edge is used at most once in each direction.
+    """
+    ways = Edges(_both_ways(edges.rows))
+    with Adjacency(ways, ["down", "src"]) as lists:
+        paths = F.expr("IF(count(*) = 2, double(min(degree)) * max(degree), 0) AS paths")
+        busiest = lists.degrees().groupBy("node").agg(paths).orderBy(F.desc("paths"), "node")
+        start = busiest.limit(1).selectExpr("stack(2, true, false) down", "node", "node AS label")
+        seen = frontier = materialize(start)
+        sizes = [1, 1]
+        for _ in range(_CORE_PASSES):
+            reached = lists.attach(frontier).selectExpr("down", "explode(targets)", "label", "true")
+            visits = seen.withColumn("is_new", F.lit(False)).union(reached).groupBy(*seen.columns)
+            news = visits.agg(F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
+            step = stage(news, down=F.count_if("down"), up=F.count_if(~F.col("down")))
+            frontier, seen = step.rows, seen.union(step.rows)
+            added = [step.figures["down"], step.figures["up"]]
+            if all(more < size * _CORE_GROWTH for more, size in zip(added, sizes)):
+                break
+            sizes = [size + more for more, size in zip(added, sizes)]
+    ways.discard()
+    return seen.groupBy("node", "label").count().where("count = 2").drop("count")
+
+
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
     """Drop the edges of nodes that lack an incoming or an outgoing one, and so lie on no cycle."""
     entered, left = edges.selectExpr("dst AS src"), edges.selectExpr("src AS dst")
@@ -102,26 +134,28 @@ def _lowest_both_ways(edges: Edges) -> DataFrame:
     shortcuts = ways.rows.limit(0)
     labels = ways.rows.selectExpr("down", "stack(2, src, dst) AS node").distinct()
     labels, state = labels.selectExpr("*", "node AS label", "bigint(NULL) AS before"), None
-    for passes in count(1):
-        news = labels.where("NOT label <=> before").drop("before")
-        offers = ways.attach(news).selectExpr("down", "dst AS node", "label")
-        if passes > _PLAIN_PASSES:
-            shortcuts = materialize(shortcuts.union(_both_ways(_shortcuts(labels))).distinct())
-            sent = salted_join(shortcuts, labels.withColumnRenamed("node", "src"), ["down", "src"])
-            offers = offers.union(sent.select("down", "dst", "label"))
-        if state:
-            # A node also takes the label of the node that it is labelled with.
-            leapt = salted_join(labels, news.toDF("down", "label", "beyond"), ["down", "label"])
-            offers = offers.union(leapt.select("down", "node", "beyond"))
-        own = labels.withColumn("before", F.col("label"))
-        merged = own.unionByName(offers, allowMissingColumns=True).groupBy("down", "node")
-        merged = merged.agg(F.expr("min(label) AS label"), F.expr("min(before) AS before"))
-        outdated, state = state, stage(merged, changes=F.expr("count_if(label < before)"))
-        labels = state.rows
-        if outdated:
-            outdated.discard()
-        if not state.figures["changes"]:
-            break
+    with Adjacency(ways, ["down", "src"]) as lists:
+        for passes in count(1):
+            news = labels.where("NOT label <=> before").drop("before")
+            offers = lists.attach(news).selectExpr("down", "explode(targets) AS node", "label")
+            if passes > _PLAIN_PASSES:
+                shortcuts = materialize(shortcuts.union(_both_ways(_shortcuts(labels))).distinct())
+                sources = labels.withColumnRenamed("node", "src")
+                sent = salted_join(shortcuts, sources, ["down", "src"])
+                offers = offers.union(sent.select("down", "dst", "label"))
+            if state:
+                # A node also takes the label of the node that it is labelled with.
+                leapt = salted_join(labels, news.toDF("down", "label", "beyond"), ["down", "label"])
+                offers = offers.union(leapt.select("down", "node", "beyond"))
+            own = labels.withColumn("before", F.col("label"))
+            merged = own.unionByName(offers, allowMissingColumns=True).groupBy("down", "node")
+            merged = merged.agg(F.expr("min(label) AS label"), F.expr("min(before) AS before"))
+            outdated, state = state, stage(merged, changes=F.expr("count_if(label < before)"))
+            labels = state.rows
+            if outdated:
+                outdated.discard()
+            if not state.figures["changes"]:
+                break
     ways.discard()
     return labels.groupBy("node").agg(_by_direction("label"))
 

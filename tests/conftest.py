@@ -90,6 +90,13 @@ def as_if_huge(monkeypatch, settings):
     )
 
 
+@pytest.fixture
+def written():
+    """The intermediate results that the test has written so far."""
+    with scratch.scratch_scope():
+        yield scratch._scopes.get()[-1]
+
+
 @pytest.fixture(params=["sample", "odd", "odd-as-if-huge", "empty"])
 def folder(request):
     """Each data folder in turn."""

@@ -204,3 +204,11 @@ def test_reach_estimates(result, folder):
     close = [abs(found[n] - len(ball)) <= max(2, 0.15 * len(ball)) for n, ball in balls.items()]
     assert found.keys() == balls.keys() and sum(close) >= 0.95 * len(close)
     assert all(found[node] == 1 for node in plain.nodes if not plain.after[node])
+
+
+def test_a_giant_strong_component_is_merged_before_labels_spread(spark, written):
+    giant = [(n, (n * 7 + step) % 300) for n in range(300) for step in range(1, 8)]
+    plain = PlainGraph(range(305), [*giant, (5, 300), (300, 301), (301, 300), (302, 9), (7, 303)])
+    graph = Graph(spark.range(305).toDF("node"), frame(spark, "src long, dst long", plain.edges))
+    assert_same_rows(components.strong_components(graph), plain.strong_components())
+    assert 0 < max(table.count for table in written if "before" in table.rows.columns) <= 10
