@@ -7,9 +7,10 @@ from itertools import chain, cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inktrail.graph.adjacency import Adjacency
 from inktrail.graph.structure import Edges, Graph, label_all, name_groups
-from inktrail.operators.skew import HotKeys, hot_keys, salted_join
-from inktrail.scratch import is_large, materialize, stage
+from inktrail.operators.skew import HotKeys, salted_join, with_group_totals
+from inktrail.scratch import computed_once, materialize, stage
 
 # One node in this many sits out each pass, or neighbours would swap communities forever.
 _RESTING = 4
@@ -59,65 +60,81 @@ def communities(graph: Graph, tolerance: float = 0.001) -> DataFrame:
     hashed, so reruns agree whatever the partitioning.
     """
     edges = Edges(graph.undirected())
-    state = stage(edges.degrees().withColumn("label", F.col("node")))
     passes = chain([_move, _move], cycle([_merge, _move])) if edges.count else []
     modularity = -1.0
-    for number, improve in enumerate(passes):
-        figures = {"fit": F.sum("fit")} if improve is _move and number > 1 else {}
-        outdated, state = state, stage(improve(edges, state.rows.drop("fit"), number), **figures)
-        outdated.discard()
-        if figures:
-            before, modularity = modularity, state.figures["fit"] / (_FIT_UNITS * edges.count)
-            if modularity - before <= tolerance:
-                break
+    with Adjacency(edges) as lists:
+        state = stage(lists.degrees().withColumn("label", F.col("node")))
+        for number, improve in enumerate(passes):
+            figures = {"fit": F.sum("fit")} if improve is _move and number > 1 else {}
+            improved = improve(lists, state.rows.drop("fit"), number)
+            outdated, state = state, stage(improved, **figures)
+            outdated.discard()
+            if figures:
+                before, modularity = modularity, state.figures["fit"] / (_FIT_UNITS * edges.count)
+                if modularity - before <= tolerance:
+                    break
     edges.discard()
     return name_groups(label_all(graph.nodes, state.rows)).select("node", "first", "size")
 
 
-def _volumes(members: DataFrame) -> DataFrame:
-    return members.groupBy("label").agg(F.sum("degree").alias("volume"))
+def _with_volumes(members: DataFrame) -> DataFrame:
+    sized = with_group_totals(members, ["label"], F.sum("degree").alias("volume"))
+    return sized.select("node", "label", "volume")
 
 
-def _giants(edges: Edges, members: DataFrame) -> HotKeys:
-    """The communities with so many edges that joins on their label must be salted."""
-    return hot_keys(members, ["label"], weight="degree") if is_large(edges.rows) else HotKeys()
+def _announced(lists: Adjacency, members: DataFrame) -> DataFrame:
+    """The members with their ``targets``, by community, so that what they send compresses well."""
+    return lists.attach(members).sortWithinPartitions("label")
 
 
-def _move(edges: Edges, members: DataFrame, number: int) -> DataFrame:
+def _move(lists: Adjacency, members: DataFrame, number: int) -> DataFrame:
     """Give each node the community with which it has most edges beyond those expected.
 
     ``fit`` is that surplus in the community it had. Its sum differs from modularity by constants.
+    One shuffle brings a node all its offers; only those to hubs are counted in steps.
     """
-    offered = edges.attach(members.select("node", "label"), "dst")
-    ties = offered.selectExpr("src AS node", "label", "1L AS ties")
-    ties = ties.unionByName(members.selectExpr("node", "label", "0L AS ties"))
-    ties = ties.groupBy("node", "label").agg(F.sum("ties").alias("ties"))
-    current = members.withColumnRenamed("label", "own")
-    options = salted_join(ties, _volumes(members), ["label"], hot=_giants(edges, members))
-    options = salted_join(options, current, ["node"], hot=edges.hubs("src"))
+    # A node comes first among its own targets, so that staying is always on offer.
+    targets = "posexplode(array_prepend(targets, src)) AS (place, node)"
+    offers = _announced(lists, _with_volumes(members)).selectExpr(targets, "label", "volume")
+    offers = offers.selectExpr("node", "label", "volume", "place > 0 AS is_tie")
+    current = members.withColumnRenamed("label", "own").hint("merge")
     is_own = F.col("label") == F.col("own")
     is_resting = F.pmod(F.xxhash64(F.lit(str(number)), "node"), F.lit(_RESTING)) == 0
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    gain = F.col("ties") - F.col("degree") * (others / edges.count)
+    gain = F.col("ties") - F.col("degree") * (others / lists.edge_count)
     best = F.max(F.struct(gain, F.xxhash64("label"), "label"))["label"]
     fit = F.max(F.when(is_own, F.round(gain * _FIT_UNITS).cast("bigint")))
-    choices = options.where(is_own | ~is_resting).groupBy("node", "degree")
-    return choices.agg(best.alias("label"), fit.alias("fit"))
 
+    def choose(offered: DataFrame, hot: HotKeys) -> DataFrame:
+        ties = offered.groupBy("node", "label", "volume").agg(F.count_if("is_tie").alias("ties"))
+        options = salted_join(ties, current, ["node"], hot=hot).where(is_own | ~is_resting)
+        return options.groupBy("node", "degree").agg(best.alias("label"), fit.alias("fit"))
 
-def _merge(edges: Edges, members: DataFrame, _number: int) -> DataFrame:
+    to_hubs, to_others = lists.hubs.split(offers, ["node"])
+    chosen = choose(to_others.repartition(lists.tasks, "node"), HotKeys())
+    return chosen.unionByName(choose(to_hubs, lists.hubs)) if lists.hubs else chosen
+
+
+def _merge(lists: Adjacency, members: DataFrame, _number: int) -> DataFrame:
     """Let each community join the bigger one that it is most tied to, if tied enough."""
-    volumes, giants = _volumes(members), _giants(edges, members)
-    ties = edges.label_ends(members).where("src_label <> dst_label")
-    ties = ties.groupBy("src_label", "dst_label").agg(F.count("*").alias("ties"))
-    ties = salted_join(ties, volumes.toDF("dst_label", "dst_volume"), ["dst_label"], hot=giants)
-    ties = salted_join(ties, volumes.toDF("src_label", "src_volume"), ["src_label"], hot=giants)
-    share = F.col("ties") / F.col("src_volume") - F.col("dst_volume") / edges.count
+    sized = _with_volumes(members)
+    # Each edge is counted once, at its higher end.
+    sent = _announced(lists, sized).withColumn("node", F.explode("targets")).where("src < node")
+    sent = sent.selectExpr("node", "label AS far_label", "volume AS far_volume")
+    met = salted_join(sent, sized.hint("merge"), ["node"], hot=lists.hubs)
+    near, far = "struct(volume, label)", "struct(far_volume AS volume, far_label AS label)"
+    pairs = met.where("label <> far_label").selectExpr(
+        f"least({near}, {far}) AS smaller", f"greatest({near}, {far}) AS bigger"
+    )
+    pairs = pairs.select("smaller.*", "bigger.*").toDF("volume", "label", "big_volume", "big_label")
+    # Sorted pairs compress well too, and the generator keeps the planner from dropping the sort.
+    pairs = computed_once(pairs.sortWithinPartitions("label", "big_label"))
+    ties = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("ties"))
+    share = F.col("ties") / F.col("volume") - F.col("big_volume") / lists.edge_count
     mergers = (
-        ties.where("(src_volume, src_label) < (dst_volume, dst_label)")
-        .where(share > _MERGE_SHARE)
-        .groupBy(F.col("src_label").alias("label"))
-        .agg(F.max(F.struct(share, "dst_label"))["dst_label"].alias("joined"))
+        ties.where(share > _MERGE_SHARE)
+        .groupBy("label")
+        .agg(F.max(F.struct(share, "big_label"))["big_label"].alias("joined"))
     )
-    merged = salted_join(members, mergers, ["label"], "left", giants)
+    merged = salted_join(members, mergers, ["label"], "left")
     return merged.selectExpr("node", "degree", "coalesce(joined, label) AS label")

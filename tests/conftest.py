@@ -3,10 +3,11 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from inktrail import scratch
-from inktrail.graph import paths
+from inktrail.graph import clustering, paths
 from inktrail.operators import keywords, overlap, skew, top_sums
 from inktrail.plans import network
 from inktrail.queries.catalog import catalog
@@ -97,6 +98,19 @@ def written():
         yield scratch._scopes.get()[-1]
 
 
+@pytest.fixture
+def community_passes(monkeypatch):
+    """For each pass of a community search, the columns of the files that it reads."""
+    passes = []
+
+    def recorded(rows, **figures):
+        passes.append({name for path in rows.inputFiles() for name in pq.read_schema(path).names})
+        return scratch.stage(rows, **figures)
+
+    monkeypatch.setattr(clustering, "stage", recorded)
+    return passes
+
+
 @pytest.fixture(params=["sample", "odd", "odd-as-if-huge", "empty"])
 def folder(request):
     """Each data folder in turn."""

@@ -272,3 +272,11 @@ def test_a_word_of_two_characters_can_be_a_keyword(spark):
     pages = frame(spark, "page_history", [page(n, title) for n, title in enumerate(titles)])
     found = subjects.discovered_topics(pages, frame(spark, "page_link", []))
     assert {row.keyword for row in found.collect()} == {"霧鈴", "jazz"}
+
+
+def test_discovery_leaves_its_edges_in_place_between_passes(spark, community_passes):
+    titles = [f"{word} {n}{word}" for word in ("folk", "jazz") for n in range(6)]
+    pages = frame(spark, "page_history", [page(n, title) for n, title in enumerate(titles)])
+    found = subjects.discovered_topics(pages, frame(spark, "page_link", []))
+    assert {row.keyword for row in found.collect()} == {"folk", "jazz"}
+    assert len(community_passes) > 4 and not any("dst" in read for read in community_passes)
