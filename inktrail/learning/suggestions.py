@@ -16,7 +16,7 @@ from inktrail.graph.structure import Edges, Graph
 from inktrail.learning.models import SPLIT_YEAR, Predictions, fit_classifier
 from inktrail.operators.ranking import number_rows, top_per_group
 from inktrail.operators.revisions import dated_revisions
-from inktrail.operators.skew import salted_join, spread, with_group_totals, with_lookups
+from inktrail.operators.skew import Parts, hot_keys, salted_join, with_group_totals
 from inktrail.plans.links import link_graph
 from inktrail.scratch import materialize, measured, stage
 
@@ -25,7 +25,7 @@ _WHOLE_WIKI = "all"
 _PRIOR_EDITORS = 20
 # One edge in this many is hidden, so that the link model can learn what a missing link looks like.
 _HIDDEN_EVERY = 10
-_PLACES_PER_ROW = 4096
+_PLACES_PER_BOX = 16
 
 _LINK_FEATURES = {
     "links_back": "double(is_reverse)",
@@ -109,6 +109,7 @@ def _link_candidates(nodes: DataFrame, edges: Edges, rows: int) -> DataFrame:
     """Pages that link to the source, and the leaders of its subject and of the whole wiki.
 
     Its visible targets are left out. A hidden one is a candidate only if these rules propose it.
+    Candidates carry their own traits, so they are shuffled to their source and no further.
     """
     is_hidden = f"pmod(xxhash64(src, dst), {_HIDDEN_EVERY}) = 0"
     visible = Graph(nodes, edges.rows.where(f"NOT {is_hidden}"))
@@ -116,19 +117,26 @@ def _link_candidates(nodes: DataFrame, edges: Edges, rows: int) -> DataFrame:
     citations = visible.edges.groupBy("dst").count().toDF("node", "cited")
     stock = subjects.join(citations, "node", "left")
     stock = materialize(stock.selectExpr("node", "subject", "coalesce(cited, 0) + 1 AS popularity"))
+    targets = with_group_totals(stock, ["subject"], F.sum("popularity").alias("subject_popularity"))
+    targets = materialize(targets).withColumn("home", F.col("subject"))
+    traits = ("home", "popularity", "subject_popularity")
     sources = edges.degrees().join(stock, "node").selectExpr("node AS src", "degree", "subject")
+    sources = materialize(sources)
     lists = F.explode(F.array(F.col("subject").cast("string"), F.lit(_WHOLE_WIKI)))
     requests = sources.withColumn("subject", lists).withColumn("depth", F.col("degree") + rows + 1)
-    leading = _most_popular(stock.withColumn("subject", lists), requests)
-    known = f"stack(2, dst, src, 'reverse', src, dst, IF({is_hidden}, 'hidden', 'taken'))"
-    ties = leading.selectExpr("src", "node", "IF(src = node, 'taken', 'leading') AS tie")
+    leading = _most_popular(targets.withColumn("subject", lists), requests)
+    ties = leading.selectExpr("src", "node", "IF(src = node, 'taken', 'leading') AS tie", *traits)
+    ties = ties.union(edges.attach(targets).selectExpr("dst", "src", "'reverse'", *traits))
+    linked = edges.rows.selectExpr("src", "dst AS node", f"IF({is_hidden}, 'hidden', 'taken') tie")
+    ends = edges.rows.selectExpr("stack(2, src, dst) AS src")
+    parts = Parts("src", "node", hot_keys(ends, ["src"]))
+    ties = parts.gather(ties.unionByName(linked, allowMissingColumns=True))
     kinds = ("leading", "reverse", "hidden", "taken")
     flags = [F.expr(f"any(tie = '{tie}') AS is_{tie}") for tie in kinds]
-    pairs = ties.union(edges.rows.selectExpr(known)).groupBy("src", "node").agg(*flags)
-    targets = with_group_totals(stock, ["subject"], F.sum("popularity").alias("subject_popularity"))
-    sources = sources.withColumnRenamed("subject", "own_subject")
-    proposed = measured(pairs.where("(is_leading OR is_reverse) AND NOT is_taken"))
-    described = with_lookups(proposed, src=sources, node=targets)
+    pairs = ties.groupBy(*parts.keys, "node").agg(*flags, *(F.max(x).alias(x) for x in traits))
+    proposed = pairs.where("(is_leading OR is_reverse) AND NOT is_taken")
+    described = parts.join(proposed, sources.withColumnRenamed("subject", "own_subject"))
+    described = described.withColumnRenamed("home", "subject")
     features = (f"{formula} AS {name}" for name, formula in _LINK_FEATURES.items())
     return described.selectExpr("src", "node AS dst", "is_hidden", *features)
 
@@ -136,9 +144,9 @@ def _link_candidates(nodes: DataFrame, edges: Edges, rows: int) -> DataFrame:
 def _most_popular(stock: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request (``subject``, ``depth``) with the subject's ``depth`` leading pages.
 
-    ``stock`` has ``subject``, ``node`` and ``popularity``; the last two and the subject's ``total``
+    ``stock`` has ``subject``, ``node`` and ``popularity``. Its columns and the subject's ``total``
     popularity are added to the request. All lists are numbered in one parallel sort, so a request
-    is a range of places, and a long range is cut up before it is unfolded.
+    is a range of places. It fetches them by the box, and boxes are unpacked only after the join.
     """
     shelf = number_rows(stock, ["subject", F.desc("popularity"), "node"], "place")
     extents = shelf.groupBy("subject").agg(
@@ -146,11 +154,15 @@ def _most_popular(stock: DataFrame, requests: DataFrame) -> DataFrame:
         F.max("place").alias("tail"),
         F.sum("popularity").alias("total"),
     )
-    ranges = (
+    entries = F.collect_list(F.struct(*shelf.drop("subject").columns)).alias("entries")
+    boxes = shelf.groupBy(F.expr(f"place DIV {_PLACES_PER_BOX} AS box")).agg(entries)
+    spanned = f"explode(sequence(head DIV {_PLACES_PER_BOX}, tail DIV {_PLACES_PER_BOX}))"
+    wanted = materialize(
         salted_join(measured(requests), extents, ["subject"])
         .withColumn("tail", F.expr("least(tail, head + depth - 1)"))
-        .withColumn("head", F.explode(F.sequence("head", "tail", F.lit(_PLACES_PER_ROW))))
+        .withColumn("box", F.expr(spanned))
     )
-    places = F.expr(f"explode(sequence(head, least(tail, head + {_PLACES_PER_ROW} - 1))) AS place")
-    wanted = spread(ranges, *requests.columns, "head").select(*requests.columns, "total", places)
-    return salted_join(wanted, shelf.drop("subject"), ["place"]).drop("place")
+    hot = hot_keys(wanted.withColumn("places", F.lit(_PLACES_PER_BOX)), ["box"], weight="places")
+    fetched = salted_join(wanted, boxes.hint("merge"), ["box"], hot=hot)
+    unpacked = fetched.select(*requests.columns, "total", "head", "tail", F.inline("entries"))
+    return unpacked.where("place BETWEEN head AND tail").drop("place", "head", "tail")

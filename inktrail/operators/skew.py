@@ -46,6 +46,11 @@ class HotKeys:
         chosen = F.pmod(F.hash(F.spark_partition_id(), *fields), F.col(salt))
         return self._with_counts(rows, keys, salt).withColumn(salt, chosen)
 
+    def parted(self, rows: DataFrame, keys: Sequence[str], salt: str, by: str) -> DataFrame:
+        """Like ``dealt``, but a key's rows that are equal in the column ``by`` stay together."""
+        chosen = F.pmod(F.hash(by), F.col(salt))
+        return self._with_counts(rows, keys, salt).withColumn(salt, chosen)
+
     def copied(self, rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
         """Repeat each row for all of its key's salts, in the column ``salt``."""
         every = F.explode(F.sequence(F.lit(0), F.col(salt) - 1))
@@ -66,6 +71,33 @@ class HotKeys:
         return joined.drop(digest).withColumn(name, F.coalesce(name, F.lit(1)))
 
 
+@dataclass(frozen=True)
+class Parts:
+    """One shuffle by ``key`` that serves all later groupings, windows and lookups on ``keys``.
+
+    A ``hot`` key has several parts, and the column ``by`` decides to which of them a row goes.
+    """
+
+    key: str
+    by: str
+    hot: HotKeys
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that name a part."""
+        return [self.key, "_part"] if self.hot else [self.key]
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each part's rows together in one task."""
+        parted = self.hot.parted(rows, [self.key], "_part", self.by) if self.hot else rows
+        return spread(parted, *self.keys)
+
+    def join(self, rows: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the row that ``few`` has for their key to gathered ``rows``, which stay in place."""
+        copies = self.hot.copied(few, [self.key], "_part") if self.hot else few
+        return rows.join(copies, self.keys, how)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which heavy work should be spread."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

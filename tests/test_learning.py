@@ -280,3 +280,13 @@ def test_discovery_leaves_its_edges_in_place_between_passes(spark, community_pas
     found = subjects.discovered_topics(pages, frame(spark, "page_link", []))
     assert {row.keyword for row in found.collect()} == {"folk", "jazz"}
     assert len(community_passes) > 4 and not any("dst" in read for read in community_passes)
+
+
+def test_popular_pages_are_fetched_without_shuffling_each_place(spark, as_if_huge, capsys):
+    stock = spark.range(100).selectExpr("id % 2 AS subject", "id AS node", "100 - id AS popularity")
+    requests = spark.range(1, 60).selectExpr("id % 2 AS subject", "id AS depth")
+    found = suggestions._most_popular(stock, requests).select("depth", "node")
+    expected = [(depth, n) for depth in range(1, 60) for n in range(depth % 2, 100, 2)[:depth]]
+    assert_same_rows(found, expected)
+    found.explain()
+    assert "hashpartitioning(place" not in capsys.readouterr().out
