@@ -7,11 +7,11 @@ exact counts are fetched only for items that can still reach it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inktrail.operators.ranking import Order, top_per_group
-from inktrail.operators.skew import salted_join
+from inktrail.operators.skew import Parts, hot_keys, salted_join
 from inktrail.scratch import materialize, stage
 
 # The entries of a list that every asker gets.
@@ -32,19 +32,25 @@ def top_sums(asked: DataFrame, lists: DataFrame, ties: Order, rows: int) -> Data
 
     heads = stage(top_per_group(lists, ["list"], order, depth + 1), deepest=F.max("rank"))
     leading = heads.rows.where(F.col("rank") <= depth)
-    handed = salted_join(asked, leading, ["list"])
+    handed = salted_join(asked, leading, ["list"]).select("asker", "item", "count")
+    parts = Parts("asker", "item", hot_keys(asked, ["asker"]))
+    ranked = _ranked_sums(handed, parts, order, rows)
     if (heads.figures["deepest"] or 0) <= depth:
-        return leaders(handed)
+        return top_per_group(ranked.where("leads").select(*handed.columns), ["asker"], order, rows)
 
     # Only the entries beyond a head are left, and ``rest`` is the greatest count among them.
     tails = materialize(lists.join(leading, ["list", "item"], "anti"))
     bounds = tails.groupBy("list").agg(F.max("count").alias("rest"), F.count("*").alias("left"))
     cut = materialize(salted_join(asked, bounds, ["list"]))
-    known = materialize(handed.groupBy("asker", "item").agg(F.sum("count").alias("count")))
-    bars = leaders(known).groupBy("asker").agg(F.min("count").alias("bar"))
     unknown = cut.groupBy("asker").agg(
         F.sum("rest").alias("slack"), F.count("*").alias("lists"), F.sum("left").alias("entries")
     )
+    unknown = materialize(unknown)
+    # Sums that can't catch up are dropped in the task that made them, and never written.
+    known = parts.join(ranked, unknown, "left").where("leads OR count + slack >= bar")
+    known = materialize(known.select(*handed.columns))
+    bars = top_per_group(known, ["asker"], order, rows)
+    bars = bars.groupBy("asker").agg(F.min("count").alias("bar"))
     askers = materialize(bars.join(unknown, "asker", "left").fillna(0))
 
     hopeful = salted_join(known, askers, ["asker"]).where("count + slack >= bar")
@@ -53,6 +59,18 @@ def top_sums(asked: DataFrame, lists: DataFrame, ties: Order, rows: int) -> Data
     return leaders(hopeful.unionByName(_tail_entries(hopeful, cut, askers, tails)))
 
 
+def _ranked_sums(entries: DataFrame, parts: Parts, order: Order, rows: int) -> DataFrame:
+    """Each asker's sums, which either are among its first ``rows`` (``leads``) or trail a ``bar``.
+
+    An asker of very many lists is ranked in parts, none of whose bars lies above its true one.
+    """
+    sums = parts.gather(entries).groupBy(*parts.keys, "item").agg(F.sum("count").alias("count"))
+    ahead = Window.partitionBy(*parts.keys).orderBy(*order)
+    ahead = ahead.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    leads, bar = F.row_number().over(ahead) <= rows, F.nth_value("count", max(rows, 1)).over(ahead)
+    return sums.withColumns({"leads": leads, "bar": bar})
+
+
 def _newcomers(cut: DataFrame, askers: DataFrame, tails: DataFrame) -> DataFrame:
     """Items that may reach the bar from no head: they have their share of it in some list.
 

@@ -9,6 +9,7 @@ from inktrail.functions.contributors import CONTRIBUTOR, contributor_key
 from inktrail.graph.clustering import triangles
 from inktrail.graph.structure import Edges, Graph
 from inktrail.operators.overlap import closest_members
+from inktrail.operators.ranking import number_rows
 from inktrail.operators.revisions import revision_rows
 from inktrail.operators.skew import salted_join, with_lookups
 from inktrail.operators.top_sums import top_sums
@@ -58,12 +59,16 @@ def neighbourhood_experts(graph: Graph, pages: DataFrame, rows: int = 3) -> Data
 
     A page hands its neighbours only its leaders, and more where that can matter (``top_sums``).
     The few hubs that nearly all pages touch are summed beforehand, once per combination of them
-    that occurs, and count as one neighbour.
+    that occurs, and count as one neighbour. Contributors travel as numbers, given in the order
+    that settles ties.
     """
     around = Edges(graph.undirected().unionByName(graph.loops()))
     revisions = revision_rows(pages, "p_id", *CONTRIBUTOR)
-    counts = revisions.groupBy("p_id", contributor_key()).count()
-    counts = stage(counts.toDF("dst", "item", "count"))
+    named = materialize(revisions.groupBy("p_id", contributor_key()).count())
+    ties = [F.asc_nulls_last(f"contributor.{name}") for name in CONTRIBUTOR]
+    numbers = number_rows(named.select("contributor").distinct(), ties, "item")
+    counts = salted_join(named, numbers, ["contributor"])
+    counts = stage(counts.selectExpr("p_id AS dst", "item", "count"))
 
     costs = counts.rows.groupBy(F.col("dst").alias("node")).count().join(around.degrees(), "node")
     costs = costs.selectExpr("node", "double(count) * degree AS cost")
@@ -80,5 +85,5 @@ def neighbourhood_experts(graph: Graph, pages: DataFrame, rows: int = 3) -> Data
         on_hubs = salted_join(counts.rows.where(is_hub), combinations, ["dst"])
         on_hubs = materialize(on_hubs.groupBy("list", "item").agg(F.sum("count").alias("count")))
         asked, lists = asked.unionByName(beside), lists.unionByName(on_hubs)
-    ties = [F.asc_nulls_last(f"item.{name}") for name in CONTRIBUTOR]
-    return top_sums(asked, lists, ties, rows).selectExpr("asker AS p_id", "rank", "item.*", "count")
+    leaders = salted_join(measured(top_sums(asked, lists, ["item"], rows)), numbers, ["item"])
+    return leaders.selectExpr("asker AS p_id", "rank", "contributor.*", "count")

@@ -202,3 +202,11 @@ def test_rows_are_numbered_across_partitions(spark, settings):
     numbered = ranking.number_rows(spark.range(5000).repartition(7), [F.desc("id")], "number")
     assert len(numbered.inputFiles()) > 1
     assert_same_rows(numbered, [(5000 - n, n) for n in range(5000)])
+
+
+def test_sums_that_cannot_lead_are_never_written(spark, written):
+    asked = spark.range(500).selectExpr("id AS asker", "stack(2, id % 5, 5 + id % 5) AS list")
+    lists = spark.range(400).selectExpr("id % 10 list", "id item", "1000 DIV (id DIV 10 + 1) count")
+    found = top_sums.top_sums(asked, lists, ["item"], 2)
+    assert_same_rows(found, [(a, n + 1, a % 5 + 5 * n, 1000) for a in range(500) for n in (0, 1)])
+    assert max(table.count for table in written) <= 1000
