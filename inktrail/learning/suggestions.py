@@ -7,7 +7,7 @@ nobody is scored against all pages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inktrail.functions.times import utc_year
@@ -62,10 +62,8 @@ def article_suggestions(
     is_general = F.col("subject") == _WHOLE_WIKI
     pull = F.when(is_general, 0).otherwise(F.expr(f"seen / (total + {_PRIOR_EDITORS})"))
     score = F.col("popularity") * (pull + 1 / max(edited.figures["past"], 1))
-    options = heads.groupBy("name", "node").agg(
-        F.max(score).alias("score"), F.max("popularity").alias("popularity")
-    )
-    options = materialize(options.join(past, ["name", "node"], "anti"))
+    offers = heads.select("name", "node", score.alias("score"), "popularity")
+    options = materialize(_shortlists(offers, past, rows))
 
     def best(by: str) -> DataFrame:
         ranked = top_per_group(options, ["name"], [F.desc(by), "node"], rows)
@@ -79,6 +77,20 @@ def article_suggestions(
     return Predictions(suggested, quality)
 
 
+def _shortlists(offers: DataFrame, past: DataFrame, rows: int) -> DataFrame:
+    """The offers outside ``past`` that can be among an account's best by score or by popularity."""
+    measures = ("score", "popularity")
+    parts = Parts("name", "node", hot_keys(past, ["name"]))
+    met = parts.gather(offers.unionByName(past, allowMissingColumns=True))
+    options = met.groupBy(*parts.keys, "node").agg(
+        F.expr("every(score IS NOT NULL) AS is_new"), *(F.max(by).alias(by) for by in measures)
+    )
+    within = Window.partitionBy(*parts.keys)
+    ranks = (F.row_number().over(within.orderBy(F.desc(by), "node")) for by in measures)
+    ranked = options.where("is_new").withColumn("rank", F.least(*ranks))
+    return ranked.where(F.col("rank") <= rows).select("name", "node", *measures)
+
+
 def link_suggestions(
     pages: DataFrame, links: DataFrame, link_feed: DataFrame, rows: int = 10
 ) -> Predictions:

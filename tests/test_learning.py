@@ -290,3 +290,12 @@ def test_popular_pages_are_fetched_without_shuffling_each_place(spark, as_if_hug
     assert_same_rows(found, expected)
     found.explain()
     assert "hashpartitioning(place" not in capsys.readouterr().out
+
+
+def test_only_articles_that_can_be_suggested_are_shortlisted(spark):
+    offers = spark.range(200).selectExpr(
+        "'a' AS name", "id % 100 AS node", "double(id) AS score", "100 - id % 100 AS popularity"
+    )
+    past = frame(spark, "name string, node bigint", [("a", 0), ("a", 98), ("a", 500)])
+    expected = [("a", node, 100.0 + node, 100 - node) for node in (1, 2, 97, 99)]
+    assert_same_rows(suggestions._shortlists(offers, past, 2), expected)
