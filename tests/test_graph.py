@@ -212,3 +212,12 @@ def test_a_giant_strong_component_is_merged_before_labels_spread(spark, written)
     graph = Graph(spark.range(305).toDF("node"), frame(spark, "src long, dst long", plain.edges))
     assert_same_rows(components.strong_components(graph), plain.strong_components())
     assert 0 < max(table.count for table in written if "before" in table.rows.columns) <= 10
+
+
+def test_edges_around_a_hub_stay_in_place_between_passes(spark, as_if_huge, community_passes):
+    inner = [(a, b) for a in range(30) for b in range(a) if a // 6 == b // 6]
+    spokes = [(30, n) for n in (*range(6), 6, 12, 18, 24)]
+    graph = Graph(spark.range(31).toDF("node"), frame(spark, "src long, dst long", inner + spokes))
+    expected = [(n, n % 30 // 6 * 6, 7 if n % 30 < 6 else 6) for n in range(31)]
+    assert_same_rows(clustering.communities(graph), expected)
+    assert len(community_passes) > 4 and not any("dst" in read for read in community_passes)
