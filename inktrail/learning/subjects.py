@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from inktrail.functions.literals import constant
 from inktrail.functions.titles import bare_title
+from inktrail.graph.blocks import Blocks
 from inktrail.graph.clustering import communities
 from inktrail.graph.structure import Edges, Graph
 from inktrail.operators.ranking import top_per_group, top_rows
@@ -14,7 +15,7 @@ from inktrail.operators.revisions import revision_rows
 from inktrail.operators.skew import salted_join, with_group_totals
 from inktrail.plans.links import link_graph
 from inktrail.plans.topic import reached_ids, seed_nodes
-from inktrail.scratch import Staged, materialize, stage
+from inktrail.scratch import materialize, stage
 
 # Vectors travel as integers of this scale, so their sums don't depend on the order of the terms.
 # A sum has room for 2 ** 38 of them.
@@ -41,28 +42,42 @@ def page_vectors(
     edges = Edges(graph.undirected().unionByName(graph.loops()))
     axes = [f"x{axis}" for axis in range(dimensions)]
     totals = F.array(*map(F.sum, axes))
-
-    start = (f"hash(node, '{x}') DIV 256 AS {x}" for x in axes)
-    state = stage(edges.degrees().selectExpr("node", "degree", *start), totals=totals)
-    for _ in range(passes):
-        sent = _centred(state, axes).selectExpr(
-            "node", *(f"bigint({x} / sqrt(degree)) AS {x}" for x in axes)
-        )
-        sums = edges.from_successors(sent).agg(
-            F.count("*").alias("degree"), *(F.expr(f"double(sum({x})) AS {x}") for x in axes)
-        )
-        scaled = (f"bigint({x} / length * {_FIXED_POINT}) AS {x}" for x in axes)
-        outdated = state
-        state = stage(_with_length(sums, axes).selectExpr("node", "degree", *scaled), totals=totals)
-        outdated.discard()
+    sums = [F.expr(f"double(sum({x})) AS {x}") for x in axes]
+    scaled = [f"int({x} / length * {_FIXED_POINT}) AS {x}" for x in axes]
+    # Pages have a loop, and accounts have none.
+    traits = F.count("*").alias("degree"), F.expr("any(src = node) AS is_page")
+
+    state = stage(edges.rows.withColumnRenamed("dst", "node").groupBy("node").agg(*traits))
+    vectors = state.rows.selectExpr("*", *_random_axes("node", axes))
+    means = _means(vectors.agg(totals).first()[0], state.count)
+    with Blocks(edges, state.count) as blocks:
+        for number in range(passes):
+            weighted = (f"int(({x} - ({mean})) / sqrt(degree))" for x, mean in zip(axes, means))
+            packed = F.array(*map(F.expr, weighted)).alias("sent")
+            if number:
+                sent = blocks.deliver(vectors.select("node", packed))
+            else:
+                # A random vector follows from its node, so it is made where it is needed.
+                sent = blocks.deliver(vectors.select("node", "degree"))
+                sent = sent.selectExpr("*", *_random_axes("src", axes)).select("*", packed)
+            unpacked = (f"sent[{axis}] AS {x}" for axis, x in enumerate(axes))
+            sent = sent.selectExpr("block", "src", "targets", *unpacked)
+            summed = _with_length(blocks.totals(sent, *traits, *sums), axes)
+            outdated = state
+            state = stage(summed.selectExpr("node", "degree", "is_page", *scaled), totals=totals)
+            vectors, means = state.rows, _means(state.figures["totals"], state.count)
+            outdated.discard()
+    edges.discard()
     vector = f"array({', '.join(f'float({x} / {_FIXED_POINT})' for x in axes)}) AS vector"
-    return state.rows.join(graph.nodes, "node", "semi").selectExpr("node AS p_id", vector)
+    return vectors.where("is_page").selectExpr("node AS p_id", vector)
+
+
+def _random_axes(node: str, axes: list[str]) -> list[str]:
+    return [f"hash({node}, '{x}') DIV 256 AS {x}" for x in axes]
 
 
-def _centred(state: Staged, axes: list[str]) -> DataFrame:
-    means = (int(total or 0) // max(state.count, 1) for total in state.figures["totals"])
-    moved = (f"{x} - ({mean}) AS {x}" for x, mean in zip(axes, means))
-    return state.rows.selectExpr("node", "degree", *moved)
+def _means(totals: list[int | None], count: int) -> list[int]:
+    return [int(total or 0) // max(count, 1) for total in totals]
 
 
 def _with_length(rows: DataFrame, axes: list[str]) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from inktrail.graph.blocks import Blocks
 from inktrail.graph.structure import Edges
 from inktrail.learning import accounts, reverts, subjects, suggestions
 from inktrail.plans.links import link_graph
@@ -299,3 +300,15 @@ def test_only_articles_that_can_be_suggested_are_shortlisted(spark):
     past = frame(spark, "name string, node bigint", [("a", 0), ("a", 98), ("a", 500)])
     expected = [("a", node, 100.0 + node, 100 - node) for node in (1, 2, 97, 99)]
     assert_same_rows(suggestions._shortlists(offers, past, 2), expected)
+
+
+@pytest.mark.parametrize("has_hubs", [False, True])
+def test_a_vector_travels_once_per_block_and_not_per_edge(spark, request, has_hubs):
+    if has_hubs:
+        request.getfixturevalue("as_if_huge")
+    pairs = [(src, dst) for src in range(60) for dst in {0, *((src + n) % 60 for n in range(5))}]
+    with Blocks(Edges(frame(spark, "src long, dst long", pairs)), 60) as blocks:
+        sent = blocks.deliver(spark.range(60).selectExpr("id AS node", "id * id AS x"))
+        assert sent.count() <= 4 * 60 < len(pairs)
+        expected = [(n, sum(src * src for src, dst in pairs if dst == n)) for n in range(60)]
+        assert_same_rows(blocks.totals(sent, F.sum("x").alias("x")), expected)
