@@ -12,6 +12,7 @@ from inktrail.graph.clustering import communities
 from inktrail.graph.structure import Edges, Graph
 from inktrail.operators.ranking import top_per_group, top_rows
 from inktrail.operators.revisions import revision_rows
+from inktrail.operators.selective import restricted, without
 from inktrail.operators.skew import salted_join, with_group_totals
 from inktrail.plans.links import link_graph
 from inktrail.plans.topic import reached_ids, seed_nodes
@@ -92,12 +93,12 @@ def nearby_pages(
 
     ``similarity`` is the mean dot product with the seeds, which takes one pass over the vectors.
     """
-    seeds = vectors.join(seed_nodes(pages, topic).toDF("p_id"), "p_id", "semi")
+    seeds = restricted(vectors, materialize(seed_nodes(pages, topic).toDF("p_id")), "p_id")
     axes = seeds.select(F.posexplode("vector")).groupBy("pos").agg(F.round(F.avg("col"), 6))
     centre = constant([mean for _, mean in sorted(axes.collect())], "array<double>")
     products = F.zip_with("vector", centre, lambda own, mean: own * mean)
     similarity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    outside = vectors.join(reached_ids(pages, links, topic), "p_id", "anti")
+    outside = without(vectors, reached_ids(pages, links, topic), "p_id")
     scored = outside.select("p_id", similarity.alias("similarity")).where("similarity IS NOT NULL")
     nearest = top_rows(scored, [F.desc("similarity"), "p_id"], rows)
     return nearest.join(pages, "p_id").select("rank", "p_id", "p_title", "similarity")

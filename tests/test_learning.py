@@ -312,3 +312,12 @@ def test_a_vector_travels_once_per_block_and_not_per_edge(spark, request, has_hu
         assert sent.count() <= 4 * 60 < len(pairs)
         expected = [(n, sum(src * src for src, dst in pairs if dst == n)) for n in range(60)]
         assert_same_rows(blocks.totals(sent, F.sum("x").alias("x")), expected)
+
+
+def test_vectors_far_from_a_topic_are_scored_without_a_join(spark, as_if_huge, capsys):
+    pages = frame(spark, "page_history", [page(n, f"p{n}" if n else "jazz") for n in range(9)])
+    vectors = spark.range(9).selectExpr("id AS p_id", "array(float(1 - id / 8)) AS vector")
+    nearby = subjects.nearby_pages(vectors, pages, frame(spark, "page_link", []), "jazz", rows=2)
+    assert_same_rows(nearby, [(1, 1, "p1", 0.875), (2, 2, "p2", 0.75)])
+    nearby.explain()
+    assert any("LeftAnti" in x and "_bits" in x for x in capsys.readouterr().out.splitlines())
