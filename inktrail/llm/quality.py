@@ -7,10 +7,11 @@ non-negative unbiased risk of Kiryo et al. (2017), which subtracts that share fr
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import gc
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from operator import add
 
 import numpy as np
@@ -158,31 +159,54 @@ def _averaging(corpus: Staged) -> Iterator[Callable]:
     It returns the means of each feature times the pull, of the pull, and of the score.
     """
 
-    def terms(rows: np.ndarray, weights: np.ndarray, pull: Callable) -> np.ndarray:
-        scores = (1 + np.tanh((np.einsum("ij,j->i", rows, weights[:-1]) + weights[-1]) / 2)) / 2
-        pulls = pull(scores) / _GRAIN
-        parts = rows * pulls[:, None], pulls, scores / _GRAIN
-        return np.hstack([part.astype(np.int64).sum(axis=0) for part in parts]).astype(object)
-
     def means(sums: np.ndarray) -> np.ndarray:
         return (sums / corpus.count).astype(float) * _GRAIN
 
     if corpus.count <= LOCAL_EXAMPLES:
         everything = _sample(corpus.rows, corpus.count, corpus.count)
-        yield lambda *model: means(terms(everything, *model))
+        yield lambda *model: means(_terms(everything, *model))
         return
     features = corpus.rows.select(*_named_features())
     packed = map_batches(features, _pack, "block binary").rdd
     width = len(FEATURES)
     blocks = packed.map(lambda row: np.frombuffer(row.block).reshape(-1, width))
     blocks = blocks.coalesce(corpus.count // _EXAMPLES_PER_TASK + 1)
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    # Serialised blocks would be decompressed again in every step.
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        yield lambda *model: means(blocks.map(lambda rows: terms(rows, *model)).reduce(add))
+        yield lambda *model: means(blocks.mapPartitions(partial(_task_terms, *model)).reduce(add))
     finally:
         blocks.unpersist()
 
 
+def _terms(rows: np.ndarray, weights: np.ndarray, pull: Callable) -> np.ndarray:
+    """The sums behind ``_averaging``, a column at a time so that no matrix is copied."""
+
+    def total(terms: np.ndarray) -> int:
+        return int(terms.astype(np.int64).sum())
+
+    scores = (1 + np.tanh((np.einsum("ij,j->i", rows, weights[:-1]) + weights[-1]) / 2)) / 2
+    pulls = pull(scores) / _GRAIN
+    by_feature = (total(column * pulls) for column in rows.T)
+    return np.array([*by_feature, total(pulls), total(scores / _GRAIN)], object)
+
+
+def _task_terms(
+    weights: np.ndarray, pull: Callable, blocks: Iterable[np.ndarray]
+) -> Iterator[np.ndarray]:
+    _settle_worker()
+    return (_terms(rows, weights, pull) for rows in blocks)
+
+
+@cache
+def _settle_worker() -> None:
+    """Exempt what a worker has loaded so far from the garbage collection after each task.
+
+    Walking through the imported libraries takes several times as long as a task's sums.
+    """
+    gc.freeze()
+
+
 def _pack(batches: Batches) -> Batches:
     for batch in batches:
         yield pa.record_batch({"block": [_matrix(batch).tobytes()]})

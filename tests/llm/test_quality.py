@@ -1,5 +1,6 @@
 """The classifier learns to reject junk without ever being shown any."""
 
+import gc
 import zlib
 
 import numpy as np
@@ -70,6 +71,16 @@ def test_tasks_fit_the_same_model_however_rows_are_split(spark, monkeypatch, as_
     assert learn(spark, docs.repartition(7), trusted) == fetched
 
 
+def test_a_step_leaves_its_worker_few_objects_to_collect(spark):
+    def step(_):
+        blocks = [np.arange(6.0).reshape(3, 2)]
+        (sums,) = quality._task_terms(np.zeros(3), lambda scores: scores, blocks)
+        return (sums * quality._GRAIN).tolist(), len(gc.get_objects()), gc.get_freeze_count()
+
+    ((sums, walked, spared),) = spark.sparkContext.parallelize([0], 1).map(step).collect()
+    assert sums == [3, 4.5, 1.5, 1.5] and walked < spared
+
+
 @pytest.mark.parametrize(
     ("unlabelled", "goal"),
     [([1, -1, 2], sum), ([-3, -1, -2], lambda risks: -risks[1])],
