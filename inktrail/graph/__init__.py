@@ -1 +1,8 @@
-"""Algorithms on the link graph, written as joins and aggregations."""
+"""Algorithms on the link graph, written as joins, aggregations and grouped steps."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with each job, so that executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

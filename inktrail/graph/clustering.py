@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import chain, cycle
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inktrail.graph.adjacency import Adjacency
+from inktrail.graph.shards import Parcel, Shard, Shards, pack, unpack, xxhash64
 from inktrail.graph.structure import Edges, Graph, label_all, name_groups
-from inktrail.operators.skew import HotKeys, salted_join, with_group_totals
-from inktrail.scratch import computed_once, materialize, stage
+from inktrail.operators.skew import salted_join
+from inktrail.scratch import materialize, stage
 
 # One node in this many sits out each pass, or neighbours would swap communities forever.
 _RESTING = 4
@@ -52,89 +58,236 @@ def triangles(graph: Graph) -> DataFrame:
 
 
 def communities(graph: Graph, tolerance: float = 0.001) -> DataFrame:
-    """``node``, its community's ``first`` node and its ``size``.
+    """``node``, its community's ``first`` node and its ``size``, for a graph of integer nodes.
 
     As in the Louvain method (Blondel et al., 2008), nodes move to the neighbouring community that
     raises modularity most. Each sweep then merges fragments and lets nodes move again, until one
     raises modularity by no more than ``tolerance``. All sums are of integers and all choices are
     hashed, so reruns agree whatever the partitioning.
+
+    Edges stay in their shards. A pass sends a node's label once to each shard with a neighbour.
     """
-    edges = Edges(graph.undirected())
-    passes = chain([_move, _move], cycle([_merge, _move])) if edges.count else []
     modularity = -1.0
-    with Adjacency(edges) as lists:
-        state = stage(lists.degrees().withColumn("label", F.col("node")))
+    with Shards(graph) as shards:
+        passes = chain([_move, _move], cycle([_merge, _move])) if shards.edge_count else []
+        state = stage(shards.deliver(shards.start(_degrees), _singletons))
         for number, improve in enumerate(passes):
-            figures = {"fit": F.sum("fit")} if improve is _move and number > 1 else {}
-            improved = improve(lists, state.rows.drop("fit"), number)
-            outdated, state = state, stage(improved, **figures)
+            figures = {"fit": F.sum("figure")} if improve is _move and number > 1 else {}
+            outdated, state = state, stage(improve(shards, state.rows, number), **figures)
             outdated.discard()
             if figures:
-                before, modularity = modularity, state.figures["fit"] / (_FIT_UNITS * edges.count)
+                before = modularity
+                modularity = state.figures["fit"] / (_FIT_UNITS * shards.edge_count)
                 if modularity - before <= tolerance:
                     break
-    edges.discard()
-    return name_groups(label_all(graph.nodes, state.rows)).select("node", "first", "size")
+    labels = state.rows.where("kind = 'members'").mapInArrow(_labels, "label bigint, node bigint")
+    return name_groups(label_all(graph.nodes, labels)).select("node", "first", "size")
 
 
-def _with_volumes(members: DataFrame) -> DataFrame:
-    sized = with_group_totals(members, ["label"], F.sum("degree").alias("volume"))
-    return sized.select("node", "label", "volume")
+def _move(shards: Shards, state: DataFrame, number: int) -> DataFrame:
+    """Give each node the community with which it has most edges beyond those expected.
 
+    A hub's ties are summed at the homes of the communities, which pass on only the best.
+    """
+    edge_count = shards.edge_count
 
-def _announced(lists: Adjacency, members: DataFrame) -> DataFrame:
-    """The members with their ``targets``, by community, so that what they send compresses well."""
-    return lists.attach(members).sortWithinPartitions("label")
+    def choose(shard: Shard) -> Iterator[Parcel]:
+        options, is_hub = _options(shard)
+        yield from _settled(shard, options[:, ~is_hub], edge_count)
+        yield from pack("options", shard.homes(options[1, is_hub]), *options[:, is_hub])
 
+    def shortlist_for_hubs(shard: Shard) -> Iterator[Parcel]:
+        yield from (parcel for parcel in shard.parcels if parcel["kind"] != "options")
+        options = _summed(shard.received("options", 6))
+        best, own, _ = _ranked(options, edge_count)
+        options = options[:, np.union1d(best, own)]
+        yield from pack("options", shard.homes(options[0]), *options)
 
-def _move(lists: Adjacency, members: DataFrame, number: int) -> DataFrame:
-    """Give each node the community with which it has most edges beyond those expected.
+    def choose_for_hubs(shard: Shard) -> Iterator[Parcel]:
+        yield from (parcel for parcel in shard.parcels if parcel["kind"] != "options")
+        yield from _settled(shard, _summed(shard.received("options", 6)), edge_count)
 
-    ``fit`` is that surplus in the community it had. Its sum differs from modularity by constants.
-    One shuffle brings a node all its offers; only those to hubs are counted in steps.
-    """
-    # A node comes first among its own targets, so that staying is always on offer.
-    targets = "posexplode(array_prepend(targets, src)) AS (place, node)"
-    offers = _announced(lists, _with_volumes(members)).selectExpr(targets, "label", "volume")
-    offers = offers.selectExpr("node", "label", "volume", "place > 0 AS is_tie")
-    current = members.withColumnRenamed("label", "own").hint("merge")
-    is_own = F.col("label") == F.col("own")
-    is_resting = F.pmod(F.xxhash64(F.lit(str(number)), "node"), F.lit(_RESTING)) == 0
-    others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    gain = F.col("ties") - F.col("degree") * (others / lists.edge_count)
-    best = F.max(F.struct(gain, F.xxhash64("label"), "label"))["label"]
-    fit = F.max(F.when(is_own, F.round(gain * _FIT_UNITS).cast("bigint")))
-
-    def choose(offered: DataFrame, hot: HotKeys) -> DataFrame:
-        ties = offered.groupBy("node", "label", "volume").agg(F.count_if("is_tie").alias("ties"))
-        options = salted_join(ties, current, ["node"], hot=hot).where(is_own | ~is_resting)
-        return options.groupBy("node", "degree").agg(best.alias("label"), fit.alias("fit"))
-
-    to_hubs, to_others = lists.hubs.split(offers, ["node"])
-    chosen = choose(to_others.repartition(lists.tasks, "node"), HotKeys())
-    return chosen.unionByName(choose(to_hubs, lists.hubs)) if lists.hubs else chosen
-
-
-def _merge(lists: Adjacency, members: DataFrame, _number: int) -> DataFrame:
+    is_resting = F.pmod(F.xxhash64(F.lit(str(number)), "src"), F.lit(_RESTING)) == 0
+    chosen = shards.deliver_to_edges(_announced(shards, state), choose, is_resting=is_resting)
+    if not shards.hubs:
+        return chosen
+    return shards.deliver(shards.deliver(chosen, shortlist_for_hubs), choose_for_hubs)
+
+
+def _merge(shards: Shards, state: DataFrame, _number: int) -> DataFrame:
     """Let each community join the bigger one that it is most tied to, if tied enough."""
-    sized = _with_volumes(members)
-    # Each edge is counted once, at its higher end.
-    sent = _announced(lists, sized).withColumn("node", F.explode("targets")).where("src < node")
-    sent = sent.selectExpr("node", "label AS far_label", "volume AS far_volume")
-    met = salted_join(sent, sized.hint("merge"), ["node"], hot=lists.hubs)
-    near, far = "struct(volume, label)", "struct(far_volume AS volume, far_label AS label)"
-    pairs = met.where("label <> far_label").selectExpr(
-        f"least({near}, {far}) AS smaller", f"greatest({near}, {far}) AS bigger"
-    )
-    pairs = pairs.select("smaller.*", "bigger.*").toDF("volume", "label", "big_volume", "big_label")
-    # Sorted pairs compress well too, and the generator keeps the planner from dropping the sort.
-    pairs = computed_once(pairs.sortWithinPartitions("label", "big_label"))
-    ties = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("ties"))
-    share = F.col("ties") / F.col("volume") - F.col("big_volume") / lists.edge_count
-    mergers = (
-        ties.where(share > _MERGE_SHARE)
-        .groupBy("label")
-        .agg(F.max(F.struct(share, "big_label"))["big_label"].alias("joined"))
-    )
-    merged = salted_join(members, mergers, ["label"], "left")
-    return merged.selectExpr("node", "degree", "coalesce(joined, label) AS label")
+    ties = shards.deliver_to_edges(_announced(shards, state, only_upward=True), _ties)
+    choose = partial(_mergers, edge_count=shards.edge_count)
+    mergers = shards.deliver(ties.union(state.where("kind = 'shares'")), choose)
+    return shards.deliver(mergers.union(state.where("kind = 'members'")), _merged)
+
+
+def _announced(shards: Shards, state: DataFrame, only_upward: bool = False) -> DataFrame:
+    """Each node's label and that community's volume, for the shards that hold its edges.
+
+    Its own shard also gets its degree, and so does every shard for a hub.
+    """
+
+    def add_up(shard: Shard) -> Iterator[Parcel]:
+        label, volume, sender = _volumes(shard)
+        yield from pack("volumes", sender, label, volume)
+
+    def announce(shard: Shard) -> Iterator[Parcel]:
+        label, node, degree = shard.received("members", 3)
+        known, volumes = shard.received("volumes", 2)
+        volume = volumes[_positions(known, label)]
+        source, is_hub, (row, target) = shard.column("src"), shard.column("is_hub"), shard.edges()
+        to = shard.homes(target)
+        is_sent = ~is_hub[row] & ~np.isin(target, source[is_hub])
+        is_sent &= to > shard.number if only_upward else to != shard.number
+        routes = np.sort((to * len(node) + _positions(node, source)[row])[is_sent])
+        to, sent = np.divmod(routes[_starts(routes)], len(node))
+        yield from pack("neighbours", to, node[sent], label[sent], volume[sent])
+        sources = np.array([node, label, volume, degree])
+        hubs = np.flatnonzero(~np.isin(node, source[~is_hub]))
+        everywhere = np.repeat(np.arange(shard.count), len(hubs))
+        yield from pack("sources", np.full(len(node), shard.number), *sources)
+        yield from pack("sources", everywhere, *sources[:, np.tile(hubs, shard.count)])
+
+    volumes = shards.deliver(state.where("kind = 'shares'"), add_up)
+    return shards.deliver_to_edges(volumes.union(state.where("kind = 'members'")), announce)
+
+
+def _state(
+    shard: Shard, label: np.ndarray, node: np.ndarray, degree: np.ndarray, fit: int = 0
+) -> Iterator[Parcel]:
+    """A shard's members, and their share of each community's volume, for that community's home."""
+    label, node, degree = np.array([label, node, degree])[:, np.lexsort((node, label))]
+    here, starts = np.full(len(node), shard.number), _starts(label)
+    yield from (parcel | {"figure": fit} for parcel in pack("members", here, label, node, degree))
+    shares = label[starts], np.add.reduceat(degree, starts), here[starts]
+    yield from pack("shares", shard.homes(label[starts]), *shares)
+
+
+def _degrees(shard: Shard) -> Iterator[Parcel]:
+    """Each list's node and length, for the node's home."""
+    node = shard.column("src")
+    order = np.argsort(node)
+    degree = np.bincount(shard.edges()[0], minlength=len(node))
+    yield from pack("degrees", shard.homes(node[order]), node[order], degree[order])
+
+
+def _singletons(shard: Shard) -> Iterator[Parcel]:
+    node, degree = shard.received("degrees", 2)
+    return _state(shard, *_summed(np.array([node, node, degree])))
+
+
+def _labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcel in chain.from_iterable(batch.to_pylist() for batch in batches):
+        yield pa.record_batch(list(unpack(parcel)[:2]), names=["label", "node"])
+
+
+def _volumes(shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each share received: its label, the whole community's volume, and the sending shard."""
+    label, share, sender = shard.received("shares", 3)
+    return label, pd.Series(share).groupby(label).transform("sum").to_numpy(np.int64), sender
+
+
+def _ends(shard: Shard, target: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Labels, their volumes, each source's and target's place in them, and the sources' degrees."""
+    sources = shard.received("sources", 4)
+    node, label, volume = np.hstack([sources[:3], shard.received("neighbours", 3)])
+    labels, first, place = np.unique(label, return_index=True, return_inverse=True)
+    source = _positions(sources[0], shard.column("src"))
+    return labels, volume[first], place[source], place[_positions(node, target)], sources[3, source]
+
+
+def _options(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+    """The columns node, label, volume, degree, own label and ties; and which rows are of hubs."""
+    row, target = shard.edges()
+    labels, volumes, own, far, degree = _ends(shard, target)
+    is_open = ~shard.column("is_resting")[row] | (far == own[row])
+    # Staying is always on offer, even without a tie.
+    offers = np.r_[(row * len(labels) + far)[is_open], np.arange(len(own)) * len(labels) + own]
+    offers, counts = np.unique(offers, return_counts=True)
+    row, far = np.divmod(offers, len(labels))
+    node, ties = shard.column("src")[row], counts - (far == own[row])
+    options = np.array([node, labels[far], volumes[far], degree[row], labels[own[row]], ties])
+    return options, shard.column("is_hub")[row]
+
+
+def _ranked(options: np.ndarray, edge_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions of the nodes' best and of their present options, and every option's gain."""
+    node, label, volume, degree, own, ties = options
+    gain = ties - degree * ((volume - degree * (label == own)) / edge_count)
+    return _greatest(node, gain, xxhash64(label)), np.flatnonzero(label == own), gain
+
+
+def _settled(shard: Shard, options: np.ndarray, edge_count: int) -> Iterator[Parcel]:
+    """The state once each node has taken its best option.
+
+    The fit sums the gains in the communities they had. It differs from modularity by constants.
+    """
+    best, own, gain = _ranked(options, edge_count)
+    fraction, whole = np.modf(gain[own] * _FIT_UNITS)
+    fit = (whole + np.trunc(2 * fraction)).astype(np.int64).sum()
+    node, label, _, degree, _, _ = options[:, best]
+    return _state(shard, label, node, degree, int(fit))
+
+
+def _ties(shard: Shard) -> Iterator[Parcel]:
+    """The edges between two communities, counted in the higher shard, for the smaller's home."""
+    row, target = shard.edges()
+    source = shard.column("src")
+    lead = shard.homes(source)[row] - shard.homes(target)
+    is_counted = (lead > 0) | (lead == 0) & (source[row] > target)
+    labels, volumes, own, far, _ = _ends(shard, target[is_counted])
+    near = own[row[is_counted]]
+    is_bigger = (volumes[near] > volumes[far]) | (volumes[near] == volumes[far]) & (near > far)
+    pairs = np.where(is_bigger, near * len(labels) + far, far * len(labels) + near)
+    pairs, ties = np.unique(pairs[near != far], return_counts=True)
+    big, small = np.divmod(pairs, len(labels))
+    return pack("ties", shard.homes(labels)[small], labels[small], labels[big], volumes[big], ties)
+
+
+def _mergers(shard: Shard, edge_count: int) -> Iterator[Parcel]:
+    """Which community each one joins, for the shards that hold its members."""
+    known, volume, sender = _volumes(shard)
+    label, big_label, big_volume, ties = _summed(shard.received("ties", 4))
+    share = ties / volume[_positions(known, label)] - big_volume / edge_count
+    best = _greatest(label, share, big_label)
+    best = best[share[best] > _MERGE_SHARE]
+    place = _positions(label[best], known)
+    joins = place >= 0
+    return pack("mergers", sender[joins], known[joins], big_label[best][place[joins]])
+
+
+def _merged(shard: Shard) -> Iterator[Parcel]:
+    label, node, degree = shard.received("members", 3)
+    joining, joined = shard.received("mergers", 2)
+    place = _positions(joining, label)
+    label[place >= 0] = joined[place[place >= 0]]
+    return _state(shard, label, node, degree)
+
+
+def _positions(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value first stands among the known ones, or -1."""
+    return pc.index_in(wanted, pa.array(known)).fill_null(-1).to_numpy()
+
+
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    changes = [np.diff(key, prepend=~key[:1]) != 0 for key in keys]
+    return np.flatnonzero(np.any(changes, axis=0))
+
+
+def _summed(columns: np.ndarray) -> np.ndarray:
+    """Sort by the first two columns, and sum the last over the rows that are equal in those."""
+    columns = columns[:, np.lexsort(columns[1::-1])]
+    starts = _starts(*columns[:2])
+    return np.vstack([columns[:-1, starts], np.add.reduceat(columns[-1], starts)])
+
+
+def _greatest(keys: np.ndarray, *scores: np.ndarray) -> np.ndarray:
+    """In each run of equal keys, the position of the greatest scores. Later scores break ties."""
+    kept = np.arange(len(keys))
+    for score in scores:
+        starts = _starts(keys[kept])
+        tops = np.maximum.reduceat(score[kept], starts)
+        kept = kept[score[kept] == np.repeat(tops, np.diff(starts, append=len(kept)))]
+    return kept

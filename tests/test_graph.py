@@ -4,13 +4,15 @@ from collections import Counter
 from itertools import pairwise
 from random import Random
 
+import numpy as np
 import pytest
 
-from inktrail.graph import clustering, components, paths, walks
+from inktrail.graph import clustering, components, paths, shards, walks
 from inktrail.graph.structure import Graph
 from inktrail.plans.links import link_graph
 from inktrail.queries import network, topics
 from inktrail.queries.defaults import NARROW_TOPIC
+from inktrail.scratch import stage
 from inktrail.sources.data_folder import DataFolder
 from tests.support.compare import assert_same_rows, check_each, tuples
 from tests.support.plain_graph import PlainGraph
@@ -221,3 +223,53 @@ def test_edges_around_a_hub_stay_in_place_between_passes(spark, as_if_huge, comm
     expected = [(n, n % 30 // 6 * 6, 7 if n % 30 < 6 else 6) for n in range(31)]
     assert_same_rows(clustering.communities(graph), expected)
     assert len(community_passes) > 4 and not any("dst" in read for read in community_passes)
+
+
+def _shuffled_bytes(plan):
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return _shuffled_bytes(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return _shuffled_bytes(plan.plan())
+    own = plan.longMetric("shuffleBytesWritten").value() if name == "ShuffleExchangeExec" else 0
+    children = plan.children()
+    return own + sum(_shuffled_bytes(children.apply(n)) for n in range(children.size()))
+
+
+def test_a_community_pass_shuffles_less_than_a_byte_per_edge(spark, monkeypatch):
+    shuffled = []
+
+    def weighed(rows, **figures):
+        rows.collect()
+        shuffled.append(_shuffled_bytes(rows._jdf.queryExecution().executedPlan()))
+        return stage(rows, **figures)
+
+    monkeypatch.setattr(clustering, "stage", weighed)
+    pairs = spark.range(600 * 600).selectExpr("id DIV 600 AS src", "id % 600 AS dst")
+    edges = pairs.where("src < dst AND pmod(hash(src, dst), 2) = 0")
+    assert clustering.communities(Graph(spark.range(600).toDF("node"), edges), 2).count() == 600
+    assert len(shuffled) > 4 and 0 < max(shuffled) < edges.count()
+
+
+def test_communities_depend_neither_on_shards_nor_on_hubs(spark, monkeypatch, request):
+    random = Random(3)
+    ids = [-(2**63), 2**63 - 1, *(random.randrange(-(2**63), 2**63) for _ in range(38))]
+    pairs = {tuple(random.sample(ids[:36], 2)) for _ in range(60)}
+    pairs |= {(hub, node) for hub in ids[:2] for node in ids[:20] if node != hub}
+    nodes = frame(spark, "node long", [(node,) for node in ids])
+    graph = Graph(nodes, frame(spark, "src long, dst long", sorted(pairs)))
+    expected = tuples(clustering.communities(graph))
+    request.getfixturevalue("as_if_huge")
+    monkeypatch.setattr(shards, "EDGES_PER_SHARD", 9)
+    assert_same_rows(clustering.communities(graph), expected)
+
+
+def test_parcels_and_digests_hold_for_any_bigint(spark):
+    values = np.array([0, -(2**63), 2**63 - 1, -1, 7, 2**40])
+    first, second = shards.pack("pairs", np.array([4, 1, 1, 4, 1, 1]), values, ~values)
+    assert (first["shard"], second["shard"]) == (1, 4)
+    assert shards.unpack(first)[0].tolist() == [-(2**63), 2**63 - 1, 7, 2**40]
+    assert shards.unpack(second).tolist() == [[0, -1], [-1, 0]]
+    rows = frame(spark, "id long", [(value,) for value in values.tolist()])
+    digests = zip(values.tolist(), shards.xxhash64(values).tolist(), strict=True)
+    assert_same_rows(rows.selectExpr("id", "xxhash64(id)"), list(digests))
